@@ -96,12 +96,11 @@ def split_bars(spark: SparkSession, cutoff: Moment, database: str, location: str
 
     ``database`` is created at ``location`` if it is absent. Returns each table's qualified name.
     """
-    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schemas.BARS)
     names = {table: f"{database}.{table}" for table in (ARCHIVE_TABLE, RECENT_TABLE)}
     run_sql(spark, "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
     for table, comparison in ((ARCHIVE_TABLE, "<"), (RECENT_TABLE, ">=")):
         run_sql(spark, "DROP TABLE IF EXISTS IDENTIFIER(?)", [names[table]])
-        run_sql(spark, f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet", [names[table]])
+        run_sql(spark, f"CREATE TABLE IDENTIFIER(?) ({schemas.BARS.toDDL()}) USING parquet", [names[table]])
         insert = f"INSERT INTO IDENTIFIER(?) BY NAME SELECT * FROM daystocks WHERE date {comparison} ?"
         run_sql(spark, insert, [names[table], as_datetime(cutoff)])
     return names

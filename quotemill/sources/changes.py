@@ -93,7 +93,7 @@ class Change:
     def _stage(self, write: _Write, source: str) -> list[tuple[int, _Step]]:
         table = write.table
         table.save(write.rows, self._folder.url_of(source), "error", *([BATCH] if write.in_batches else []))
-        step = partial(_Step, table.name, table.schema.simpleString(), list(table.order), bool(table.grain))
+        step = partial(_Step, table.name, table.schema.toDDL(), list(table.order), bool(table.grain))
         if not write.in_batches:
             return [(0, step(source, write.replaced))]
         return [(int(name.split("=")[1]), step(f"{source}/{name}", [])) for name in self._folder.names(source)]
