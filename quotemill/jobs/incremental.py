@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate, extend
-from quotemill.functions.times import Moment, as_datetime, wall_clock
-from quotemill.jobs.loading import CountedTicks, TickCounts
+from quotemill.functions.times import Moment, as_datetime, day_in_file_name, wall_clock
+from quotemill.jobs.loading import CountedTicks, LoadReport, TickCounts, not_yet_loaded, rejects_of, stage_feeds
 from quotemill.operators.cleaning import clean_listings, clean_snapshots, usable_quotes
 from quotemill.operators.companies import new_companies
 from quotemill.operators.facts import build_bars, build_ticks, match_listings, match_quotes
@@ -21,7 +21,9 @@ from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 from quotemill.schemas import UNKNOWN_ID
 from quotemill.sources import tables
-from quotemill.sources.deliveries import BATCH_FILES
+from quotemill.sources.deliveries import BATCH_FILES, read_delivery
+from quotemill.sources.listing_files import FILE_PREFIX, decode_listings
+from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.warehouse import Warehouse
 
 Feed = Literal["snapshots", "listings"]
@@ -29,6 +31,34 @@ Feed = Literal["snapshots", "listings"]
 _BAR_KEY = ["cid", "date"]
 
 
+def update_warehouse(
+    warehouse: Warehouse,
+    snapshot_location: str,
+    listing_location: str,
+    listings_since: Moment | None = None,
+    listing_prefix: str = FILE_PREFIX,
+) -> LoadReport:
+    """The recurring load: add new companies, the ticks of new quote files, and new or revised bars.
+
+    Quote files in the ledger are not decoded again. Listing files are, because each one closes the bars
+    of the one before; ``listings_since`` skips those dated earlier, whose bars are settled.
+    """
+    warehouse.recover()
+    snapshot_files = not_yet_loaded(warehouse, read_delivery(warehouse.spark, snapshot_location))
+    listing_files = read_delivery(warehouse.spark, listing_location)
+    if listings_since is not None:
+        listing_files = listing_files.where(~(day_in_file_name("path") < wall_clock(listings_since)).eqNullSafe(True))
+    snapshots, listings = stage_feeds(snapshot_files, listing_files, listing_prefix)
+    upsert_companies(warehouse, snapshots.rows, listings.rows)
+    ticks = resume_tick_load(warehouse, snapshots.rows)
+    upsert_bars(warehouse, listings.rows)
+    with warehouse.change() as change:
+        judged = snapshots.receipts.unionByName(listings.receipts).select("feed", "path")
+        earlier = warehouse.read(tables.REJECTED_FILES).join(judged, ["feed", "path"], "left_anti")
+        change.replace(tables.REJECTED_FILES, earlier.unionByName(rejects_of(snapshots, listings)))
+    return LoadReport.of(snapshots, listings, ticks)
+
+
 def resume_tick_load(
     warehouse: Warehouse, snapshots: DataFrame, batch_files: int = BATCH_FILES, batches_per_pass: int = 200
 ) -> TickCounts:
@@ -80,6 +110,18 @@ def reload_range(warehouse: Warehouse, start: Moment, end: Moment, feed: Feed, r
         change.replace_periods(table, fresh.unionByName(kept), periods)
 
 
+def reload_files(
+    warehouse: Warehouse, start: Moment, end: Moment, feed: Feed, location: str, listing_prefix: str = FILE_PREFIX
+) -> None:
+    """`reload_range` from the feed's delivered files. Those whose names date them out of reach are not decoded."""
+    files = read_delivery(warehouse.spark, location)
+    if feed == "snapshots":
+        decoded = decode_snapshots(files.where(time_in_file_name("path").between(wall_clock(start), wall_clock(end))))
+    else:
+        decoded = decode_listings(files.where(day_in_file_name("path") >= wall_clock(start)), listing_prefix)
+    reload_range(warehouse, start, end, feed, decoded.staged().rows)
+
+
 def upsert_companies(warehouse: Warehouse, snapshots: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the identities that the raw feeds bring and the company table lacks, and return the added rows.
 

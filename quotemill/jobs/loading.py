@@ -44,6 +44,10 @@ class LoadReport:
     rejected_files: int
     ticks: TickCounts
 
+    @classmethod
+    def of(cls, snapshots: StagedFeed, listings: StagedFeed, ticks: TickCounts) -> "LoadReport":
+        return cls(snapshots.files + listings.files, snapshots.rejected_files + listings.rejected_files, ticks)
+
 
 class CountedTicks:
     """The ticks among `match_quotes`, counted while they are written so that the report needs no second scan."""
@@ -75,6 +79,11 @@ def store_ticks(warehouse: Warehouse, quotes: DataFrame, companies: DataFrame, m
     return ticks.report()
 
 
+def not_yet_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The delivered quote files that the ledger does not name."""
+    return files.join(warehouse.read(tables.FILE_DONE).toDF("path"), "path", "left_anti")
+
+
 def rejects_of(*feeds: DecodedFeed) -> DataFrame:
     """The files of all given feeds that cannot be loaded."""
     return reduce(DataFrame.unionByName, (feed.rejects for feed in feeds))
@@ -137,4 +146,4 @@ def load_warehouse(
         lambda: warehouse.write(tables.FILE_DONE, snapshots.readable_paths.toDF("name"), "replace"),
     )
     register_tables(warehouse.core_tables())
-    return LoadReport(snapshots.files + listings.files, snapshots.rejected_files + listings.rejected_files, ticks)
+    return LoadReport.of(snapshots, listings, ticks)

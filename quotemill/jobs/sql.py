@@ -85,10 +85,10 @@ def run_sql(spark: SparkSession, statement: str, args: Arguments = ()) -> DataFr
         return spark.sql(statement, args=bound or None)
 
 
-def fetch_rows(spark: SparkSession, statement: str, args: Arguments = ()) -> Iterator[Row]:
-    """`run_sql` for a terminal: yield the rows a partition at a time, raising `SqlError` for run-time failures too."""
+def fetch_rows(result: DataFrame) -> Iterator[Row]:
+    """Compute a result for a terminal, raising `SqlError` if that fails, and deliver it a partition at a time."""
     with _plain_errors():
-        yield from checkpoint(run_sql(spark, statement, args)).toLocalIterator()
+        return checkpoint(result).toLocalIterator()
 
 
 def split_bars(spark: SparkSession, cutoff: Moment, database: str, location: str) -> dict[str, str]:

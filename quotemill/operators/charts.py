@@ -17,9 +17,10 @@ from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import BAND_LENGTH, moving_statistics, with_bands
 from quotemill.functions.times import seconds_between
 from quotemill.operators.prices import highest_prices, priced
-from quotemill.operators.requests import Selection, by_month, dated_picks, requested_rows
+from quotemill.operators.requests import Selection, by_month, comparisons, dated_picks, requested_rows
+from quotemill.plans.scratch import stage
 from quotemill.plans.series import Series
-from quotemill.plans.skew import HotKeys, find_hot_keys, join_lookup
+from quotemill.plans.skew import join_lookup
 
 _CHART_COLUMNS = ("source", "cid", "date", "value", "open", "high", "low", "volume", "centre", "lower", "upper")
 _DRAWS_BARS = "alone AND (candles OR long)"
@@ -33,21 +34,20 @@ def price_chart(
     alone = len(selection.cids) == 1
     flags = {"request_id": 0, "alone": alone, "long": selection.is_long, "candles": bool(candles), "bands": bool(bands)}
     facts, as_points = (bars, _bar_points) if alone and (candles or selection.is_long) else (ticks, _tick_points)
-    selected = selection.rows_of(facts)
-    points = as_points(selected.withColumns({name: F.lit(value) for name, value in flags.items()}))
+    points = as_points(selection.rows_of(facts).withColumns({name: F.lit(value) for name, value in flags.items()}))
     if alone and bands and not selection.is_long:
-        points = _roll_bands(points, find_hot_keys(selected, ["cid"]))
+        points = _roll_bands(points)
     return with_bands(points, "centre", "spread").select(*_CHART_COLUMNS).orderBy("date", "cid")
 
 
 def chart_series(requests: DataFrame, picks: DataFrame, ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """`price_chart` for every request at once, ordered by request and date."""
-    dated = dated_picks(requests, picks)
-    points = _bar_points(requested_rows(bars, dated.where(_DRAWS_BARS))).unionByName(
-        _tick_points(requested_rows(ticks.drop("volume"), dated.where(f"NOT ({_DRAWS_BARS})")))
-    )
-    hot_companies = find_hot_keys(ticks, ["cid"]) | find_hot_keys(bars, ["cid"])
-    points = points.where(f"NOT ({_ROLLS_BANDS})").unionByName(_roll_bands(points.where(_ROLLS_BANDS), hot_companies))
+    monthly = stage(by_month(dated_picks(requests, picks)))
+    drawn_bars = _bar_points(requested_rows(bars, monthly.where(_DRAWS_BARS)))
+    drawn_ticks = _tick_points(requested_rows(ticks.drop("volume"), monthly.where(f"NOT ({_DRAWS_BARS})")))
+    # Staged, the fact tables are scanned once rather than for the windows, the rest and the sort's sample.
+    points = stage(drawn_bars.unionByName(drawn_ticks))
+    points = points.where(f"NOT ({_ROLLS_BANDS})").unionByName(_roll_bands(points.where(_ROLLS_BANDS)))
     charts = with_bands(points, "centre", "spread").select("request_id", *_CHART_COLUMNS)
     return charts.orderBy("request_id", "date", "cid")
 
@@ -69,8 +69,8 @@ def _tick_points(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _roll_bands(points: DataFrame, hot_companies: HotKeys) -> DataFrame:
-    series = Series.split(points.drop("centre", "spread"), ["request_id", "cid"], hot_companies)
+def _roll_bands(points: DataFrame) -> DataFrame:
+    series = Series.split(points.drop("centre", "spread"), ["request_id"])
     order = ["date", "value", "open", "high", "low"]
     rolled = series.slide(order, lambda window: moving_statistics("value", window), before=BAND_LENGTH - 1)
     return rolled.rows().withColumnsRenamed({"sma": "centre", "deviation": "spread"})
@@ -83,9 +83,9 @@ def price_table(ticks: DataFrame, selection: Selection) -> DataFrame:
 
 def price_matrix(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
     """`price_table` for every request that compares companies, with the columns as arrays ``cids`` and ``prices``."""
-    compared = dated_picks(requests, picks).where("NOT alone").select("request_id", "cid", "range_start", "range_end")
+    compared = comparisons(requests, picks)
     instant = ["request_id", "month", "date"]
-    prices = aggregate(requested_rows(ticks, compared), [*instant, "cid"], price="avg(value)")
+    prices = aggregate(requested_rows(ticks, by_month(compared)), [*instant, "cid"], price="avg(value)")
     quoted = aggregate(prices, instant, quoted="map_from_entries(collect_list(struct(cid, price)))")
     headers = aggregate(compared, ["request_id", "range_start", "range_end"], cids="sort_array(collect_list(cid))")
     return join_lookup(quoted, by_month(headers), ["request_id", "month"]).selectExpr(

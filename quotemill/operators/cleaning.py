@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import plain_number
 from quotemill.plans.series import Series
-from quotemill.plans.skew import HotKeys
 
 # The loader takes this many characters of a quote symbol for the market, whatever the market's real prefix.
 PREFIX_LENGTH = 3
@@ -67,14 +66,14 @@ def keyed_listings(listings: DataFrame) -> DataFrame:
     return listings.where(_all_of(_LISTING_KEY_RULES)).select("isin", *_LISTING_ORDER)
 
 
-def clean_listings(listings: DataFrame, keep_new_lines: bool = False, hot_isins: HotKeys | None = None) -> DataFrame:
+def clean_listings(listings: DataFrame, keep_new_lines: bool = False) -> DataFrame:
     """Drop repeats, banners and unusable lines, parse ``high`` and ``low``, and add ``close`` and ``pea``.
 
     The feed has no dependable closing price, so ``close`` is the ``open`` text of the ISIN's next row.
     Each ISIN thus loses its last row, and a row that is dropped still closes the one before it.
     """
     rules = {name: rule for name, rule in _LISTING_RULES.items() if not (keep_new_lines and name == "new_line")}
-    kept = _in_sequence(listings, hot_isins).where(_all_of(rules))
+    kept = _in_sequence(listings).where(_all_of(rules))
     identity = ("date", "name", "isin", "ticker", "market", "currency")
     figures = ("open", "close", "high", "low", "price", "last_trade_time", "volume", "turnover")
     return kept.selectExpr(*identity, *figures, f"{IS_EURO} AS pea")
@@ -83,17 +82,17 @@ def clean_listings(listings: DataFrame, keep_new_lines: bool = False, hot_isins:
 def listing_outcomes(listings: DataFrame) -> DataFrame:
     """The ``date`` and ``outcome`` of every raw listing."""
     keyless = listings.where(f"NOT ({_all_of(_LISTING_KEY_RULES)})").select("date", _outcome(_LISTING_KEY_RULES))
-    return keyless.unionByName(_in_sequence(listings, None).select("date", _outcome(_LISTING_RULES)))
+    return keyless.unionByName(_in_sequence(listings).select("date", _outcome(_LISTING_RULES)))
 
 
-def _in_sequence(listings: DataFrame, hot_isins: HotKeys | None) -> DataFrame:
+def _in_sequence(listings: DataFrame) -> DataFrame:
     """Look at each listing's successor, which finds both repeats and closes with one shuffle."""
 
     def from_next_row(window: WindowSpec) -> dict[str, Column]:
         row = F.expr(f"struct({', '.join(_LISTING_ORDER)})")
         return {"repeated": F.lead(row).over(window).eqNullSafe(row), "close": F.lead("open").over(window)}
 
-    series = Series.split(keyed_listings(listings), ["isin"], hot_isins)
+    series = Series.split(keyed_listings(listings), ["isin"])
     rows = series.slide(_LISTING_ORDER, from_next_row, after=1).rows()
     return rows.withColumns({"high": plain_number("high"), "low": plain_number("low")})
 

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill import settings
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import correlation, paired_moments
 from quotemill.functions.times import hour_start
 from quotemill.operators.prices import daily_returns
-from quotemill.operators.requests import Selection, compared_pairs, dated_picks, requested_rows
+from quotemill.operators.requests import Selection, by_month, compared_pairs, comparisons, requested_rows
 from quotemill.plans.graphs import connected_components, spanning_forest
 from quotemill.plans.moments import simultaneous_moments
 from quotemill.plans.scratch import stage
@@ -36,7 +37,7 @@ def correlation_matrix(ticks: DataFrame, selection: Selection) -> DataFrame:
 
 def request_correlations(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
     """`correlation_matrix` for every request that compares companies."""
-    return _matrices(requested_rows(ticks, _comparisons(requests, picks)))
+    return _matrices(requested_rows(ticks, by_month(comparisons(requests, picks))))
 
 
 def _matrices(ticks: DataFrame) -> DataFrame:
@@ -100,9 +101,9 @@ def hourly_return_correlation(requests: DataFrame, picks: DataFrame, ticks: Data
     A company's price in an hour is its last positive one; returns run between a pair's common hours.
     """
     cell = ["request_id", *_PAIR]
-    compared = _comparisons(requests, picks)
+    compared = comparisons(requests, picks)
     pairs = stage(member_pairs(compared.select("request_id", "cid"), ["request_id"]))
-    quotes = requested_rows(ticks.where("value > 0"), compared).withColumn("hour", hour_start("date"))
+    quotes = requested_rows(ticks.where("value > 0"), by_month(compared)).withColumn("hour", hour_start("date"))
     hourly = aggregate(quotes, ["request_id", "cid", "hour"], price="max(struct(date, value)).value")
     previous = "OVER (PARTITION BY request_id, cid_a, cid_b ORDER BY hour)"
     steps = _side_by_side(pairs, hourly, "price", "hour", ["request_id"]).selectExpr(
@@ -112,12 +113,16 @@ def hourly_return_correlation(requests: DataFrame, picks: DataFrame, ticks: Data
     return pairs.join(moments, cell, "left").select(*cell, F.expr("coalesce(points, 0) AS points"), correlation())
 
 
-def _comparisons(requests: DataFrame, picks: DataFrame) -> DataFrame:
-    return dated_picks(requests, picks).where("NOT alone").select("request_id", "cid", "range_start", "range_end")
-
-
 def _side_by_side(pairs: DataFrame, series: DataFrame, value: str, time: str, scope: Sequence[str] = ()) -> DataFrame:
-    """The values ``a`` and ``b`` of each pair wherever both have one. The calendar bounds each series."""
-    series = stage(series.select(*scope, "cid", time, value))
-    first, second = (series.withColumnsRenamed({"cid": f"cid_{side}", value: side}) for side in "ab")
-    return join_lookup(pairs, first, [*scope, "cid_a"]).join(second, [*scope, "cid_b", time])
+    """The values ``a`` and ``b`` of each pair wherever both have one, partitioned by pair.
+
+    The calendar bounds each series, so it travels as one row and is unpacked only after the last shuffle.
+    """
+    packed = stage(aggregate(series, [*scope, "cid"], series=f"map_from_entries(collect_list(struct({time}, {value})))"))
+    for side in "ab":
+        named = packed.withColumnsRenamed({"cid": f"cid_{side}", "series": f"series_{side}"})
+        pairs = join_lookup(pairs, named, [*scope, f"cid_{side}"])
+    # A fixed number of partitions keeps Spark from merging them by their size before the rows are unpacked.
+    dealt = pairs.repartition(settings.shuffle_partitions(pairs.sparkSession), *scope, *_PAIR)
+    zipped = f"explode(map_zip_with(series_a, series_b, (time, a, b) -> named_struct('a', a, 'b', b))) AS ({time}, sides)"
+    return dealt.selectExpr(*scope, *_PAIR, zipped).select(*scope, *_PAIR, time, "sides.*").dropna(subset=["a", "b"])

@@ -1,6 +1,6 @@
-"""How each company's price has done over time. Splits are not adjusted."""
+"""How each company's price has done over time. Only `split_adjusted_closes` corrects for splits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate, extend
@@ -60,6 +60,24 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     )
 
 
+def split_adjusted_closes(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Daily prices restated in today's shares, since the feed does not announce splits.
+
+    A day has a ``split`` of n (or 1/n) new shares per old one if the price divides (or multiplies) by about
+    a whole n of 2 or more. The days on either side must confirm the new level, so one bad price is no split.
+    """
+    steps = extend(
+        daily_prices(bars),
+        step=f"lag(price) OVER ({BY_DAY}) / price",
+        wide_step=f"lag(price, 2) OVER ({BY_DAY}) / lead(price) OVER ({BY_DAY})",
+    )
+    nearest = extend(steps, ratio="if(step >= 1, floor(step + 0.5) / 1, 1 / floor(1 / step + 0.5))")
+    fits = " AND ".join(f"abs({step} / ratio - 1) <= {float(tolerance)}" for step in ("step", "wide_step"))
+    splits = nearest.selectExpr("cid", "day", "price", f"if(ratio != 1 AND {fits}, ratio, NULL) AS split")
+    later = Window.partitionBy("cid").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("adjusted_price", F.col("price") / F.coalesce(F.product("split").over(later), F.lit(1.0)))
+
+
 def filled_close_grid(bars: DataFrame) -> DataFrame:
     """Each company's price on every trading day of its history, carried forward over the days it lacks."""
     calendar = trading_calendar(bars)

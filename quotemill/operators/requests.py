@@ -66,6 +66,11 @@ def dated_picks(requests: DataFrame, picks: DataFrame) -> DataFrame:
     return picks.select("request_id", "cid").distinct().join(described, "request_id")
 
 
+def comparisons(requests: DataFrame, picks: DataFrame) -> DataFrame:
+    """The ids and ranges of the `dated_picks` whose request has other picks too."""
+    return dated_picks(requests, picks).where("NOT alone").select("request_id", "cid", "range_start", "range_end")
+
+
 def by_month(ranges: DataFrame) -> DataFrame:
     """Repeat each row for every ``month`` that its range overlaps."""
     first, last = (f"trunc(CAST({bound} AS DATE), 'month')" for bound in ("range_start", "range_end"))
@@ -73,13 +78,13 @@ def by_month(ranges: DataFrame) -> DataFrame:
     return ranges.where("range_start <= range_end").selectExpr("*", f"explode({months}) AS month")
 
 
-def requested_rows(facts: DataFrame, picks: DataFrame) -> DataFrame:
-    """Each tick or bar once for every one of the `dated_picks` that covers it.
+def requested_rows(facts: DataFrame, monthly_picks: DataFrame) -> DataFrame:
+    """Each tick or bar once for every one of the `dated_picks`, spread `by_month`, that covers it.
 
     Joining on the month as well spreads a popular company over several keys, and compares a row only
     with the requests that overlap its month.
     """
-    matched = join_lookup(facts.select("*", month_of("date")), by_month(picks), ["cid", "month"])
+    matched = join_lookup(facts.select("*", month_of("date")), monthly_picks, ["cid", "month"])
     return matched.where("date BETWEEN range_start AND range_end").drop("range_start", "range_end")
 
 

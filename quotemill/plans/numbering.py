@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.plans.scratch import checkpoint
+from quotemill.plans.scratch import stage
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -20,9 +20,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     Only one row per partition is collected.
     """
     ordering = ascending(order)
-    # The origin breaks ties, so that a huge run of equal rows is split too. The checkpoint fixes the
+    # The origin breaks ties, so that a huge run of equal rows is split too. Staging fixes the
     # sampled range bounds, so that the sizes still hold when the rows are read again.
-    frozen = checkpoint(
+    frozen = stage(
         rows.selectExpr("*", "spark_partition_id() AS _origin")
         .repartitionByRange(*ordering, "_origin")
         .sortWithinPartitions(*ordering)

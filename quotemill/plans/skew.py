@@ -12,6 +12,9 @@ from quotemill.plans.scratch import checkpoint
 # How many rows of the smallest key worth splitting the probe expects to see.
 _PROBE_ROWS = 500
 
+# Rows that would fit a broadcast even at this multiple of their stored size cannot overload a task.
+_COMPRESSION = 10
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -26,18 +29,14 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys(self.fingerprint, self.hashes | other.hashes)
-
     def matches(self) -> Column:
         """True for the rows of a hot key."""
         return F.expr(f"{self.fingerprint} IN ({', '.join(f'{value}L' for value in sorted(self.hashes))})")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``rows`` under the broadcast threshold. Runs no job."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.broadcast_limit(rows.sparkSession)
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself decides whether to broadcast ``rows``. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -47,7 +46,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     types = dict(rows.dtypes)
     fingerprint = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-    if is_small(rows):
+    if estimated_bytes(rows) * _COMPRESSION <= settings.broadcast_limit(rows.sparkSession):
         return HotKeys(fingerprint)
     tasks = settings.shuffle_partitions(rows.sparkSession)
     chunk_rows = settings.CHUNK_ROWS.get(rows.sparkSession)
@@ -68,9 +67,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     keys = list(keys)
-    if is_small(lookup):
-        return facts.join(lookup, keys, how)
     limit = settings.broadcast_limit(facts.sparkSession)
+    if estimated_bytes(lookup) <= limit:
+        return facts.join(lookup, keys, how)
     if limit >= 0:
         lookup, size = _measure(lookup)
         if size <= limit:
@@ -95,7 +94,8 @@ def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
     lanes = settings.shuffle_partitions(facts.sparkSession)
     # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
-    lane = F.expr(f"pmod(xxhash64(spark_partition_id(), *), {lanes})")
+    scalars = ", ".join(f"`{name}`" for name, kind in facts.dtypes if "<" not in kind)
+    lane = F.expr(f"pmod(xxhash64(spark_partition_id(), {scalars}), {lanes})")
     all_lanes = F.when(hot.matches(), F.expr(f"sequence(0L, {lanes - 1}L)")).otherwise(F.expr("array(0L)"))
     salted = facts.withColumn("_lane", F.when(hot.matches(), lane).otherwise(0))
     return salted.join(lookup.withColumn("_lane", F.explode(all_lanes)), [*keys, "_lane"], how).drop("_lane")

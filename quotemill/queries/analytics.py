@@ -66,6 +66,11 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.max_drawdown(read_table(spark, data_dir, "daystocks"))
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes with the share splits that they reveal, restated in today's shares."""
+    return performance.split_adjusted_closes(read_table(spark, data_dir, "daystocks"))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's five biggest gainers and losers of every day."""
     return market.top_movers(*read_tables(spark, data_dir, "daystocks", "companies"))

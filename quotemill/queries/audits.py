@@ -86,6 +86,11 @@ def tick_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.TICK_SPIKES)
 
 
+def duplicate_tick_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies whose whole tick series is a copy of another company's."""
+    return tick_audits.duplicate_series(read_table(spark, data_dir, "stocks"))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each company's monthly 5%, 50% and 95% price."""
     return tick_audits.monthly_price_quantiles(read_table(spark, data_dir, "stocks"))

@@ -182,3 +182,12 @@ FROM stocks t JOIN (
 ) m ON m.cid = t.cid AND m.day = date::DATE
 WHERE value > 10 * median OR value * 10 < median
 """
+
+DUPLICATE_TICK_SERIES = """
+SELECT cid, min(cid) OVER (PARTITION BY series) AS original_cid, ticks, first_date, last_date
+FROM (
+    SELECT cid, list((date, value, volume) ORDER BY date, value, volume) AS series, count(*) AS ticks,
+           min(date) AS first_date, max(date) AS last_date
+    FROM stocks GROUP BY cid
+) QUALIFY cid <> original_cid
+"""

@@ -9,7 +9,7 @@ from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 from quotemill.queries.sandbox import sandbox
 from quotemill.sources import tables
-from quotemill.sources.datasets import read_table, read_tables, table_location
+from quotemill.sources.datasets import delivery_locations, read_table, read_tables, table_location
 from quotemill.sources.deliveries import read_delivery
 from quotemill.sources.listing_files import decode_listings
 from quotemill.sources.snapshot_files import decode_snapshots
@@ -19,7 +19,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse from both feeds' files; every stored tick and bar with its company and market."""
     warehouse = sandbox(spark, data_dir)
     markets = read_table(spark, data_dir, "markets")
-    loading.load_warehouse(spark, *_deliveries(data_dir), warehouse.location, markets=markets, full_refresh=True)
+    loading.load_warehouse(spark, *delivery_locations(data_dir), warehouse.location, markets=markets, full_refresh=True)
     stored = warehouse.core_tables()
     described = join_lookup(stored["companies"], stored["markets"].selectExpr("id AS mid", "alias"), ["mid"], "left")
     described = described.selectExpr("id AS cid", "name", "symbol", "isin", "alias AS market")
@@ -39,13 +39,13 @@ def ingest_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: each delivered file that cannot be loaded, and why."""
     warehouse = sandbox(spark, data_dir)
-    loading.quarantine_files(warehouse, *_deliveries(data_dir))
+    loading.quarantine_files(warehouse, *delivery_locations(data_dir))
     return warehouse.read(tables.REJECTED_FILES)
 
 
 def feed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes delivered per feed and folder, with totals."""
-    return feeds.feed_inventory(*(read_delivery(spark, location) for location in _deliveries(data_dir)))
+    return feeds.feed_inventory(*(read_delivery(spark, location) for location in delivery_locations(data_dir)))
 
 
 def file_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +113,5 @@ def decimal_comma_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_company(rows, built.selectExpr("id AS cid", "symbol", "mid"))
 
 
-def _deliveries(data_dir: str) -> list[str]:
-    return [table_location(data_dir, name) for name in ("snapshot_files", "listing_files")]
-
-
 def _with_company(rows: DataFrame, described: DataFrame) -> DataFrame:
     return join_lookup(rows, described, ["cid"], "left").select(*rows.columns, *described.drop("cid").columns)

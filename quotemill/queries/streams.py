@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.plans.scratch import new_folder
 from quotemill.sources.datasets import read_table, stream_table
 from quotemill.sources.tables import Table
+from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import alerts, bars, correlation, quotes, rollups
 from quotemill.streaming.runner import StreamJob
 
@@ -12,48 +13,50 @@ from quotemill.streaming.runner import StreamJob
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars, each completed when its share's next listing arrives."""
     job = bars.daily_bars(stream_table(spark, data_dir, "listings"), read_table(spark, data_dir, "companies"))
-    return caught_up(job, bars.LIVE_BARS).drop("isin")
+    return caught_up(spark, job, bars.LIVE_BARS).drop("isin")
 
 
 def stream_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct quote of the live feed, once."""
-    return caught_up(quotes.distinct_quotes(stream_table(spark, data_dir, "snapshots")), quotes.DISTINCT_QUOTES)
+    return caught_up(spark, quotes.distinct_quotes(stream_table(spark, data_dir, "snapshots")), quotes.DISTINCT_QUOTES)
 
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles per company from the live ticks."""
     job = rollups.hourly_candles(stream_table(spark, data_dir, "stocks"))
-    return caught_up(job, rollups.HOURLY_CANDLES).drop("opened", "closed")
+    return caught_up(spark, job, rollups.HOURLY_CANDLES).drop("opened", "closed")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each company's latest and previous price."""
     job = quotes.latest_quotes(stream_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "companies"))
-    return caught_up(job, quotes.LATEST_QUOTES)
+    return caught_up(spark, job, quotes.LATEST_QUOTES)
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every live price outside its 20-tick Bollinger bands."""
-    return caught_up(alerts.band_alerts(stream_table(spark, data_dir, "stocks")), alerts.BAND_ALERTS)
+    return caught_up(spark, alerts.band_alerts(stream_table(spark, data_dir, "stocks")), alerts.BAND_ALERTS)
 
 
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's sessions of ticks at most three hours apart."""
-    return caught_up(rollups.quote_sessions(stream_table(spark, data_dir, "stocks")), rollups.QUOTE_SESSIONS)
+    return caught_up(spark, rollups.quote_sessions(stream_table(spark, data_dir, "stocks")), rollups.QUOTE_SESSIONS)
 
 
 def stream_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ticks that lie outside their day's listed range."""
     job = alerts.range_violations(stream_table(spark, data_dir, "stocks"), stream_table(spark, data_dir, "daystocks"))
-    return caught_up(job, alerts.RANGE_VIOLATIONS)
+    return caught_up(spark, job, alerts.RANGE_VIOLATIONS)
 
 
 def stream_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The up-to-date price correlation of every pair that users compare."""
     job = correlation.pair_correlations(stream_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "chart_picks"))
-    return caught_up(job, correlation.PAIR_CORRELATIONS)
+    return caught_up(spark, job, correlation.PAIR_CORRELATIONS)
 
 
-def caught_up(job: StreamJob, table: Table) -> DataFrame:
+def caught_up(spark: SparkSession, job: StreamJob, table: Table) -> DataFrame:
     """Run ``job`` on a new warehouse in the shared folder until no input is left, and read ``table``."""
-    return job.catch_up(new_folder(job.source.sparkSession, "warehouse")).read(table)
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    job.catch_up(warehouse.location)
+    return warehouse.read(table)

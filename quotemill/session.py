@@ -22,6 +22,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session on the same cluster with the settings of ``spark`` and the given ones; ``spark`` is left as it is."""
+    derived = spark.newSession()
+    inherited = derived.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            derived.conf.set(key, str(value))
+    return derived
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that a small job does not leave the cluster idle.
 

@@ -107,17 +107,18 @@ def was_applied(folder: Folder, writer: str, name: str) -> bool:
 def finish_pending(spark: SparkSession, folder: Folder, writer: str) -> None:
     """Publish the change that the writer has recorded but not completed, if there is one."""
     for name in folder.names(f"{_PENDING}/{writer}"):
-        for step in json.loads(folder.read_text(f"{_PENDING}/{writer}/{name}")):
-            _publish(spark, folder, _Step(**step))
+        for number, step in enumerate(json.loads(folder.read_text(f"{_PENDING}/{writer}/{name}"))):
+            _publish(spark, folder, _Step(**step), number)
         folder.move(f"{_PENDING}/{writer}/{name}", f"{_APPLIED}/{writer}/{name}")
 
 
-def _publish(spark: SparkSession, folder: Folder, step: _Step) -> None:
+def _publish(spark: SparkSession, folder: Folder, step: _Step, number: int) -> None:
     staged = set(folder.names(step.source)) if step.partitioned else {_WHOLE_TABLE}
     replaced = set(step.replaced)
     for partition in sorted(staged - replaced):
         for file in folder.names(f"{step.source}/{partition}"):
-            folder.move(f"{step.source}/{partition}/{file}", f"{step.table}/{partition}/{file}")
+            # One task gives its files the same name in every batch, so the step's number tells them apart.
+            folder.move(f"{step.source}/{partition}/{file}", f"{step.table}/{partition}/{number}-{file}")
     if staged & replaced:
         partitions = [PERIOD] if step.partitioned else []
         reader = spark.read.schema(step.columns).option("basePath", folder.url_of(step.source))

@@ -3,8 +3,10 @@
 import re
 import tempfile
 from collections.abc import Mapping
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.tables import Table
@@ -59,4 +61,17 @@ def configured_database(spark: SparkSession) -> Database:
         return Database(url)
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    return Database(f"jdbc:derby:{tempfile.mkdtemp(prefix='quotemill-')}/database;create=true")
+    return _embedded_database(spark)
+
+
+def _embedded_database(spark: SparkSession) -> Database:
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='quotemill-')}/database"
+    connect = spark._jvm.java.sql.DriverManager.getConnection
+    # A lock per inserted row makes concurrent bulk loads crawl, so writers queue for the whole table instead.
+    with closing(connect(f"{url};create=true")) as connection:
+        for name, value in (("derby.storage.rowLocking", "false"), ("derby.locks.waitTimeout", "-1")):
+            connection.createStatement().execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')")
+    # The locking mode applies after a restart, and Derby confirms a shutdown by raising.
+    with suppress(Py4JJavaError):
+        connect(f"{url};shutdown=true")
+    return Database(url)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
+from quotemill.sources.folders import Folder
 
 SCHEMAS = {
     "snapshot_files": schemas.DELIVERED_FILES,
@@ -23,6 +24,11 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def delivery_locations(data_dir: str) -> list[str]:
+    """The packs of delivered quote files and listing files."""
+    return [table_location(data_dir, name) for name in ("snapshot_files", "listing_files")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
@@ -35,6 +41,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 5000) -> DataFrame:
     """Read one table as a stream that delivers its part files as they appear."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(table_location(data_dir, name))
     # A file stream wants a directory or a pattern. The braces make a pattern that also fits a single file.
     pattern = f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(files_per_batch)).parquet(pattern)

@@ -35,16 +35,20 @@ class DecodedFeed:
         """One row per line of the readable files, with the file's ``path`` and ``date``."""
         return self.records.where("NOT is_receipt").drop("is_receipt", "reason", "detail")
 
+    @property
+    def receipts(self) -> DataFrame:
+        """One row per file: ``feed``, ``path`` and, if it cannot be loaded, a ``reason`` and its ``detail``."""
+        return self.records.where("is_receipt").select(F.lit(self.feed).alias("feed"), "path", "reason", "detail")
+
     @property
     def rejects(self) -> DataFrame:
-        """One row per file that cannot be loaded: ``feed``, ``path``, ``reason`` and ``detail``."""
-        rejected = self.records.where("reason IS NOT NULL")
-        return rejected.select(F.lit(self.feed).alias("feed"), "path", "reason", "detail")
+        """The receipts of the files that cannot be loaded."""
+        return self.receipts.where("reason IS NOT NULL")
 
     @property
     def readable_paths(self) -> DataFrame:
         """The ``path`` of every readable file, with or without lines."""
-        return self.records.where("is_receipt AND reason IS NULL").select("path")
+        return self.receipts.where("reason IS NULL").select("path")
 
     def staged(self) -> "StagedFeed":
         """Decode the files once for several readers, and report how many were rejected."""

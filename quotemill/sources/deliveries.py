@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.session import derived_session
 from quotemill.sources.datasets import file_stream_options
 from quotemill.sources.folders import Folder
 
@@ -37,7 +38,9 @@ def read_delivery(spark: SparkSession, location: str) -> DataFrame:
 def watch_delivery(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """Stream the files that appear in a folder tree, each once. Files must appear whole, as by a rename."""
     folder = Folder(spark, folder).url
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    # By default Spark would start one task for each file of a batch, only to look up its size.
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    reader = derived_session(spark, tasks).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _as_delivery(reader.options(**_TREE_OPTIONS, **file_stream_options(batch_files)).load(folder), folder)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.functions.aggregates import aggregate
-from quotemill.jobs.loading import CountedTicks
+from quotemill.jobs.loading import CountedTicks, not_yet_loaded
 from quotemill.operators.cleaning import usable_quotes
 from quotemill.operators.facts import match_quotes
 from quotemill.operators.prices import highest_prices, priced
@@ -35,8 +35,7 @@ def tick_load(files: DataFrame, companies: DataFrame) -> StreamJob:
     """
 
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
-        unseen = batch.join(warehouse.read(tables.FILE_DONE).toDF("path"), "path", "left_anti")
-        decoded = decode_snapshots(unseen).staged()
+        decoded = decode_snapshots(not_yet_loaded(warehouse, batch)).staged()
         ticks = CountedTicks(match_quotes(usable_quotes(decoded.rows), companies))
         change.append(tables.STOCKS, ticks.rows)
         change.append(tables.FILE_DONE, decoded.readable_paths.toDF("name"))

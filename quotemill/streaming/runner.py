@@ -37,7 +37,6 @@ class StreamJob:
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{location}/_streams/{self.name}").start()
 
-    def catch_up(self, location: str) -> Warehouse:
-        """Process everything that has arrived, and return the warehouse."""
+    def catch_up(self, location: str) -> None:
+        """Process everything that has arrived, and wait until that is done."""
         self.start(location).awaitTermination()
-        return Warehouse(self.source.sparkSession, location)
