@@ -6,16 +6,12 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import aggregate
 from quotemill.functions.times import day_of, day_text, month_of, month_text
 from quotemill.operators.prices import highest_prices, priced
-from quotemill.plans.scratch import stage
 from quotemill.plans.series import Series
 from quotemill.plans.skew import find_hot_keys, join_lookup
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# What identifies a tick to a hash. Spark's hashes skip nulls, so the flag keeps a value apart from a volume.
-_TICK = "date, value IS NULL, value, volume"
-
 
 def stale_quotes(ticks: DataFrame, min_points: int = 10) -> DataFrame:
     """Runs of at least ``min_points`` timestamps at one price, which suggest a suspension or a stuck feed.
@@ -66,15 +62,18 @@ def tick_spikes(ticks: DataFrame, factor: int = 10, min_ticks: int = 3) -> DataF
 
 
 def duplicate_series(ticks: DataFrame) -> DataFrame:
-    """The companies whose ticks, repeats included, are the same as those of one with a lower id.
+    """The companies most of whose distinct ticks are, to the time, price and volume, those of one with a lower id.
 
     The load stores a quote under every company of its name. Such copies take space and correlate perfectly.
-    Series are compared by their length and two order-free checksums, so none is sorted or paired.
+    Each tick is credited to its first holder only, so companies are never paired.
     """
-    checksums = {f"checksum_{seed}": f"sum(CAST(xxhash64({seed}, {_TICK}) AS DECIMAL(20, 0)))" for seed in (1, 2)}
-    digests = aggregate(ticks, ["cid"], ticks="count(*)", first_date="min(date)", last_date="max(date)", **checksums)
-    twins = Series.split(stage(digests), ["ticks", *checksums]).attach(original_cid="min(cid)").rows()
-    return twins.where("cid != original_cid").select("cid", "original_cid", "ticks", "first_date", "last_date")
+    tick = ["date", "value", "volume"]
+    holders = Series.split(ticks.select("cid", *tick).dropna(), tick).transform(lambda rows: rows.distinct())
+    credited = aggregate(holders.attach(original_cid="min(cid)").rows(), ["cid", "original_cid"], shared="count(*)")
+    companies = aggregate(
+        credited, ["cid"], original_cid="max_by(original_cid, shared)", ticks="sum(shared)", copied_ticks="max(shared)"
+    )
+    return companies.where("original_cid != cid AND 2 * copied_ticks > ticks")
 
 
 def monthly_price_quantiles(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -15,6 +15,9 @@ _PROBE_ROWS = 500
 # Rows that would fit a broadcast even at this multiple of their stored size cannot overload a task.
 _COMPRESSION = 10
 
+# Lanes are hashed to tasks. With one lane per task, some tasks would get several and others none.
+_LANES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -92,7 +95,7 @@ def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
-    lanes = settings.shuffle_partitions(facts.sparkSession)
+    lanes = _LANES_PER_TASK * settings.shuffle_partitions(facts.sparkSession)
     # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
     scalars = ", ".join(f"`{name}`" for name, kind in facts.dtypes if "<" not in kind)
     lane = F.expr(f"pmod(xxhash64(spark_partition_id(), {scalars}), {lanes})")

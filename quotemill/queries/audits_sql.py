@@ -184,10 +184,9 @@ WHERE value > 10 * median OR value * 10 < median
 """
 
 DUPLICATE_TICK_SERIES = """
-SELECT cid, min(cid) OVER (PARTITION BY series) AS original_cid, ticks, first_date, last_date
+SELECT cid, original_cid, (sum(count(*)) OVER (PARTITION BY cid))::BIGINT AS ticks, count(*) AS copied_ticks
 FROM (
-    SELECT cid, list((date, value, volume) ORDER BY date, value, volume) AS series, count(*) AS ticks,
-           min(date) AS first_date, max(date) AS last_date
-    FROM stocks GROUP BY cid
-) QUALIFY cid <> original_cid
+    SELECT cid, min(cid) OVER (PARTITION BY date, value, volume) AS original_cid
+    FROM (SELECT DISTINCT * FROM stocks WHERE value IS NOT NULL AND volume IS NOT NULL)
+) GROUP BY cid, original_cid QUALIFY cid <> original_cid AND copied_ticks > ticks / 2
 """

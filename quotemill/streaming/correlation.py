@@ -28,7 +28,7 @@ _DAILY_MOMENTS = Table(
 )
 
 
-def pair_correlations(ticks: DataFrame, picks: DataFrame) -> StreamJob:
+def pair_correlation(ticks: DataFrame, picks: DataFrame) -> StreamJob:
     """Keep in `PAIR_CORRELATIONS` the correlation of each pair picked together, over its common timestamps.
 
     A repeated tick changes a mean price, so running sums would not do. Moments are kept per pair and
@@ -48,7 +48,7 @@ def pair_correlations(ticks: DataFrame, picks: DataFrame) -> StreamJob:
         change.replace_periods(_DAILY_MOMENTS, redone, stored_days & days)
         change.replace(PAIR_CORRELATIONS, merge_moments(every_day, _PAIR, last_date="max(last_date)").select("*", correlation()))
 
-    return StreamJob("pair_correlations", priced(ticks), fold)
+    return StreamJob("pair_correlation", priced(ticks), fold)
 
 
 def _daily_moments(prices: DataFrame, pairs: DataFrame) -> DataFrame:
