@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate, extend
-from quotemill.functions.times import Moment, as_datetime, day_in_file_name, wall_clock
+from quotemill.functions.times import Moment, as_datetime, day_in_file_name, time_in_file_name, wall_clock
 from quotemill.jobs.loading import CountedTicks, LoadReport, TickCounts, not_yet_loaded, rejects_of, stage_feeds
 from quotemill.operators.cleaning import clean_listings, clean_snapshots, usable_quotes
 from quotemill.operators.companies import new_companies

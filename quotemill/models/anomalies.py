@@ -64,9 +64,9 @@ def _daily_measures(bars: DataFrame, ticks: DataFrame) -> DataFrame:
         volume="ln(1 + greatest(max(volume), 0))",
     )
     counts = aggregate(identified(ticks), ["cid", day_of("date")], activity="ln(count(*))")
-    # The feed's capture rate changes over time, so activity is taken relative to the day's average.
-    # There is one average per calendar day, which bounds the broadcast.
-    rates = F.broadcast(aggregate(counts, ["day"], usual="avg(activity)"))
+    # The feed's capture rate changes over time, so activity is taken relative to the day's median, which one
+    # company's burst does not move. There is one median per calendar day, which bounds the broadcast.
+    rates = F.broadcast(aggregate(counts, ["day"], usual="percentile_approx(activity, 0.5)"))
     activity = counts.join(rates, "day").selectExpr("cid", "day", "activity - usual AS activity")
     return extend(days.join(activity, ["cid", "day"], "left"), **{"return": f"ln(price / lag(price) OVER ({BY_DAY}))"})
 

@@ -7,9 +7,10 @@ whatever a stopped one had recorded. A warehouse takes one writer per table at a
 
 import json
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,50 +25,54 @@ _APPLIED = "_changes/applied"
 # Rows that carry this column are published one batch at a time, in ascending order.
 BATCH = "batch"
 
-# Stands for the only partition of a table that has no grain.
-_WHOLE_TABLE = "."
+
+@dataclass(frozen=True)
+class _Write:
+    """Rows for a table, and the stored rows that they replace: none, some partitions, or all."""
+
+    table: Table
+    rows: DataFrame
+    replaced_partitions: list[str] = field(default_factory=list)
+    replaces_table: bool = False
+    in_batches: bool = False
 
 
 @dataclass(frozen=True)
 class _Step:
-    """Publish the staged folder ``source``: its partitions replace those in ``replaced`` and join all others."""
+    """A staged `_Write`, or one batch of it, described so that another application can publish it."""
 
     table: str
     columns: str
     order: list[str]
-    partitioned: bool
+    partition_columns: list[str]
+    replaced_partitions: list[str]
+    replaces_table: bool
     source: str
-    replaced: list[str]
-
-
-@dataclass(frozen=True)
-class _Write:
-    table: Table
-    rows: DataFrame
-    replaced: list[str]
-    in_batches: bool = False
+    batch: int = 0
 
 
 class Change:
     """Writes to one or more tables that take effect together. Their rows may be derived from those tables."""
 
     def __init__(self, spark: SparkSession, folder: Folder, writer: str, name: str):
-        self._spark, self._folder, self._writer, self._name = spark, folder, writer, name
+        self._spark = spark
+        self._folder = folder
+        self._writer = writer
+        self._name = name
         self._writes: list[_Write] = []
         self._followers: list[Callable[[], object]] = []
 
     def append(self, table: Table, rows: DataFrame, in_batches: bool = False) -> None:
         """Add ``rows``. With ``in_batches``, each `BATCH` reaches all tables before the next one starts."""
-        self._writes.append(_Write(table, rows, [], in_batches))
+        self._writes.append(_Write(table, rows, in_batches=in_batches))
 
     def replace_periods(self, table: Table, rows: DataFrame, periods: Iterable[date]) -> None:
         """Empty the given stored periods and add ``rows``, which may also fall into other periods."""
-        self._writes.append(_Write(table, rows, [f"{PERIOD}={period}" for period in periods]))
+        self._writes.append(_Write(table, rows, replaced_partitions=[f"{PERIOD}={period}" for period in periods]))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        stored = self._folder.names(table.name)
-        self._writes.append(_Write(table, rows, stored if table.grain or not stored else [_WHOLE_TABLE]))
+        self._writes.append(_Write(table, rows, replaces_table=self._folder.exists(table.name)))
 
     def afterwards(self, action: Callable[[], object]) -> None:
         """Run ``action``, such as a report, once the change has taken effect."""
@@ -76,27 +81,38 @@ class Change:
     def commit(self) -> None:
         """Compute all rows from the tables as they are, then publish them."""
         staging = OwnFolder(self._folder, _STAGING)
-        sources = [f"{staging.path}/{number}" for number in range(len(self._writes))]
+        jobs = [partial(self._stage, write, f"{staging.path}/{number}") for number, write in enumerate(self._writes)]
         try:
-            staged = run_together(self._spark, *map(partial, [self._stage] * len(sources), self._writes, sources))
+            steps = sorted(chain.from_iterable(run_together(self._spark, *jobs)), key=lambda step: step.batch)
         except Exception:
             staging.remove()
             raise
-        steps = [step for _, step in sorted((entry for entries in staged for entry in entries), key=lambda e: e[0])]
         self._folder.write_text(f"{staging.path}/steps", json.dumps([asdict(step) for step in steps]))
+        # From this rename on, the change counts as made, whoever gets to publish it.
         self._folder.move(f"{staging.path}/steps", f"{_PENDING}/{self._writer}/{self._name}")
         finish_pending(self._spark, self._folder, self._writer)
         staging.remove()
         for action in self._followers:
             action()
 
-    def _stage(self, write: _Write, source: str) -> list[tuple[int, _Step]]:
+    def _stage(self, write: _Write, source: str) -> list[_Step]:
         table = write.table
-        table.save(write.rows, self._folder.url_of(source), "error", *([BATCH] if write.in_batches else []))
-        step = partial(_Step, table.name, table.schema.toDDL(), list(table.order), bool(table.grain))
+        table.save(write.rows, self._folder.url_of(source), "error", [BATCH] if write.in_batches else [])
+        step = partial(
+            _Step,
+            table=table.name,
+            columns=table.schema.toDDL(),
+            order=list(table.order),
+            partition_columns=table.partition_columns,
+            replaced_partitions=write.replaced_partitions,
+            replaces_table=write.replaces_table,
+        )
         if not write.in_batches:
-            return [(0, step(source, write.replaced))]
-        return [(int(name.split("=")[1]), step(f"{source}/{name}", [])) for name in self._folder.names(source)]
+            return [step(source=source)]
+        return [
+            step(source=f"{source}/{name}", batch=int(name.removeprefix(f"{BATCH}=")))
+            for name in self._folder.names(source)
+        ]
 
 
 def was_applied(folder: Folder, writer: str, name: str) -> bool:
@@ -107,24 +123,42 @@ def was_applied(folder: Folder, writer: str, name: str) -> bool:
 def finish_pending(spark: SparkSession, folder: Folder, writer: str) -> None:
     """Publish the change that the writer has recorded but not completed, if there is one."""
     for name in folder.names(f"{_PENDING}/{writer}"):
-        for number, step in enumerate(json.loads(folder.read_text(f"{_PENDING}/{writer}/{name}"))):
-            _publish(spark, folder, _Step(**step), number)
+        steps = [_Step(**step) for step in json.loads(folder.read_text(f"{_PENDING}/{writer}/{name}"))]
+        for step in steps:
+            _publish(spark, folder, step)
         folder.move(f"{_PENDING}/{writer}/{name}", f"{_APPLIED}/{writer}/{name}")
 
 
-def _publish(spark: SparkSession, folder: Folder, step: _Step, number: int) -> None:
-    staged = set(folder.names(step.source)) if step.partitioned else {_WHOLE_TABLE}
-    replaced = set(step.replaced)
+def _publish(spark: SparkSession, folder: Folder, step: _Step) -> None:
+    """Added rows are moved into the table; replacing rows are written over it, and stay staged for a replay."""
+    if step.replaces_table:
+        _overwrite(spark, folder, step, [step.source], "static")
+        return
+    if not step.replaced_partitions and not (step.partition_columns and folder.exists(step.table)):
+        _move_in(folder, step.source, step.table, step.batch)
+        return
+    staged, replaced = set(folder.names(step.source)), set(step.replaced_partitions)
     for partition in sorted(staged - replaced):
-        for file in folder.names(f"{step.source}/{partition}"):
-            # One task gives its files the same name in every batch, so the step's number tells them apart.
-            folder.move(f"{step.source}/{partition}/{file}", f"{step.table}/{partition}/{number}-{file}")
+        _move_in(folder, f"{step.source}/{partition}", f"{step.table}/{partition}", step.batch)
     if staged & replaced:
-        partitions = [PERIOD] if step.partitioned else []
-        reader = spark.read.schema(step.columns).option("basePath", folder.url_of(step.source))
-        rows = reader.parquet(*(folder.url_of(f"{step.source}/{partition}") for partition in staged & replaced))
-        writer = rows.sortWithinPartitions(*partitions, *step.order).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder.url_of(step.table), "overwrite", partitions or None)
+        _overwrite(spark, folder, step, [f"{step.source}/{partition}" for partition in staged & replaced], "dynamic")
     for partition in sorted(replaced - staged):
         nothing = spark.read.schema(step.columns).parquet().limit(0)
-        nothing.write.parquet(folder.url_of(f"{step.table}/{partition}"), "overwrite")
+        nothing.write.parquet(folder.url_of(f"{step.table}/{partition}"), mode="overwrite")
+
+
+def _move_in(folder: Folder, source: str, target: str, batch: int) -> None:
+    """Move a staged folder to ``target`` or, if that exists, the files that it still holds."""
+    if not folder.exists(target):
+        folder.move(source, target)
+        return
+    for file in folder.names(source):
+        # One task gives its files the same name in every batch, so the batch has to tell them apart.
+        folder.move(f"{source}/{file}", f"{target}/{batch}-{file}")
+
+
+def _overwrite(spark: SparkSession, folder: Folder, step: _Step, sources: list[str], partition_mode: str) -> None:
+    reader = spark.read.schema(step.columns).option("basePath", folder.url_of(step.source))
+    rows = reader.parquet(*map(folder.url_of, sources)).sortWithinPartitions(*step.partition_columns, *step.order)
+    writer = rows.write.option("partitionOverwriteMode", partition_mode)
+    writer.parquet(folder.url_of(step.table), mode="overwrite", partitionBy=step.partition_columns or None)

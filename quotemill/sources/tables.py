@@ -1,5 +1,6 @@
 """Definitions of the warehouse's tables and of how their rows are laid out in files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -46,7 +47,7 @@ class Table:
         columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
         return rows.selectExpr(*columns, *extra)
 
-    def save(self, rows: DataFrame, folder: str, mode: str, *outer_partitions: str) -> None:
+    def save(self, rows: DataFrame, folder: str, mode: str, outer_partitions: Sequence[str] = ()) -> None:
         """Write ``rows`` under ``folder`` in the table's layout.
 
         Rebalancing gives a quiet period one file, and splits a busy one over as many tasks as it needs.

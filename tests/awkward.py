@@ -31,6 +31,8 @@ def tables() -> dict[str, list]:
     snapshots = _snapshots(random)
     requests, picks = _requests(random)
     return {
+        "snapshot_files": _files("snapshots/*/top", "snapshots/é\n/top", "snapshots/é\n/other", "/rooted", "loose"),
+        "listing_files": _files("listings/a.csv", "listings//a.csv", "Listings/a.csv", "*/a.csv"),
         "snapshots": snapshots,
         "listings": _listings(random),
         "markets": MARKETS,
@@ -53,6 +55,10 @@ def _with_copies(random: Random, rows: list, original: tuple) -> list:
     return rows
 
 
+def _files(*paths: str) -> list:
+    return [(path, at("2024-03-10 02:30") + timedelta(days=size), bytes(size)) for size, path in enumerate(paths)]
+
+
 def _snapshots(random: Random) -> list:
     rows = []
     for number in range(40):
