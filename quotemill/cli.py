@@ -1,31 +1,72 @@
 """The command line: one subcommand per job that people run by hand or from a scheduler."""
 
 import argparse
-import csv
-import json
 import logging
 import sys
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
+from typing import get_args
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 
-from quotemill import schemas
-from quotemill.jobs import export, incremental, loading, sql
-from quotemill.operators import charts, correlation, summaries
-from quotemill.operators.requests import Selection
+from quotemill import commands
+from quotemill.jobs.export import ExportMismatchError
+from quotemill.jobs.incremental import Feed
+from quotemill.jobs.sql import SqlError
 from quotemill.plans import scratch
 from quotemill.queries.catalog import QUERIES
 from quotemill.session import build_session
-from quotemill.sources import deliveries, tables
-from quotemill.sources.database import Database
 from quotemill.sources.listing_files import FILE_PREFIX
-from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.quotes import tick_load
-
-Options = argparse.Namespace
+from quotemill.sources.warehouse import WriteMode
+
+# Every argument that a command can take, with its options for argparse.
+_ARGUMENTS = {
+    "warehouse": {"help": "the warehouse's folder"},
+    "snapshots": {"help": "the folder tree or pack of quote files"},
+    "listings": {"help": "the folder or pack of listing files"},
+    "files": {"help": "the folder or pack of the feed's files"},
+    "pack": {"help": "where to write the pack; its name ends in .parquet"},
+    "start": {"type": datetime.fromisoformat, "help": "a day or a wall-clock time"},
+    "end": {"type": datetime.fromisoformat, "help": "a day, which means its midnight, or a wall-clock time"},
+    "cids": {"type": int, "nargs": "+", "help": "company ids"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "a warehouse, or another folder of Parquet tables"},
+    "statement": {"nargs": "?", "help": "without it, one statement per line is read from standard input"},
+    "url": {"help": "the database's JDBC URL"},
+    "--markets": {"help": "a Parquet market table to use instead of the built-in one"},
+    "--full-refresh": {"action": "store_true", "help": "replace the tables of an existing warehouse"},
+    "--listing-prefix": {"default": FILE_PREFIX, "help": "how the names of listing files begin"},
+    "--quotes-since": {"type": datetime.fromisoformat, "help": "skip quote files that arrived before this time"},
+    "--listings-since": {"type": datetime.fromisoformat, "help": "skip listing files dated before this day"},
+    "--feed": {"choices": get_args(Feed), "required": True},
+    "--every": {"help": "keep looking at this interval, such as '1 minute'"},
+    "--start": {"type": datetime.fromisoformat, "help": "leave out ticks and bars before this time"},
+    "--end": {"type": datetime.fromisoformat, "help": "leave out ticks and bars after this time"},
+    "--candles": {"action": "store_true", "help": "show daily candles instead of a line"},
+    "--bands": {"action": "store_true", "help": "add Bollinger bands"},
+    "--prices": {"action": "store_true", "help": "show the prices side by side instead of their correlation"},
+    "--bind": {"action": "append", "metavar": "NAME=VALUE", "help": "the value of a :NAME marker"},
+    "--output": {"help": "write Parquet to this new folder instead of printing"},
+    "--mode": {"choices": get_args(WriteMode), "default": "fail", "help": "what to do with existing tables"},
+    "--jdbc-options": {"type": Path, "help": "a JSON file of JDBC options, such as user and password"},
+}
+
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
+    "load": (commands.load, "warehouse snapshots listings --markets --full-refresh --listing-prefix"),
+    "update": (commands.update, "warehouse snapshots listings --quotes-since --listings-since --listing-prefix"),
+    "reload": (commands.reload, "warehouse start end files --feed --listing-prefix"),
+    "watch": (commands.watch, "warehouse snapshots --every"),
+    "pack": (commands.pack, "files pack"),
+    "audit": (commands.audit, "warehouse"),
+    "tidy": (commands.tidy, "warehouse start end"),
+    "chart": (commands.chart, "warehouse start end cids --candles --bands --output"),
+    "compare": (commands.compare, "warehouse start end cids --prices --output"),
+    "summary": (commands.summary, "warehouse start end cids --output"),
+    "query": (commands.query, "name data_dir --output"),
+    "sql": (commands.terminal, "warehouse statement --bind --start --end"),
+    "export": (commands.export, "warehouse url --mode --jdbc-options"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -41,164 +82,24 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark.stop()
 
 
-def run(spark: SparkSession, options: Options) -> int:
+def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command. Mistakes that the user can mend are reported without a traceback."""
     try:
         options.command(spark, options)
-    except (sql.SqlError, export.ExportMismatchError, FileExistsError, FileNotFoundError) as error:
+    except (SqlError, ExportMismatchError, FileExistsError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Their docstrings are their help texts."""
     parser = argparse.ArgumentParser(prog="quotemill", description="Load and analyse stock-market feeds with Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(command: Callable[[SparkSession, Options], None], *arguments: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
-        for argument in arguments:
-            sub.add_argument(argument)
-        return sub
-
-    load = add(_load, "warehouse", "snapshots", "listings")
-    load.add_argument("--markets", help="a Parquet market table to use instead of the built-in one")
-    load.add_argument("--full-refresh", action="store_true", help="replace the tables of an existing warehouse")
-    update = add(_update, "warehouse", "snapshots", "listings")
-    update.add_argument("--listings-since", help="skip listing files dated before this day")
-    reload = add(_reload, "warehouse", "start", "end", "files")
-    reload.add_argument("--feed", choices=("snapshots", "listings"), required=True)
-    for sub in (load, update, reload):
-        sub.add_argument("--listing-prefix", default=FILE_PREFIX, help="how the names of listing files begin")
-    add(_watch, "warehouse", "snapshots").add_argument("--every", help="keep looking at this interval, such as '1 minute'")
-    add(_pack, "folder", "pack")
-
-    chart, compare, summary = (add(command, "warehouse", "start", "end") for command in (_chart, _compare, _summary))
-    for sub in (chart, compare, summary):
-        sub.add_argument("cids", type=int, nargs="+", help="company ids")
-    chart.add_argument("--candles", action="store_true")
-    chart.add_argument("--bands", action="store_true")
-    query = add(_query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir")
-    for sub in (chart, compare, summary, query):
-        sub.add_argument("--output", help="write Parquet to this new folder instead of printing")
-
-    add(_sql, "warehouse", "statement").add_argument("--bind", action="append", default=[], metavar="NAME=VALUE")
-    exporter = add(_export, "warehouse", "url")
-    exporter.add_argument("--mode", choices=("append", "replace", "fail"), default="fail")
-    exporter.add_argument("--options", type=Path, help="a JSON file of JDBC options, such as user and password")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (command, arguments) in _COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments.split():
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser
-
-
-def _load(spark: SparkSession, options: Options) -> None:
-    """Build a warehouse from both feeds' files."""
-    report = loading.load_warehouse(
-        spark,
-        options.snapshots,
-        options.listings,
-        options.warehouse,
-        markets=spark.read.schema(schemas.MARKETS).parquet(options.markets) if options.markets else None,
-        full_refresh=options.full_refresh,
-        listing_prefix=options.listing_prefix,
-    )
-    print(report)
-
-
-def _update(spark: SparkSession, options: Options) -> None:
-    """Add newly delivered files to a warehouse, keeping its company ids."""
-    feeds = options.snapshots, options.listings
-    print(incremental.update_warehouse(_open(spark, options), *feeds, options.listings_since, options.listing_prefix))
-
-
-def _reload(spark: SparkSession, options: Options) -> None:
-    """Replace one feed's rows from start up to, but excluding, end."""
-    warehouse = _open(spark, options)
-    incremental.reload_files(warehouse, options.start, options.end, options.feed, options.files, options.listing_prefix)
-
-
-def _watch(spark: SparkSession, options: Options) -> None:
-    """Stream new quote files into the tick table."""
-    warehouse = _open(spark, options)
-    job = tick_load(deliveries.watch_delivery(spark, options.snapshots), scratch.stage(warehouse.read(tables.COMPANIES)))
-    job.start(warehouse.location, options.every).awaitTermination()
-
-
-def _pack(spark: SparkSession, options: Options) -> None:
-    """Copy a feed's folder of small files into one Parquet pack."""
-    deliveries.pack_delivery(spark, options.folder, options.pack)
-
-
-def _chart(spark: SparkSession, options: Options) -> None:
-    """Show the price series of some companies at the resolution that suits the range."""
-    ticks, bars = (_in_range(spark, options, table) for table in (tables.STOCKS, tables.DAYSTOCKS))
-    _deliver(charts.price_chart(ticks, bars, _selection(options), options.candles, options.bands), options)
-
-
-def _compare(spark: SparkSession, options: Options) -> None:
-    """Show the correlation matrix of some companies' tick prices."""
-    _deliver(correlation.correlation_matrix(_in_range(spark, options, tables.STOCKS), _selection(options)), options)
-
-
-def _summary(spark: SparkSession, options: Options) -> None:
-    """Show the daily summary of some companies."""
-    summary = summaries.selection_summary(_in_range(spark, options, tables.DAYSTOCKS), _selection(options))
-    _deliver(summaries.as_report(summary), options)
-
-
-def _query(spark: SparkSession, options: Options) -> None:
-    """Run a ready-made query on a folder of Parquet tables."""
-    _deliver(QUERIES[options.name](spark, options.data_dir), options)
-
-
-def _sql(spark: SparkSession, options: Options) -> None:
-    """Run a SQL statement over markets, companies, stocks and daystocks."""
-    sql.register_tables(_open(spark, options).core_tables())
-    args = {name: _typed(text) for name, _, text in (binding.partition("=") for binding in options.bind)}
-    result = sql.run_sql(spark, options.statement, args)
-    _print(result.columns, sql.fetch_rows(result))
-
-
-def _export(spark: SparkSession, options: Options) -> None:
-    """Copy the four tables into a database over JDBC, and verify them."""
-    warehouse = _open(spark, options)
-    database = Database(options.url, json.loads(options.options.read_text()) if options.options else {})
-    export.export_tables(database, {table: warehouse.read(table) for table in tables.CORE_TABLES}, options.mode)
-
-
-def _open(spark: SparkSession, options: Options) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse)
-    if not warehouse.exists(tables.MARKETS):
-        raise FileNotFoundError(f"there is no warehouse at {warehouse.location}; load one first")
-    return warehouse
-
-
-def _in_range(spark: SparkSession, options: Options, table: tables.Table) -> DataFrame:
-    return _open(spark, options).read(table, options.start, options.end)
-
-
-def _selection(options: Options) -> Selection:
-    return Selection.of(options.cids, options.start, options.end)
-
-
-def _typed(text: str) -> object:
-    """A JSON value or a wall-clock time if the text spells one, else the text."""
-    for convert in (json.loads, datetime.fromisoformat):
-        with suppress(ValueError):
-            return convert(text)
-    return text
-
-
-def _deliver(result: DataFrame, options: Options) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _print(result.columns, result.toLocalIterator())
-
-
-def _print(columns: list[str], rows: Iterable[Row]) -> None:
-    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
-    writer.writerow(columns)
-    writer.writerows(rows)

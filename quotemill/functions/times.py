@@ -47,6 +47,12 @@ def month_of(column: str) -> Column:
     return F.expr(f"trunc(CAST(`{column}` AS DATE), 'month') AS month")
 
 
+def month_number(column: str) -> Column:
+    """The calendar month as an integer that counts on across years."""
+    day = f"CAST(`{column}` AS DATE)"
+    return F.expr(f"12 * year({day}) + month({day})")
+
+
 def month_text(column: str) -> Column:
     """The calendar month as ``YYYY-MM``."""
     return F.expr(f"left(CAST(CAST(`{column}` AS DATE) AS STRING), 7)")

@@ -6,7 +6,7 @@ Every job here goes through `Warehouse.change`, and rewrites only the periods th
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate, extend
@@ -20,8 +20,11 @@ from quotemill.operators.prices import identified
 from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 from quotemill.schemas import UNKNOWN_ID
+from quotemill.session import run_together
 from quotemill.sources import tables
-from quotemill.sources.deliveries import BATCH_FILES, read_delivery
+from quotemill.sources.changes import Change
+from quotemill.sources.datasets import BATCH_FILES
+from quotemill.sources.deliveries import read_delivery
 from quotemill.sources.listing_files import FILE_PREFIX, decode_listings
 from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.warehouse import Warehouse
@@ -35,22 +38,25 @@ def update_warehouse(
     warehouse: Warehouse,
     snapshot_location: str,
     listing_location: str,
+    *,
+    quotes_since: Moment | None = None,
     listings_since: Moment | None = None,
     listing_prefix: str = FILE_PREFIX,
 ) -> LoadReport:
     """The recurring load: add new companies, the ticks of new quote files, and new or revised bars.
 
-    Quote files in the ledger are not decoded again. Listing files are, because each one closes the bars
-    of the one before; ``listings_since`` skips those dated earlier, whose bars are settled.
+    Quote files in the ledger are not decoded again, and those that arrived before ``quotes_since`` are not
+    even opened. Listing files are decoded again, because each one closes the bars of the one before;
+    ``listings_since`` skips those dated earlier, whose bars are settled.
     """
     warehouse.recover()
-    snapshot_files = not_yet_loaded(warehouse, read_delivery(warehouse.spark, snapshot_location))
+    snapshot_files = _unless_before(read_delivery(warehouse.spark, snapshot_location), F.col("modified"), quotes_since)
     listing_files = read_delivery(warehouse.spark, listing_location)
-    if listings_since is not None:
-        listing_files = listing_files.where(~(day_in_file_name("path") < wall_clock(listings_since)).eqNullSafe(True))
-    snapshots, listings = stage_feeds(snapshot_files, listing_files, listing_prefix)
+    listing_files = _unless_before(listing_files, day_in_file_name("path"), listings_since)
+    snapshots, listings = stage_feeds(not_yet_loaded(warehouse, snapshot_files), listing_files, listing_prefix)
     upsert_companies(warehouse, snapshots.rows, listings.rows)
-    ticks = resume_tick_load(warehouse, snapshots.rows)
+    # A blank row per file gives no tick, but gets the files without lines into the ledger too.
+    ticks = resume_tick_load(warehouse, snapshots.rows.unionByName(snapshots.readable_paths, allowMissingColumns=True))
     upsert_bars(warehouse, listings.rows)
     with warehouse.change() as change:
         judged = snapshots.receipts.unionByName(listings.receipts).select("feed", "path")
@@ -101,9 +107,11 @@ def reload_range(warehouse: Warehouse, start: Moment, end: Moment, feed: Feed, r
     with warehouse.change() as change:
         companies = warehouse.read(tables.COMPANIES)
         if feed == "snapshots":
-            table, fresh = tables.STOCKS, build_ticks(clean_snapshots(rows.where(in_range)), companies)
+            table = tables.STOCKS
+            fresh = build_ticks(clean_snapshots(rows.where(in_range)), companies)
         else:
-            table, fresh = tables.DAYSTOCKS, build_bars(clean_listings(rows.where(from_start)).where(in_range), companies)
+            table = tables.DAYSTOCKS
+            fresh = build_bars(clean_listings(rows.where(from_start)).where(in_range), companies)
         periods = warehouse.periods(table, start, end - timedelta(microseconds=1))
         # Only the first and the last period can hold rows outside the range.
         kept = warehouse.read_periods(table, {*periods[:1], *periods[-1:]}).where(~in_range)
@@ -142,24 +150,40 @@ def upsert_bars(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     """
     with warehouse.change() as change:
         built = stage(match_listings(clean_listings(listings), warehouse.read(tables.COMPANIES)).distinct())
-        fresh = identified(built).drop("isin")
-        periods = warehouse.touched_periods(tables.DAYSTOCKS, fresh)
-        stored = warehouse.read_periods(tables.DAYSTOCKS, periods)
-        marked = fresh.selectExpr(*_BAR_KEY, "true AS new").unionByName(stored.selectExpr(*_BAR_KEY, "false AS new"))
-        keys = aggregate(marked, _BAR_KEY, new="max(new)", status="if(min(new), 'inserted', 'replaced')")
-        keys = stage(keys.where("new").drop("new"))
-        kept = join_lookup(stored, keys.select(*_BAR_KEY), _BAR_KEY, "left_anti")
-        change.replace_periods(tables.DAYSTOCKS, fresh.unionByName(kept), periods)
-
-        aside_periods = warehouse.touched_periods(tables.UNMATCHED_BARS, built)
-        aside = warehouse.read_periods(tables.UNMATCHED_BARS, aside_periods)
-        still_aside = join_lookup(aside, built.select("isin", "date").distinct(), ["isin", "date"], "left_anti")
-        unmatched = built.where(f"cid = {UNKNOWN_ID}")
-        change.replace_periods(tables.UNMATCHED_BARS, unmatched.unionByName(still_aside), aside_periods)
-    return keys
+        merged_keys, _ = run_together(
+            warehouse.spark,
+            lambda: _merge_bars(warehouse, change, identified(built).drop("isin")),
+            lambda: _set_aside(warehouse, change, built),
+        )
+    return merged_keys
 
 
 def with_merge_status(bars: DataFrame, merged_keys: DataFrame) -> DataFrame:
     """Add to each bar the ``status`` that `upsert_bars` gave its key, else 'kept'."""
     marked = extend(join_lookup(bars, merged_keys, _BAR_KEY, "left"), status="coalesce(status, 'kept')")
     return marked.select(*bars.columns, "status")
+
+
+def _merge_bars(warehouse: Warehouse, change: Change, fresh: DataFrame) -> DataFrame:
+    periods = warehouse.touched_periods(tables.DAYSTOCKS, fresh)
+    stored = warehouse.read_periods(tables.DAYSTOCKS, periods)
+    marked = fresh.selectExpr(*_BAR_KEY, "true AS new").unionByName(stored.selectExpr(*_BAR_KEY, "false AS new"))
+    keys = aggregate(marked, _BAR_KEY, new="bool_or(new)", status="if(bool_and(new), 'inserted', 'replaced')")
+    keys = stage(keys.where("new").drop("new"))
+    kept = join_lookup(stored, keys.select(*_BAR_KEY), _BAR_KEY, "left_anti")
+    change.replace_periods(tables.DAYSTOCKS, fresh.unionByName(kept), periods)
+    return keys
+
+
+def _set_aside(warehouse: Warehouse, change: Change, built: DataFrame) -> None:
+    """Keep the bars without a company by ISIN and date. One that has since found its company leaves the table."""
+    share_day = ["isin", "date"]
+    periods = warehouse.touched_periods(tables.UNMATCHED_BARS, built)
+    stored = warehouse.read_periods(tables.UNMATCHED_BARS, periods)
+    kept = join_lookup(stored, built.select(*share_day).distinct(), share_day, "left_anti")
+    change.replace_periods(tables.UNMATCHED_BARS, built.where(F.col("cid") == UNKNOWN_ID).unionByName(kept), periods)
+
+
+def _unless_before(files: DataFrame, time: Column, since: Moment | None) -> DataFrame:
+    """Leave out the files whose ``time`` is known to be before ``since``."""
+    return files if since is None else files.where(time.isNull() | (time >= wall_clock(since)))

@@ -8,10 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import NumberReader, printed_number
 from quotemill.jobs.sql import register_tables
 from quotemill.operators.cleaning import clean_listings, clean_snapshots
 from quotemill.operators.companies import build_companies
-from quotemill.operators.facts import build_bars, match_quotes
+from quotemill.operators.facts import build_bars, build_ticks, match_quotes
 from quotemill.plans.scratch import stage
 from quotemill.session import run_together
 from quotemill.sources import tables
@@ -46,8 +47,15 @@ class LoadReport:
 
     @classmethod
     def of(cls, snapshots: StagedFeed, listings: StagedFeed, ticks: TickCounts) -> "LoadReport":
+        """Add up the files of both feeds."""
         return cls(snapshots.files + listings.files, snapshots.rejected_files + listings.rejected_files, ticks)
 
+    def __str__(self) -> str:
+        return (
+            f"{self.files} files read, {self.rejected_files} of them rejected; {self.ticks.stored} ticks stored, "
+            f"{self.ticks.without_company} quotes without a company"
+        )
+
 
 class CountedTicks:
     """The ticks among `match_quotes`, counted while they are written so that the report needs no second scan."""
@@ -72,7 +80,9 @@ class CountedTicks:
         return counts
 
 
-def store_ticks(warehouse: Warehouse, quotes: DataFrame, companies: DataFrame, mode: WriteMode = "append") -> TickCounts:
+def store_ticks(
+    warehouse: Warehouse, quotes: DataFrame, companies: DataFrame, mode: WriteMode = "append"
+) -> TickCounts:
     """Write the ticks of cleaned quotes, and report how many quotes have no company."""
     ticks = CountedTicks(match_quotes(quotes, companies))
     warehouse.write(tables.STOCKS, ticks.rows, mode)
@@ -147,3 +157,25 @@ def load_warehouse(
     )
     register_tables(warehouse.core_tables())
     return LoadReport.of(snapshots, listings, ticks)
+
+
+def preview_load(
+    snapshots: DataFrame,
+    listings: DataFrame,
+    markets: DataFrame,
+    *,
+    read_number: NumberReader = printed_number,
+    keep_new_lines: bool = False,
+) -> dict[str, DataFrame]:
+    """The four tables that a load of the raw rows would give, by name, without touching a warehouse.
+
+    It serves to try out another way of reading numbers, or to keep the listed lines of new shares.
+    """
+    quotes, listed = clean_snapshots(snapshots), stage(clean_listings(listings, keep_new_lines))
+    companies = build_companies(quotes, listed, markets)
+    return {
+        tables.MARKETS.name: markets,
+        tables.COMPANIES.name: companies,
+        tables.STOCKS.name: build_ticks(quotes, companies, read_number),
+        tables.DAYSTOCKS.name: build_bars(listed, companies, read_number),
+    }

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from quotemill.functions.times import Moment
 from quotemill.operators import bar_audits, facts, tick_audits
 from quotemill.operators.companies import with_current_pea
 from quotemill.plans.scratch import stage
@@ -20,13 +21,26 @@ def import_tables(warehouse: Warehouse, contents: Mapping[Table, DataFrame], mod
     run_together(warehouse.spark, *(partial(warehouse.write, table, rows, mode) for table, rows in contents.items()))
 
 
+def merge_files(warehouse: Warehouse, table: Table, start: Moment | None = None, end: Moment | None = None) -> None:
+    """Rewrite the periods in the inclusive range, or a table that has none, in few large files. No row changes.
+
+    Every incremental batch adds a file to each period that it touches, which slows reads down over time.
+    """
+    with warehouse.change() as change:
+        if table.grain:
+            periods = warehouse.periods(table, start, end)
+            change.replace_periods(table, warehouse.read_periods(table, periods), periods)
+        else:
+            change.replace(table, warehouse.read(table))
+
+
 def compact_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
     """Write ``ticks`` with their repeats averaged as a table of its own, leaving the tick table alone."""
     warehouse.write(tables.COMPACT_STOCKS, facts.compact_ticks(ticks), "replace")
 
 
 def refresh_pea_flags(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
-    """Update ``pea``, and nothing else, in the company table from raw listings. Returns what was decided per company."""
+    """Update ``pea``, and nothing else, in the company table from raw listings. Returns each company's outcome."""
     with warehouse.change() as change:
         refreshed = stage(with_current_pea(warehouse.read(tables.COMPANIES), listings))
         change.replace(tables.COMPANIES, refreshed)

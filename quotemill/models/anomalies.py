@@ -1,11 +1,14 @@
 """Trading days that are unusual for their company."""
 
+from itertools import product
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.times import day_of
+from quotemill.functions.vectors import double_literal
 from quotemill.operators.prices import BY_DAY, identified
 from quotemill.plans.scratch import stage_measured
 
@@ -15,6 +18,12 @@ _MEASURES = {"return": 0.002, "range": 0.01, "volume": 0.1, "activity": 0.15}
 # A normal distribution's interquartile range, in standard deviations.
 _NORMAL_IQR = 1.349
 
+# Z-scores are cut off here while the correlation is learned, so that outliers do not shape what counts as normal.
+_CLIP = 3
+
+# The learned correlation is pulled this far towards none, which keeps it invertible.
+_SHRINKAGE = 0.05
+
 # The distance that one in 10,000 days of four normal measures exceeds.
 UNUSUAL_SCORE = 4.85
 
@@ -27,35 +36,22 @@ def unusual_days(bars: DataFrame, ticks: DataFrame, min_days: int = 20, threshol
     their Mahalanobis distance under the market-wide correlation of the four, so a rare combination, such
     as a wide range on no volume, outscores a common one. ``cause`` names an ``unusual`` day's largest z-score.
     """
-    names = list(_MEASURES)
-    company = "OVER (PARTITION BY cid)"
-    normal = {
-        f"{name}_quartiles": f"if(count(`{name}`) {company} >= {min_days}, "
-        f"percentile(`{name}`, array(0.25, 0.5, 0.75)) {company}, NULL)"
-        for name in names
-    }
-    z_scores = [
-        f"(`{name}` - {name}_quartiles[1]) / greatest(({name}_quartiles[2] - {name}_quartiles[0]) / {_NORMAL_IQR}, {floor}) "
-        f"AS {name}_z"
-        for name, floor in _MEASURES.items()
-    ]
-    filled = {name: f"coalesce({name}_z, 0)" for name in names}
-    # Clipping keeps the outliers that are being looked for from shaping what counts as normal.
-    clipped = {name: f"greatest(least({filled[name]}, 3), -3)" for name in names}
-    scored, products = stage_measured(
-        extend(_daily_measures(bars, ticks), **normal).selectExpr("cid", "day", *z_scores),
-        **{f"{a}_{b}": f"avg({clipped[a]} * {clipped[b]})" for a in names for b in names},
+    z = {name: f"coalesce({name}_z, 0)" for name in _MEASURES}
+    clipped = {name: f"greatest(least({z[name]}, {_CLIP}), -{_CLIP})" for name in _MEASURES}
+    pairs = list(product(_MEASURES, repeat=2))
+    days, products = stage_measured(
+        _z_scores(_daily_measures(bars, ticks), min_days),
+        **{f"{a}_{b}": f"coalesce(avg({clipped[a]} * {clipped[b]}), 0)" for a, b in pairs},
     )
-    precision = _inverse_correlation(np.array([[products[f"{a}_{b}"] or 0.0 for b in names] for a in names]))
-    terms = [
-        f"{float(precision[i, j])!r}D * {filled[a]} * {filled[b]}" for i, a in enumerate(names) for j, b in enumerate(names)
-    ]
-    largest = ", ".join(f"struct(abs({filled[name]}) AS size, '{name}' AS name)" for name in names)
-    flagged = extend(scored, score=f"sqrt({' + '.join(terms)})").withColumn("unusual", F.col("score") > threshold)
-    return extend(flagged, cause=f"if(unusual, greatest({largest}).name, NULL)")
+    weights = _inverse_correlation(np.reshape([products[f"{a}_{b}"] for a, b in pairs], (len(_MEASURES), -1)))
+    terms = [f"{double_literal(weight)} * {z[a]} * {z[b]}" for weight, (a, b) in zip(weights.flat, pairs, strict=True)]
+    scored = extend(days, score=f"sqrt({' + '.join(terms)})").withColumn("unusual", F.col("score") > threshold)
+    sizes = ", ".join(f"struct(abs({z[name]}) AS size, '{name}' AS name)" for name in _MEASURES)
+    return extend(scored, cause=f"if(unusual, greatest({sizes}).name, NULL)")
 
 
 def _daily_measures(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The four measures of each company and priced day, on scales that make them roughly normal."""
     days = aggregate(
         identified(bars).where("close > 0"),
         ["cid", day_of("date")],
@@ -68,11 +64,23 @@ def _daily_measures(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     # company's burst does not move. There is one median per calendar day, which bounds the broadcast.
     rates = F.broadcast(aggregate(counts, ["day"], usual="percentile_approx(activity, 0.5)"))
     activity = counts.join(rates, "day").selectExpr("cid", "day", "activity - usual AS activity")
-    return extend(days.join(activity, ["cid", "day"], "left"), **{"return": f"ln(price / lag(price) OVER ({BY_DAY}))"})
+    measured = days.join(activity, ["cid", "day"], "left")
+    return measured.withColumn("return", F.expr(f"ln(price / lag(price) OVER ({BY_DAY}))"))
+
+
+def _z_scores(days: DataFrame, min_days: int) -> DataFrame:
+    company = "OVER (PARTITION BY cid)"
+    quartiles, z_scores = {}, []
+    for name, least_spread in _MEASURES.items():
+        enough = f"count(`{name}`) {company} >= {min_days}"
+        quartiles[f"{name}_q"] = f"if({enough}, percentile(`{name}`, array(0.25, 0.5, 0.75)) {company}, NULL)"
+        spread = f"greatest(({name}_q[2] - {name}_q[0]) / {_NORMAL_IQR}, {least_spread})"
+        z_scores.append(f"(`{name}` - {name}_q[1]) / {spread} AS {name}_z")
+    return extend(days, **quartiles).selectExpr("cid", "day", *z_scores)
 
 
-def _inverse_correlation(products: np.ndarray, shrinkage: float = 0.05) -> np.ndarray:
+def _inverse_correlation(products: np.ndarray) -> np.ndarray:
     scale = np.sqrt(np.maximum(np.diag(products), 1e-12))
-    correlation = (1 - shrinkage) * products / np.outer(scale, scale)
+    correlation = (1 - _SHRINKAGE) * products / np.outer(scale, scale)
     np.fill_diagonal(correlation, 1.0)
     return np.linalg.inv(correlation)

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.models.profiles import Profiles, as_matrix, vector_sql
+from quotemill.functions.vectors import dot_product, double_literal
+from quotemill.models.profiles import Profiles, as_matrix
 
 # A factor that explains less than this is numerical noise.
 _MIN_EXPLAINED = 1e-9
@@ -25,9 +26,10 @@ def factor_loadings(profiles: Profiles, count: int = 3) -> DataFrame:
 
     factors = []
     for number, (share, direction) in enumerate(zip(shares[::-1][:count], directions.T[::-1], strict=False), start=1):
+        # A direction and its opposite are equally good; the one whose largest entry is positive is taken.
         oriented = direction * np.sign(direction[np.abs(direction).argmax()])
-        loading = f"aggregate(zip_with(profile, {vector_sql(oriented)}, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
-        factors.append(f"struct({number} AS factor, {loading} AS loading, {float(share)!r}D AS explained)")
+        loading = dot_product("profile", oriented)
+        factors.append(f"struct({number} AS factor, {loading} AS loading, {double_literal(share)} AS explained)")
     loadings = profiles.rows.selectExpr("cid", f"inline(array({', '.join(factors)}))")
     return loadings.where(f"explained >= {_MIN_EXPLAINED}")
 

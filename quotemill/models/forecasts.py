@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import BAND_LENGTH, BAND_WIDTH
 from quotemill.functions.times import day_of
+from quotemill.functions.vectors import dot_product, double_literal
 from quotemill.operators.bands import daily_band_sides
 from quotemill.operators.prices import BY_DAY, identified, with_returns
 from quotemill.plans.scratch import stage_measured
@@ -60,7 +61,9 @@ def forecast_daily_range(bars: DataFrame, cutoff: date) -> Forecast:
     rows = examples.where(F.col("day") >= cutoff).selectExpr(
         "cid", "day", "actual", "baseline", f"pow(greatest({score}, 0), 2) AS predicted"
     )
-    errors = rows.selectExpr("avg(abs(predicted - actual)) AS model_error", "avg(abs(baseline - actual)) AS baseline_error")
+    errors = aggregate(
+        rows, [], model_error="avg(abs(predicted - actual))", baseline_error="avg(abs(baseline - actual))"
+    )
     quality = errors.first().asDict()
     log.info("range forecast, held-out mean absolute errors: %s", quality)
     return Forecast(rows, quality)
@@ -85,6 +88,7 @@ def predict_band_exit(bars: DataFrame, cutoff: date) -> Forecast:
         lean=f"abs({previous} - avg(price) {_earlier(known)})",
         move=f"{previous} * avg(least(abs(daily_return), 0.2)) {_earlier(40)}",
     )
+    # The distances to the nearer and the farther band are clipped where the outcome is as good as certain.
     near, far = (f"greatest(least(try_divide(room {sign} lean, move), 12), -6)" for sign in "-+")
     examples, training = _examples(days, [near, f"asinh({near})", f"asinh({far})"], [], cutoff)
     # Unless both outcomes have been seen, a plain logistic fall with the distance stands in for the model.
@@ -92,7 +96,7 @@ def predict_band_exit(bars: DataFrame, cutoff: date) -> Forecast:
     if training["varies"]:
         score = _fit(LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=30), examples, cutoff)
     held_out = extend(examples.where(F.col("day") >= cutoff), probability=f"1 / (1 + exp(-({score})))")
-    quality = held_out.selectExpr("avg(label) AS outside_share", "avg(probability) AS mean_probability").first().asDict()
+    quality = aggregate(held_out, [], outside_share="avg(label)", mean_probability="avg(probability)").first().asDict()
     has_both_labels = 0 < (quality["outside_share"] or 0) < 1
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     quality["area_under_roc"] = evaluator.evaluate(held_out) if has_both_labels else None
@@ -101,23 +105,20 @@ def predict_band_exit(bars: DataFrame, cutoff: date) -> Forecast:
 
 
 def _earlier(days: int) -> str:
+    """The SQL window over that many of a company's days before the current one."""
     return f"OVER ({BY_DAY} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING)"
 
 
 def _examples(days: DataFrame, features: list[str], kept: list[str], cutoff: date) -> tuple[DataFrame, dict]:
-    """Stage the warmed-up days with their features, and describe those before the cutoff."""
-    described = days.selectExpr(
-        "cid", "day", "label", *kept, f"array({', '.join(features)}) AS features", f"row_number() OVER ({BY_DAY}) AS age"
-    )
+    """Stage the warmed-up days with their features, and give the training ``size`` and whether its label ``varies``."""
+    described = extend(days, features=f"array({', '.join(features)})", age=f"row_number() OVER ({BY_DAY})")
+    warmed_up = described.where(F.col("age") > WARM_UP_DAYS).select("cid", "day", "label", *kept, "features")
     label = f"if(day < DATE '{cutoff.isoformat()}', label, NULL)"
-    return stage_measured(
-        described.where(f"age > {WARM_UP_DAYS}").drop("age"), size=f"count({label})", varies=f"min({label}) < max({label})"
-    )
+    return stage_measured(warmed_up, size=f"count({label})", varies=f"min({label}) < max({label})")
 
 
 def _fit(estimator: LinearRegression | LogisticRegression, examples: DataFrame, cutoff: date) -> str:
     """Train on the days before the cutoff, and return the model's linear score as SQL."""
     training = examples.where(F.col("day") < cutoff).select("label", array_to_vector("features").alias("features"))
     model = estimator.fit(training)
-    terms = [f"{float(weight)!r}D * features[{place}]" for place, weight in enumerate(model.coefficients.toArray())]
-    return " + ".join([f"{model.intercept!r}D", *terms])
+    return f"{double_literal(model.intercept)} + {dot_product('features', model.coefficients.toArray())}"

@@ -61,32 +61,29 @@ def match_company_names(snapshots: DataFrame, listings: DataFrame, markets: Data
     """
     quoted, listed = run_together(
         snapshots.sparkSession,
-        lambda: _folded_identities(snapshots, "symbol"),
+        lambda: extend(_folded_identities(snapshots, "symbol"), ticker=SYMBOL_TICKER),
         lambda: _folded_identities(listings, "isin", "ticker"),
     )
-    quoted = extend(quoted, ticker=SYMBOL_TICKER)
     spellings = _learn_spellings(quoted, listed)
     proposals = stage(_proposals(quoted, listed, spellings))
-    tickers = listed.select("ticker").distinct()
-
-    trials = _judged(join_lookup(quoted, tickers, ["ticker"], "left_semi").join(proposals, "folded"), listed)
-    record = aggregate(trials, ["spelling"], hits="count_if(correct)", precision="(count_if(correct) + 1) / (count(*) + 2)")
-    scored = extend(join_lookup(proposals, record, ["spelling"], "left"), score="coalesce(precision, 0.5) / holders")
-    # Where several spellings find a company, the one that the feed uses most is the likeliest.
-    best = aggregate(scored, ["folded"], best="max(struct(coalesce(hits, 0), -spelling, isin, score))")
-    unmatched = join_lookup(quoted, tickers, ["ticker"], "left_anti")
-    rows = stage(join_lookup(unmatched, best, ["folded"], "left").select("symbol", "name", "best.isin", "best.score"))
-
-    resolved = join_lookup(resolve_symbols(rows, markets), extend(tickers, is_listed="true"), ["ticker"], "left")
-    rates = _judged(resolved, listed).selectExpr(
-        "avg(if(is_listed, CAST(correct AS INT), NULL))", "avg(if(is_listed, NULL, CAST(isin IS NULL AS INT)))"
-    )
-    listed_found, unlisted_refused = rates.first()
+    identities = _with_listing(quoted, listed)
+    trials = _judged(identities.where("is_listed").join(proposals, "folded"), listed)
+    answered = join_lookup(identities.where("NOT is_listed"), _best_proposals(proposals, trials), ["folded"], "left")
+    rows = stage(answered.select("symbol", "name", "best.isin", "best.score"))
+
+    listed_found, unlisted_refused = aggregate(
+        _judged(_with_listing(resolve_symbols(rows, markets), listed), listed),
+        [],
+        listed_found="avg(CAST(correct AS INT)) FILTER (WHERE is_listed)",
+        unlisted_refused="avg(CAST(isin IS NULL AS INT)) FILTER (WHERE NOT is_listed)",
+    ).first()
     log.info("name matching: share of listed found %s, of unlisted refused %s", listed_found, unlisted_refused)
     return NameMatches(rows, spellings, listed_found, unlisted_refused)
 
 
 def _folded_identities(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct complete identities, with each name ``folded`` to lower case without accents or outer spaces."""
+
     @F.pandas_udf(StringType())
     def decomposed(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFKD").str.upper().str.casefold().str.normalize("NFKD").str.strip()
@@ -101,6 +98,7 @@ def _words(folded: Column | str) -> Column:
 
 
 def _learn_spellings(quoted: DataFrame, listed: DataFrame) -> list[Spelling]:
+    """Every combination of the endings and widths that are habits among the known matches, the plain name first."""
     # Names that differ only at the end share their first word; as a key it keeps a much-used ticker from pairing up.
     first_word = "substring_index(folded, ' ', 1) AS first_word"
     known = quoted.selectExpr("ticker", first_word, "folded AS quoted").distinct()
@@ -122,7 +120,23 @@ def _proposals(quoted: DataFrame, listed: DataFrame, spellings: list[Spelling])
     respelled = F.posexplode(F.array(*(spelling.apply("folded") for spelling in spellings))).alias("spelling", "text")
     variants = quoted.select("folded").distinct().select("folded", respelled).withColumn("words", _words("text"))
     by_words = aggregate(listed, [_words("folded").alias("words")], isin="max(isin)", holders="count(DISTINCT ticker)")
-    return join_lookup(variants.where("words != ''"), by_words, ["words"]).select("folded", "spelling", "isin", "holders")
+    found = join_lookup(variants.where("words != ''"), by_words, ["words"])
+    return found.select("folded", "spelling", "isin", "holders")
+
+
+def _best_proposals(proposals: DataFrame, trials: DataFrame) -> DataFrame:
+    """The ``best`` proposal for each folded name, scored by how its spelling did in the ``trials``."""
+    smoothed_precision = "(count_if(correct) + 1) / (count(*) + 2)"
+    record = aggregate(trials, ["spelling"], hits="count_if(correct)", precision=smoothed_precision)
+    scored = extend(join_lookup(proposals, record, ["spelling"], "left"), score="coalesce(precision, 0.5) / holders")
+    # Where several spellings find a company, the one that the feed uses most is the likeliest.
+    return aggregate(scored, ["folded"], best="max(struct(coalesce(hits, 0), -spelling, isin, score))")
+
+
+def _with_listing(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add whether the row's ``ticker`` ``is_listed``."""
+    tickers = extend(listed.select("ticker").distinct(), is_listed="true")
+    return extend(join_lookup(rows, tickers, ["ticker"], "left"), is_listed="coalesce(is_listed, false)")
 
 
 def _judged(proposals: DataFrame, listed: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Return profiles: each company's recent daily returns as a vector whose dot products are correlations."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,11 +46,6 @@ def return_profiles(bars: DataFrame, days: int = 60, min_returns: int = 40) -> P
     return Profiles(*stage_counted(summed.selectExpr("cid", "returns", profile)), length)
 
 
-def vector_sql(values: Iterable[float]) -> str:
-    """A SQL literal for an array of doubles."""
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
-
-
 def as_matrix(profiles: pa.ListArray) -> np.ndarray:
     """A non-empty Arrow column of profiles as a matrix with one row each."""
     return profiles.flatten().to_numpy().reshape(len(profiles), -1)

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from quotemill.functions.aggregates import aggregate, extend
-from quotemill.models.profiles import Profiles, vector_sql
-
-Centres = Sequence[Sequence[float]]
+from quotemill.functions.vectors import squared_distances
+from quotemill.models.profiles import Profiles
 
 # Profiles closer than this, squared, are the same profile.
 _SAME_PROFILE = 1e-20
@@ -29,27 +28,38 @@ def infer_sectors(profiles: Profiles, count: int = 8, seed: int = 0) -> DataFram
         return profiles.rows.selectExpr("cid", "returns", "0 AS sector", "0D AS distance")
     vectors = profiles.rows.select(array_to_vector("profile").alias("features"))
     centres = KMeans(k=count, seed=seed, tol=0.01).fit(vectors).clusterCenters()
-    mean_profile = f"array({', '.join(f'avg(profile[{day}])' for day in range(profiles.length))})"
     # MLlib may stop early or leave a cluster empty. Further Lloyd steps, usually none, mend both.
     while True:
-        assigned = extend(profiles.rows, distances=_distances(centres))
-        assigned = extend(assigned, cluster="CAST(array_position(distances, array_min(distances)) - 1 AS INT)")
-        summary = aggregate(
-            assigned, ["cluster"], first_cid="min(cid)", mean=mean_profile, widest="max(array_min(distances))"
-        )
-        clusters = sorted(summary.collect(), key=lambda cluster: cluster.first_cid)
+        assigned = _assign(profiles.rows, centres)
+        clusters = _describe(assigned)
         means = [cluster.mean for cluster in clusters]
         numbers = ", ".join(f"{cluster.cluster}, {sector}" for sector, cluster in enumerate(clusters))
-        sectors = extend(assigned, sector=f"map({numbers})[cluster]", to_means=_distances(means))
+        sectors = extend(assigned, sector=f"map({numbers})[cluster]", to_means=squared_distances("profile", means))
+        unmoved = np.allclose(means, [centres[cluster.cluster] for cluster in clusters], rtol=0, atol=1e-12)
         if len(clusters) < count and max(cluster.widest for cluster in clusters) > _SAME_PROFILE:
-            means.append(assigned.selectExpr("max_by(profile, array_min(distances))").first()[0])
-        elif np.allclose(means, [centres[cluster.cluster] for cluster in clusters], rtol=0, atol=1e-12) or (
-            sectors.where("array_min(to_means) < to_means[sector]").count() <= _RESTLESS_SHARE * profiles.size
-        ):
+            means.append(assigned.selectExpr("max_by(profile, nearest)").first()[0])
+        elif unmoved or _restless(sectors) <= _RESTLESS_SHARE * profiles.size:
             return sectors.selectExpr("cid", "returns", "sector", "to_means[sector] AS distance")
         centres = means
 
 
-def _distances(centres: Centres) -> str:
-    squares = "zip_with(profile, centre, (x, y) -> (x - y) * (x - y))"
-    return f"transform(array({', '.join(map(vector_sql, centres))}), centre -> aggregate({squares}, 0D, (sum, x) -> sum + x))"
+def _assign(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add the number of each profile's closest centre (``cluster``) and its squared distance (``nearest``)."""
+    measured = extend(profiles, distances=squared_distances("profile", centres))
+    nearest = extend(measured, nearest="array_min(distances)")
+    return extend(nearest, cluster="CAST(array_position(distances, nearest) - 1 AS INT)")
+
+
+def _describe(assigned: DataFrame) -> list[Row]:
+    """Each ``cluster`` with its ``mean`` profile and its ``widest`` distance, in order of least ``cid``."""
+    entries = assigned.selectExpr("cluster", "cid", "nearest", "posexplode(profile) AS (day, entry)")
+    days = aggregate(entries, ["cluster", "day"], first_cid="min(cid)", widest="max(nearest)", mean="avg(entry)")
+    clusters = aggregate(
+        days, ["cluster", "first_cid", "widest"], mean="sort_array(collect_list(struct(day, mean))).mean"
+    )
+    return sorted(clusters.collect(), key=lambda cluster: cluster.first_cid)
+
+
+def _restless(sectors: DataFrame) -> int:
+    """How many companies are nearer to the mean of another sector than to that of their own."""
+    return sectors.where("array_min(to_means) < to_means[sector]").count()

@@ -21,28 +21,16 @@ def rolling_tick_bands(ticks: DataFrame, length: int = BAND_LENGTH) -> DataFrame
 
     Repeats and null values each take a place, and one null blanks every window that holds it.
     """
-    series = Series.split(ticks.select("cid", "date", "value"), ["cid"])
-    rolled = series.slide(
-        ["date", "value"], lambda window: moving_statistics("value", window, length), before=length - 1, position="position"
-    )
-    return with_bands(rolled.rows()).selectExpr(
-        "cid", "position", "date", "value", "sma", "deviation AS std", "lower", "upper"
-    )
+    banded = _rolling_bands(ticks, "value", order=["date", "value"], length=length)
+    return banded.selectExpr("cid", "position", "date", "value", "sma", "deviation AS std", "lower", "upper")
 
 
 def rolling_daily_bands(bars: DataFrame, length: int = BAND_LENGTH) -> DataFrame:
     """Every close with two sets of bands: those stored with its bar, and true moving ones."""
-    series = Series.split(identified(bars).select("cid", "date", "close", "mean", "std"), ["cid"])
-    rolled = series.slide(
-        ["date", "close", "mean", "std"],
-        lambda window: moving_statistics("close", window, length),
-        before=length - 1,
-        position="position",
-    )
-    return with_bands(with_bands(rolled.rows()), "mean", "std", prefix="stored_").selectExpr(
-        *("cid", "position", "date", "close"),
-        *("mean AS stored_centre", "stored_lower", "stored_upper"),
-        *("sma", "lower", "upper"),
+    banded = _rolling_bands(identified(bars), "close", order=["date", "close", "mean", "std"], length=length)
+    both = with_bands(banded, "mean", "std", prefix="stored_").withColumnRenamed("mean", "stored_centre")
+    return both.select(
+        "cid", "position", "date", "close", "stored_centre", "stored_lower", "stored_upper", "sma", "lower", "upper"
     )
 
 
@@ -87,6 +75,15 @@ def exponential_bands(ticks: DataFrame, span: int = BAND_LENGTH) -> DataFrame:
     return with_bands(smoothed, centre="ema").select("cid", "date", "price", "ema", "lower", "upper")
 
 
+def _rolling_bands(rows: DataFrame, column: str, order: list[str], length: int) -> DataFrame:
+    """``cid`` and the ``order`` columns of each row, with its ``position`` and the bands of ``column``."""
+    series = Series.split(rows.select("cid", *order), ["cid"])
+    rolled = series.slide(
+        order, lambda window: moving_statistics(column, window, length), before=length - 1, position="position"
+    )
+    return with_bands(rolled.rows())
+
+
 def _smooth(batches: Iterator[pa.RecordBatch], weight: float) -> Iterator[pa.RecordBatch]:
     """Append ``ema`` and ``deviation``, carrying both from each batch into the next."""
     last_ema = last_variance = 0.0

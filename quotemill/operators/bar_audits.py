@@ -1,13 +1,16 @@
 """Audits of the stored daily bars, and of how they agree with the ticks."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime, time
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.aggregates import aggregate, extend
-from quotemill.functions.times import day_of
+from quotemill.functions.times import day_of, wall_clock
 from quotemill.operators.facts import stack_facts
 from quotemill.operators.prices import BY_DAY, identified, trading_calendar
+from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 
 _BAR_DEFECTS = {
@@ -35,7 +38,8 @@ def bar_integrity(bars: DataFrame, companies: DataFrame) -> DataFrame:
         "conflicting_dates": "count_if(variants > 1)",
         **{defect: f"sum({defect})" for defect in _BAR_DEFECTS},
     }
-    matched = aggregate(dates, ["cid"], **counts).join(companies.selectExpr("id AS cid", "true AS known"), "cid", "left")
+    known = companies.selectExpr("id AS cid", "true AS known")
+    matched = aggregate(dates, ["cid"], **counts).join(known, "cid", "left")
     return matched.selectExpr("cid", "coalesce(known, false) AS known", *counts)
 
 
@@ -51,13 +55,19 @@ def missing_bar_gaps(bars: DataFrame) -> DataFrame:
 
 
 def error_dates(ticks: DataFrame, bars: DataFrame) -> DataFrame:
-    """The weekdays on which a fact table is 'empty', or 'thin': under half the companies of the past week's best day.
+    """The weekdays on which a fact table is 'empty' or 'thin'.
 
-    There is no holiday calendar, so holidays show as empty.
+    A thin day has under half the companies of the past week's best. There is no holiday calendar, so
+    holidays show as empty.
     """
-    counts = aggregate(
-        stack_facts(ticks, bars), ["source", day_of("date")], companies=f"count(DISTINCT nullif(cid, {schemas.UNKNOWN_ID}))"
-    )
+
+    def daily_companies(facts: DataFrame, source: str) -> DataFrame:
+        present = facts.select("cid", day_of("date")).distinct()
+        counted = aggregate(present, ["day"], companies=f"count_if(cid != {schemas.UNKNOWN_ID})")
+        return counted.withColumn("source", F.lit(source))
+
+    # From here on there is one row per table and day, so the calendar bounds the windows.
+    counts = daily_companies(ticks, "stocks").unionByName(daily_companies(bars, "daystocks"))
     by_source = "PARTITION BY source ORDER BY day"
     gaps = extend(counts, until_next=f"coalesce(datediff(lead(day) OVER ({by_source}), day), 1)")
     every_day = gaps.selectExpr("*", "explode(sequence(0, until_next - 1)) AS later").selectExpr(
@@ -75,30 +85,38 @@ def error_dates(ticks: DataFrame, bars: DataFrame) -> DataFrame:
 
 def daily_ranges(bars: DataFrame) -> DataFrame:
     """The widest range that a company's bars give for each day, and their number."""
-    return aggregate(identified(bars), ["cid", day_of("date")], bars="count(*)", bar_low="min(low)", bar_high="max(high)")
+    return aggregate(
+        identified(bars), ["cid", day_of("date")], bars="count(*)", bar_low="min(low)", bar_high="max(high)"
+    )
 
 
 def reconcile_ticks_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
-    """Compare both fact tables per company and day, over the days that both cover."""
-    spans = aggregate(stack_facts(ticks, bars), ["source"], first="min(date)", last="max(date)").collect()
-    if len(spans) == 2:
-        first, last = max(span.first for span in spans).date(), min(span.last for span in spans).date()
-        overlap = F.expr(f"date >= TIMESTAMP_NTZ '{first}' AND date < TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY")
-    else:
-        overlap = F.lit(False)
-    ranges = daily_ranges(bars.where(overlap))
+    """Compare both fact tables per company and day, over the days that both cover.
+
+    A day's extremes tell whether any tick is outside its range, so single ticks are counted only on such days.
+    """
+    company_day = ["cid", "day"]
+    overlap = _common_days(ticks, bars)
     dated = identified(ticks).where(overlap).select("cid", day_of("date"), "value")
-    quoted = aggregate(
-        join_lookup(dated, ranges, ["cid", "day"], "left"),
-        ["cid", "day"],
-        ticks="count(*)",
-        tick_low="min(value)",
-        tick_high="max(value)",
-        outside="count_if(value < bar_low OR value > bar_high)",
-    )
-    both = quoted.join(ranges, ["cid", "day"], "full_outer").fillna(0, ["ticks", "bars", "outside"])
-    return both.selectExpr(
-        *("cid", "day", "ticks", "bars", "tick_low", "tick_high", "bar_low", "bar_high", "outside"),
-        "CASE WHEN ticks = 0 THEN 'no_ticks' WHEN bars = 0 THEN 'no_bar' "
-        "WHEN outside > 0 THEN 'outside' ELSE 'ok' END AS status",
+    quoted = aggregate(dated, company_day, ticks="count(*)", tick_low="min(value)", tick_high="max(value)")
+    days = stage(quoted.join(daily_ranges(bars.where(overlap)), company_day, "full_outer"))
+    breached = days.where("tick_low < bar_low OR tick_high > bar_high").select(*company_day, "bar_low", "bar_high")
+    strays = join_lookup(dated, breached, company_day).where("value < bar_low OR value > bar_high")
+    counted = days.join(aggregate(strays, company_day, outside="count(*)"), company_day, "left")
+    figures = counted.select(*company_day, "ticks", "bars", "tick_low", "tick_high", "bar_low", "bar_high", "outside")
+    return extend(
+        figures.fillna(0, ["ticks", "bars", "outside"]),
+        status="""CASE WHEN ticks = 0 THEN 'no_ticks'
+                       WHEN bars = 0 THEN 'no_bar'
+                       WHEN outside > 0 THEN 'outside'
+                       ELSE 'ok' END""",
     )
+
+
+def _common_days(ticks: DataFrame, bars: DataFrame) -> Column:
+    """A filter for the days from the later table's first to the earlier table's last, which reaches the scans."""
+    spans = aggregate(stack_facts(ticks, bars), ["source"], first="min(date)", last="max(date)").collect()
+    if len(spans) < 2:
+        return F.lit(False)
+    first, last = max(span.first for span in spans).date(), min(span.last for span in spans).date()
+    return F.col("date").between(wall_clock(first), wall_clock(datetime.combine(last, time.max)))

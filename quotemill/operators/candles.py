@@ -60,11 +60,9 @@ def daily_vwap(ticks: DataFrame) -> DataFrame:
 def period_candles(bars: DataFrame) -> DataFrame:
     """Weekly and monthly candles from each day's most traded bar. Weeks start on Monday."""
     daily = aggregate(identified(bars), ["cid", day_of("date")], bar="max(struct(volume, close, open, high, low))")
-    periods = daily.selectExpr(
-        "cid", "day", "bar.*", "stack(2, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')) AS (period, period_start)"
-    )
+    both_periods = "stack(2, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')) AS (period, period_start)"
     return aggregate(
-        periods,
+        daily.selectExpr("cid", "day", "bar.*", both_periods),
         ["cid", "period", "period_start"],
         open="min_by(open, day)",
         high="max(high)",

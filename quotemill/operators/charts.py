@@ -1,13 +1,13 @@
 """The rows behind a price chart: lines, candles, bands and side-by-side prices.
 
-========= =========== ======= ========== ==========================================
+========= =========== ======= ========== ===============================================
 Companies Range       Candles Rows       Bands, if switched on
-========= =========== ======= ========== ==========================================
+========= =========== ======= ========== ===============================================
 several   any         ignored ticks      none
 one       over 4 days either  daily bars the stored mid-price, plus and minus two ranges
 one       shorter     yes     daily bars rolling, over the rows in the range
 one       shorter     no      ticks      rolling, over the rows in the range
-========= =========== ======= ========== ==========================================
+========= =========== ======= ========== ===============================================
 """
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,16 @@ from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import BAND_LENGTH, moving_statistics, with_bands
 from quotemill.functions.times import seconds_between
 from quotemill.operators.prices import highest_prices, priced
-from quotemill.operators.requests import Selection, by_month, comparisons, dated_picks, requested_rows
+from quotemill.operators.requests import Selection, comparisons, dated_picks, requested_rows
 from quotemill.plans.scratch import stage
 from quotemill.plans.series import Series
 from quotemill.plans.skew import join_lookup
+from quotemill.session import run_together
 
 _CHART_COLUMNS = ("source", "cid", "date", "value", "open", "high", "low", "volume", "centre", "lower", "upper")
-_DRAWS_BARS = "alone AND (candles OR long)"
-_ROLLS_BANDS = "alone AND bands AND NOT long"
+
+# What only a bar can give a point. ``centre`` and ``spread`` describe its stored bands.
+_BAR_FIGURES = ("open", "high", "low", "volume", "centre", "spread")
 
 
 def price_chart(
@@ -32,50 +34,34 @@ def price_chart(
 ) -> DataFrame:
     """The series for one chart, in date order. Only the table that the chart needs is read."""
     alone = len(selection.cids) == 1
-    flags = {"request_id": 0, "alone": alone, "long": selection.is_long, "candles": bool(candles), "bands": bool(bands)}
-    facts, as_points = (bars, _bar_points) if alone and (candles or selection.is_long) else (ticks, _tick_points)
-    points = as_points(selection.rows_of(facts).withColumns({name: F.lit(value) for name, value in flags.items()}))
+    if alone and (candles or selection.is_long):
+        switches = {"long": selection.is_long, "candles": candles, "bands": bands}
+        literals = {name: F.lit(bool(value)) for name, value in switches.items()}
+        points = _bar_points(selection.rows_of(bars).withColumns(literals))
+    else:
+        points = _tick_points(selection.rows_of(ticks))
     if alone and bands and not selection.is_long:
-        points = _roll_bands(points)
+        points = _roll_bands(points, chart="cid")
     return with_bands(points, "centre", "spread").select(*_CHART_COLUMNS).orderBy("date", "cid")
 
 
 def chart_series(requests: DataFrame, picks: DataFrame, ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """`price_chart` for every request at once, ordered by request and date."""
-    monthly = stage(by_month(dated_picks(requests, picks)))
-    drawn_bars = _bar_points(requested_rows(bars, monthly.where(_DRAWS_BARS)))
-    drawn_ticks = _tick_points(requested_rows(ticks.drop("volume"), monthly.where(f"NOT ({_DRAWS_BARS})")))
+    routes = {"draws_bars": "alone AND (candles OR long)", "rolls": "alone AND bands AND NOT long"}
+    routed = stage(extend(dated_picks(requests, picks), **routes))
+    tick_picks = routed.where("NOT draws_bars").select("request_id", "rolls", "cid", "range_start", "range_end")
     # Staged, the fact tables are scanned once rather than for the windows, the rest and the sort's sample.
-    points = stage(drawn_bars.unionByName(drawn_ticks))
-    points = points.where(f"NOT ({_ROLLS_BANDS})").unionByName(_roll_bands(points.where(_ROLLS_BANDS)))
+    drawn_ticks, drawn_bars = run_together(
+        ticks.sparkSession,
+        lambda: stage(requested_rows(ticks.drop("volume"), tick_picks)),
+        lambda: stage(_bar_points(requested_rows(bars, routed.where("draws_bars")), "request_id", "rolls")),
+    )
+    points = drawn_bars.unionByName(_tick_points(drawn_ticks, "request_id", "rolls"))
+    points = points.where("NOT rolls").unionByName(_roll_bands(points.where("rolls"), chart="request_id"))
     charts = with_bands(points, "centre", "spread").select("request_id", *_CHART_COLUMNS)
     return charts.orderBy("request_id", "date", "cid")
 
 
-def _bar_points(bars: DataFrame) -> DataFrame:
-    return bars.selectExpr(
-        *("request_id", "alone", "bands", "long", "'daystocks' AS source", "cid", "date", "close AS value"),
-        *(f"if(candles, {figure}, NULL) AS {figure}" for figure in ("open", "high", "low")),
-        "if(candles AND long, volume, NULL) AS volume",
-        "if(bands AND long, mean, NULL) AS centre",
-        "std AS spread",
-    )
-
-
-def _tick_points(ticks: DataFrame) -> DataFrame:
-    return ticks.selectExpr(
-        *("request_id", "alone", "bands", "long", "'stocks' AS source", "cid", "date", "value"),
-        *(f"CAST(NULL AS DOUBLE) AS {figure}" for figure in ("open", "high", "low", "volume", "centre", "spread")),
-    )
-
-
-def _roll_bands(points: DataFrame) -> DataFrame:
-    series = Series.split(points.drop("centre", "spread"), ["request_id"])
-    order = ["date", "value", "open", "high", "low"]
-    rolled = series.slide(order, lambda window: moving_statistics("value", window), before=BAND_LENGTH - 1)
-    return rolled.rows().withColumnsRenamed({"sma": "centre", "deviation": "spread"})
-
-
 def price_table(ticks: DataFrame, selection: Selection) -> DataFrame:
     """One row per timestamp and one column per selected company, named by its id. Gaps stay null."""
     return selection.rows_of(ticks).groupBy("date").pivot("cid", list(selection.cids)).avg("value").orderBy("date")
@@ -83,12 +69,11 @@ def price_table(ticks: DataFrame, selection: Selection) -> DataFrame:
 
 def price_matrix(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
     """`price_table` for every request that compares companies, with the columns as arrays ``cids`` and ``prices``."""
-    compared = comparisons(requests, picks)
-    instant = ["request_id", "month", "date"]
-    prices = aggregate(requested_rows(ticks, by_month(compared)), [*instant, "cid"], price="avg(value)")
-    quoted = aggregate(prices, instant, quoted="map_from_entries(collect_list(struct(cid, price)))")
-    headers = aggregate(compared, ["request_id", "range_start", "range_end"], cids="sort_array(collect_list(cid))")
-    return join_lookup(quoted, by_month(headers), ["request_id", "month"]).selectExpr(
+    compared = stage(comparisons(requests, picks))
+    prices = aggregate(requested_rows(ticks, compared), ["request_id", "date", "cid"], price="avg(value)")
+    quoted = aggregate(prices, ["date", "request_id"], quoted="map_from_entries(collect_list(struct(cid, price)))")
+    headers = aggregate(compared, ["request_id"], cids="sort_array(collect_list(cid))")
+    return join_lookup(quoted, headers, ["request_id"]).selectExpr(
         "request_id", "date", "cids", "transform(cids, cid -> quoted[cid]) AS prices"
     )
 
@@ -98,13 +83,48 @@ def downsample(ticks: DataFrame, buckets: int = 50) -> DataFrame:
 
     A line through those points looks like the full one (the M4 method of Jugel et al., 2014).
     """
+    point = "struct(date, price AS value)"
+    first, last = f"min_by({point}, date)", f"max_by({point}, date)"
+    lowest, highest = f"min_by({point}, struct(price, date))", f"min_by({point}, struct(-price, date))"
 
     def thin(points: DataFrame) -> DataFrame:
-        timed = points.withColumns({"elapsed": seconds_between("first", "date"), "span": seconds_between("first", "last")})
-        point = "struct(date, price AS value)"
-        roles = f"min({point}), max({point}), min_by({point}, struct(price, date)), min_by({point}, struct(-price, date))"
+        timed = points.withColumns(
+            {"elapsed": seconds_between("first", "date"), "span": seconds_between("first", "last")}
+        )
+        # One microsecond more than the span keeps the last point inside the last bucket.
         bucket = F.expr(f"CAST({buckets} * elapsed DIV (span + 0.000001) AS INT) AS bucket")
-        return aggregate(timed, ["cid", bucket], kept=f"array_distinct(array({roles}))", points="count(*)")
+        kept = f"array_distinct(array({first}, {last}, {lowest}, {highest}))"
+        return aggregate(timed, ["cid", bucket], kept=kept, points="count(*)")
 
     series = Series.split(priced(ticks), ["cid"]).transform(highest_prices).attach(first="min(date)", last="max(date)")
     return series.transform(thin).rows().selectExpr("cid", "inline(kept)", "bucket", "points")
+
+
+def _bar_points(bars: DataFrame, *kept: str) -> DataFrame:
+    """Chart points from bars that carry their request's ``long``, ``candles`` and ``bands``."""
+    return bars.selectExpr(
+        *kept,
+        "'daystocks' AS source",
+        "cid",
+        "date",
+        "close AS value",
+        "if(candles, open, NULL) AS open",
+        "if(candles, high, NULL) AS high",
+        "if(candles, low, NULL) AS low",
+        "if(candles AND long, volume, NULL) AS volume",
+        "if(bands AND long, mean, NULL) AS centre",
+        "if(bands AND long, std, NULL) AS spread",
+    )
+
+
+def _tick_points(ticks: DataFrame, *kept: str) -> DataFrame:
+    blanks = (f"CAST(NULL AS DOUBLE) AS {figure}" for figure in _BAR_FIGURES)
+    return ticks.selectExpr(*kept, "'stocks' AS source", "cid", "date", "value", *blanks)
+
+
+def _roll_bands(points: DataFrame, chart: str) -> DataFrame:
+    """Set ``centre`` and ``spread`` from the last 20 points that have the same value in the column ``chart``."""
+    series = Series.split(points.drop("centre", "spread"), [chart])
+    order = ["date", "value", "open", "high", "low"]
+    rolled = series.slide(order, lambda window: moving_statistics("value", window), before=BAND_LENGTH - 1)
+    return rolled.rows().withColumnsRenamed({"sma": "centre", "deviation": "spread"})

@@ -34,7 +34,8 @@ def new_companies(quotes: DataFrame, listings: DataFrame, markets: DataFrame, co
     identity = f"struct({', '.join(_IDENTITY)}) AS identity"
     candidates = _reconcile(quotes, listings, markets).drop("quoted_name", "listed_name").distinct()
     # Fields of a struct compare null-safely, as identities that miss a feed need.
-    unknown = candidates.selectExpr("*", identity).join(companies.selectExpr(identity).distinct(), "identity", "left_anti")
+    known = companies.selectExpr(identity).distinct()
+    unknown = candidates.selectExpr("*", identity).join(known, "identity", "left_anti")
     (next_id,) = companies.selectExpr("coalesce(max(id) + 1, 0)").first()
     return number_rows(unknown.drop("identity"), _IDENTITY, "id", next_id).select(*schemas.COMPANIES.names)
 

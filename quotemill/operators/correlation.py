@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from quotemill import settings
 from quotemill.functions.aggregates import aggregate, extend
-from quotemill.functions.statistics import correlation, paired_moments
+from quotemill.functions.statistics import FLAT_RANGE, correlation, paired_moments
 from quotemill.functions.times import hour_start
 from quotemill.operators.prices import daily_returns
-from quotemill.operators.requests import Selection, by_month, compared_pairs, comparisons, requested_rows
+from quotemill.operators.requests import Selection, compared_pairs, comparisons, requested_rows
 from quotemill.plans.graphs import connected_components, spanning_forest
-from quotemill.plans.moments import simultaneous_moments
+from quotemill.plans.moments import PAIR, simultaneous_moments
 from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 from quotemill.plans.tiles import member_pairs
@@ -26,28 +26,26 @@ MIN_LINK_POINTS = 20
 # Links are ranked to six decimals, so that floating-point noise never decides between equal ones.
 _STRENGTH = "round(corr, 6)"
 
-_PAIR = ["cid_a", "cid_b"]
-
 
 def correlation_matrix(ticks: DataFrame, selection: Selection) -> DataFrame:
     """The correlation of every ordered pair of selected companies that have ticks, diagonal included."""
     selected = extend(selection.rows_of(ticks), request_id="0L")
-    return _matrices(selected).drop("request_id").orderBy(*_PAIR)
+    return _matrices(selected).drop("request_id").orderBy(*PAIR)
 
 
 def request_correlations(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
     """`correlation_matrix` for every request that compares companies."""
-    return _matrices(requested_rows(ticks, by_month(comparisons(requests, picks))))
+    return _matrices(requested_rows(ticks, comparisons(requests, picks)))
 
 
 def _matrices(ticks: DataFrame) -> DataFrame:
-    cell = ["request_id", *_PAIR]
+    """The full matrix of each ``request_id``, of which only the half above the diagonal is computed."""
+    cell = ["request_id", *PAIR]
     prices = stage(aggregate(ticks, ["request_id", "cid", "date"], value="avg(value)"))
-    members = aggregate(prices, ["request_id", "cid"], **(paired_moments("value", "value") | {"points": "count(value)"}))
-    diagonal = members.select("*", correlation()).selectExpr(
-        "request_id", "cid AS cid_a", "cid AS cid_b", "points", "if(corr IS NULL, NULL, 1D) AS corr"
-    )
-    measured = simultaneous_moments(prices, 1, scope="request_id").select(*cell, "points", correlation())
+    varies = f"max(value) - min(value) > {FLAT_RANGE}"
+    members = stage(aggregate(prices, ["request_id", "cid"], points="count(value)", corr=f"if({varies}, 1D, NULL)"))
+    diagonal = members.selectExpr("request_id", "cid AS cid_a", "cid AS cid_b", "points", "corr")
+    measured = simultaneous_moments(prices, min_points=1, within=["request_id"]).select(*cell, "points", correlation())
     # Picks that were never captured together still have a cell, with no points.
     above = member_pairs(members.select("request_id", "cid"), ["request_id"]).join(measured, cell, "left")
     mirrored = above.selectExpr(
@@ -58,7 +56,7 @@ def _matrices(ticks: DataFrame) -> DataFrame:
 
 def pair_correlations(ticks: DataFrame, min_points: int = 2) -> DataFrame:
     """The correlation of every pair ``cid_a < cid_b`` priced together at ``min_points`` timestamps or more."""
-    return simultaneous_moments(ticks, min_points).select(*_PAIR, "points", correlation())
+    return simultaneous_moments(ticks, min_points).select(*PAIR, "points", correlation())
 
 
 def correlation_links(ticks: DataFrame) -> DataFrame:
@@ -68,7 +66,8 @@ def correlation_links(ticks: DataFrame) -> DataFrame:
 
 def top_peers(ticks: DataFrame, count: int = 5) -> DataFrame:
     """For each company, the ``count`` linked companies whose prices move most like its own."""
-    peers = correlation_links(ticks).selectExpr("stack(2, cid_a, cid_b, cid_b, cid_a) AS (cid, peer_cid)", "points", "corr")
+    both_ways = "stack(2, cid_a, cid_b, cid_b, cid_a) AS (cid, peer_cid)"
+    peers = correlation_links(ticks).selectExpr(both_ways, "points", "corr")
     position = f"row_number() OVER (PARTITION BY cid ORDER BY {_STRENGTH} DESC, peer_cid) AS position"
     return peers.selectExpr("cid", position, "peer_cid", "points", "corr").where(F.col("position") <= count)
 
@@ -82,17 +81,17 @@ def correlation_clusters(ticks: DataFrame, threshold: float = 0.9) -> DataFrame:
 
 def correlation_backbone(ticks: DataFrame) -> DataFrame:
     """The maximum spanning forest of the links: the strongest ones that keep the companies connected."""
-    edges = correlation_links(ticks).selectExpr(f"-{_STRENGTH} AS weakness", *_PAIR, "corr", "cid_a AS a", "cid_b AS b")
-    return spanning_forest(edges, ["weakness", *_PAIR]).select(*_PAIR, "corr")
+    edges = extend(correlation_links(ticks).drop("points"), weakness=f"-{_STRENGTH}", a="cid_a", b="cid_b")
+    return spanning_forest(edges, ["weakness", *PAIR]).select(*PAIR, "corr")
 
 
 def rolling_return_correlation(picks: DataFrame, bars: DataFrame, length: int = 20) -> DataFrame:
     """For every pair that users compare, the correlation of returns over its last ``length`` common days."""
     picked = join_lookup(bars, picks.select("cid").distinct(), ["cid"], "left_semi")
-    common = _side_by_side(compared_pairs(picks), daily_returns(picked), "daily_return", "day")
+    common = _side_by_side(stage(compared_pairs(picks)), daily_returns(picked), "daily_return", "day")
     frame = f"OVER (PARTITION BY cid_a, cid_b ORDER BY day ROWS {length - 1} PRECEDING)"
     rolled = extend(common, **{name: f"{sql} {frame}" for name, sql in paired_moments("a", "b").items()})
-    return rolled.where(F.col("points") == length).select(*_PAIR, "day", correlation())
+    return rolled.where(F.col("points") == length).select(*PAIR, "day", correlation())
 
 
 def hourly_return_correlation(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -100,10 +99,10 @@ def hourly_return_correlation(requests: DataFrame, picks: DataFrame, ticks: Data
 
     A company's price in an hour is its last positive one; returns run between a pair's common hours.
     """
-    cell = ["request_id", *_PAIR]
-    compared = comparisons(requests, picks)
+    cell = ["request_id", *PAIR]
+    compared = stage(comparisons(requests, picks))
     pairs = stage(member_pairs(compared.select("request_id", "cid"), ["request_id"]))
-    quotes = requested_rows(ticks.where("value > 0"), by_month(compared)).withColumn("hour", hour_start("date"))
+    quotes = requested_rows(ticks.where("value > 0"), compared).withColumn("hour", hour_start("date"))
     hourly = aggregate(quotes, ["request_id", "cid", "hour"], price="max(struct(date, value)).value")
     previous = "OVER (PARTITION BY request_id, cid_a, cid_b ORDER BY hour)"
     steps = _side_by_side(pairs, hourly, "price", "hour", ["request_id"]).selectExpr(
@@ -113,16 +112,18 @@ def hourly_return_correlation(requests: DataFrame, picks: DataFrame, ticks: Data
     return pairs.join(moments, cell, "left").select(*cell, F.expr("coalesce(points, 0) AS points"), correlation())
 
 
-def _side_by_side(pairs: DataFrame, series: DataFrame, value: str, time: str, scope: Sequence[str] = ()) -> DataFrame:
-    """The values ``a`` and ``b`` of each pair wherever both have one, partitioned by pair.
+def _side_by_side(pairs: DataFrame, series: DataFrame, value: str, time: str, within: Sequence[str] = ()) -> DataFrame:
+    """The values ``a`` and ``b`` of each of the staged ``pairs``, at every ``time`` at which both have one.
 
-    The calendar bounds each series, so it travels as one row and is unpacked only after the last shuffle.
+    The calendar bounds each series, so it travels as one row and is unpacked only after the joins.
     """
-    packed = stage(aggregate(series, [*scope, "cid"], series=f"map_from_entries(collect_list(struct({time}, {value})))"))
+    by_time = f"map_from_entries(collect_list(struct({time}, {value})))"
+    packed = stage(aggregate(series, [*within, "cid"], series=by_time))
+    # A pair is a few bytes until it has its series, so Spark would leave all of them to one task.
+    pairs = pairs.repartition(settings.shuffle_partitions(pairs.sparkSession), *within, *PAIR)
     for side in "ab":
         named = packed.withColumnsRenamed({"cid": f"cid_{side}", "series": f"series_{side}"})
-        pairs = join_lookup(pairs, named, [*scope, f"cid_{side}"])
-    # A fixed number of partitions keeps Spark from merging them by their size before the rows are unpacked.
-    dealt = pairs.repartition(settings.shuffle_partitions(pairs.sparkSession), *scope, *_PAIR)
-    zipped = f"explode(map_zip_with(series_a, series_b, (time, a, b) -> named_struct('a', a, 'b', b))) AS ({time}, sides)"
-    return dealt.selectExpr(*scope, *_PAIR, zipped).select(*scope, *_PAIR, time, "sides.*").dropna(subset=["a", "b"])
+        pairs = join_lookup(pairs, named, [*within, f"cid_{side}"])
+    zipped = "map_zip_with(series_a, series_b, (time, a, b) -> named_struct('time', time, 'a', a, 'b', b))"
+    sides = pairs.selectExpr(*within, *PAIR, f"inline(map_values({zipped})) AS ({time}, a, b)")
+    return sides.where("a IS NOT NULL AND b IS NOT NULL")

@@ -47,3 +47,9 @@ def stack_facts(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     return ticks.selectExpr("'stocks' AS source", "date", "cid", "value AS price", "volume").unionByName(
         bars.selectExpr("'daystocks' AS source", "date", "cid", "close AS price", "volume")
     )
+
+
+def with_company(rows: DataFrame, companies: DataFrame, *columns: str) -> DataFrame:
+    """Add the named ``columns`` of the company that each row's ``cid`` refers to; null if there is none."""
+    described = companies.selectExpr("id AS cid", *columns)
+    return join_lookup(rows, described, ["cid"], "left").select(*rows.columns, *columns)

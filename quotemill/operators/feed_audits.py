@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.numbers import decimal_comma_number, printed_number
 from quotemill.functions.times import day_of
-from quotemill.operators.cleaning import SYMBOL_PREFIX, SYMBOL_TICKER, listing_outcomes, snapshot_outcomes, usable_quotes
+from quotemill.operators.cleaning import (
+    SYMBOL_PREFIX,
+    SYMBOL_TICKER,
+    listing_outcomes,
+    snapshot_outcomes,
+    usable_quotes,
+)
 from quotemill.operators.companies import markets_by_prefix
 from quotemill.plans.skew import join_lookup
 from quotemill.schemas import UNKNOWN_ID
@@ -75,8 +81,8 @@ def market_prefix_audit(snapshots: DataFrame, markets: DataFrame, listings: Data
     split = join_lookup(split, markets_by_prefix(markets).withColumnRenamed("mid", "split_mid"), ["prefix"], "left")
     tickers = extend(listings.select("ticker").distinct(), listed="true")
     audited = extend(join_lookup(split, tickers, ["ticker"], "left"), split_mid=f"coalesce(split_mid, {UNKNOWN_ID})")
-    return audited.selectExpr(
-        *("symbol", "split_mid", "split_ticker", "mid", "ticker"),
-        "coalesce(listed, false) AS listed",
-        "NOT (mid = split_mid AND ticker <=> split_ticker) AS differs",
+    return extend(
+        audited.select("symbol", "split_mid", "split_ticker", "mid", "ticker", "listed"),
+        listed="coalesce(listed, false)",
+        differs="NOT (mid = split_mid AND ticker <=> split_ticker)",
     )

@@ -8,13 +8,10 @@ from quotemill.functions.numbers import printed_number
 from quotemill.functions.times import Moment, wall_clock
 from quotemill.plans.numbering import ascending, number_rows
 from quotemill.plans.skew import join_lookup
-from quotemill.sources.deliveries import BATCH_FILES
+from quotemill.sources.datasets import BATCH_FILES
 
-_MERGED_COLUMNS = (
-    *("feed", "date", "name", "isin", "volume"),
-    *("prefix", "symbol", "last"),
-    *("ticker", "market", "currency", "open", "close", "high", "low", "price", "last_trade_time", "turnover", "pea"),
-)
+# The columns of the merged table that both feeds fill. Those of the quotes follow, then those of the listings.
+_COMMON_COLUMNS = ("feed", "date", "name", "isin", "volume")
 
 
 def merge_feeds(quotes: DataFrame, listings: DataFrame, listed_only: bool = True) -> DataFrame:
@@ -25,7 +22,8 @@ def merge_feeds(quotes: DataFrame, listings: DataFrame, listed_only: bool = True
     isins = aggregate(listings, ["name"], isin="max(isin)")
     identified = extend(join_lookup(quotes, isins, ["name"], "inner" if listed_only else "left"), feed="'snapshots'")
     listed = listings.withColumns({"feed": F.lit("listings"), "volume": printed_number("volume")})
-    return identified.unionByName(listed, allowMissingColumns=True).select(*_MERGED_COLUMNS)
+    merged = identified.unionByName(listed, allowMissingColumns=True)
+    return merged.select(*_COMMON_COLUMNS, *(column for column in merged.columns if column not in _COMMON_COLUMNS))
 
 
 def backfill_isin(quotes: DataFrame, listings: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def search_names(
 def feed_inventory(snapshot_files: DataFrame, listing_files: DataFrame) -> DataFrame:
     """Count the delivered files and their bytes per feed and folder; folder ``*`` is the feed's total."""
     files = extend(snapshot_files, feed="'snapshots'").unionByName(extend(listing_files, feed="'listings'"))
-    sized = files.selectExpr("feed", "regexp_extract(path, '(?s)(.*)/') AS folder", "length(content) AS size", "modified")
+    sized = extend(files, folder="regexp_extract(path, '(?s)(.*)/')", size="length(content)")
     figures = {
         "is_total": "grouping(folder) = 1",
         "files": "count(*)",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import FLAT_RANGE, correlation, paired_moments
+from quotemill.operators.facts import with_company
 from quotemill.operators.prices import daily_returns
-from quotemill.plans.skew import join_lookup
 from quotemill.schemas import UNKNOWN_ID
 
 
@@ -52,5 +52,4 @@ def market_beta(bars: DataFrame, min_days: int = 20) -> DataFrame:
 
 
 def _with_market(returns: DataFrame, companies: DataFrame, *columns: str) -> DataFrame:
-    matched = join_lookup(returns, companies.selectExpr("id AS cid", "mid", *columns), ["cid"], "left")
-    return extend(matched, mid=f"coalesce(mid, {UNKNOWN_ID})")
+    return extend(with_company(returns, companies, "mid", *columns), mid=f"coalesce(mid, {UNKNOWN_ID})")

@@ -38,9 +38,8 @@ def trailing_returns(bars: DataFrame) -> DataFrame:
         f"return_{name}": f"{last_price} / max_by(price, if(day <= {start}, day, NULL)) - 1"
         for name, start in _RANGE_STARTS.items()
     }
-    return aggregate(
-        prices, ["cid", "last_day"], last_price=last_price, **returns, return_all=f"{last_price} / min_by(price, day) - 1"
-    )
+    returns["return_all"] = f"{last_price} / min_by(price, day) - 1"
+    return aggregate(prices, ["cid", "last_day"], last_price=last_price, **returns)
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
@@ -81,10 +80,11 @@ def split_adjusted_closes(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
 def filled_close_grid(bars: DataFrame) -> DataFrame:
     """Each company's price on every trading day of its history, carried forward over the days it lacks."""
     calendar = trading_calendar(bars)
-    valid = daily_prices(bars).join(calendar, "day").selectExpr(
-        "cid", "price", "day AS priced_on", "session", f"coalesce(lead(session) OVER ({BY_DAY}) - 1, session) AS until"
-    )
-    grid = extend(valid, session="explode(sequence(session, until))").join(calendar, "session")
+    prices = daily_prices(bars).join(calendar, "day")
+    # Each price is repeated up to the session before the next one, so companies and days are never crossed.
+    valid = extend(prices, until=f"coalesce(lead(session) OVER ({BY_DAY}) - 1, session)")
+    carried = valid.selectExpr("cid", "price", "day AS priced_on", "explode(sequence(session, until)) AS session")
+    grid = carried.join(calendar, "session")
     return grid.selectExpr("cid", "day", "price", "priced_on", "day != priced_on AS filled")
 
 
@@ -101,4 +101,4 @@ def change_from_last_bar(ticks: DataFrame, bars: DataFrame) -> DataFrame:
         timeline, bar_day=f"last(if(price IS NULL, NULL, day)) {so_far}", previous_close=f"last(price) {so_far}"
     ).where("price IS NULL")
     matched = join_lookup(dated, closes.drop("price"), ["cid", "day"], "left")
-    return matched.select("cid", "date", "value", "bar_day", "previous_close", F.expr("value / previous_close - 1 AS change"))
+    return extend(matched.drop("day"), change="value / previous_close - 1")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate
-from quotemill.functions.times import Moment, as_datetime, month_of, wall_clock
-from quotemill.plans.skew import join_lookup
+from quotemill.functions.times import Moment, as_datetime, month_number, wall_clock
+from quotemill.plans.skew import broadcast_if_small, salted_join
 from quotemill.plans.tiles import member_pairs
 
 # Ranges of more days than this are drawn from daily bars instead of ticks.
@@ -30,15 +30,18 @@ class Selection:
 
     @classmethod
     def of(cls, cids: Iterable[int], start: Moment | None, end: Moment | None) -> "Selection":
+        """A selection from ids in any order, repeats allowed, and dates, datetimes or their ISO text."""
         bounds = (None if moment is None else as_datetime(moment) for moment in (start, end))
         return cls(tuple(sorted({int(cid) for cid in cids})), *bounds)
 
     @property
     def is_complete(self) -> bool:
+        """Whether a company and both dates have been chosen."""
         return bool(self.cids) and self.start is not None and self.end is not None
 
     @property
     def is_long(self) -> bool:
+        """Whether the range is too long to be drawn from ticks."""
         return self.is_complete and (self.end - self.start).days > MAX_TICK_DAYS
 
     def rows_of(self, facts: DataFrame) -> DataFrame:
@@ -71,20 +74,19 @@ def comparisons(requests: DataFrame, picks: DataFrame) -> DataFrame:
     return dated_picks(requests, picks).where("NOT alone").select("request_id", "cid", "range_start", "range_end")
 
 
-def by_month(ranges: DataFrame) -> DataFrame:
-    """Repeat each row for every ``month`` that its range overlaps."""
-    first, last = (f"trunc(CAST({bound} AS DATE), 'month')" for bound in ("range_start", "range_end"))
-    months = f"transform(sequence(0, CAST(months_between({last}, {first}) AS INT)), n -> add_months({first}, n))"
-    return ranges.where("range_start <= range_end").selectExpr("*", f"explode({months}) AS month")
+def requested_rows(facts: DataFrame, picks: DataFrame) -> DataFrame:
+    """Each tick or bar once for every one of the `dated_picks` that covers it, with that pick's other columns.
 
-
-def requested_rows(facts: DataFrame, monthly_picks: DataFrame) -> DataFrame:
-    """Each tick or bar once for every one of the `dated_picks`, spread `by_month`, that covers it.
-
-    Joining on the month as well spreads a popular company over several keys, and compares a row only
-    with the requests that overlap its month.
+    Picks that are too many to broadcast are joined on the month as well. That spreads a popular company
+    over several keys, and compares a row only with the requests that overlap its month.
     """
-    matched = join_lookup(facts.select("*", month_of("date")), monthly_picks, ["cid", "month"])
+    picks, is_small = broadcast_if_small(picks.where("range_start <= range_end"))
+    if is_small:
+        matched = facts.join(picks, "cid")
+    else:
+        months = F.explode(F.sequence(month_number("range_start"), month_number("range_end")))
+        dated = facts.withColumn("month", month_number("date"))
+        matched = salted_join(dated, picks.withColumn("month", months), ["cid", "month"]).drop("month")
     return matched.where("date BETWEEN range_start AND range_end").drop("range_start", "range_end")
 
 

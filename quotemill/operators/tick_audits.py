@@ -50,7 +50,9 @@ def tick_spikes(ticks: DataFrame, factor: int = 10, min_ticks: int = 3) -> DataF
     company_day = ["cid", "day"]
     dated = ticks.where("value IS NOT NULL").select("cid", "date", "value", "volume", day_of("date"))
     # The median lies between a day's extremes, so only days whose extremes are that far apart need sorting.
-    days = aggregate(dated, company_day, ticks="count(*)", positive="count_if(value > 0)", low="min(value)", high="max(value)")
+    days = aggregate(
+        dated, company_day, ticks="count(*)", positive="count_if(value > 0)", low="min(value)", high="max(value)"
+    )
     suspect = days.where(f"positive >= {min_ticks} AND high > {factor} * low").selectExpr(
         *company_day, "ticks - positive DIV 2 AS median_position"
     )

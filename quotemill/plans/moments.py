@@ -1,8 +1,8 @@
 """Statistics of every two companies that are priced at the same instants, without a row per pair and instant.
 
 A self-join on the timestamp would emit the square of each capture's size. Here each capture becomes
-one row, captures of the same companies are brought together, and tasks reduce them with matrix
-products. What is shuffled afterwards is about as large as the result.
+one row, captures of the same companies are brought together in a *panel*, and tasks reduce the panels
+with matrix products. What is shuffled afterwards is about as large as the result.
 """
 
 from collections.abc import Sequence
@@ -19,43 +19,41 @@ from quotemill.plans.skew import join_lookup
 from quotemill.plans.tiles import TILE, tiles
 from quotemill.schemas import INTEGER, NUMBER, schema
 
+PAIR = ("cid_a", "cid_b")
+
 MOMENT_COLUMNS = {
     "points": INTEGER,
     "covariance": NUMBER,
     **{f"{name}_{side}": NUMBER for name in ("mean", "variance", "low", "high") for side in "ab"},
 }
 
-_CAPTURE = ["scope", "date"]
-_PAIR = ["scope", "cid_a", "cid_b"]
-_PANEL = ["scope", *TILE, "cohort"]
-
 
-def simultaneous_moments(ticks: DataFrame, min_points: int, scope: str | None = None) -> DataFrame:
+def simultaneous_moments(ticks: DataFrame, min_points: int, within: Sequence[str] = ()) -> DataFrame:
     """`paired_moments` of the pairs ``cid_a < cid_b`` that share at least ``min_points`` priced timestamps.
 
-    Repeated ticks are averaged. With ``scope``, a bigint column, companies meet only within one scope.
+    Repeated ticks are averaged. Companies meet only where the bigint columns ``within`` are equal too.
     """
-    values = ticks.where("value IS NOT NULL").selectExpr(
-        f"CAST({scope or 0} AS BIGINT) AS scope", "date", "CAST(cid AS BIGINT) AS cid", "value"
-    )
+    values = ticks.where("value IS NOT NULL").selectExpr(*within, "date", "CAST(cid AS BIGINT) AS cid", "value")
     width = settings.TILE_WIDTH.get(ticks.sparkSession)
-    crowded = values.groupBy(*_CAPTURE).count().where(f"count > {width}").drop("count")
-    if crowded.isEmpty():
-        partials = _panel_moments(_whole_captures(values))
+    crowds = values.groupBy(*within, "date").count().where(F.col("count") > width).drop("count")
+    if crowds.isEmpty():
+        partials = _panel_moments(_whole_captures(values, within), within)
     else:
-        partials = _moments_with_crowds(values, stage(crowded), min_points)
-    moments = merge_moments(partials, _PAIR).where(f"points >= {min_points}")
-    return moments.withColumnRenamed("scope", scope) if scope else moments.drop("scope")
+        partials = _moments_with_crowds(values, stage(crowds), min_points, within)
+    return merge_moments(partials, [*within, *PAIR]).where(F.col("points") >= min_points)
 
 
 def merge_moments(partials: DataFrame, keys: Sequence[str], **further: str) -> DataFrame:
-    """Combine the moments of disjoint sets of points, after Chan, Golub and LeVeque (1979)."""
+    """Combine the moments of disjoint sets of points, after Chan, Golub and LeVeque (1979).
+
+    ``further`` names other SQL aggregates to take over the same groups.
+    """
 
     def average(term: str) -> str:
         return f"sum(points * ({term})) / sum(points)"
 
     pair = Window.partitionBy(*keys)
-    total = F.expr("sum(points)").over(pair)
+    total = F.sum("points").over(pair)
     centred = partials.withColumns(
         {f"centre_{side}": F.expr(f"sum(points * mean_{side})").over(pair) / total for side in "ab"}
     )
@@ -68,47 +66,57 @@ def merge_moments(partials: DataFrame, keys: Sequence[str], **further: str) -> D
     return aggregate(centred, keys, **merged, **further)
 
 
-def _whole_captures(values: DataFrame) -> DataFrame:
-    """Captures known to fit one tile, in the shape of `tiles` but with a single shuffle."""
-    prices = aggregate(values.repartition(*_CAPTURE), [*_CAPTURE, "cid"], price="avg(value)")
-    captures = aggregate(prices, _CAPTURE, members="collect_list(struct(cid, 0 AS band, price))")
-    return extend(captures.where("size(members) > 1"), bands="1", band_a="0", band_b="0")
+def as_sides(points: DataFrame) -> DataFrame:
+    """Name the ``price`` of ``cid`` and its ``partner_price`` as ``a`` and ``b``, in the order of their pair."""
+    return extend(points, a="if(cid = cid_a, price, partner_price)", b="if(cid = cid_a, partner_price, price)")
 
 
-def _panel_moments(captures: DataFrame) -> DataFrame:
+def _whole_captures(values: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Captures whose ticks have been counted to fit one tile, in the shape of `tiles` but with a single shuffle."""
+    capture = [*within, "date"]
+    captures = aggregate(
+        values.repartition(*capture),
+        capture,
+        members="collect_list(struct(cid, 0 AS band, value AS price))",
+        shared="min(cid) < max(cid)",
+    )
+    return extend(captures.where("shared").drop("shared"), bands="1", band_a="0", band_b="0")
+
+
+def _panel_moments(captures: DataFrame, within: Sequence[str]) -> DataFrame:
     # Two min-hashes of the members send captures of nearly the same companies to the same panel.
     # Rebalancing splits a panel that is too large for one task.
     hashes = "transform(members.cid, cid -> xxhash64(cid))"
-    cohorts = extend(captures, cohort=f"array_min({hashes}) ^ array_max({hashes})").select(*_PANEL, "members")
-    panels = cohorts.hint("rebalance", *_PANEL).sortWithinPartitions(*_PANEL)
-    output = schema(scope=INTEGER, cid_a=INTEGER, cid_b=INTEGER, **MOMENT_COLUMNS)
-    return panels.mapInArrow(lambda batches: summarise_panels(batches, _PANEL), output)
+    panel = [*within, *TILE, "cohort"]
+    cohorts = extend(captures, cohort=f"array_min({hashes}) ^ array_max({hashes})").select(*panel, "members")
+    panels = cohorts.hint("rebalance", *panel).sortWithinPartitions(*panel)
+    output = schema(**dict.fromkeys([*within, *PAIR], INTEGER), **MOMENT_COLUMNS)
+    return panels.mapInArrow(lambda batches: summarise_panels(batches, panel, kept=within), output)
 
 
-def _moments_with_crowds(values: DataFrame, crowded: DataFrame, min_points: int) -> DataFrame:
-    """Partial moments when some timestamps hold more ticks than a tile.
+def _moments_with_crowds(values: DataFrame, crowds: DataFrame, min_points: int, within: Sequence[str]) -> DataFrame:
+    """Partial moments when some timestamps, the ``crowds``, hold more ticks than a tile.
 
-    Companies that are often in crowds are tiled. One that is in fewer than ``min_points`` crowds can
+    Companies that are regularly in crowds are tiled. One that is in fewer than ``min_points`` crowds can
     only reach that number with a partner it also meets elsewhere, so its few crowded prices are looked
     up for those partners. One market-wide timestamp thus never pairs up the whole market.
     """
-    ordinary = _whole_captures(join_lookup(values, crowded, _CAPTURE, "left_anti"))
-    in_crowds = join_lookup(values, crowded, _CAPTURE, "left_semi")
-    prices = stage(aggregate(in_crowds, [*_CAPTURE, "cid"], price="avg(value)"))
-    visits = stage(aggregate(prices, ["scope", "cid"], regular=f"count(*) >= {min_points}"))
-    prices = join_lookup(prices, visits, ["scope", "cid"])
-    partials = stage(_panel_moments(ordinary.unionByName(tiles(prices.where("regular"), _CAPTURE, ["price"]))))
-
-    partners = (
-        partials.select(*_PAIR)
-        .distinct()
-        .selectExpr(*_PAIR, "stack(2, cid_a, cid_b, cid_b, cid_a) AS (cid, partner)")
-    )
-    partner_prices = prices.selectExpr(*_CAPTURE, "cid AS partner", "price AS partner_price", "regular")
+    capture, company, pair = [*within, "date"], [*within, "cid"], [*within, *PAIR]
+    ordinary = _whole_captures(join_lookup(values, crowds, capture, "left_anti"), within)
+    crowded = join_lookup(values, crowds, capture, "left_semi")
+    prices = stage(aggregate(crowded, [*capture, "cid"], price="avg(value)"))
+    visits = stage(aggregate(prices, company, regular=f"count(*) >= {min_points}"))
+    prices = join_lookup(prices, visits, company)
+    tiled = tiles(prices.where("regular"), capture, ["price"])
+    partials = stage(_panel_moments(ordinary.unionByName(tiled), within))
+
+    met = partials.select(*pair).distinct()
+    partners = met.selectExpr(*pair, "stack(2, cid_a, cid_b, cid_b, cid_a) AS (cid, partner)")
+    partner_prices = prices.selectExpr(*capture, "cid AS partner", "price AS partner_price", "regular")
     points = (
-        join_lookup(partners, prices.where("NOT regular").drop("regular"), ["scope", "cid"])
-        .join(partner_prices, [*_CAPTURE, "partner"])
+        join_lookup(partners, prices.where("NOT regular").drop("regular"), company)
+        .join(partner_prices, [*capture, "partner"])
+        # Two rare visitors find each other from both sides, and must count once.
         .where("regular OR cid = cid_a")
     )
-    sides = extend(points, a="if(cid = cid_a, price, partner_price)", b="if(cid = cid_a, partner_price, price)")
-    return partials.unionByName(aggregate(sides, _PAIR, **paired_moments("a", "b")))
+    return partials.unionByName(aggregate(as_sides(points), pair, **paired_moments("a", "b")))

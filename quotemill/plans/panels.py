@@ -1,60 +1,46 @@
 """The task-side step of `quotemill.plans.moments`: pair statistics of a time-by-company matrix."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+from quotemill.plans.batches import coalesce_batches
+
+# One price of a panel: the number of its capture, its company, and that company's band within the tile.
+_CELL = np.dtype([("capture", np.int64), ("cid", np.int64), ("band", np.int64), ("price", np.float64)])
+
 # A variance that is a smaller share of its raw sum of squares has lost too many digits, and is redone.
 _CANCELLATION = 1e-4
-_OUTPUT_ROWS = 50_000
-
-
-def summarise_panels(batches: Iterator[pa.RecordBatch], panel_columns: list[str]) -> Iterator[pa.RecordBatch]:
-    """Turn captures, sorted by panel, into partial moments per pair. Any cut between batches is valid."""
-    pending, size = [], 0
-    for batch in batches:
-        if not len(batch):
-            continue
-        panel = np.column_stack([batch[column].to_numpy() for column in panel_columns])
-        starts = [0, *(np.flatnonzero((panel[1:] != panel[:-1]).any(axis=1)) + 1)]
-        lengths = batch["members"].value_lengths().to_numpy()
-        members = batch["members"].flatten()
-        cells = np.rec.fromarrays(
-            [np.repeat(np.arange(len(batch)), lengths), *(members.field(f).to_numpy() for f in ("cid", "band", "price"))],
-            names="capture,cid,band,price",
-        ).view(np.ndarray)
-        for start, part in zip(starts, np.split(cells, np.searchsorted(cells["capture"], starts[1:])), strict=True):
-            key = dict(zip(panel_columns, panel[start], strict=True))
-            for pairs in _dense_blocks(part, across_bands=key["band_a"] != key["band_b"]):
-                pending.append(pa.record_batch({"scope": np.full(len(pairs["cid_a"]), key["scope"]), **pairs}))
-                size += len(pending[-1])
-                if size >= _OUTPUT_ROWS:
-                    yield pa.concat_batches(pending)
-                    pending, size = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
 
+# A matrix is mostly empty if it is this many times as wide as its largest capture, plus a free allowance.
+_SPARSE_FACTOR = 4
+_FREE_COLUMNS = 64
 
-def _dense_blocks(cells: np.ndarray, across_bands: bool) -> Iterator[dict[str, np.ndarray]]:
-    cids, first_cell, column = np.unique(cells["cid"], return_index=True, return_inverse=True)
-    row = cells["capture"] - cells["capture"][0]
-    height = row[-1] + 1
-    if len(cids) > 4 * np.bincount(row).max() + 64:
-        # Unrelated captures share this panel; one matrix for all of them would be mostly empty.
-        for half in (row < height // 2, row >= height // 2):
-            yield from _dense_blocks(cells[half], across_bands)
-        return
-    prices = np.full((height, len(cids)), np.nan)
-    prices[row, column] = cells["price"]
-    band = cells["band"][first_cell]
-    wanted = np.triu((band[:, None] != band) | (not across_bands), k=1)
-    a, b, moments = pairwise_moments(prices, wanted)
-    yield {"cid_a": cids[a], "cid_b": cids[b], **moments}
+
+def summarise_panels(
+    batches: Iterable[pa.RecordBatch], panel_columns: Sequence[str], kept: Sequence[str] = ()
+) -> Iterator[pa.RecordBatch]:
+    """Turn captures, sorted by panel, into partial moments per pair, preceded by the ``kept`` panel columns.
+
+    Partial moments merge, so any cut between batches is valid.
+    """
+
+    def summaries() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for key, cells in _panels(batch, panel_columns):
+                for pairs in _dense_blocks(cells, across_bands=key["band_a"] != key["band_b"]):
+                    size = len(pairs["cid_a"])
+                    yield pa.record_batch({**{name: np.full(size, key[name]) for name in kept}, **pairs})
+
+    return coalesce_batches(summaries())
 
 
 def pairwise_moments(prices: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-    """Moments of the ``wanted`` pairs of columns, each over the rows where neither is NaN."""
+    """Moments of the ``wanted`` pairs of columns, each over the rows where neither is NaN.
+
+    Returns the two column numbers and the moments of every such pair that has a row in common.
+    """
     present = ~np.isnan(prices)
     weight = present.astype(float)
     counts = weight.T @ weight
@@ -82,6 +68,38 @@ def pairwise_moments(prices: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray
     return a, b, moments
 
 
+def _panels(batch: pa.RecordBatch, panel_columns: Sequence[str]) -> Iterator[tuple[dict[str, int], np.ndarray]]:
+    """The key and the cells of each panel in a batch of captures."""
+    members = batch["members"].flatten()
+    cells = np.empty(len(members), _CELL)
+    cells["capture"] = np.repeat(np.arange(len(batch)), batch["members"].value_lengths())
+    for name in ("cid", "band", "price"):
+        cells[name] = members.field(name)
+    keys = np.column_stack([batch[column].to_numpy() for column in panel_columns])
+    borders = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+    parts = np.split(cells, np.searchsorted(cells["capture"], borders))
+    for first, part in zip([0, *borders], parts, strict=True):
+        yield dict(zip(panel_columns, keys[first], strict=True)), part
+
+
+def _dense_blocks(cells: np.ndarray, across_bands: bool) -> Iterator[dict[str, np.ndarray]]:
+    """The pairs of one panel, from one matrix or, if unrelated captures share the panel, from several."""
+    cids, first_cell, column = np.unique(cells["cid"], return_index=True, return_inverse=True)
+    row = cells["capture"] - cells["capture"][0]
+    height = row[-1] + 1
+    if len(cids) > _SPARSE_FACTOR * np.bincount(row).max() + _FREE_COLUMNS:
+        for half in (row < height // 2, row >= height // 2):
+            yield from _dense_blocks(cells[half], across_bands)
+        return
+    place, size = row * len(cids) + column, height * len(cids)
+    totals, repeats = np.bincount(place, cells["price"], size), np.bincount(place, minlength=size)
+    prices = np.divide(totals, repeats, out=np.full(size, np.nan), where=repeats > 0).reshape(height, -1)
+    band = cells["band"][first_cell]
+    wanted = np.triu((band[:, None] != band) | (not across_bands), k=1)
+    a, b, moments = pairwise_moments(prices, wanted)
+    yield {"cid_a": cids[a], "cid_b": cids[b], **moments}
+
+
 def _extremes(prices: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each column's least and greatest value beside every other column, and its median."""
     width = prices.shape[1]

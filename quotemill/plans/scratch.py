@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -13,6 +16,7 @@ from quotemill.sources.folders import Folder, OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, OwnFolder]] = WeakKeyDictionary()
+_scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +32,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder inside this application's part of the shared folder."""
-    shared = shared_folder(spark)
-    folders = _run_folders.setdefault(spark.sparkContext, {})
-    run = folders.get(shared) or folders.setdefault(shared, OwnFolder(Folder(spark, shared), "quotemill"))
-    return f"{run.url}/{label}-{uuid.uuid4().hex}"
+    """Name an unused folder inside the current `scope`, else inside this application's part of the shared folder."""
+    parent = _scope_folder.get() or _run_folder(spark)
+    return f"{parent.url}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block stages as soon as it ends, as a stream that runs for months has to."""
+    folder = OwnFolder(Folder(spark, _run_folder(spark).url), "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def release(spark: SparkSession) -> None:
@@ -71,3 +85,9 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`stage`, also returning the number of rows."""
     staged, measured = stage_measured(rows, size="count(*)")
     return staged, measured["size"]
+
+
+def _run_folder(spark: SparkSession) -> OwnFolder:
+    shared = shared_folder(spark)
+    folders = _run_folders.setdefault(spark.sparkContext, {})
+    return folders.get(shared) or folders.setdefault(shared, OwnFolder(Folder(spark, shared), "quotemill"))

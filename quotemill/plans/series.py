@@ -18,6 +18,9 @@ from quotemill.plans.skew import HotKeys, find_hot_keys, join_lookup
 
 Step = Callable[[DataFrame], DataFrame]
 
+# A scan borrows far more rows than a window does, so its chunks are this many times as long.
+SCAN_STRETCH = 10
+
 
 @dataclass(frozen=True)
 class Series:
@@ -79,7 +82,7 @@ class Series:
             if position:
                 firsts = aggregate(numbered, self.keys, _first="min(_place)")
                 numbered = join_lookup(numbered, firsts, self.keys).withColumn(position, F.expr("_place - _first + 1"))
-            computed = _chunks(numbered, before, after).withColumns(columns(self._chunk_window()))
+            computed = self._chunks(numbered, before, after).withColumns(columns(self._chunk_window()))
             return computed.where("NOT _borrowed").drop("_first", "_place", "_chunk", "_borrowed")
 
         return self._apply(ordinary, hot)
@@ -93,7 +96,7 @@ class Series:
         by_key = Window.partitionBy(*self.keys)
 
         def hot(rows: DataFrame) -> DataFrame:
-            chunks = _chunks(self._numbered(rows, order), 0, 0)
+            chunks = self._chunks(self._numbered(rows, order))
             peaks = aggregate(chunks, [*self.keys, "_chunk"], _peak=f"max({column})")
             carried = peaks.withColumn("_peak", greatest_before("_peak", by_key.orderBy("_chunk")))
             return (
@@ -117,8 +120,9 @@ class Series:
             return rows.withColumn("restart", F.row_number().over(window) == 1)
 
         def hot(rows: DataFrame) -> DataFrame:
-            chunks = mark(_chunks(self._numbered(rows, order), before, 0), self._chunk_window())
-            return step(chunks.drop("_place", "_chunk")).where("NOT _borrowed").drop("_borrowed")
+            chunks = self._chunks(self._numbered(rows, order), before, stretch=SCAN_STRETCH)
+            scanned = step(mark(chunks, self._chunk_window()).drop("_place", "_chunk"))
+            return scanned.where("NOT _borrowed").drop("_borrowed")
 
         window = Window.partitionBy(*self.keys).orderBy(*ascending(order))
         return self._apply(lambda rows: step(mark(rows, window)), hot).rows().drop("restart")
@@ -130,12 +134,13 @@ class Series:
         return number_rows(rows, [*self.keys, *order], "_place")
 
     def _chunk_window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_chunk").orderBy("_place")
-
-
-def _chunks(numbered: DataFrame, before: int, after: int) -> DataFrame:
-    """Deal numbered rows into equal chunks, lending copies to the chunks whose windows reach them."""
-    size = settings.CHUNK_ROWS.get(numbered.sparkSession)
-    reached = f"sequence(greatest(_place - {after}, 0) DIV {size}, (_place + {before}) DIV {size})"
-    dealt = numbered.selectExpr("*", f"explode({reached}) AS _chunk")
-    return dealt.selectExpr("*", f"_chunk != _place DIV {size} AS _borrowed")
+        return Window.partitionBy("_chunk", *self.keys).orderBy("_place")
+
+    def _chunks(self, numbered: DataFrame, before: int = 0, after: int = 0, stretch: int = 1) -> DataFrame:
+        """Deal numbered rows into equal chunks, lending copies to the chunks whose windows reach them."""
+        spark = numbered.sparkSession
+        size = stretch * settings.CHUNK_ROWS.get(spark)
+        reached = f"sequence(greatest(_place - {after}, 0) DIV {size}, (_place + {before}) DIV {size})"
+        dealt = numbered.selectExpr("*", f"explode({reached}) AS _chunk")
+        spread = dealt.repartition(settings.shuffle_partitions(spark), "_chunk", *self.keys)
+        return spread.selectExpr("*", f"_chunk != _place DIV {size} AS _borrowed")

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from quotemill import settings
 from quotemill.plans.scratch import checkpoint
 
-# How many rows of the smallest key worth splitting the probe expects to see.
+# How many rows the probe expects to see of a key that has `settings.HOT_KEY_ROWS`.
 _PROBE_ROWS = 500
 
+# A key that holds this share of its table is worth splitting as soon as it fills more than one chunk.
+_DOMINANT_SHARE = 0.2
+
 # Rows that would fit a broadcast even at this multiple of their stored size cannot overload a task.
 _COMPRESSION = 10
 
@@ -47,38 +50,60 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     The sample only decides how rows are dealt to tasks. Every row is processed either way.
     """
-    types = dict(rows.dtypes)
+    spark, types = rows.sparkSession, dict(rows.dtypes)
     fingerprint = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-    if estimated_bytes(rows) * _COMPRESSION <= settings.broadcast_limit(rows.sparkSession):
+    if estimated_bytes(rows) * _COMPRESSION <= settings.broadcast_limit(spark):
         return HotKeys(fingerprint)
-    tasks = settings.shuffle_partitions(rows.sparkSession)
-    chunk_rows = settings.CHUNK_ROWS.get(rows.sparkSession)
-    fraction = min(1.0, _PROBE_ROWS / chunk_rows)
+    tasks, large = settings.shuffle_partitions(spark), settings.HOT_KEY_ROWS.get(spark)
+    fraction = min(1.0, _PROBE_ROWS / large)
     sampled = rows.sample(fraction, seed=0).selectExpr(f"{fingerprint} AS key")
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
-    fair_share = max(counts.pop(None, 0) / tasks, chunk_rows * fraction)
-    return HotKeys(fingerprint, frozenset(key for key, count in counts.items() if count > fair_share))
+    # The rollup adds the sample's size, under a null key.
+    busiest = sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1)
+    sizes = {key: count / fraction for key, count in busiest}
+    total = sizes.pop(None, 0)
+    dominant = max(total * _DOMINANT_SHARE, settings.CHUNK_ROWS.get(spark))
+    threshold = max(total / tasks, min(large, dominant))
+    return HotKeys(fingerprint, frozenset(key for key, size in sizes.items() if size > threshold))
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join many, possibly skewed ``facts`` to a smaller ``lookup``.
 
     The lookup is broadcast if its size is under the session's threshold, which spares the facts a
-    shuffle. Beyond that size both sides are shuffled, with the hot keys salted over all tasks.
-    ``how`` is inner, left, left_semi or left_anti.
+    shuffle. Beyond that size the join is a `salted_join`. ``how`` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
-    keys = list(keys)
-    limit = settings.broadcast_limit(facts.sparkSession)
+    lookup, is_small = broadcast_if_small(lookup)
+    return facts.join(lookup, list(keys), how) if is_small else salted_join(facts, lookup, keys, how)
+
+
+def broadcast_if_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """``lookup``, set up to be broadcast if it is under the session's threshold, and whether it is.
+
+    Spark overestimates the result of a join or an aggregation, so a lookup that seems too large is measured.
+    """
+    limit = settings.broadcast_limit(lookup.sparkSession)
+    if limit < 0:
+        return lookup, False
     if estimated_bytes(lookup) <= limit:
-        return facts.join(lookup, keys, how)
-    if limit >= 0:
-        lookup, size = _measure(lookup)
-        if size <= limit:
-            return facts.join(F.broadcast(lookup), keys, how)
+        return lookup, True
+    frozen, size = _measure(lookup)
+    return (F.broadcast(frozen), True) if size <= limit else (frozen, False)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that deals the facts of hot keys into lanes, and copies only their lookup rows to each."""
     hot = find_hot_keys(facts, keys)
-    return _salted_join(facts, lookup, keys, how, hot) if hot else facts.join(lookup, keys, how)
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    lanes = _LANES_PER_TASK * settings.shuffle_partitions(facts.sparkSession)
+    # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
+    scalars = ", ".join(f"`{name}`" for name, kind in facts.dtypes if not _is_nested(kind))
+    lane = F.expr(f"pmod(xxhash64(spark_partition_id(), {scalars}), {lanes})")
+    all_lanes = F.when(hot.matches(), F.expr(f"sequence(0L, {lanes - 1}L)")).otherwise(F.expr("array(0L)"))
+    salted = facts.withColumn("_lane", F.when(hot.matches(), lane).otherwise(0))
+    return salted.join(lookup.withColumn("_lane", F.explode(all_lanes)), [*keys, "_lane"], how).drop("_lane")
 
 
 def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -87,18 +112,12 @@ def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             widths.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif "<" in kind:
+        elif _is_nested(kind):
             widths.append(f"4L * coalesce(octet_length(to_json(`{name}`)), 0)")
     observation = Observation()
     frozen = checkpoint(rows.observe(observation, F.expr(f"sum({' + '.join(widths)}) AS size")))
     return frozen, observation.get["size"] or 0
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
-    lanes = _LANES_PER_TASK * settings.shuffle_partitions(facts.sparkSession)
-    # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
-    scalars = ", ".join(f"`{name}`" for name, kind in facts.dtypes if "<" not in kind)
-    lane = F.expr(f"pmod(xxhash64(spark_partition_id(), {scalars}), {lanes})")
-    all_lanes = F.when(hot.matches(), F.expr(f"sequence(0L, {lanes - 1}L)")).otherwise(F.expr("array(0L)"))
-    salted = facts.withColumn("_lane", F.when(hot.matches(), lane).otherwise(0))
-    return salted.join(lookup.withColumn("_lane", F.explode(all_lanes)), [*keys, "_lane"], how).drop("_lane")
+def _is_nested(kind: str) -> bool:
+    return kind.startswith(("array", "map", "struct"))

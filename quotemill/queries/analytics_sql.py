@@ -12,7 +12,8 @@ FROM (
 """
 
 ROLLING_BANDS_DAILY = f"""
-SELECT cid, position, date, close, mean AS stored_centre, mean - 2 * std AS stored_lower, mean + 2 * std AS stored_upper,
+SELECT cid, position, date, close,
+       mean AS stored_centre, mean - 2 * std AS stored_lower, mean + 2 * std AS stored_upper,
        sma, sma - 2 * spread AS lower, sma + 2 * spread AS upper
 FROM (
     SELECT *, {moving("avg", "close")} AS sma, {moving("stddev_samp", "close")} AS spread
@@ -115,12 +116,14 @@ FROM troughs t
 
 SPLIT_ADJUSTED_CLOSES = f"""
 WITH steps AS (
-    SELECT *, lag(price) OVER company / price AS step, lag(price, 2) OVER company / lead(price) OVER company AS wide_step,
+    SELECT *, lag(price) OVER company / price AS step,
+           lag(price, 2) OVER company / lead(price) OVER company AS wide_step,
            if(step >= 1, round(step), 1 / round(1 / step)) AS ratio
     FROM {DAILY_PRICES} WINDOW company AS (PARTITION BY cid ORDER BY day)
 ), splits AS MATERIALIZED (
     SELECT cid, day, price,
-           CASE WHEN ratio <> 1 AND abs(step / ratio - 1) <= 0.1 AND abs(wide_step / ratio - 1) <= 0.1 THEN ratio END AS split
+           CASE WHEN ratio <> 1 AND abs(step / ratio - 1) <= 0.1 AND abs(wide_step / ratio - 1) <= 0.1
+                THEN ratio END AS split
     FROM steps
 )
 SELECT s.*, s.price / coalesce(product(later.split), 1) AS adjusted_price

@@ -87,7 +87,7 @@ def tick_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_tick_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies whose whole tick series is a copy of another company's."""
+    """The companies most of whose ticks are copies of another company's."""
     return tick_audits.duplicate_series(read_table(spark, data_dir, "stocks"))
 
 

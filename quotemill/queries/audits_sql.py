@@ -22,7 +22,8 @@ FROM (
     UNION ALL
     SELECT 'listings', date, 'repeated' FROM listings WHERE date IS NOT NULL AND isin IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY isin, date, name, ticker, market, currency, open, high, low, price, last_trade_time, volume, turnover
+        PARTITION BY isin, date, name, ticker, market, currency,
+                     open, high, low, price, last_trade_time, volume, turnover
     ) > 1
     UNION ALL
     SELECT 'listings', date,
@@ -55,8 +56,8 @@ FROM (
 MARKET_PREFIX_AUDIT = r"""
 WITH patterns AS (
     SELECT id, length(prefix) AS size,
-           '(?s)^' || regexp_replace(regexp_escape(if(contains(prefix, '*'), prefix, prefix || '*')), '\\\*', '(.+)') || '$'
-           AS pattern
+           '(?s)^' || regexp_replace(regexp_escape(if(contains(prefix, '*'), prefix, prefix || '*')), '\\\*', '(.+)')
+           || '$' AS pattern
     FROM markets
 ), resolved AS (
     SELECT symbol,
@@ -92,8 +93,8 @@ WITH daily AS (
         FROM daily
     ) GROUP BY isin, name, ticker, run
 )
-SELECT isin, (row_number() OVER share)::INT AS version, name, ticker, valid_from, lead(valid_from) OVER share AS valid_to,
-       days
+SELECT isin, (row_number() OVER share)::INT AS version, name, ticker, valid_from,
+       lead(valid_from) OVER share AS valid_to, days
 FROM runs WINDOW share AS (PARTITION BY isin ORDER BY valid_from)
 """
 
@@ -129,7 +130,8 @@ WITH counts AS (
     SELECT source, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM counts GROUP BY source
 ), compared AS (
     SELECT source, day, coalesce(companies, 0) AS companies, (
-        SELECT coalesce(max(e.companies), 0) FROM counts e WHERE e.source = d.source AND e.day BETWEEN d.day - 7 AND d.day - 1
+        SELECT coalesce(max(e.companies), 0) FROM counts e
+        WHERE e.source = d.source AND e.day BETWEEN d.day - 7 AND d.day - 1
     ) AS expected
     FROM calendar d LEFT JOIN counts USING (source, day) WHERE isodow(day) <= 5
 )
@@ -148,7 +150,8 @@ GROUP BY ALL
 
 RECONCILE_TICKS_WITH_BARS = """
 WITH listed AS (
-    SELECT cid, date::DATE AS day, count(*) AS bars, min(low) AS bar_low, max(high) AS bar_high FROM daystocks GROUP BY ALL
+    SELECT cid, date::DATE AS day, count(*) AS bars, min(low) AS bar_low, max(high) AS bar_high
+    FROM daystocks GROUP BY ALL
 ), quoted AS (
     SELECT t.cid, date::DATE AS day, count(*) AS ticks, min(value) AS tick_low, max(value) AS tick_high,
            count(*) FILTER (value < bar_low OR value > bar_high) AS outside

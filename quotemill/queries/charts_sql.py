@@ -62,14 +62,15 @@ FROM (SELECT date, cid, {_FIGURES} FROM daystocks GROUP BY ALL)
 """
 
 COMPANY_DIRECTORY = """
-SELECT id, name, symbol, name || '-' || symbol AS label, row_number() OVER (ORDER BY name, id) AS position FROM companies
+SELECT id, name, symbol, name || '-' || symbol AS label, row_number() OVER (ORDER BY name, id) AS position
+FROM companies
 """
 
 CHART_DOWNSAMPLE = f"""
 SELECT cid, date, price AS value, bucket, count(*) OVER slot AS points
 FROM (
-    SELECT *, (50 * (micros - min(micros) OVER company) // (max(micros) OVER company - min(micros) OVER company + 1))::INT
-              AS bucket
+    SELECT *, (50 * (micros - min(micros) OVER company)
+               // (max(micros) OVER company - min(micros) OVER company + 1))::INT AS bucket
     FROM (SELECT *, epoch_us(date)::HUGEINT AS micros FROM {HIGHEST_PRICES}) WINDOW company AS (PARTITION BY cid)
 )
 WINDOW slot AS (PARTITION BY cid, bucket)

@@ -4,18 +4,22 @@ DECIMAL = r"'[-+]?[0-9]*\.?[0-9]+'"
 
 
 def printed(text: str) -> str:
+    """The first number in the text, spaces and commas aside."""
     return f"try_cast(regexp_extract(replace(replace({text}, ' ', ''), ',', ''), {DECIMAL}) AS DOUBLE)"
 
 
 def whole(text: str) -> str:
+    """The text as a number if all of it is one."""
     return f"CASE WHEN regexp_full_match({text}, {DECIMAL}) THEN try_cast({text} AS DOUBLE) END"
 
 
 def decimal_comma(text: str) -> str:
+    """The whole text as a number, with a comma for the decimal mark."""
     return whole(f"replace(replace({text}, ' ', ''), ',', '.')")
 
 
 def pearson(a: str, b: str, over: str = "") -> str:
+    """The correlation of two columns, null if either is constant."""
     varies = " AND ".join(f"max({side}) {over} - min({side}) {over} > 1e-9" for side in (a, b))
     return f"CASE WHEN {varies} THEN corr({a}, {b}) {over} END"
 

@@ -33,4 +33,5 @@ def rolling_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_tick_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of hourly returns of each request's picks, whenever in the hour they were captured."""
-    return correlation.hourly_return_correlation(*read_tables(spark, data_dir, "chart_requests", "chart_picks", "stocks"))
+    inputs = read_tables(spark, data_dir, "chart_requests", "chart_picks", "stocks")
+    return correlation.hourly_return_correlation(*inputs)

@@ -46,7 +46,9 @@ WITH picks AS {DATED_PICKS}, hourly AS (
     WINDOW pair AS (PARTITION BY request_id, a.cid, b.cid ORDER BY hour)
 )
 SELECT request_id, cid_a, cid_b, count(step_a) AS points, {pearson("step_a", "step_b")} AS corr
-FROM (SELECT request_id, a.cid AS cid_a, b.cid AS cid_b FROM picks a JOIN picks b USING (request_id) WHERE a.cid < b.cid)
+FROM (
+    SELECT request_id, a.cid AS cid_a, b.cid AS cid_b FROM picks a JOIN picks b USING (request_id) WHERE a.cid < b.cid
+)
 LEFT JOIN steps USING (request_id, cid_a, cid_b)
 GROUP BY request_id, cid_a, cid_b
 """

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.numbers import decimal_comma_number
+from quotemill.functions.times import Moment
 from quotemill.jobs import loading
 from quotemill.operators import cleaning, companies, facts, feeds
-from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 from quotemill.queries.sandbox import sandbox
 from quotemill.sources import tables
@@ -18,34 +18,35 @@ from quotemill.sources.snapshot_files import decode_snapshots
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse from both feeds' files; every stored tick and bar with its company and market."""
     warehouse = sandbox(spark, data_dir)
-    markets = read_table(spark, data_dir, "markets")
-    loading.load_warehouse(spark, *delivery_locations(data_dir), warehouse.location, markets=markets, full_refresh=True)
+    deliveries, markets = delivery_locations(spark, data_dir), read_table(spark, data_dir, "markets")
+    loading.load_warehouse(spark, *deliveries, warehouse.location, markets=markets, full_refresh=True)
     stored = warehouse.core_tables()
-    described = join_lookup(stored["companies"], stored["markets"].selectExpr("id AS mid", "alias"), ["mid"], "left")
-    described = described.selectExpr("id AS cid", "name", "symbol", "isin", "alias AS market")
-    return _with_company(facts.stack_facts(stored["stocks"], stored["daystocks"]), described)
+    aliases = stored["markets"].selectExpr("id AS mid", "alias AS market")
+    described = join_lookup(stored["companies"], aliases, ["mid"], "left")
+    rows = facts.stack_facts(stored["stocks"], stored["daystocks"])
+    return facts.with_company(rows, described, "name", "symbol", "isin", "market")
 
 
 def ingest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the readable quote files, stamped with its capture time. Skipped files are logged."""
-    return decode_snapshots(read_delivery(spark, table_location(data_dir, "snapshot_files"))).staged().rows
+    return decode_snapshots(read_delivery(spark, table_location(spark, data_dir, "snapshot_files"))).staged().rows
 
 
 def ingest_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the readable listing files, under common columns. Skipped files are logged."""
-    return decode_listings(read_delivery(spark, table_location(data_dir, "listing_files"))).staged().rows
+    return decode_listings(read_delivery(spark, table_location(spark, data_dir, "listing_files"))).staged().rows
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: each delivered file that cannot be loaded, and why."""
     warehouse = sandbox(spark, data_dir)
-    loading.quarantine_files(warehouse, *delivery_locations(data_dir))
+    loading.quarantine_files(warehouse, *delivery_locations(spark, data_dir))
     return warehouse.read(tables.REJECTED_FILES)
 
 
 def feed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes delivered per feed and folder, with totals."""
-    return feeds.feed_inventory(*(read_delivery(spark, location) for location in delivery_locations(data_dir)))
+    return feeds.feed_inventory(*(read_delivery(spark, location) for location in delivery_locations(spark, data_dir)))
 
 
 def file_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +54,11 @@ def file_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.pending_files(*read_tables(spark, data_dir, "snapshots", "file_done"))
 
 
-def name_search(spark: SparkSession, data_dir: str, prefix: str = "AL") -> DataFrame:
-    """The first 20 raw rows from 2019 to 2024 of each name that starts with ``prefix``, in both feeds."""
-    return feeds.search_names(*read_tables(spark, data_dir, "snapshots", "listings"), prefix, "2019-01-01", "2024-12-31")
+def name_search(
+    spark: SparkSession, data_dir: str, prefix: str = "AL", start: Moment = "2019-01-01", end: Moment = "2024-12-31"
+) -> DataFrame:
+    """The first 20 raw rows within the range of each name that starts with ``prefix``, in both feeds."""
+    return feeds.search_names(*read_tables(spark, data_dir, "snapshots", "listings"), prefix, start, end)
 
 
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,15 +106,7 @@ def build_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decimal_comma_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load in which commas are decimal marks and listed new-share lines stay."""
-    quotes = clean_snapshots(spark, data_dir)
-    listed = stage(cleaning.clean_listings(read_table(spark, data_dir, "listings"), keep_new_lines=True))
-    built = companies.build_companies(quotes, listed, read_table(spark, data_dir, "markets"))
-    built = stage(built.select("id", "name", "isin", "symbol", "mid"))
-    rows = facts.stack_facts(
-        facts.build_ticks(quotes, built, decimal_comma_number), facts.build_bars(listed, built, decimal_comma_number)
-    )
-    return _with_company(rows, built.selectExpr("id AS cid", "symbol", "mid"))
-
-
-def _with_company(rows: DataFrame, described: DataFrame) -> DataFrame:
-    return join_lookup(rows, described, ["cid"], "left").select(*rows.columns, *described.drop("cid").columns)
+    inputs = read_tables(spark, data_dir, "snapshots", "listings", "markets")
+    built = loading.preview_load(*inputs, read_number=decimal_comma_number, keep_new_lines=True)
+    rows = facts.stack_facts(built["stocks"], built["daystocks"])
+    return facts.with_company(rows, built["companies"], "symbol", "mid")

@@ -87,7 +87,8 @@ FROM (SELECT *, unnest([false, true]) AS is_total FROM delivered) GROUP BY ALL
 """
 
 FILE_BATCHES = """
-SELECT path, row_number() OVER (ORDER BY path) - 1 AS position, (row_number() OVER (ORDER BY path) - 1) // 5000 AS batch,
+SELECT path, row_number() OVER (ORDER BY path) - 1 AS position,
+       (row_number() OVER (ORDER BY path) - 1) // 5000 AS batch,
        count(*) AS row_count, min(date) AS date
 FROM snapshots WHERE path NOT IN (SELECT name FROM file_done) GROUP BY path
 """

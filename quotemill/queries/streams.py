@@ -51,7 +51,8 @@ def stream_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The up-to-date price correlation of every pair that users compare."""
-    job = correlation.pair_correlation(stream_table(spark, data_dir, "stocks"), read_table(spark, data_dir, "chart_picks"))
+    picks = read_table(spark, data_dir, "chart_picks")
+    job = correlation.pair_correlation(stream_table(spark, data_dir, "stocks"), picks)
     return caught_up(spark, job, correlation.PAIR_CORRELATIONS)
 
 

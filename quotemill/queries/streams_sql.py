@@ -16,14 +16,16 @@ FROM stocks WHERE value IS NOT NULL GROUP BY ALL
 """
 
 STREAM_LATEST_QUOTES = f"""
-SELECT cid, name, date, price AS value, lag(date) OVER company AS previous_date, lag(price) OVER company AS previous_value
+SELECT cid, name, date, price AS value,
+       lag(date) OVER company AS previous_date, lag(price) OVER company AS previous_value
 FROM {HIGHEST_PRICES} LEFT JOIN companies ON id = cid
 WINDOW company AS (PARTITION BY cid ORDER BY date)
 QUALIFY lead(date) OVER company IS NULL
 """
 
 STREAM_BAND_ALERTS = f"""
-SELECT cid, date, price, if(price > sma, 'above', 'below') AS side, sma, sma - 2 * spread AS lower, sma + 2 * spread AS upper
+SELECT cid, date, price, if(price > sma, 'above', 'below') AS side,
+       sma, sma - 2 * spread AS lower, sma + 2 * spread AS upper
 FROM (
     SELECT *, {moving("avg", "price")} AS sma, {moving("stddev_samp", "price")} AS spread
     FROM {MEAN_PRICES} WINDOW series AS (PARTITION BY cid ORDER BY date)
@@ -36,7 +38,8 @@ WITH instants AS (
            date > lag(date) OVER (PARTITION BY cid ORDER BY date) + INTERVAL 3 HOUR AS after_gap
     FROM stocks GROUP BY cid, date
 )
-SELECT cid, min(date) AS first_date, max(date) AS last_date, sum(ticks)::BIGINT AS ticks, min(low) AS low, max(high) AS high
+SELECT cid, min(date) AS first_date, max(date) AS last_date,
+       sum(ticks)::BIGINT AS ticks, min(low) AS low, max(high) AS high
 FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY cid ORDER BY date) AS gaps FROM instants)
 GROUP BY cid, gaps
 """
@@ -44,7 +47,8 @@ GROUP BY cid, gaps
 STREAM_RANGE_VIOLATIONS = """
 SELECT t.cid, date, value, if(value < bar_low, 'below', 'above') AS side, bar_low, bar_high, count(*) AS ticks
 FROM stocks t JOIN (
-    SELECT cid, date::DATE AS day, min(low) AS bar_low, max(high) AS bar_high FROM daystocks WHERE cid <> -1 GROUP BY ALL
+    SELECT cid, date::DATE AS day, min(low) AS bar_low, max(high) AS bar_high
+    FROM daystocks WHERE cid <> -1 GROUP BY ALL
 ) r ON r.cid = t.cid AND r.day = date::DATE
 WHERE value < bar_low OR value > bar_high GROUP BY ALL
 """

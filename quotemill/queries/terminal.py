@@ -15,7 +15,9 @@ from quotemill.sources.datasets import read_table
 from quotemill.sources.tables import CORE_TABLES
 
 
-def sql_terminal(spark: SparkSession, data_dir: str, statement: str | None = None, args: sql.Arguments = ()) -> DataFrame:
+def sql_terminal(
+    spark: SparkSession, data_dir: str, statement: str | None = None, args: sql.Arguments = ()
+) -> DataFrame:
     """Run any statement over the four tables; by default, what they hold per company since 2024."""
     if statement is None:
         statement, args = sql.COMPANY_COVERAGE, {"since": datetime(2024, 1, 1)}

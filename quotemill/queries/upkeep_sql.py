@@ -32,7 +32,8 @@ FROM (
     UNION ALL SELECT 'daystocks', true, date, cid, close, volume FROM ({BUILD_DAILY_BARS})
 )
 WHERE reloaded = (
-    date >= if(source = 'stocks', TIMESTAMP '2024-03-28 14:00:00', TIMESTAMP '2024-03-26') AND date < TIMESTAMP '2024-04-08'
+    date >= if(source = 'stocks', TIMESTAMP '2024-03-28 14:00:00', TIMESTAMP '2024-03-26')
+    AND date < TIMESTAMP '2024-04-08'
 )
 GROUP BY ALL
 """
@@ -73,7 +74,8 @@ FROM companies c LEFT JOIN latest l ON l.isin = c.isin
 """
 
 EXPORT_TO_DATABASE = """
-SELECT 'markets' AS table_name, id, 1::BIGINT AS row_count, name, NULL::TIMESTAMP AS last_date, NULL::DOUBLE AS price_sum
+SELECT 'markets' AS table_name, id, 1::BIGINT AS row_count, name,
+       NULL::TIMESTAMP AS last_date, NULL::DOUBLE AS price_sum
 FROM markets
 UNION ALL SELECT 'companies', id, 1, name, NULL, NULL FROM companies
 UNION ALL SELECT 'stocks', cid, count(*), NULL, max(date), sum(value) FROM stocks GROUP BY cid

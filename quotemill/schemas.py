@@ -33,10 +33,14 @@ def schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+# The files of either feed, with the time at which each arrived.
 DELIVERED_FILES = schema(path=TEXT, modified=TIME, content=BYTES)
 
+# Raw quotes. `symbol` is a market prefix and a ticker, `last` the price as printed, and `volume` the number
+# of shares traded so far that day.
 SNAPSHOTS = schema(path=TEXT, date=TIME, symbol=TEXT, name=TEXT, last=TEXT, volume=NUMBER)
 
+# Raw daily listings, with every figure as printed.
 LISTINGS = schema(
     path=TEXT,
     date=TIME,
@@ -55,8 +59,11 @@ LISTINGS = schema(
     closing_price_datetime=TEXT,
 )
 
+# `prefix` begins the market's quote symbols, `sws` is an outside exchange code and `venue` its name in listings.
 MARKETS = schema(id=INTEGER, name=TEXT, alias=TEXT, prefix=TEXT, sws=TEXT, venue=TEXT)
 
+# `mid` is a market's id. `prefix` and `symbol` come from the quotes, `isin` and `ticker` from the listings.
+# `pea` tells whether the share is eligible for a share-savings plan.
 COMPANIES = schema(
     id=INTEGER,
     name=TEXT,
@@ -71,10 +78,12 @@ COMPANIES = schema(
     sector3=TEXT,
 )
 
+# `cid` is a company's id. A company may have several ticks at one time, and several bars on one day.
 TICKS = schema(date=TIME, cid=INTEGER, value=NUMBER, volume=NUMBER)
 
 PRICED_TICKS = schema(cid=INTEGER, date=TIME, value=NUMBER)
 
+# `close` is the share's next listed open, `mean` the middle of the day's range and `std` its width.
 BARS = schema(
     date=TIME,
     cid=INTEGER,
@@ -87,8 +96,12 @@ BARS = schema(
     std=NUMBER,
 )
 
+# Bars that keep their ISIN, since all unknown shares have the same company id.
+LISTED_BARS = StructType([*schema(isin=TEXT), *BARS])
+
+# The paths of the quote files that have been loaded.
 LEDGER = schema(name=TEXT)
 
+# What users asked the charts to show, and the companies that they picked.
 CHART_REQUESTS = schema(request_id=INTEGER, start_date=DAY, end_date=DAY, candles=FLAG, bands=FLAG)
-
 CHART_PICKS = schema(request_id=INTEGER, cid=INTEGER)

@@ -8,17 +8,24 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
-    """An integer setting with its default."""
+    """A positive integer setting with its default."""
 
     key: str
     default: int
 
     def get(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+        """The value that the session has, else the default."""
+        value = int(spark.conf.get(self.key, str(self.default)))
+        if value < 1:
+            raise ValueError(f"{self.key} must be at least 1, got {value}")
+        return value
 
 
-# Rows of one hot key that a window sees at a time. Keys with fewer rows are never split.
-CHUNK_ROWS = Setting("spark.quotemill.chunkRows", 100_000)
+# A key with more rows than this, and more than one task's share of its table, is split over several tasks.
+HOT_KEY_ROWS = Setting("spark.quotemill.hotKeyRows", 100_000)
+
+# Rows of one hot key that a window sees at a time.
+CHUNK_ROWS = Setting("spark.quotemill.chunkRows", 5_000)
 
 # Companies that are compared with each other in one matrix product. Larger groups are tiled.
 TILE_WIDTH = Setting("spark.quotemill.tileWidth", 512)

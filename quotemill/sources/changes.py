@@ -120,10 +120,12 @@ def was_applied(folder: Folder, writer: str, name: str) -> bool:
     return folder.exists(f"{_APPLIED}/{writer}/{name}")
 
 
-def finish_pending(spark: SparkSession, folder: Folder, writer: str) -> None:
-    """Publish the change that the writer has recorded but not completed, if there is one."""
+def finish_pending(spark: SparkSession, folder: Folder, writer: str, table: Table | None = None) -> None:
+    """Publish what the writer has recorded but not completed; given a ``table``, only if it concerns that."""
     for name in folder.names(f"{_PENDING}/{writer}"):
         steps = [_Step(**step) for step in json.loads(folder.read_text(f"{_PENDING}/{writer}/{name}"))]
+        if table is not None and all(step.table != table.name for step in steps):
+            continue
         for step in steps:
             _publish(spark, folder, step)
         folder.move(f"{_PENDING}/{writer}/{name}", f"{_APPLIED}/{writer}/{name}")

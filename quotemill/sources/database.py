@@ -1,7 +1,6 @@
 """Bulk transfer of warehouse tables to and from a relational database over JDBC."""
 
 import re
-import tempfile
 from collections.abc import Mapping
 from contextlib import closing, suppress
 from dataclasses import dataclass, field
@@ -9,6 +8,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.plans.scratch import new_folder
 from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import WriteMode, save_mode
 
@@ -59,13 +59,14 @@ def configured_database(spark: SparkSession) -> Database:
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(url)
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    folder = new_folder(spark, "database")
+    if not (re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) and folder.startswith("file:")):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    return _embedded_database(spark)
+    return _embedded_database(spark, folder.removeprefix("file:"))
 
 
-def _embedded_database(spark: SparkSession) -> Database:
-    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='quotemill-')}/database"
+def _embedded_database(spark: SparkSession, path: str) -> Database:
+    url = f"jdbc:derby:{path}"
     connect = spark._jvm.java.sql.DriverManager.getConnection
     # A lock per inserted row makes concurrent bulk loads crawl, so writers queue for the whole table instead.
     with closing(connect(f"{url};create=true")) as connection:

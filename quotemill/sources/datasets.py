@@ -1,10 +1,16 @@
-"""Input data sets: a folder that holds one ``<name>.parquet`` file or directory per table."""
+"""Input data sets: a folder that holds one Parquet file or directory per table.
+
+A table is called ``<name>.parquet`` or just ``<name>``, so a warehouse is a data set too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.sources.folders import Folder
 
+# The most files that one incremental batch takes.
+BATCH_FILES = 5000
+
 SCHEMAS = {
     "snapshot_files": schemas.DELIVERED_FILES,
     "listing_files": schemas.DELIVERED_FILES,
@@ -20,18 +26,24 @@ SCHEMAS = {
 }
 
 
-def table_location(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the data set keeps a table. Raises `FileNotFoundError` if it has none of that name."""
+    folder = Folder(spark, data_dir)
+    for path in (f"{name}.parquet", name):
+        if folder.exists(path):
+            return folder.url_of(path)
+    raise FileNotFoundError(f"{folder.url} holds no table named {name}")
 
 
-def delivery_locations(data_dir: str) -> list[str]:
-    """The packs of delivered quote files and listing files."""
-    return [table_location(data_dir, name) for name in ("snapshot_files", "listing_files")]
+def delivery_locations(spark: SparkSession, data_dir: str) -> list[str]:
+    """The deliveries of quote files and of listing files."""
+    return [table_location(spark, data_dir, name) for name in ("snapshot_files", "listing_files")]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
+    """Read one table with its declared schema, leaving out any further partition column."""
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_location(spark, data_dir, name)).selectExpr(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -39,13 +51,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 5000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """Read one table as a stream that delivers its part files as they appear."""
-    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
-        raise FileNotFoundError(table_location(data_dir, name))
+    schema = SCHEMAS[name]
+    parent, leaf = table_location(spark, data_dir, name).rsplit("/", 1)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **file_stream_options(files_per_batch))
     # A file stream wants a directory or a pattern. The braces make a pattern that also fits a single file.
-    pattern = f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(files_per_batch)).parquet(pattern)
+    return reader.parquet(f"{parent}/{{{leaf}}}")
 
 
 def file_stream_options(files_per_batch: int) -> dict[str, str]:

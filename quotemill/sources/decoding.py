@@ -11,16 +11,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill import settings
+from quotemill.plans.batches import coalesce_batches
 from quotemill.plans.scratch import stage_measured
 from quotemill.schemas import FLAG, TEXT, TIME, schema
 
 log = logging.getLogger(__name__)
 
-# Takes a file's path and content, and returns the columns that it holds. It raises if it cannot read them.
+# Takes a file's path and content, and returns at least one of its columns. It raises if it cannot read them.
 Decoder = Callable[[str, bytes], dict[str, Sequence]]
 
 _ENVELOPE = schema(path=TEXT, date=TIME, is_receipt=FLAG, reason=TEXT, detail=TEXT)
-_ROWS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -58,11 +58,10 @@ class DecodedFeed:
             rejected="count(reason)",
             example="min(concat(path, ' (', reason, ': ', detail, ')'))",
         )
-        if counts["rejected"]:
-            log.warning(
-                "%s: skipped %d of %d files, such as %s", self.feed, counts["rejected"], counts["files"], counts["example"]
-            )
-        return StagedFeed(self.feed, records, counts["files"], counts["rejected"])
+        files, rejected = counts["files"], counts["rejected"]
+        if rejected:
+            log.warning("%s: skipped %d of %d files, such as %s", self.feed, rejected, files, counts["example"])
+        return StagedFeed(self.feed, records, files, rejected)
 
 
 @dataclass(frozen=True)
@@ -83,43 +82,40 @@ def decode_files(files: DataFrame, decoder: Decoder, columns: StructType, date:
     layout = to_arrow_schema(output)
     # Decoding costs far more than moving the compressed bytes, so they are dealt evenly first.
     tasks = max(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return screened.repartition(tasks, "path").mapInArrow(lambda part: _decode_part(part, decoder, layout), output)
+    dealt = screened.repartition(tasks, "path")
+    return dealt.mapInArrow(lambda batches: coalesce_batches(_decode(batches, decoder, layout)), output)
 
 
-def _decode_part(batches: Iterator[pa.RecordBatch], decoder: Decoder, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
+def _decode(batches: Iterator[pa.RecordBatch], decoder: Decoder, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The lines of each readable file, and after each batch of files their receipts."""
     for batch in batches:
+        receipts = []
         for file in batch.to_pylist():
-            records = _decode_file(file, decoder, layout)
-            pending += records
-            size += sum(map(len, records))
-            if size >= _ROWS_PER_BATCH:
-                yield pa.concat_batches(pending)
-                pending, size = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _decode_file(file: dict, decoder: Decoder, layout: pa.Schema) -> list[pa.RecordBatch]:
-    def records(size: int, is_receipt: bool, columns: dict[str, Sequence]) -> pa.RecordBatch:
-        envelope = {"path": file["path"], "date": file["date"], "is_receipt": is_receipt}
-        columns = columns | {name: [value] * size for name, value in envelope.items()}
-        arrays = [
-            pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(size, field.type)
-            for field in layout
-        ]
-        return pa.RecordBatch.from_arrays(arrays, schema=layout)
-
-    def rejected(reason: str, detail: str) -> list[pa.RecordBatch]:
-        return [records(1, True, {"reason": [reason], "detail": [detail.encode(errors="replace").decode()]})]
-
-    if not file["supported"]:
-        return rejected("unsupported", "the file name is not one of this feed")
-    if file["date"] is None:
-        return rejected("undated", "the file name holds no valid date")
-    try:
-        columns = decoder(file["path"], file["content"])
-        lines = records(max(map(len, columns.values())), False, columns)
-    except Exception as error:
-        return rejected("unreadable", f"{type(error).__name__}: {error}")
-    return [lines, records(1, True, {})]
+            reason = detail = None
+            if not file["supported"]:
+                reason, detail = "unsupported", "the file name is not one of this feed"
+            elif file["date"] is None:
+                reason, detail = "undated", "the file name holds no valid date"
+            else:
+                # Decompressors, unpicklers and XML parsers raise errors of every kind on damaged input.
+                try:
+                    lines = _lines(file, decoder, layout)
+                except Exception as error:
+                    reason, detail = "unreadable", f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+                else:
+                    yield lines
+            receipts.append({"path": file["path"], "is_receipt": True, "reason": reason, "detail": detail})
+        yield pa.RecordBatch.from_pylist(receipts, layout)
+
+
+def _lines(file: dict, decoder: Decoder, layout: pa.Schema) -> pa.RecordBatch:
+    columns = decoder(file["path"], file["content"])
+    size = max(map(len, columns.values()))
+    envelope = {"path": file["path"], "date": file["date"], "is_receipt": False}
+
+    def array(field: pa.Field) -> pa.Array:
+        if field.name in envelope:
+            return pa.repeat(pa.scalar(envelope[field.name], field.type), size)
+        return pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(size, field.type)
+
+    return pa.RecordBatch.from_arrays([array(field) for field in layout], schema=layout)

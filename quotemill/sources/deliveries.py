@@ -1,21 +1,18 @@
 """The files that a feed delivers, as rows of ``path``, ``modified`` and ``content``.
 
 A delivery is either a folder tree or a *pack*: a Parquet table of those three columns, whose name
-ends in ``.parquet``. Packs suit archives, where opening millions of tiny files would cost more than
-decoding them. Paths start with the feed folder's own name, so they stay valid when the folder moves.
+ends in ``.parquet``. Packs suit archives, where listing and opening millions of tiny files would cost
+more than decoding them. Paths start with the feed folder's own name, so they stay valid when it moves.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.session import derived_session
-from quotemill.sources.datasets import file_stream_options
+from quotemill.sources.datasets import BATCH_FILES, file_stream_options
 from quotemill.sources.folders import Folder
 
-# The most files that one incremental batch takes.
-BATCH_FILES = 5000
-
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # Hadoop's checksummed local file system cannot open names that hold a colon; the raw one can.
@@ -27,16 +24,23 @@ _TREE_OPTIONS = {
 
 
 def read_delivery(spark: SparkSession, location: str) -> DataFrame:
-    """Read every file of a folder tree or pack, whatever its extension."""
-    if str(location).rstrip("/").endswith(".parquet"):
+    """Read every file of a folder tree or pack, whatever its extension.
+
+    In a folder tree, the files that a filter on ``path`` or ``modified`` excludes are never opened.
+    """
+    if _is_pack(location):
         return spark.read.schema(schemas.DELIVERED_FILES).parquet(str(location))
     folder = Folder(spark, location).url
     scanned = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_TREE_OPTIONS).load(folder)
-    return _as_delivery(scanned.unionByName(_empty_files(scanned), allowMissingColumns=True), folder)
+    files = _as_delivery(scanned, folder)
+    # Spark lists files of length zero but never scans them. They have to be counted and rejected too.
+    listed = _listed_urls(scanned).select(_feed_path("value", folder))
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def watch_delivery(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
-    """Stream the files that appear in a folder tree, each once. Files must appear whole, as by a rename."""
+    """Stream the non-empty files that appear in a folder tree, each once. They must appear whole, as by a rename."""
     folder = Folder(spark, folder).url
     # By default Spark would start one task for each file of a batch, only to look up its size.
     tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
@@ -45,23 +49,32 @@ def watch_delivery(spark: SparkSession, folder: str, batch_files: int = BATCH_FI
 
 
 def pack_delivery(spark: SparkSession, folder: str, pack: str) -> None:
-    """Copy a folder tree into a new pack, sorted by path so that reading one day's files skips the rest."""
-    if not str(pack).endswith(".parquet"):
+    """Copy a folder tree into a new pack, whose files are sorted by path."""
+    if not _is_pack(pack):
         raise ValueError(f"the name of a pack ends in .parquet, got {pack!r}")
     read_delivery(spark, folder).hint("rebalance").sortWithinPartitions("path").write.parquet(str(pack))
 
 
+def _is_pack(location: str) -> bool:
+    return str(location).rstrip("/").endswith(".parquet")
+
+
 def _as_delivery(files: DataFrame, folder: str) -> DataFrame:
+    # Spark applies filters on the metadata columns to the file listing, before any task starts.
+    modified = F.col("_metadata.file_modification_time").cast(schemas.TIME).alias("modified")
+    return files.select(_feed_path("_metadata.file_path", folder), modified, "content")
+
+
+def _feed_path(url: str, folder: str) -> Column:
+    """The ``path`` from the feed folder's own name on, given a column of percent-encoded URLs."""
+    decoded = f"replace(url_decode(replace({url}, '+', '%2B')), ':///', ':/')"
     parent_length = folder.rindex("/") + 1
-    return files.selectExpr(
-        f"substr(path, {parent_length + 1}) AS path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified", "content"
-    )
+    return F.expr(f"substr({decoded}, {parent_length + 1}) AS path")
 
 
-def _empty_files(scanned: DataFrame) -> DataFrame:
-    """The zero-length files, which Spark lists but never scans. They have to be counted and rejected too."""
+def _listed_urls(scanned: DataFrame) -> DataFrame:
+    """`DataFrame.inputFiles` as the column ``value``. Fetching them into Python would cost a call per file."""
     spark = scanned.sparkSession
     urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    listed = DataFrame(listing, spark).selectExpr("replace(url_decode(replace(value, '+', '%2B')), ':///', ':/') AS path")
-    return listed.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark)

@@ -1,7 +1,9 @@
 """Folders on whatever file system the cluster shares, reached through Spark's own Hadoop client."""
 
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,21 +11,23 @@ class Folder:
     """Metadata operations below one folder. All paths are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        jvm = spark._jvm
-        self._path_class = getattr(jvm, "org.apache.hadoop.fs.Path")
-        self._jvm = jvm
+        self._jvm = spark._jvm
+        # Looking a class up by its full name takes one call to the JVM instead of one per dot.
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(location))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.url = self._fs.makeQualified(root).toString().rstrip("/")
 
     def url_of(self, path: str) -> str:
+        """The full address of ``path``, as Spark's readers and writers take it."""
         return f"{self.url}/{path}"
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
     def names(self, path: str) -> list[str]:
-        """The sorted names directly inside ``path``, hidden and bookkeeping files aside."""
+        """The sorted names directly inside ``path``, hidden and bookkeeping files aside; none if it is absent."""
         if not self.exists(path):
             return []
         entries = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(path)))
@@ -33,26 +37,23 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to ``target``, which must not exist yet."""
         destination = self._path(target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"cannot move {self.url_of(source)} to {self.url_of(target)}")
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        """The content of a small text file."""
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._fs.create(self._path(path), False)
-        try:
+        """Create a small text file; it is an error if one exists."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
-    def _path(self, path: str):
+    def _path(self, path: str) -> JavaObject:
         return self._path_class(self.url_of(path))
 
 
@@ -65,4 +66,5 @@ class OwnFolder:
         self.url = parent.url_of(self.path)
 
     def remove(self) -> None:
+        """Delete the folder with everything that was written to it."""
         self._parent._fs.delete(self._parent._path(self.path), True)

@@ -57,12 +57,14 @@ def conform_listings(frames: Iterable[DataFrame]) -> DataFrame:
 
     Synonyms are merged as for files. Other columns pass through, null where a frame lacks them.
     """
-    conformed = []
-    for frame in frames:
-        places = _header_places(frame.columns)
+
+    def conform(frame: DataFrame) -> DataFrame:
+        # Columns are addressed by place, because two headers may be equal but for their case.
         numbered = frame.toDF(*(f"_{place}" for place in range(len(frame.columns))))
-        conformed.append(_merge_synonyms(numbered.select(*(F.col(f"_{at}").alias(name) for name, at in places.items()))))
-    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), conformed)
+        headers = (F.col(f"_{place}").alias(name) for name, place in _header_places(frame.columns).items())
+        return _merge_synonyms(numbered.select(*headers))
+
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), map(conform, frames))
 
 
 def _merge_synonyms(rows: DataFrame) -> DataFrame:
@@ -90,12 +92,12 @@ def _read_listing(path: str, content: bytes) -> dict:
     places = _header_places(next(records, []))
     lines = list(records)
 
-    def cells(place: int | None) -> list[str | None]:
-        if place is None:
-            return [None] * len(lines)
-        return [line[place] or None if place < len(line) else None for line in lines]
+    def cells(place: int) -> list[str | None]:
+        return [(line[place] or None) if place < len(line) else None for line in lines]
 
-    return {header: cells(places.get(header)) for header in _KNOWN_HEADERS}
+    known = {header: cells(places[header]) for header in _KNOWN_HEADERS if header in places}
+    # A file with none of the known headers still has its lines, all null.
+    return known or {"isin": [None] * len(lines)}
 
 
 def _tab_separated_rows(content: bytes) -> Iterator[list[str]]:

@@ -32,20 +32,23 @@ class Table:
 
     @property
     def partition_columns(self) -> list[str]:
+        """`PERIOD` if the table has a grain, else none."""
         return [PERIOD] if self.grain else []
 
     def period_of(self, moment: Moment) -> date:
+        """The period into which a moment falls."""
         day = as_datetime(moment).date()
         return day.replace(day=1) if self.grain == "month" else day
 
     def period_column(self, time: str | None = None) -> Column:
+        """The period of each row, by the table's time column or by the one named."""
         day = f"CAST(`{time or self.time}` AS DATE)"
         return F.expr(f"trunc({day}, 'month')" if self.grain == "month" else day)
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Pick the table's columns by name, in the declared order and types. A missing column is an error."""
-        columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
-        return rows.selectExpr(*columns, *extra)
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()), *extra)
 
     def save(self, rows: DataFrame, folder: str, mode: str, outer_partitions: Sequence[str] = ()) -> None:
         """Write ``rows`` under ``folder`` in the table's layout.
@@ -58,32 +61,39 @@ class Table:
             rows = rows.withColumn(PERIOD, F.coalesce(self.period_column(), undated))
         partitions = [*outer_partitions, *self.partition_columns]
         arranged = rows.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *self.order)
-        arranged.write.option("partitionOverwriteMode", "static").parquet(folder, mode, partitions or None)
+        writer = arranged.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode=mode, partitionBy=partitions or None)
 
 
-MARKETS = Table("markets", schemas.MARKETS, ("id",))
-COMPANIES = Table("companies", schemas.COMPANIES, ("id",))
-STOCKS = Table("stocks", schemas.TICKS, ("cid", "date"), "day")
-DAYSTOCKS = Table("daystocks", schemas.BARS, ("cid", "date"), "month")
+MARKETS = Table("markets", schemas.MARKETS, order=("id",))
+COMPANIES = Table("companies", schemas.COMPANIES, order=("id",))
+STOCKS = Table("stocks", schemas.TICKS, order=("cid", "date"), grain="day")
+DAYSTOCKS = Table("daystocks", schemas.BARS, order=("cid", "date"), grain="month")
 
 CORE_TABLES = (MARKETS, COMPANIES, STOCKS, DAYSTOCKS)
 
 # The quote files that have been loaded.
-FILE_DONE = Table("file_done", schemas.LEDGER, ("name",))
+FILE_DONE = Table("file_done", schemas.LEDGER, order=("name",))
+
+# The ticks with their repeats averaged.
+COMPACT_STOCKS = Table(
+    "compact_stocks",
+    schema(cid=INTEGER, date=TIME, value=NUMBER, volume=NUMBER, copies=INTEGER),
+    order=("cid", "date"),
+    grain="day",
+)
 
 # Quarantine and monitoring tables.
-REJECTED_FILES = Table("rejected_files", schema(feed=TEXT, path=TEXT, reason=TEXT, detail=TEXT), ("feed", "path"))
-UNMATCHED_BARS = Table("unmatched_bars", StructType([*schema(isin=TEXT), *schemas.BARS]), ("isin", "date"), "month")
+REJECTED_FILES = Table("rejected_files", schema(feed=TEXT, path=TEXT, reason=TEXT, detail=TEXT), order=("feed", "path"))
+UNMATCHED_BARS = Table("unmatched_bars", schemas.LISTED_BARS, order=("isin", "date"), grain="month")
 TICK_SPIKES = Table(
     "tick_spikes",
     schema(cid=INTEGER, date=TIME, value=NUMBER, volume=NUMBER, median=NUMBER, ratio=NUMBER),
-    ("cid", "date"),
-    "month",
+    order=("cid", "date"),
+    grain="month",
 )
 ERROR_DATES = Table(
-    "error_dates", schema(source=TEXT, day=DAY, kind=TEXT, companies=INTEGER, expected=INTEGER), ("source", "day")
-)
-
-COMPACT_STOCKS = Table(
-    "compact_stocks", schema(cid=INTEGER, date=TIME, value=NUMBER, volume=NUMBER, copies=INTEGER), ("cid", "date"), "day"
+    "error_dates",
+    schema(source=TEXT, day=DAY, kind=TEXT, companies=INTEGER, expected=INTEGER),
+    order=("source", "day"),
 )

@@ -17,6 +17,9 @@ from quotemill.sources.tables import CORE_TABLES, PERIOD, Table
 
 WriteMode = Literal["append", "replace", "fail"]
 
+# The writer name of all batch jobs.
+BATCH_WRITER = "jobs"
+
 _SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "error"}
 
 
@@ -34,13 +37,14 @@ class Warehouse:
     its own, so streams that keep different tables can run at the same time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, writer: str = "jobs"):
+    def __init__(self, spark: SparkSession, location: str, writer: str = BATCH_WRITER):
         self.spark = spark
         self._folder = Folder(spark, location)
         self._writer = writer
         self.location = self._folder.url
 
     def exists(self, table: Table) -> bool:
+        """Whether the table has been created, with or without rows."""
         return self._folder.exists(table.name)
 
     def periods(self, table: Table, start: Moment | None = None, end: Moment | None = None) -> list[date]:
@@ -79,7 +83,7 @@ class Warehouse:
         Use `change` instead if the rows come from this table, or if a rerun must not repeat them.
         """
         spark_mode = save_mode(mode)
-        self.recover()
+        changes.finish_pending(self.spark, self._folder, self._writer, table)
         table.save(rows, self._folder.url_of(table.name), spark_mode)
 
     @contextmanager
@@ -99,9 +103,9 @@ class Warehouse:
         """Complete the change during which this writer was stopped, if any."""
         changes.finish_pending(self.spark, self._folder, self._writer)
 
-    def core_tables(self) -> dict[str, DataFrame]:
-        """``markets``, ``companies``, ``stocks`` and ``daystocks`` by name."""
-        return {table.name: self.read(table) for table in CORE_TABLES}
+    def core_tables(self, start: Moment | None = None, end: Moment | None = None) -> dict[str, DataFrame]:
+        """``markets``, ``companies``, ``stocks`` and ``daystocks`` by name, the last two within an inclusive range."""
+        return {table.name: self.read(table, start, end) if table.grain else self.read(table) for table in CORE_TABLES}
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(*map(self._folder.url_of, paths)).drop(PERIOD)

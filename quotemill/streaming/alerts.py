@@ -19,20 +19,25 @@ from quotemill.streaming.runner import StreamJob
 BAND_ALERTS = Table(
     "band_alerts",
     schema(cid=INTEGER, date=TIME, price=NUMBER, side=TEXT, sma=NUMBER, lower=NUMBER, upper=NUMBER),
-    ("cid", "date"),
-    "day",
+    order=("cid", "date"),
+    grain="day",
 )
 
 RANGE_VIOLATIONS = Table(
     "range_violations",
     schema(cid=INTEGER, date=TIME, value=NUMBER, side=TEXT, bar_low=NUMBER, bar_high=NUMBER, ticks=INTEGER),
-    ("cid", "date"),
-    "day",
+    order=("cid", "date"),
+    grain="day",
 )
 
-_BAND_TICKS = History(Table("band_alert_ticks", PRICED_TICKS, ("cid", "date"), "day"), "cid")
-_RANGE_TICKS = Table("range_check_ticks", PRICED_TICKS, ("cid", "date"), "day")
-_RANGE_BARS = Table("range_check_bars", schema(cid=INTEGER, date=TIME, low=NUMBER, high=NUMBER), ("date", "cid"), "month")
+_BAND_TICKS = History(Table("band_alert_ticks", PRICED_TICKS, order=("cid", "date"), grain="day"), key="cid")
+_RANGE_TICKS = Table("range_check_ticks", PRICED_TICKS, order=("cid", "date"), grain="day")
+_RANGE_BARS = Table(
+    "range_check_bars",
+    schema(cid=INTEGER, date=TIME, low=NUMBER, high=NUMBER),
+    order=("date", "cid"),
+    grain="month",
+)
 
 
 def band_alerts(ticks: DataFrame) -> StreamJob:
@@ -68,8 +73,9 @@ def range_violations(ticks: DataFrame, bars: DataFrame) -> StreamJob:
         )
         change.append(_RANGE_TICKS, new_ticks)
         change.append(_RANGE_BARS, new_bars)
-        change.replace_periods(RANGE_VIOLATIONS, violations, set(days).intersection(warehouse.periods(RANGE_VIOLATIONS)))
+        change.replace_periods(RANGE_VIOLATIONS, violations, set(days) & set(warehouse.periods(RANGE_VIOLATIONS)))
 
+    # One stream carries both kinds of rows, so that they share their progress. A row without a value is a bar.
     both = priced(ticks).unionByName(bars.select("cid", "date", "low", "high"), allowMissingColumns=True)
     return StreamJob("range_violations", identified(both), fold)
 
@@ -77,4 +83,5 @@ def range_violations(ticks: DataFrame, bars: DataFrame) -> StreamJob:
 def _outside_range(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     checked = join_lookup(ticks.select("*", day_of("date")), daily_ranges(bars).drop("bars"), ["cid", "day"])
     sided = extend(checked, side="CASE WHEN value < bar_low THEN 'below' WHEN value > bar_high THEN 'above' END")
-    return aggregate(sided.where("side IS NOT NULL"), ["cid", "date", "value", "side", "bar_low", "bar_high"], ticks="count(*)")
+    outside = sided.where("side IS NOT NULL")
+    return aggregate(outside, ["cid", "date", "value", "side", "bar_low", "bar_high"], ticks="count(*)")

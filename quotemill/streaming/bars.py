@@ -9,18 +9,16 @@ from quotemill.operators.cleaning import clean_listings, keyed_listings
 from quotemill.operators.facts import match_listings
 from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
-from quotemill.schemas import TEXT, schema
 from quotemill.sources.changes import Change
 from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.history import History, replace_since
 from quotemill.streaming.runner import StreamJob
 
-# Bars keep their ISIN here, since all unknown shares have the same company id.
-LIVE_BARS = Table("live_bars", StructType([*schemas.BARS, *schema(isin=TEXT)]), ("cid", "date"), "month")
+LIVE_BARS = Table("live_bars", schemas.LISTED_BARS, order=("cid", "date"), grain="month")
 
-_LISTING_COLUMNS = [field for field in schemas.LISTINGS if field.name not in ("path", "closing_price_datetime")]
-_RECEIVED = History(Table("live_bar_listings", StructType(_LISTING_COLUMNS), ("isin", "date"), "day"), "isin")
+_COMPARED = StructType([field for field in schemas.LISTINGS if field.name not in ("path", "closing_price_datetime")])
+_RECEIVED = History(Table("live_bar_listings", _COMPARED, order=("isin", "date"), grain="day"), key="isin")
 
 
 def daily_bars(listings: DataFrame, companies: DataFrame) -> StreamJob:
@@ -35,7 +33,8 @@ def daily_bars(listings: DataFrame, companies: DataFrame) -> StreamJob:
         stored = _RECEIVED.context(warehouse, touched, dates_before=1)
         if warehouse.exists(_RECEIVED.table):
             earlier = join_lookup(stored, touched, ["isin"]).where("date < since").selectExpr("isin", "date AS since")
-            cutoffs = stage(aggregate(earlier.unionByName(touched.select("isin", "since")), ["isin"], since="min(since)"))
+            starts = earlier.unionByName(touched.select("isin", "since"))
+            cutoffs = stage(aggregate(starts, ["isin"], since="min(since)"))
         bars = match_listings(clean_listings(batch.unionByName(stored)), companies)
         replace_since(warehouse, change, LIVE_BARS, "isin", cutoffs, bars)
 

@@ -7,7 +7,7 @@ from quotemill.functions.statistics import correlation, paired_moments
 from quotemill.functions.times import day_of
 from quotemill.operators.prices import mean_prices, priced
 from quotemill.operators.requests import compared_pairs
-from quotemill.plans.moments import MOMENT_COLUMNS, merge_moments
+from quotemill.plans.moments import MOMENT_COLUMNS, PAIR, as_sides, merge_moments
 from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 from quotemill.schemas import INTEGER, NUMBER, PRICED_TICKS, TIME, schema
@@ -16,15 +16,19 @@ from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import StreamJob
 
-_PAIR = ("cid_a", "cid_b")
-
 PAIR_CORRELATIONS = Table(
-    "pair_correlations", schema(cid_a=INTEGER, cid_b=INTEGER, points=INTEGER, last_date=TIME, corr=NUMBER), _PAIR
+    "pair_correlations",
+    schema(cid_a=INTEGER, cid_b=INTEGER, points=INTEGER, last_date=TIME, corr=NUMBER),
+    order=PAIR,
 )
 
-_WATCHED_TICKS = Table("pair_ticks", PRICED_TICKS, ("cid", "date"), "day")
+_WATCHED_TICKS = Table("pair_ticks", PRICED_TICKS, order=("cid", "date"), grain="day")
 _DAILY_MOMENTS = Table(
-    "pair_moments", schema(cid_a=INTEGER, cid_b=INTEGER, last_date=TIME, **MOMENT_COLUMNS), _PAIR, "day", "last_date"
+    "pair_moments",
+    schema(cid_a=INTEGER, cid_b=INTEGER, last_date=TIME, **MOMENT_COLUMNS),
+    order=PAIR,
+    grain="day",
+    time="last_date",
 )
 
 
@@ -44,9 +48,10 @@ def pair_correlation(ticks: DataFrame, picks: DataFrame) -> StreamJob:
         redone = stage(_daily_moments(prices, pairs))
         stored_days = set(warehouse.periods(_DAILY_MOMENTS))
         every_day = redone.unionByName(warehouse.read_periods(_DAILY_MOMENTS, stored_days - days))
+        merged = merge_moments(every_day, PAIR, last_date="max(last_date)")
         change.append(_WATCHED_TICKS, arrived)
         change.replace_periods(_DAILY_MOMENTS, redone, stored_days & days)
-        change.replace(PAIR_CORRELATIONS, merge_moments(every_day, _PAIR, last_date="max(last_date)").select("*", correlation()))
+        change.replace(PAIR_CORRELATIONS, merged.select("*", correlation()))
 
     return StreamJob("pair_correlation", priced(ticks), fold)
 
@@ -55,8 +60,8 @@ def _daily_moments(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     # Each pair walks the shorter of its two series, so a busy company is not copied for every partner.
     lengths = aggregate(prices, ["cid"], length="count(*)")
     ends = join_lookup(pairs.selectExpr("*", "explode(array(cid_a, cid_b)) AS cid"), lengths, ["cid"])
-    walks = extend(aggregate(ends, _PAIR, cid="min(struct(length, cid)).cid"), partner="if(cid = cid_a, cid_b, cid_a)")
+    shorter = aggregate(ends, PAIR, cid="min(struct(length, cid)).cid")
+    walks = extend(shorter, partner="if(cid = cid_a, cid_b, cid_a)")
     partner_prices = prices.selectExpr("cid AS partner", "date", "price AS partner_price")
-    points = join_lookup(prices, walks, ["cid"]).join(partner_prices, ["partner", "date"])
-    sides = extend(points, a="if(cid = cid_a, price, partner_price)", b="if(cid = cid_a, partner_price, price)")
-    return aggregate(sides, [*_PAIR, day_of("date")], last_date="max(date)", **paired_moments("a", "b")).drop("day")
+    points = as_sides(join_lookup(prices, walks, ["cid"]).join(partner_prices, ["partner", "date"]))
+    return aggregate(points, [*PAIR, day_of("date")], last_date="max(date)", **paired_moments("a", "b")).drop("day")

@@ -1,37 +1,40 @@
 """Streams over the quote feed: loading its files, removing its repeats and keeping a price board."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quotemill import schemas
 from quotemill.functions.aggregates import aggregate
 from quotemill.jobs.loading import CountedTicks, not_yet_loaded
 from quotemill.operators.cleaning import usable_quotes
-from quotemill.operators.facts import match_quotes
+from quotemill.operators.facts import match_quotes, with_company
 from quotemill.operators.prices import highest_prices, priced
-from quotemill.plans.skew import join_lookup
 from quotemill.schemas import INTEGER, NUMBER, TEXT, TIME, schema
 from quotemill.sources import tables
 from quotemill.sources.changes import Change
 from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.tables import Table
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import BATCH_WRITER, Warehouse
 from quotemill.streaming.runner import StreamJob
 
-DISTINCT_QUOTES = Table("distinct_quotes", StructType(schemas.SNAPSHOTS.fields[1:]), ("symbol", "date"), "day")
+DISTINCT_QUOTES = Table(
+    "distinct_quotes",
+    schema(date=TIME, symbol=TEXT, name=TEXT, last=TEXT, volume=NUMBER),
+    order=("symbol", "date"),
+    grain="day",
+)
 
 LATEST_QUOTES = Table(
     "latest_quotes",
     schema(cid=INTEGER, name=TEXT, date=TIME, value=NUMBER, previous_date=TIME, previous_value=NUMBER),
-    ("cid",),
+    order=("cid",),
 )
 
 
 def tick_load(files: DataFrame, companies: DataFrame) -> StreamJob:
     """Append the ticks of each arriving quote file to the tick table, once, against a fixed company table.
 
-    Unusable files are quarantined. The ledger is shared with the batch loads, so the stream can take
-    over from one of them on the same folder.
+    Unusable files are quarantined. The ledger is shared with the batch loads, so the stream and they
+    can take over from each other on the same folder, even after a stop.
     """
 
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
@@ -43,7 +46,7 @@ def tick_load(files: DataFrame, companies: DataFrame) -> StreamJob:
             change.append(tables.REJECTED_FILES, decoded.rejects)
         change.afterwards(ticks.report)
 
-    return StreamJob("tick_load", files, fold)
+    return StreamJob("tick_load", files, fold, BATCH_WRITER)
 
 
 def distinct_quotes(snapshots: DataFrame) -> StreamJob:
@@ -55,7 +58,7 @@ def distinct_quotes(snapshots: DataFrame) -> StreamJob:
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
         stored = warehouse.read_periods(DISTINCT_QUOTES, warehouse.touched_periods(DISTINCT_QUOTES, batch))
         both = batch.selectExpr("*", "false AS stored").unionByName(stored.selectExpr("*", "true AS stored"))
-        change.append(DISTINCT_QUOTES, aggregate(both, batch.columns, stored="max(stored)").where("NOT stored"))
+        change.append(DISTINCT_QUOTES, aggregate(both, batch.columns, stored="bool_or(stored)").where("NOT stored"))
 
     quotes = snapshots.where("date IS NOT NULL AND symbol IS NOT NULL").select(*DISTINCT_QUOTES.schema.names)
     return StreamJob("distinct_quotes", quotes, fold)
@@ -68,18 +71,22 @@ def latest_quotes(ticks: DataFrame, companies: DataFrame) -> StreamJob:
         shown = warehouse.read(LATEST_QUOTES).selectExpr(
             "cid", "stack(2, date, value, previous_date, previous_value) AS (date, value)"
         )
-        # The rank limit is applied within each task before the shuffle, so a busy company sends two timestamps.
-        ranked = highest_prices(batch.unionByName(priced(shown))).selectExpr(
-            "*", "row_number() OVER (PARTITION BY cid ORDER BY date DESC) AS age"
-        )
+        # Ranking each input partition first lets only its newest ticks be shuffled, and keeps their copies apart.
+        recent = _two_latest(batch.withColumn("origin", F.spark_partition_id()), "cid", "origin").drop("origin")
         board = aggregate(
-            ranked.where("age <= 2"),
+            _two_latest(highest_prices(recent.unionByName(priced(shown))), "cid"),
             ["cid"],
             date="max(date)",
             value="max_by(price, date)",
             previous_date="if(count(*) > 1, min(date), NULL)",
             previous_value="if(count(*) > 1, min_by(price, date), NULL)",
         )
-        change.replace(LATEST_QUOTES, join_lookup(board, companies.selectExpr("id AS cid", "name"), ["cid"], "left"))
+        change.replace(LATEST_QUOTES, with_company(board, companies, "name"))
 
     return StreamJob("latest_quotes", priced(ticks), fold)
+
+
+def _two_latest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows at each key's two latest dates. Spark applies such a rank limit before the shuffle too."""
+    age = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc("date")))
+    return rows.withColumn("age", age).where("age <= 2").drop("age")

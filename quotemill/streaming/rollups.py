@@ -29,16 +29,16 @@ HOURLY_CANDLES = Table(
         opened=TIME,
         closed=TIME,
     ),
-    ("cid", "hour_start"),
-    "day",
+    order=("cid", "hour_start"),
+    grain="day",
     time="hour_start",
 )
 
 QUOTE_SESSIONS = Table(
     "quote_sessions",
     schema(cid=INTEGER, first_date=TIME, last_date=TIME, ticks=INTEGER, low=NUMBER, high=NUMBER),
-    ("cid", "first_date"),
-    "day",
+    order=("cid", "first_date"),
+    grain="day",
     time="last_date",
 )
 
@@ -69,7 +69,8 @@ def hourly_candles(ticks: DataFrame) -> StreamJob:
             )
         change.replace_periods(HOURLY_CANDLES, candles, days)
 
-    return StreamJob("hourly_candles", ticks.where("value IS NOT NULL").withColumn("hour_start", hour_start("date")), fold)
+    by_hour = ticks.where("value IS NOT NULL").withColumn("hour_start", hour_start("date"))
+    return StreamJob("hourly_candles", by_hour, fold)
 
 
 def quote_sessions(ticks: DataFrame, gap_hours: int = 3) -> StreamJob:
@@ -85,7 +86,13 @@ def quote_sessions(ticks: DataFrame, gap_hours: int = 3) -> StreamJob:
         # Ticks within one slot of a gap's length are in one session, which bounds the rows per company.
         slot = ["cid", day_of("date"), F.expr(f"hour(date) DIV {gap_hours}")]
         pieces = aggregate(
-            batch, slot, first_date="min(date)", last_date="max(date)", ticks="count(*)", low="min(value)", high="max(value)"
+            batch,
+            slot,
+            first_date="min(date)",
+            last_date="max(date)",
+            ticks="count(*)",
+            low="min(value)",
+            high="max(value)",
         )
         since = earliest(batch, "date") if warehouse.exists(QUOTE_SESSIONS) else None
         days = warehouse.periods(QUOTE_SESSIONS, start=since - timedelta(hours=gap_hours)) if since else []

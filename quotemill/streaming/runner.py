@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.plans import scratch
 from quotemill.sources.changes import Change
 from quotemill.sources.warehouse import Warehouse
 
@@ -15,11 +16,15 @@ Fold = Callable[[DataFrame, Warehouse, Change], None]
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what each of its micro-batches does to the warehouse."""
+    """A stream and what each of its micro-batches does to the warehouse.
+
+    It writes under its own ``name``, unless it shares tables with another ``writer`` and takes turns with it.
+    """
 
     name: str
     source: DataFrame
     fold: Fold
+    writer: str | None = None
 
     def start(self, location: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on the warehouse at ``location``, which also holds its progress.
@@ -28,14 +33,17 @@ class StreamJob:
         """
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            warehouse = Warehouse(batch.sparkSession, location, writer=self.name)
-            if not warehouse.has_applied(str(batch_id)):
-                with warehouse.change(str(batch_id)) as change:
-                    self.fold(batch, warehouse, change)
-
-        writer = self.source.writeStream.foreachBatch(apply)
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{location}/_streams/{self.name}").start()
+            warehouse = Warehouse(batch.sparkSession, location, self.writer or self.name)
+            name = f"{self.name}-{batch_id}"
+            # Spark replays the last batch if the job was stopped before its progress was saved.
+            if warehouse.has_applied(name):
+                return
+            with scratch.scope(batch.sparkSession), warehouse.change(name) as change:
+                self.fold(batch, warehouse, change)
+
+        stream = self.source.writeStream.foreachBatch(apply)
+        stream = stream.trigger(processingTime=interval) if interval else stream.trigger(availableNow=True)
+        return stream.option("checkpointLocation", f"{location}/_streams/{self.name}").start()
 
     def catch_up(self, location: str) -> None:
         """Process everything that has arrived, and wait until that is done."""

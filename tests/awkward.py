@@ -62,7 +62,8 @@ def _files(*paths: str) -> list:
 def _snapshots(random: Random) -> list:
     rows = []
     for number in range(40):
-        moment = None if number % 13 == 12 else at("2024-03-28 10:00") + timedelta(hours=4 * number * (1 + number // 25))
+        elapsed = timedelta(hours=4 * number * (1 + number // 25))
+        moment = None if number % 13 == 12 else at("2024-03-28 10:00") + elapsed
         for _ in range(10):
             ticker = _skewed(random, TICKERS)
             symbol = None if ticker is None else random.choice(["4qP*", "4qP*", "4s*", "KK77-*", "4w*.W", "*"])
@@ -81,7 +82,9 @@ def _listings(random: Random) -> list:
     days = [at("2024-03-25") + timedelta(days=number) for number in range(20)]
     rows = [listing(random.choice([*days, None]), _skewed(random, ISINS)) for _ in range(250)]
     complete = ("4", "5", "3", None, None, "10", None, None)
-    rows += [("listings/0", at(day), "HALTED", "XX9", "HHH", None, "EUR", *complete) for day in ("2023-01-02", "2024-04-02")]
+    rows += [
+        ("listings/0", at(day), "HALTED", "XX9", "HHH", None, "EUR", *complete) for day in ("2023-01-02", "2024-04-02")
+    ]
     return _with_copies(random, rows, ("listings/0", days[3], "ALPHA", ISINS[0], "AAA", None, "EUR", *complete))
 
 
@@ -90,7 +93,18 @@ def _companies(random: Random) -> list:
     for cid in (1, 2, 3, 4, 6, 7, 8, 20, 21, BIG_ID):
         symbol, ticker = random.choice(TICKERS), random.choice([*TICKERS, None, None, f"T{cid}"])
         identity = symbol, random.choice([ISINS[0], ISINS[1], "", None, None]), random.choice(["4qP", None]), ticker
-        rows.append((cid, random.choice([*NAMES[:7], None]), random.choice([5, 5, 4, -1, 77]), *identity, cid % 2 == 0, "", None, "é"))
+        rows.append(
+            (
+                cid,
+                random.choice([*NAMES[:7], None]),
+                random.choice([5, 5, 4, -1, 77]),
+                *identity,
+                cid % 2 == 0,
+                "",
+                None,
+                "é",
+            )
+        )
     return rows
 
 
@@ -103,14 +117,20 @@ def _ticks(random: Random) -> list:
             moment = start + timedelta(hours=(step // 4) * 6 + step % 4, microseconds=offset * (step // 4))
             for cid in board:
                 level[cid] += (common if offset == 1 else 0) + random.gauss(0, 0.3)
-                value = random.choices([round(level[cid], 1), None, 0.0, -3.0, 5000.0], [150, 2, *[cid in (0, 1)] * 3])[0]
+                value = random.choices(
+                    [round(level[cid], 1), None, 0.0, -3.0, 5000.0], [150, 2, *[cid in (0, 1)] * 3]
+                )[0]
                 rows.append((moment, cid, value, random.choice([None, 0.0, *(float(step + n) for n in range(8))])))
             if offset == 0:
                 rows.append((moment, 4, 0.1 if step < 30 or step > 40 else 0.3, 1.0))
     rows += [(at("2024-03-10"), cid, float(cid % 7), 1.0) for cid in [*level, 4, 20, 21]]
     rows += [(at("2024-02-29 23:59") + timedelta(seconds=7 * n), 0, 42.0, float(n)) for n in range(40)]
     rows += [(moment, 8, value, volume) for moment, cid, value, volume in rows if cid == 7]
-    rows += [(start, 9, None, None), (at("2024-03-28 13:59:59.999999"), 1, 7.0, 1.0), (at("2024-03-28 14:00"), 1, 8.0, 1.0)]
+    rows += [
+        (start, 9, None, None),
+        (at("2024-03-28 13:59:59.999999"), 1, 7.0, 1.0),
+        (at("2024-03-28 14:00"), 1, 8.0, 1.0),
+    ]
     rows += [(at("2024-04-07 01:00"), 2, 500.0, 1.0), (at("2024-04-08"), 2, 9.0, 1.0)]
     return _with_copies(random, rows, (at("2024-03-10 02:30"), 0, 48.0, 3.0))
 
@@ -134,10 +154,12 @@ def _bars(random: Random) -> list:
 
 def _requests(random: Random) -> tuple[list, list]:
     requests, picks = [], [(999, 1), (999, 2)]
-    choices = [[0], [0], [1], [4], [0, 0], [0, 1], [1, 3], [1, 404], [2, 4, 9], [0, 1, 2, 3, 4, 5, 6, 7, BIG_ID, -1], []]
+    choices = [[0], [0], [1], [4], [0, 0], [0, 1], [1, 3], [1, 404], [2, 4, 9], [*range(8), BIG_ID, -1], []]
     for number in range(66):
         start = random.choice([date(2024, 3, 8)] * 4 + [date(2024, 3, 10), date(2023, 12, 31), None])
         end = random.choice([date(2024, 3, 12)] * 3 + [date(2024, 3, 13), date(2024, 3, 10), date(2024, 3, 1), None])
-        requests.append((number, start, end, random.choice([True, False, None]), random.choice([True, True, False, None])))
+        requests.append(
+            (number, start, end, random.choice([True, False, None]), random.choice([True, True, False, None]))
+        )
         picks += [(number, cid) for cid in choices[number % len(choices)]]
     return requests, picks

@@ -89,8 +89,9 @@ def workbook(*lines: Sequence[str | float | None], inline: bool = False) -> byte
     )
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    sheets = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
     parts = {
-        "workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{sheets}</workbook>',
         "_rels/workbook.xml.rels": f"""<Relationships>
             <Relationship Id="a" Type="{kinds}/worksheet" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Type="{kinds}/worksheet" Target="/xl/worksheets/sheet2.xml"/>

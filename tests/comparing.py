@@ -17,7 +17,8 @@ def duck(data_dir: str, statement: str) -> pa.Table:
         for name in SCHEMAS:
             location = Path(data_dir) / f"{name}.parquet"
             if location.exists():
-                connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(name)
+                files = location / "*.parquet" if location.is_dir() else location
+                connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -44,10 +45,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    """Sort by the exact columns first, then by the doubles at reduced precision, so that noise does not reorder rows."""
-    exact = {f.name: table[f.name] for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_list(f.type))}
+    """Sort by the exact columns, then by the doubles at reduced precision, so that noise does not reorder rows."""
+    exact = {
+        f.name: table[f.name] for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_list(f.type))
+    }
     coarse = {
-        f.name: pc.round(table[f.name], 7).cast(pa.float32(), safe=False) for f in table.schema if pa.types.is_floating(f.type)
+        f.name: pc.round(table[f.name], 7).cast(pa.float32(), safe=False)
+        for f in table.schema
+        if pa.types.is_floating(f.type)
     }
     keys = pa.table(exact | coarse)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -41,6 +41,7 @@ def at_scale(spark):
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+            settings.HOT_KEY_ROWS.key: 13,
             settings.CHUNK_ROWS.key: 13,
             settings.TILE_WIDTH.key: 4,
             settings.TASK_EDGES.key: 3,

@@ -17,7 +17,11 @@ OPENING = at("2024-01-02 09:00")
 
 
 def _ticks(spark, series: dict[int, list]):
-    rows = [(OPENING + timedelta(minutes=n), cid, value, 1) for cid, values in series.items() for n, value in enumerate(values)]
+    rows = [
+        (OPENING + timedelta(minutes=n), cid, value, 1)
+        for cid, values in series.items()
+        for n, value in enumerate(values)
+    ]
     return frame(spark, schemas.TICKS, rows[::-1])
 
 
@@ -53,7 +57,9 @@ def test_an_end_date_means_its_midnight(spark):
 
 def test_correlation_skips_gaps_and_gives_constants_none(spark):
     ticks = _ticks(spark, {1: [1, 2, 3], 2: [2, 4, 6], 3: [3, None, 1], 4: [5, 5, 5], 5: [9, 8, 7]})
-    matrix = correlation.correlation_matrix(ticks, Selection.of([1, 2, 3, 4, 404], "2024-01-01", "2024-01-03")).collect()
+    matrix = correlation.correlation_matrix(
+        ticks, Selection.of([1, 2, 3, 4, 404], "2024-01-01", "2024-01-03")
+    ).collect()
     assert [cell.corr for cell in matrix] == pytest.approx([1, 1, -1, None] * 2 + [-1, -1, 1, None] + [None] * 4)
     assert [cell.points for cell in matrix[:4]] == [3, 3, 2, 3]
 

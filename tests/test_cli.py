@@ -1,5 +1,7 @@
 """A warehouse's life, through the command line. The feed files are made up for the test."""
 
+import io
+
 from quotemill import cli
 from quotemill.sources.database import configured_database
 from tests.building import quote_file, tab_separated, write_files
@@ -13,7 +15,7 @@ def _deliver(folder, day: int, *tickers: str) -> None:
     write_files(folder / "listings", {f"Exchange_Equities_2024-05-0{day}.csv": tab_separated(header, *lines)})
 
 
-def test_load_update_watch_reload_query_and_export(spark, tmp_path, capsys):
+def test_load_update_watch_reload_query_and_export(spark, tmp_path, capsys, monkeypatch):
     def run(*arguments, status: int = 0) -> list[list[str]]:
         assert cli.run(spark, cli.build_parser().parse_args(map(str, arguments))) == status
         return [line.split("\t") for line in capsys.readouterr().out.splitlines()[1:]]
@@ -26,21 +28,30 @@ def test_load_update_watch_reload_query_and_export(spark, tmp_path, capsys):
     run("load", warehouse, *feeds)
     run("load", warehouse, *feeds, status=1)
     _deliver(tmp_path, 3, "MMM", "AAA")
-    run("update", warehouse, *feeds, "--listings-since", "2024-05-02")
+    run("update", warehouse, *feeds, "--listings-since", "2024-05-02", "--quotes-since", "2000-01-01")
     _deliver(tmp_path, 4, "MMM", "AAA")
     run("watch", warehouse, feeds[0])
     run("reload", warehouse, "2024-05-02", "2024-05-04", feeds[0], "--feed", "snapshots")
+    run("tidy", *may)
 
-    counts = "SELECT id, name, count(*) FROM stocks JOIN companies ON id = cid WHERE date > :day GROUP BY ALL ORDER BY id"
+    counts = """SELECT id, name, count(*) FROM stocks JOIN companies ON id = cid
+                WHERE date > :day GROUP BY ALL ORDER BY id"""
     assert run("sql", warehouse, counts, "--bind", "day=2024-05-01") == [["0", "MMM", "4"], ["1", "AAA", "2"]]
     run("sql", warehouse, "SELECT nothing", status=1)
     assert [point[3] for point in run("chart", *may, 0, "--bands")] == ["2.0", "3.0"]
     assert run("summary", *may, 0)[0] == ["2024-05-01", "0", "1.00", "9.00", "1.00", "2.00", "5.00", "8.00"]
     assert [cell[2] for cell in run("compare", *may, 0, 1)] == ["4", "2", "2", "2"]
+    assert run("compare", *may, 0, 1, "--prices")[-1] == ["2024-05-04 09:00:00.500000", "4.0", "4.0"]
+    assert len(run("query", "bars_from_ticks", warehouse)) == 6
+    assert {rows for _, rows in run("audit", warehouse)} == {"0"}
+    monkeypatch.setattr("sys.stdin", io.StringIO("SELECT nothing\n\nSELECT count(*) FROM stocks;\n"))
+    assert run("sql", warehouse, "--start", "2024-05-04") == [["2"]]
     run("export", warehouse, configured_database(spark).url)
 
 
 def test_a_named_query_can_be_written_to_a_folder(spark, awkward_dir, tmp_path):
-    options = cli.build_parser().parse_args(["query", "company_directory", awkward_dir, "--output", str(tmp_path / "out")])
+    options = cli.build_parser().parse_args(
+        ["query", "company_directory", awkward_dir, "--output", str(tmp_path / "out")]
+    )
     assert cli.run(spark, options) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 11

@@ -9,6 +9,7 @@ import pytest
 
 from quotemill import schemas, settings
 from quotemill.operators.bands import exponential_bands
+from quotemill.plans.series import SCAN_STRETCH
 from quotemill.queries import analytics, audits
 from quotemill.queries.common_sql import MEAN_PRICES
 from quotemill.session import derived_session
@@ -36,10 +37,12 @@ def test_exponential_bands_follow_the_recurrence(request, session, data):
 
 
 def test_a_hot_series_longer_than_its_memory_loses_nothing_by_being_cut(at_scale):
-    session = derived_session(at_scale, {settings.CHUNK_ROWS.key: 500})
+    session = derived_session(at_scale, {settings.CHUNK_ROWS.key: 500 // SCAN_STRETCH})
     values = np.random.default_rng(5).normal(10, 1, 4000)
     values[[499, 1500, 2990]] = 1e12
-    prices = [{"cid": 1, "date": at("2024-01-02") + timedelta(seconds=n), "price": value} for n, value in enumerate(values)]
+    prices = [
+        {"cid": 1, "date": at("2024-01-02") + timedelta(seconds=n), "price": value} for n, value in enumerate(values)
+    ]
     ticks = frame(session, schemas.TICKS, [(row["date"], 1, row["price"], None) for row in prices])
     assert_same_rows(exponential_bands(ticks, span=3), _smoothed(prices, span=3))
 
@@ -68,6 +71,10 @@ def test_coverage_estimates_are_within_five_percent(request, session, data):
            FROM (SELECT *, unnest([strftime(date, '%Y-%m-%d'), strftime(date, '%Y-%m'), 'all']) AS period FROM stocks)
            GROUP BY period ORDER BY period""",
     )
-    for found, wanted in zip(sorted(audits.approx_feed_coverage(spark, data_dir).collect()), exact.to_pylist(), strict=True):
+    for found, wanted in zip(
+        sorted(audits.approx_feed_coverage(spark, data_dir).collect()), exact.to_pylist(), strict=True
+    ):
         assert (found.period, found.ticks) == (wanted["period"], wanted["ticks"])
-        assert (found.companies, found.captures) == pytest.approx((wanted["companies"], wanted["captures"]), rel=0.05, abs=2)
+        assert (found.companies, found.captures) == pytest.approx(
+            (wanted["companies"], wanted["captures"]), rel=0.05, abs=2
+        )

@@ -27,7 +27,9 @@ def _reasons(decoded) -> dict[str, str]:
 
 def test_quote_files_come_back_exactly_from_a_folder_tree(spark, tmp_path):
     quotes = [QUOTE, QUOTE, ("", "nan", "", None), (None, "É" * 600, None, 0)]
-    files = {f"a b/+%20/top {STAMP}{extension}": quote_file(quotes, extension) for extension in (".bz2", ".gz", ".pkl", "")}
+    files = {
+        f"a b/+%20/top {STAMP}{extension}": quote_file(quotes, extension) for extension in (".bz2", ".gz", ".pkl", "")
+    }
     decoded = decode_snapshots(read_delivery(spark, write_files(tmp_path / "feed", files)))
     assert tuples(decoded.rows) == tuples((f"feed/{path}", at(STAMP), *quote) for path in files for quote in quotes)
     assert _reasons(decoded) == {}
@@ -81,7 +83,9 @@ def test_each_listing_file_is_read_by_its_own_header(spark, tmp_path):
     synonyms = [" Company Name ", "Company", "isin", "Last Date/Time", "Open Price", "OPEN", "Open", "Time Zone"]
     sheet = [["Open Price", "Name", "ISIN", "Symbol"], [], [260, "SHEET & CO", None, "NA"], [1.25, None, "X5", None]]
     files = {
-        "Exchange_Equities_2024-05-01.csv": tab_separated(["Name", "ISIN", "Symbol", "Open"], ["Banner"], [], ["A", "X1", "NA", "-"]),
+        "Exchange_Equities_2024-05-01.csv": tab_separated(
+            ["Name", "ISIN", "Symbol", "Open"], ["Banner"], [], ["A", "X1", "NA", "-"]
+        ),
         "Exchange_Equities_2024-05-02.CSV": '﻿Open\tSymbol\tName\r\n\r\n2\t\t"B\t""b""\nB"\r\n'.encode(),
         "Exchange_Equities_2024-05-03.csv": tab_separated(
             synonyms, ["long", "short", "X3", "17:30", "1", "2", "3", "CET"], ["long", "", "X4", "", "1", "", "3", ""]
@@ -141,7 +145,9 @@ def test_a_pack_holds_the_same_files_as_its_folder(spark, tmp_path):
     pack_delivery(spark, folder, str(tmp_path / "feed.parquet"))
     loose, packed = read_delivery(spark, folder), read_delivery(spark, str(tmp_path / "feed.parquet"))
     assert tuples(packed) == tuples(loose)
-    inventory = feed_inventory(loose, packed).where("feed = 'snapshots'").select("folder", "files", "bytes", "empty_files")
+    inventory = feed_inventory(loose, packed).where("feed = 'snapshots'").select(
+        "folder", "files", "bytes", "empty_files"
+    )
     assert tuples(inventory) == [("*", 3, 5, 1), ("feed/a", 2, 2, 1), ("feed/b", 1, 3, 0)]
     assert tuples(file_slice(number_files(packed.select("path")), 1, 5)) == [("feed/a/2", 1), ("feed/b/3", 2)]
 
@@ -176,3 +182,19 @@ def test_sample_listing_files_are_either_read_or_quarantined(spark, sample_dir):
 def test_a_pack_must_be_named_as_one(spark, tmp_path):
     with pytest.raises(ValueError, match="parquet"):
         pack_delivery(spark, str(tmp_path), str(tmp_path / "pack"))
+
+
+@pytest.mark.parametrize("wanted", ["path = 'feed/new'", "modified > TIMESTAMP_NTZ '2000-01-01' AND path LIKE '%w'"])
+def test_files_that_a_filter_excludes_are_never_opened(spark, tmp_path, wanted):
+    folder = write_files(tmp_path / "feed", {"old": b"1", "grew": b"2", "new": b"3"})
+    os.utime(tmp_path / "feed" / "grew", (0, 0))
+    files = read_delivery(spark, folder)
+    # Opening a file that has gone since it was listed would be an error.
+    for name in ("old", "grew"):
+        (tmp_path / "feed" / name).unlink()
+    assert tuples(files.where(wanted).select("path", "content")) == [("feed/new", b"3")]
+
+
+def test_a_listing_without_any_known_header_still_has_its_lines(spark, tmp_path):
+    folder = write_files(tmp_path / "feed", {"Exchange_Equities_2024-05-01.csv": tab_separated(["Note"], ["a"], ["b"])})
+    assert tuples(decode_listings(read_delivery(spark, folder)).rows.select("name", "isin")) == [(None, None)] * 2

@@ -43,7 +43,9 @@ def test_two_decimals_prints_the_exact_binary_value(spark, values):
 
 def test_calendar_arithmetic_ignores_the_time_zone(spark):
     origin = at("2024-03-09 12:00:00.000001")
-    moments = [at(text) for text in ("2024-03-10 02:30:00.5", "2024-11-03 01:30", "1969-12-31 23:59:59.999999", "9999-12-31")]
+    moments = [
+        at(text) for text in ("2024-03-10 02:30:00.5", "2024-11-03 01:30", "1969-12-31 23:59:59.999999", "9999-12-31")
+    ]
     computed = frame(spark, "t TIMESTAMP_NTZ, origin TIMESTAMP_NTZ", [(moment, origin) for moment in moments]).select(
         "t", times.day_text("t"), times.month_text("t"), times.hour_start("t"), times.seconds_between("origin", "t")
     )

@@ -35,7 +35,9 @@ def decoded(spark, sample_dir) -> dict[str, list]:
 
 @pytest.fixture
 def stocked(spark, warehouse):
-    maintenance.import_tables(warehouse, {COMPANIES: frame(spark, schemas.COMPANIES, [ALPHA]), MARKETS: default_markets(spark)})
+    maintenance.import_tables(
+        warehouse, {COMPANIES: frame(spark, schemas.COMPANIES, [ALPHA]), MARKETS: default_markets(spark)}
+    )
     return warehouse
 
 
@@ -47,7 +49,11 @@ def _with_companies(folder: Path, decoded: dict, statement: str) -> str:
 
 def _listings(spark, *rows):
     figures = {"name": "ALPHA", "ticker": "AAA", "currency": "EUR", "high": "9", "low": "1", "volume": "5"}
-    return frame(spark, schemas.LISTINGS, [{"date": at(day), "isin": isin, "open": opening} | figures for day, isin, opening in rows])
+    return frame(
+        spark,
+        schemas.LISTINGS,
+        [{"date": at(day), "isin": isin, "open": opening} | figures for day, isin, opening in rows],
+    )
 
 
 def test_a_full_load_gives_the_same_tables_from_folders_and_from_packs(spark, sample_dir, decoded, warehouse, tmp_path):
@@ -85,20 +91,26 @@ def test_an_update_adds_companies_ticks_and_bars_to_what_is_stored(spark, sample
 
 
 def test_quotes_without_a_company_are_counted_even_if_no_tick_is_left(spark, stocked):
-    quotes = clean_snapshots(frame(spark, schemas.SNAPSHOTS, [("f", MORNING, "1rPZZZ", name, "1", 1) for name in ("Z", None)]))
+    quotes = clean_snapshots(
+        frame(spark, schemas.SNAPSHOTS, [("f", MORNING, "1rPZZZ", name, "1", 1) for name in ("Z", None)])
+    )
     assert store_ticks(stocked, quotes, stocked.read(COMPANIES)) == TickCounts(stored=0, without_company=2)
 
 
 @pytest.mark.parametrize("stop", [1, 2, 3, 4, 6, 9])
 def test_a_resumed_tick_load_takes_each_file_once_wherever_it_was_stopped(spark, stocked, stop):
-    quotes = [(f"file {n}", MORNING + timedelta(minutes=n), "1rPAAA", "ALPHA", str(n), 1) for n in range(8) for _ in "ab"]
+    quotes = [
+        (f"file {n}", MORNING + timedelta(minutes=n), "1rPAAA", "ALPHA", str(n), 1) for n in range(8) for _ in "ab"
+    ]
     snapshots = frame(spark, schemas.SNAPSHOTS, [*quotes, ("file without ticks", None, None, None, None, None)])
     stocked.write(FILE_DONE, frame(spark, schemas.LEDGER, [("file 3",)]))
     with stopped_at(Folder, "move", stop):
         incremental.resume_tick_load(stocked, snapshots, batch_files=2, batches_per_pass=2)
     incremental.resume_tick_load(stocked, snapshots, batch_files=3)
     assert incremental.resume_tick_load(stocked, snapshots) == TickCounts()
-    assert tuples(stocked.read(STOCKS)) == [(quote[1], 7, float(quote[4]), 1) for quote in quotes if quote[0] != "file 3"]
+    assert tuples(stocked.read(STOCKS)) == [
+        (quote[1], 7, float(quote[4]), 1) for quote in quotes if quote[0] != "file 3"
+    ]
     assert tuples(stocked.read(FILE_DONE)) == tuples(snapshots.select("path").distinct())
 
 
@@ -106,7 +118,9 @@ def test_a_reload_replaces_its_range_only_and_may_be_stopped_and_repeated(spark,
     start, end = MORNING, at("2024-04-04 12:00")
     outside = [(start - timedelta(microseconds=1), 7, 1.0, 1.0), (end, 7, 2.0, 1.0)]
     stocked.write(STOCKS, frame(spark, schemas.TICKS, [*outside, (start, 7, 3, 1), (at("2024-04-03"), 8, 4, 1)]))
-    snapshots = frame(spark, schemas.SNAPSHOTS, [("f", moment, "1rPAAA", "ALPHA", "9", 1) for moment in (start, start, end)])
+    snapshots = frame(
+        spark, schemas.SNAPSHOTS, [("f", moment, "1rPAAA", "ALPHA", "9", 1) for moment in (start, start, end)]
+    )
     with stopped_at(Folder, "move", 2):
         incremental.reload_range(stocked, start, end, "snapshots", snapshots)
     incremental.reload_range(stocked, start, end, "snapshots", snapshots)
@@ -116,15 +130,21 @@ def test_a_reload_replaces_its_range_only_and_may_be_stopped_and_repeated(spark,
 
 
 def test_merging_the_same_identities_again_adds_nothing(spark, stocked):
-    snapshots = frame(spark, schemas.SNAPSHOTS, [("f", MORNING, *quote, "1", 1) for quote in (("1rPAAA", "ALPHA"), ("1rABBB", None))])
+    snapshots = frame(
+        spark, schemas.SNAPSHOTS, [("f", MORNING, *quote, "1", 1) for quote in (("1rPAAA", "ALPHA"), ("1rABBB", None))]
+    )
     listings = _listings(spark, ("2024-04-01", "X1", "1"), ("2024-04-02", "X1", "1"))
-    assert tuples(incremental.upsert_companies(stocked, snapshots, listings).select("id", "mid", "symbol")) == [(8, 5, "BBB")]
+    added = incremental.upsert_companies(stocked, snapshots, listings)
+    assert tuples(added.select("id", "mid", "symbol")) == [(8, 5, "BBB")]
     assert incremental.upsert_companies(stocked, snapshots, listings).isEmpty()
     assert tuples(stocked.read(COMPANIES))[:-1] == [ALPHA]
 
 
 def test_merging_the_same_bars_again_changes_nothing(spark, stocked):
-    stored = [{"date": at(day), "cid": cid, "close": 0} for day, cid in [("2024-03-28", 7), ("2024-03-29", -1), ("2024-03-29", 7)] * 2]
+    stored = [
+        {"date": at(day), "cid": cid, "close": 0}
+        for day, cid in [("2024-03-28", 7), ("2024-03-29", -1), ("2024-03-29", 7)] * 2
+    ]
     stocked.write(DAYSTOCKS, frame(spark, schemas.BARS, stored))
     days = {"2024-03-29": "1", "2024-04-02": "2", "2024-04-03": "3"}
     listings = _listings(spark, *((day, isin, opening) for day, opening in days.items() for isin in ("X1", "X2")))

@@ -97,7 +97,8 @@ def test_the_range_forecast_beats_repeating_the_previous_range(bars, sample_dir)
         SELECT *, lag(actual) OVER company AS baseline FROM (
             SELECT cid, date::DATE AS day, 2 * (max(high) - min(low)) / (max(high) + min(low)) AS actual
             FROM daystocks WHERE cid <> -1 AND 0 < low AND low <= high GROUP BY ALL
-        ) WINDOW company AS (PARTITION BY cid ORDER BY day) QUALIFY row_number() OVER company > 20 AND day >= '{CUTOFF}'"""
+        ) WINDOW company AS (PARTITION BY cid ORDER BY day)
+        QUALIFY row_number() OVER company > 20 AND day >= '{CUTOFF}'"""
     assert_same_rows(forecast.rows.drop("predicted"), duck(sample_dir, expected))
     rows = forecast.rows.toPandas()
     assert (rows.predicted >= 0).all()
@@ -108,7 +109,8 @@ def test_the_range_forecast_beats_repeating_the_previous_range(bars, sample_dir)
 def test_band_exit_probabilities_rank_and_add_up(bars, sample_dir):
     forecast = forecasts.predict_band_exit(bars, CUTOFF)
     expected = f"""
-        SELECT cid, day, abs(price - avg(price) OVER recent) > 2 * stddev_samp(price) OVER recent + price / 1e6 AS outside
+        SELECT cid, day,
+               abs(price - avg(price) OVER recent) > 2 * stddev_samp(price) OVER recent + price / 1e6 AS outside
         FROM {DAILY_PRICES} WINDOW recent AS (PARTITION BY cid ORDER BY day ROWS 19 PRECEDING)
         QUALIFY row_number() OVER (PARTITION BY cid ORDER BY day) > 20 AND day >= '{CUTOFF}'"""
     assert_same_rows(forecast.rows.drop("probability"), duck(sample_dir, expected))
@@ -125,9 +127,15 @@ def test_band_exit_probabilities_rank_and_add_up(bars, sample_dir):
 def test_a_forecast_never_looks_at_its_own_day_or_later(spark, awkward_dir, model, column):
     bars = read_table(spark, awkward_dir, "daystocks")
     scrambled = bars.selectExpr(
-        "date", "cid", "open", "low", *(f"if(date < '2024-03-12', {name}, 3 * {name}) AS {name}" for name in ("close", "high", "volume"))
+        "date",
+        "cid",
+        "open",
+        "low",
+        *(f"if(date < '2024-03-12', {name}, 3 * {name}) AS {name}" for name in ("close", "high", "volume")),
+    )
+    honest, misled = (
+        model(rows, CUTOFF).rows.where("day <= '2024-03-12'").select("cid", "day", column) for rows in (bars, scrambled)
     )
-    honest, misled = (model(rows, CUTOFF).rows.where("day <= '2024-03-12'").select("cid", "day", column) for rows in (bars, scrambled))
     assert_same_rows(misled, honest, tolerance=1e-6)
     untrained = model(bars, date(2000, 1, 1)).rows
     for rows in (honest, untrained):
@@ -139,7 +147,9 @@ def test_names_lead_to_the_isin_that_the_full_market_prefix_reveals(spark, sampl
     matches = names.match_company_names(*read_tables(spark, sample_dir, "snapshots", "listings", "markets"))
     truth = duck(
         sample_dir,
-        f"""WITH candidates AS (SELECT * FROM listings WHERE name IS NOT NULL AND isin IS NOT NULL AND ticker IS NOT NULL)
+        f"""WITH candidates AS (
+                SELECT * FROM listings WHERE name IS NOT NULL AND isin IS NOT NULL AND ticker IS NOT NULL
+            )
             SELECT symbol, q.name, list(DISTINCT c.isin) AS isins
             FROM snapshots q JOIN ({MARKET_PREFIX_AUDIT}) a USING (symbol) LEFT JOIN candidates c ON c.ticker = a.ticker
             WHERE q.name IS NOT NULL AND split_ticker NOT IN (SELECT ticker FROM candidates) GROUP BY ALL""",
@@ -155,12 +165,21 @@ def test_names_lead_to_the_isin_that_the_full_market_prefix_reveals(spark, sampl
 
 
 def test_spellings_are_learned_from_the_known_matches(spark):
-    quoted = [("4qPA", "ONE"), ("4qPB", "A RATHER LONG NAME"), ("KK77-C", " Crème-Brûlée "), ("KK77-C", "CRÈME - BRULEE")]
+    quoted = [
+        ("4qPA", "ONE"),
+        ("4qPB", "A RATHER LONG NAME"),
+        ("KK77-C", " Crème-Brûlée "),
+        ("KK77-C", "CRÈME - BRULEE"),
+    ]
     quoted += [("KK77-D", "QUITE ANOTHER THING"), ("KK77-E", "ONE MORE"), ("KK77-F", "!")]
     listed = {"A": "ONE GMBH", "B": "A RATHER LO", "C": "creme brulee GmbH", "D": "QUITE ANOTH", "G": "?"}
     matches = names.match_company_names(
         frame(spark, schemas.SNAPSHOTS, [{"symbol": symbol, "name": name} for symbol, name in quoted]),
-        frame(spark, schemas.LISTINGS, [{"ticker": ticker, "isin": f"X{ticker}", "name": name} for ticker, name in listed.items()]),
+        frame(
+            spark,
+            schemas.LISTINGS,
+            [{"ticker": ticker, "isin": f"X{ticker}", "name": name} for ticker, name in listed.items()],
+        ),
         frame(spark, schemas.MARKETS, awkward.MARKETS),
     )
     assert {names.Spelling(" gmbh"), names.Spelling(width=11)} <= set(matches.spellings)

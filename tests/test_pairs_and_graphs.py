@@ -59,7 +59,9 @@ def test_unrelated_captures_in_one_panel_are_kept_apart():
 
 def test_one_market_wide_timestamp_does_not_pair_up_the_market(spark):
     noon = at("2024-01-02 12:00")
-    crowd = spark.range(200_000).selectExpr(f"TIMESTAMP_NTZ '{noon}' AS date", "id AS cid", "1D AS value", "1D AS volume")
+    crowd = spark.range(200_000).selectExpr(
+        f"TIMESTAMP_NTZ '{noon}' AS date", "id AS cid", "1D AS value", "1D AS volume"
+    )
     later = frame(spark, schemas.TICKS, [(noon + timedelta(hours=1), cid, value, 1) for cid, value in ((5, 2), (9, 0))])
     assert tuples(pair_correlations(crowd.union(later))) == [(5, 9, 2, pytest.approx(-1))]
 

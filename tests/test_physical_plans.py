@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.operators import charts
 from quotemill.operators.requests import Selection
 from quotemill.queries.catalog import QUERIES
+from quotemill.session import derived_session
 from quotemill.sources.datasets import read_tables
 
 
@@ -51,3 +53,16 @@ def test_one_chart_scans_one_table_with_its_filter_pushed_down(spark, sample_dir
     (filters,) = re.findall("PushedFilters: (.*)", plan)
     assert all(part in filters for part in ("In(cid, [3,4])", "GreaterThanOrEqual(date", "LessThanOrEqual(date"))
     assert "ReadSchema: struct<date:timestamp_ntz,cid:bigint,value:double>" in plan
+
+
+def test_all_pairs_shuffle_the_ticks_once_then_their_captures_then_the_result(spark, sample_dir, explain):
+    plan = explain(QUERIES["correlation_all_pairs"](spark, sample_dir))
+    assert re.findall(r"^Arguments: hashpartitioning\((\w+)", plan, re.MULTILINE)[::2] == ["date", "cid_a"]
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3
+
+
+def test_the_windows_of_compared_pairs_are_spread_over_tasks(spark, sample_dir):
+    session = derived_session(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16kb"})
+    rolled = QUERIES["rolling_return_correlation"](session, sample_dir)
+    sizes = [size for _, size in rolled.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) / sum(sizes) < 0.4

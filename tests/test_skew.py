@@ -55,7 +55,9 @@ def test_a_lookup_is_broadcast_only_if_it_measures_under_the_threshold(spark):
 def test_exact_copies_are_spread_over_tasks(at_scale):
     session = derived_session(at_scale, {"spark.sql.adaptive.enabled": "false"})
     copies = session.range(0, 4000, 1, 32).selectExpr("id DIV 4000 AS key", "id DIV 5000 AS t")
-    numbered = Series.split(copies, ["key"]).slide(["t"], lambda w: {"p": F.lag("t").over(w)}, before=1, position="n").rows()
+    numbered = Series.split(copies, ["key"]).slide(
+        ["t"], lambda w: {"p": F.lag("t").over(w)}, before=1, position="n"
+    ).rows()
     assert _busiest_share(numbered.where("p IS NOT NULL")) < 0.3
     assert tuples(numbered.select("n")) == [(n,) for n in range(1, 4001)]
     assert _busiest_share(join_lookup(copies, session.range(3).toDF("key"), ["key"])) < 0.3

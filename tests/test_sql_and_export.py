@@ -64,4 +64,6 @@ def test_a_database_that_alters_values_is_caught(spark):
             super().write(table, rows.withColumn("value", rows.value.cast("float")), mode)
 
     with pytest.raises(ExportMismatchError):
-        export_tables(SinglePrecision(configured_database(spark).url), {STOCKS: frame(spark, schemas.TICKS, TICKS)}, "fail")
+        export_tables(
+            SinglePrecision(configured_database(spark).url), {STOCKS: frame(spark, schemas.TICKS, TICKS)}, "fail"
+        )

@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill import schemas
+from quotemill.jobs.incremental import resume_tick_load
 from quotemill.queries import streams_sql
 from quotemill.sources.datasets import SCHEMAS, read_table, stream_table
-from quotemill.sources.deliveries import watch_delivery
+from quotemill.sources.deliveries import read_delivery, watch_delivery
 from quotemill.sources.folders import Folder, OwnFolder
-from quotemill.sources.tables import FILE_DONE, REJECTED_FILES, STOCKS, Table
+from quotemill.sources.snapshot_files import decode_snapshots
+from quotemill.sources.tables import COMPANIES, FILE_DONE, REJECTED_FILES, STOCKS, Table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import alerts, bars, correlation, quotes, rollups
 from quotemill.streaming.history import History
@@ -75,7 +77,9 @@ def test_late_rows_and_restarts_do_not_change_the_result(kept_tables, awkward_di
     assert_same_rows(kept_tables[job].result().select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize("stop", [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (OwnFolder, "remove", 1)])
+@pytest.mark.parametrize(
+    "stop", [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (OwnFolder, "remove", 1)]
+)
 def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, warehouse, tmp_path, stop):
     _deliver(tmp_path, "stocks", [(NINE, 1, 5, 1)])
     job = rollups.hourly_candles(stream_table(spark, str(tmp_path), "stocks"))
@@ -112,7 +116,9 @@ def test_history_reaches_far_back_only_for_the_keys_that_need_it(spark, warehous
     with warehouse.change() as change:
         history.record(warehouse, change, frame(spark, schemas.PRICED_TICKS, stored))
     with warehouse.change() as change:
-        touched = history.record(warehouse, change, frame(spark, schemas.PRICED_TICKS, [(cid, NINE, 0) for cid in (1, 2, 3, 5)]))
+        touched = history.record(
+            warehouse, change, frame(spark, schemas.PRICED_TICKS, [(cid, NINE, 0) for cid in (1, 2, 3, 5)])
+        )
         context = tuples(history.context(warehouse, touched, dates_before=2).select("cid", "value"))
     assert context == [(1, 1), (1, 2), (2, 1), (2, 30), (3, 300)]
 
@@ -121,7 +127,9 @@ def test_the_watched_folder_loads_each_file_once_and_quarantines_bad_ones(spark,
     # The files are made up for the test; the cut one is damaged on purpose.
     content = quote_file([("1rPAAA", "ALPHA", "3,25", 1), ("1rPAAA", "ALPHA", "1", 0), ("1rPBBB", "BETA", "2", 1)])
     names = [f"{folder}/top 2024-04-02 09:00:00.0.bz2" for folder in ("loaded", "day", "resent")]
-    folder = write_files(tmp_path / "feed", dict.fromkeys(names, content) | {"cut 2024-04-02 09:00:00.0.bz2": content[:30]})
+    folder = write_files(
+        tmp_path / "feed", dict.fromkeys(names, content) | {"cut 2024-04-02 09:00:00.0.bz2": content[:30]}
+    )
     warehouse.write(FILE_DONE, frame(spark, schemas.LEDGER, [(f"feed/{names[0]}",)]))
     companies = frame(spark, schemas.COMPANIES, [{"id": 7, "name": "ALPHA"}])
     job = quotes.tick_load(watch_delivery(spark, folder, batch_files=2), companies)
@@ -130,11 +138,29 @@ def test_the_watched_folder_loads_each_file_once_and_quarantines_bad_ones(spark,
     write_files(tmp_path / "feed", {"late/top 2024-01-02 09:00:00.0.bz2": content})
     for _ in range(2):
         job.catch_up(warehouse.location)
-        assert tuples(warehouse.read(STOCKS)) == [(at("2024-01-02 09:00"), 7, 325, 1), (NINE, 7, 325, 1), (NINE, 7, 325, 1)]
+        assert tuples(warehouse.read(STOCKS)) == [
+            (at("2024-01-02 09:00"), 7, 325, 1),
+            (NINE, 7, 325, 1),
+            (NINE, 7, 325, 1),
+        ]
     assert tuples(warehouse.read(REJECTED_FILES).select("reason")) == [("unreadable",)]
     assert "1 quotes have no company" in caplog.text
 
 
+def test_a_batch_load_takes_over_from_a_stream_that_was_stopped_between_ticks_and_ledger(spark, warehouse, tmp_path):
+    # The file is made up for the test.
+    content = quote_file([("1rPAAA", "ALPHA", "3", 1)])
+    folder = write_files(tmp_path / "feed", {"top 2024-04-02 09:00:00.0.bz2": content})
+    warehouse.write(COMPANIES, frame(spark, schemas.COMPANIES, [{"id": 7, "name": "ALPHA"}]))
+    job = quotes.tick_load(watch_delivery(spark, folder), warehouse.read(COMPANIES))
+    with stopped_at(Folder, "move", 3):
+        job.catch_up(warehouse.location)
+    assert warehouse.exists(STOCKS) and not warehouse.exists(FILE_DONE)
+    resume_tick_load(warehouse, decode_snapshots(read_delivery(spark, folder)).rows)
+    job.catch_up(warehouse.location)
+    assert tuples(warehouse.read(STOCKS)) == [(NINE, 7, 3, 1)]
+
+
 def test_streaming_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "stocks")

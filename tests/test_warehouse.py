@@ -2,14 +2,18 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from quotemill import schemas
+from quotemill.jobs.maintenance import merge_files
 from quotemill.plans import scratch
+from quotemill.session import run_together
 from quotemill.sources import changes
+from quotemill.sources.datasets import read_table
 from quotemill.sources.tables import DAYSTOCKS, FILE_DONE, STOCKS
 from tests.building import at, frame, tuples
 from tests.stopping import stopped_at
@@ -62,7 +66,9 @@ def test_a_change_rewrites_empties_and_adds_periods_from_the_table_itself(wareho
     untouched = warehouse.read(STOCKS, end="2024-03-09").inputFiles()
     days = [date(2024, 3, 10), date(2024, 3, 11)]
     with warehouse.change() as change:
-        later = warehouse.read_periods(STOCKS, days).selectExpr("date + INTERVAL 1 DAY AS date", "cid", "value", "volume")
+        later = warehouse.read_periods(STOCKS, days).selectExpr(
+            "date + INTERVAL 1 DAY AS date", "cid", "value", "volume"
+        )
         change.replace_periods(STOCKS, later, days)
     assert [moment.day for moment, *_ in tuples(warehouse.read(STOCKS))] == [9, 11, 11, 11, 12]
     assert warehouse.read(STOCKS, end="2024-03-09").inputFiles() == untouched
@@ -90,3 +96,47 @@ def test_intermediate_results_live_in_the_shared_folder(spark, ticks):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in url for url in scratch.stage(ticks).inputFiles())
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+@pytest.mark.parametrize("kept", [["a"], []])
+def test_a_change_replaces_a_table_without_periods_from_the_table_itself(spark, warehouse, kept):
+    warehouse.write(FILE_DONE, frame(spark, schemas.LEDGER, zip("ab")))
+    with warehouse.change() as change:
+        ledger = warehouse.read(FILE_DONE)
+        change.replace(FILE_DONE, ledger.where(ledger.name.isin(kept)))
+    assert tuples(warehouse.read(FILE_DONE)) == tuples(zip(kept))
+
+
+def test_a_write_waits_for_a_stopped_change_only_if_that_concerns_its_table(spark, warehouse, ticks):
+    with stopped_at(changes, "_publish"), warehouse.change() as change:
+        change.append(STOCKS, ticks)
+    warehouse.write(FILE_DONE, frame(spark, schemas.LEDGER, zip("a")))
+    assert not warehouse.exists(STOCKS)
+    warehouse.write(STOCKS, ticks)
+    assert tuples(warehouse.read(STOCKS)) == tuples(TICKS * 2)
+
+
+def test_merging_files_changes_no_row_and_no_other_period(warehouse, ticks):
+    for _ in range(2):
+        warehouse.write(STOCKS, ticks)
+    merge_files(warehouse, STOCKS, "2024-03-10", "2024-03-11")
+    assert [len(warehouse.read_periods(STOCKS, [day]).inputFiles()) for day in warehouse.periods(STOCKS)] == [2, 1, 1]
+    assert tuples(warehouse.read(STOCKS)) == tuples(TICKS * 2)
+
+
+def test_a_warehouse_can_be_read_as_a_data_set(spark, warehouse, ticks):
+    warehouse.write(STOCKS, ticks)
+    assert tuples(read_table(spark, warehouse.location, "stocks")) == tuples(TICKS)
+    with pytest.raises(FileNotFoundError, match="daystocks"):
+        read_table(spark, warehouse.location, "daystocks")
+
+
+def test_a_scope_removes_what_its_threads_staged_and_nothing_else(spark, ticks):
+    def staged_file() -> Path:
+        return Path(urlparse(scratch.stage(ticks).inputFiles()[0]).path)
+
+    outside = staged_file()
+    with scratch.scope(spark):
+        inside = run_together(spark, staged_file, staged_file)
+        assert all(file.exists() for file in inside)
+    assert [file.exists() for file in (outside, *inside)] == [True, False, False]

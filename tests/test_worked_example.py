@@ -45,7 +45,9 @@ def listed(spark):
         (FRIDAY, *gamma, "5.5", "6", "5", "80"),
     ]
     columns = "date name isin ticker currency open high low volume".split()
-    return cleaning.clean_listings(frame(spark, schemas.LISTINGS, [dict(zip(columns, row, strict=False)) for row in rows]))
+    return cleaning.clean_listings(
+        frame(spark, schemas.LISTINGS, [dict(zip(columns, row, strict=False)) for row in rows])
+    )
 
 
 @pytest.fixture(scope="module")
