@@ -49,6 +49,7 @@ _ARGUMENTS = {
     "--bind": {"action": "append", "metavar": "NAME=VALUE", "help": "the value of a :NAME marker"},
     "--output": {"help": "write Parquet to this new folder instead of printing"},
     "--mode": {"choices": get_args(WriteMode), "default": "fail", "help": "what to do with existing tables"},
+    "--connections": {"type": int, "default": 8, "help": "how many tasks may write to one table at once"},
     "--jdbc-options": {"type": Path, "help": "a JSON file of JDBC options, such as user and password"},
 }
 
@@ -65,7 +66,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "summary": (commands.summary, "warehouse start end cids --output"),
     "query": (commands.query, "name data_dir --output"),
     "sql": (commands.terminal, "warehouse statement --bind --start --end"),
-    "export": (commands.export, "warehouse url --mode --jdbc-options"),
+    "export": (commands.export, "warehouse url --mode --connections --jdbc-options"),
 }
 
 

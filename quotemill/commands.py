@@ -131,7 +131,8 @@ def terminal(spark: SparkSession, options: Namespace) -> None:
 def export(spark: SparkSession, options: Namespace) -> None:
     """Copy the four tables into a database over JDBC, and verify them."""
     warehouse = _open(spark, options)
-    database = Database(options.url, json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {})
+    jdbc_options = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
+    database = Database(options.url, jdbc_options, options.connections)
     export_tables(database, {table: warehouse.read(table) for table in tables.CORE_TABLES}, options.mode)
 
 

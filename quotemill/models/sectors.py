@@ -27,7 +27,8 @@ def infer_sectors(profiles: Profiles, count: int = 8, seed: int = 0) -> DataFram
     if not profiles.size:
         return profiles.rows.selectExpr("cid", "returns", "0 AS sector", "0D AS distance")
     vectors = profiles.rows.select(array_to_vector("profile").alias("features"))
-    centres = KMeans(k=count, seed=seed, tol=0.01).fit(vectors).clusterCenters()
+    # The block solver, which MLlib would pick for dense vectors, fails if fewer of them are distinct than `count`.
+    centres = KMeans(k=count, seed=seed, tol=0.01, solver="row").fit(vectors).clusterCenters()
     # MLlib may stop early or leave a cluster empty. Further Lloyd steps, usually none, mend both.
     while True:
         assigned = _assign(profiles.rows, centres)

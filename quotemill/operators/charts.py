@@ -59,7 +59,9 @@ def chart_series(requests: DataFrame, picks: DataFrame, ticks: DataFrame, bars:
     points = drawn_bars.unionByName(_tick_points(drawn_ticks, "request_id", "rolls"))
     points = points.where("NOT rolls").unionByName(_roll_bands(points.where("rolls"), chart="request_id"))
     charts = with_bands(points, "centre", "spread").select("request_id", *_CHART_COLUMNS)
-    return charts.orderBy("request_id", "date", "cid")
+    # The origin breaks ties, so that the sort can spread a huge run of repeated ticks over its tasks.
+    charts = charts.withColumn("origin", F.spark_partition_id())
+    return charts.orderBy("request_id", "date", "cid", "origin").drop("origin")
 
 
 def price_table(ticks: DataFrame, selection: Selection) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from quotemill import settings
 from quotemill.plans.scratch import checkpoint
 
+# Spark takes a source of unknown size to be as large as can be. Estimates from this one on stem from that.
+UNKNOWN_BYTES = 2**60
+
 # How many rows the probe expects to see of a key that has `settings.HOT_KEY_ROWS`.
 _PROBE_ROWS = 500
 
-# A key that holds this share of its table is worth splitting as soon as it fills more than one chunk.
+# A key that holds this share of its table is split already from the same share of `settings.HOT_KEY_ROWS` on.
 _DOMINANT_SHARE = 0.2
 
 # Rows that would fit a broadcast even at this multiple of their stored size cannot overload a task.
@@ -61,7 +64,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     busiest = sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1)
     sizes = {key: count / fraction for key, count in busiest}
     total = sizes.pop(None, 0)
-    dominant = max(total * _DOMINANT_SHARE, settings.CHUNK_ROWS.get(spark))
+    dominant = _DOMINANT_SHARE * max(total, large)
     threshold = max(total / tasks, min(large, dominant))
     return HotKeys(fingerprint, frozenset(key for key, size in sizes.items() if size > threshold))
 
@@ -79,7 +82,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def broadcast_if_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """``lookup``, set up to be broadcast if it is under the session's threshold, and whether it is.
+    """``lookup``, marked for broadcast if it is under the session's threshold, and whether it is.
 
     Spark overestimates the result of a join or an aggregation, so a lookup that seems too large is measured.
     """
@@ -87,7 +90,7 @@ def broadcast_if_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
     if limit < 0:
         return lookup, False
     if estimated_bytes(lookup) <= limit:
-        return lookup, True
+        return F.broadcast(lookup), True
     frozen, size = _measure(lookup)
     return (F.broadcast(frozen), True) if size <= limit else (frozen, False)
 

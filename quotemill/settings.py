@@ -41,6 +41,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    return _byte_size(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def scan_task_bytes(spark: SparkSession) -> int:
+    """How many bytes of its files a scan gives one task at most."""
+    return _byte_size(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def _byte_size(spark: SparkSession, key: str) -> int:
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -46,6 +46,30 @@ class Database:
             )
         return table.conform(reader.load())
 
+    def insert_from(self, spark: SparkSession, source: Table, target: Table) -> None:
+        """Add all rows of one table to another in a single transaction, matching columns by name."""
+        with self._connect(spark) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+
+        def columns(table: Table) -> str:
+            stored = spark.read.format("jdbc").options(**self._options(table)).load().columns
+            spelling = {name.lower(): name for name in stored}
+            return ", ".join(f"{quote}{spelling[name]}{quote}" for name in source.schema.names)
+
+        selection = f"SELECT {columns(source)} FROM {source.name}"
+        self.execute(spark, f"INSERT INTO {target.name} ({columns(target)}) {selection}")
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement inside the database."""
+        with self._connect(spark) as connection:
+            connection.createStatement().execute(statement)
+
+    def _connect(self, spark: SparkSession) -> closing:
+        properties = spark._jvm.java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, str(value))
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
     def _options(self, table: Table) -> dict[str, str]:
         return {**self.options, "url": self.url, "dbtable": table.name}
 
@@ -67,12 +91,11 @@ def configured_database(spark: SparkSession) -> Database:
 
 def _embedded_database(spark: SparkSession, path: str) -> Database:
     url = f"jdbc:derby:{path}"
-    connect = spark._jvm.java.sql.DriverManager.getConnection
     # A lock per inserted row makes concurrent bulk loads crawl, so writers queue for the whole table instead.
-    with closing(connect(f"{url};create=true")) as connection:
-        for name, value in (("derby.storage.rowLocking", "false"), ("derby.locks.waitTimeout", "-1")):
-            connection.createStatement().execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')")
+    for name, value in (("derby.storage.rowLocking", "false"), ("derby.locks.waitTimeout", "-1")):
+        setting = f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')"
+        Database(f"{url};create=true").execute(spark, setting)
     # The locking mode applies after a restart, and Derby confirms a shutdown by raising.
     with suppress(Py4JJavaError):
-        connect(f"{url};shutdown=true")
+        spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
     return Database(url)

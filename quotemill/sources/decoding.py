@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from quotemill import settings
 from quotemill.plans.batches import coalesce_batches
 from quotemill.plans.scratch import stage_measured
+from quotemill.plans.skew import UNKNOWN_BYTES, estimated_bytes
 from quotemill.schemas import FLAG, TEXT, TIME, schema
 
 log = logging.getLogger(__name__)
@@ -80,10 +81,12 @@ def decode_files(files: DataFrame, decoder: Decoder, columns: StructType, date:
     )
     output = StructType([*_ENVELOPE.fields, *columns.fields])
     layout = to_arrow_schema(output)
-    # Decoding costs far more than moving the compressed bytes, so they are dealt evenly first.
+    # Decoding costs far more than moving the compressed bytes, so they are dealt evenly first, unless the scan
+    # is known to fill every task by itself.
     tasks = max(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    dealt = screened.repartition(tasks, "path")
-    return dealt.mapInArrow(lambda batches: coalesce_batches(_decode(batches, decoder, layout)), output)
+    if not tasks * settings.scan_task_bytes(spark) <= estimated_bytes(files) < UNKNOWN_BYTES:
+        screened = screened.repartition(tasks, "path")
+    return screened.mapInArrow(lambda batches: coalesce_batches(_decode(batches, decoder, layout)), output)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], decoder: Decoder, layout: pa.Schema) -> Iterator[pa.RecordBatch]:

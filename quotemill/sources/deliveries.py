@@ -28,9 +28,9 @@ def read_delivery(spark: SparkSession, location: str) -> DataFrame:
 
     In a folder tree, the files that a filter on ``path`` or ``modified`` excludes are never opened.
     """
-    if _is_pack(location):
-        return spark.read.schema(schemas.DELIVERED_FILES).parquet(str(location))
-    folder = Folder(spark, location).url
+    folder = _existing(spark, location)
+    if _is_pack(folder):
+        return spark.read.schema(schemas.DELIVERED_FILES).parquet(folder)
     scanned = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_TREE_OPTIONS).load(folder)
     files = _as_delivery(scanned, folder)
     # Spark lists files of length zero but never scans them. They have to be counted and rejected too.
@@ -41,7 +41,7 @@ def read_delivery(spark: SparkSession, location: str) -> DataFrame:
 
 def watch_delivery(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """Stream the non-empty files that appear in a folder tree, each once. They must appear whole, as by a rename."""
-    folder = Folder(spark, folder).url
+    folder = _existing(spark, folder)
     # By default Spark would start one task for each file of a batch, only to look up its size.
     tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     reader = derived_session(spark, tasks).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
@@ -55,6 +55,13 @@ def pack_delivery(spark: SparkSession, folder: str, pack: str) -> None:
     read_delivery(spark, folder).hint("rebalance").sortWithinPartitions("path").write.parquet(str(pack))
 
 
+def _existing(spark: SparkSession, location: str) -> str:
+    folder = Folder(spark, location)
+    if not folder.exists(""):
+        raise FileNotFoundError(f"there is no feed at {folder.url}")
+    return folder.url
+
+
 def _is_pack(location: str) -> bool:
     return str(location).rstrip("/").endswith(".parquet")
 

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill import schemas
+from quotemill import schemas, settings
 from quotemill.functions.times import Moment, as_datetime
 from quotemill.schemas import DAY, INTEGER, NUMBER, TEXT, TIME, schema
 
 # The partition column: the first day of the period that a row falls into.
 PERIOD = "period"
 
+# Periods are hashed into at least this many buckets before a write, so that two busy ones rarely share a task.
+_MIN_BUCKETS = 128
+
 
 @dataclass(frozen=True)
 class Table:
@@ -60,7 +63,8 @@ class Table:
             undated = F.expr(f"raise_error('a row for {self.name} has no {self.time}')")
             rows = rows.withColumn(PERIOD, F.coalesce(self.period_column(), undated))
         partitions = [*outer_partitions, *self.partition_columns]
-        arranged = rows.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *self.order)
+        buckets = max(settings.shuffle_partitions(rows.sparkSession), _MIN_BUCKETS if partitions else 1)
+        arranged = rows.hint("rebalance", buckets, *partitions).sortWithinPartitions(*partitions, *self.order)
         writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode=mode, partitionBy=partitions or None)
 

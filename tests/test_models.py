@@ -80,6 +80,11 @@ def test_no_sector_is_empty_among_copies_of_few_profiles(spark, distinct):
     assert tuples(found.select("sector").distinct()) == [(sector,) for sector in range(min(distinct, 8))]
 
 
+def test_fewer_dense_profiles_than_sectors_get_a_sector_each(spark):
+    found = sectors.infer_sectors(_as_profiles(spark, np.random.default_rng(6).normal(size=(7, 60))))
+    assert tuples(found.select("cid", "sector", "distance")) == [(cid, cid, 0) for cid in range(7)]
+
+
 def test_hashing_finds_only_and_nearly_all_strong_pairs(at_scale):
     random = np.random.default_rng(8)
     vectors = random.normal(size=(60, 30))

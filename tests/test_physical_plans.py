@@ -9,7 +9,8 @@ from quotemill.operators import charts
 from quotemill.operators.requests import Selection
 from quotemill.queries.catalog import QUERIES
 from quotemill.session import derived_session
-from quotemill.sources.datasets import read_tables
+from quotemill.sources.datasets import read_table, read_tables
+from quotemill.sources.snapshot_files import decode_snapshots
 
 
 @pytest.fixture
@@ -66,3 +67,10 @@ def test_the_windows_of_compared_pairs_are_spread_over_tasks(spark, sample_dir):
     rolled = QUERIES["rolling_return_correlation"](session, sample_dir)
     sizes = [size for _, size in rolled.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) / sum(sizes) < 0.4
+
+
+@pytest.mark.parametrize(("task_bytes", "shuffled"), [("128mb", True), ("100b", False)])
+def test_files_are_dealt_out_only_if_their_scan_leaves_tasks_idle(spark, sample_dir, explain, task_bytes, shuffled):
+    session = derived_session(spark, {"spark.sql.files.maxPartitionBytes": task_bytes})
+    plan = explain(decode_snapshots(read_table(session, sample_dir, "snapshot_files")).rows)
+    assert ("Exchange" in plan) == shuffled

@@ -67,3 +67,26 @@ def test_a_database_that_alters_values_is_caught(spark):
         export_tables(
             SinglePrecision(configured_database(spark).url), {STOCKS: frame(spark, schemas.TICKS, TICKS)}, "fail"
         )
+
+
+@pytest.mark.parametrize(("mode", "copies"), [("append", 2), ("replace", 1)])
+def test_a_task_that_commits_twice_repeats_no_row(spark, mode, copies):
+    retried = []
+
+    class RetriesOnce(Database):
+        def write(self, table, rows, mode="append"):
+            super().write(table, rows, mode)
+            if not retried and not rows.isEmpty():
+                retried.append(table)
+                super().write(table, rows.limit(1))
+
+    database, contents = configured_database(spark), {STOCKS: frame(spark, schemas.TICKS, TICKS)}
+    database.write(STOCKS, contents[STOCKS])
+    assert tuples(export_tables(RetriesOnce(database.url), contents, mode)[STOCKS]) == tuples(TICKS * copies)
+    assert retried
+
+
+def test_appending_matches_the_columns_of_an_existing_table_by_name(spark):
+    database = configured_database(spark)
+    database.execute(spark, 'CREATE TABLE stocks (volume DOUBLE, "VALUE" DOUBLE, cid BIGINT, "DATE" TIMESTAMP)')
+    assert tuples(export_tables(database, {STOCKS: frame(spark, schemas.TICKS, TICKS)})[STOCKS]) == TICKS
