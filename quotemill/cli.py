@@ -33,6 +33,7 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a warehouse, or another folder of Parquet tables"},
     "statement": {"nargs": "?", "help": "without it, one statement per line is read from standard input"},
+    "database": {"help": "the name of the catalog database"},
     "url": {"help": "the database's JDBC URL"},
     "--markets": {"help": "a Parquet market table to use instead of the built-in one"},
     "--full-refresh": {"action": "store_true", "help": "replace the tables of an existing warehouse"},
@@ -66,6 +67,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "summary": (commands.summary, "warehouse start end cids --output"),
     "query": (commands.query, "name data_dir --output"),
     "sql": (commands.terminal, "warehouse statement --bind --start --end"),
+    "declare": (commands.declare, "warehouse database"),
     "export": (commands.export, "warehouse url --mode --connections --jdbc-options"),
 }
 

@@ -128,6 +128,11 @@ def terminal(spark: SparkSession, options: Namespace) -> None:
             print(f"error: {error}", file=sys.stderr)
 
 
+def declare(spark: SparkSession, options: Namespace) -> None:
+    """Enter the four tables in a database of Spark's catalog, such as a shared metastore."""
+    sql.declare_tables(_open(spark, options), options.database)
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     """Copy the four tables into a database over JDBC, and verify them."""
     warehouse = _open(spark, options)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from quotemill import schemas
 from quotemill.functions.times import Moment, as_datetime, wall_clock
 from quotemill.plans.scratch import checkpoint
+from quotemill.sources.tables import CORE_TABLES, PERIOD
+from quotemill.sources.warehouse import Warehouse
 
 Arguments = Mapping[str, Any] | Sequence[Any]
 
@@ -75,6 +77,22 @@ def register_tables(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def declare_tables(warehouse: Warehouse, database: str) -> None:
+    """Enter the four tables in the session's catalog, so that other applications find them too. No data is copied.
+
+    Unlike the views, these tables take ``INSERT`` and show their ``period``, by which a filter skips whole
+    folders. Run this again after a load, to add the new periods.
+    """
+    run_sql(warehouse.spark, "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for table in filter(warehouse.exists, CORE_TABLES):
+        name = f"{database}.{table.name}"
+        layout = f"PARTITIONED BY ({PERIOD} DATE)" if table.grain else ""
+        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.schema.toDDL()}) USING parquet {layout} LOCATION ?"
+        run_sql(warehouse.spark, create, [name, f"{warehouse.location}/{table.name}"])
+        refresh = "REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS" if table.grain else "REFRESH TABLE IDENTIFIER(?)"
+        run_sql(warehouse.spark, refresh, [name])
+
+
 def run_sql(spark: SparkSession, statement: str, args: Arguments = ()) -> DataFrame:
     """Run a query or command, binding ``args`` to its ``:name`` or ``?`` markers. Datetimes are wall-clock times."""
     if isinstance(args, Mapping):

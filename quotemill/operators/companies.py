@@ -8,8 +8,10 @@ from quotemill.functions.aggregates import aggregate, extend
 from quotemill.operators.cleaning import IS_EURO, PREFIX_LENGTH
 from quotemill.plans.graphs import connected_components
 from quotemill.plans.numbering import number_rows
+from quotemill.plans.scratch import stage
 from quotemill.plans.series import Series
-from quotemill.plans.skew import join_lookup
+from quotemill.plans.skew import full_join, join_lookup
+from quotemill.session import run_together
 
 _IDENTITY = ("symbol", "name", "prefix", "isin", "ticker")
 
@@ -41,11 +43,15 @@ def new_companies(quotes: DataFrame, listings: DataFrame, markets: DataFrame, co
 
 
 def _reconcile(quotes: DataFrame, listings: DataFrame, markets: DataFrame) -> DataFrame:
-    quoted = quotes.selectExpr("symbol", "name AS quoted_name", "prefix").distinct()
-    quoted = join_lookup(quoted, markets_by_prefix(markets), ["prefix"], "left")
-    listed = listings.selectExpr("ticker", "name AS listed_name", "isin").distinct()
+    """The rows of a company table without their ids, and with the name from each feed."""
+    quoted, listed = run_together(
+        quotes.sparkSession,
+        lambda: stage(quotes.selectExpr("symbol", "name AS quoted_name", "prefix").distinct()),
+        lambda: stage(listings.selectExpr("ticker", "name AS listed_name", "isin").distinct()),
+    )
+    placed = join_lookup(quoted, markets_by_prefix(markets), ["prefix"], "left")
     return extend(
-        quoted.join(extend(listed, symbol="ticker"), "symbol", "full_outer"),
+        full_join(placed, extend(listed, symbol="ticker"), ["symbol"]),
         name="coalesce(quoted_name, listed_name)",
         mid=f"coalesce(mid, {schemas.UNKNOWN_ID})",
         pea="false",

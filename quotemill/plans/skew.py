@@ -81,6 +81,21 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup, list(keys), how) if is_small else salted_join(facts, lookup, keys, how)
 
 
+def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join of two staged tables, either of which may have a hot key.
+
+    Spark can neither broadcast a full outer join nor split its skewed partitions. It can do both for
+    the inner join and the two anti joins that make one up.
+    """
+    if not (find_hot_keys(left, keys) or find_hot_keys(right, keys)):
+        return left.join(right, list(keys), "full_outer")
+    joined = join_lookup(left, right, keys)
+    for side, other in ((left, right), (right, left)):
+        unmatched = join_lookup(side, other.select(*keys).distinct(), keys, "left_anti")
+        joined = joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
+
+
 def broadcast_if_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """``lookup``, marked for broadcast if it is under the session's threshold, and whether it is.
 

@@ -160,7 +160,9 @@ def _move_in(folder: Folder, source: str, target: str, batch: int) -> None:
 
 
 def _overwrite(spark: SparkSession, folder: Folder, step: _Step, sources: list[str], partition_mode: str) -> None:
-    reader = spark.read.schema(step.columns).option("basePath", folder.url_of(step.source))
+    # Partition columns are declared too, since there is no folder to discover them from if nothing was staged.
+    columns = ", ".join([step.columns, *(f"{name} DATE" for name in step.partition_columns)])
+    reader = spark.read.schema(columns).option("basePath", folder.url_of(step.source))
     rows = reader.parquet(*map(folder.url_of, sources)).sortWithinPartitions(*step.partition_columns, *step.order)
     writer = rows.write.option("partitionOverwriteMode", partition_mode)
     writer.parquet(folder.url_of(step.table), mode="overwrite", partitionBy=step.partition_columns or None)

@@ -23,6 +23,9 @@ Decoder = Callable[[str, bytes], dict[str, Sequence]]
 
 _ENVELOPE = schema(path=TEXT, date=TIME, is_receipt=FLAG, reason=TEXT, detail=TEXT)
 
+# Decoding this many compressed bytes takes a second or two, which is worth a task of its own.
+_TASK_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class DecodedFeed:
@@ -74,19 +77,25 @@ class StagedFeed(DecodedFeed):
 
 
 def decode_files(files: DataFrame, decoder: Decoder, columns: StructType, date: Column, supported: Column) -> DataFrame:
-    """The records of a `DecodedFeed`. Files that are not ``supported`` or have no ``date`` are never opened."""
-    spark = files.sparkSession
+    """The records of a `DecodedFeed`. Files that are not ``supported`` or have no ``date`` are never decoded."""
     screened = files.select("path", "content", date.alias("date"), supported.alias("supported")).selectExpr(
         "path", "date", "supported", "CASE WHEN supported AND date IS NOT NULL THEN content END AS content"
     )
     output = StructType([*_ENVELOPE.fields, *columns.fields])
     layout = to_arrow_schema(output)
-    # Decoding costs far more than moving the compressed bytes, so they are dealt evenly first, unless the scan
-    # is known to fill every task by itself.
-    tasks = max(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    if not tasks * settings.scan_task_bytes(spark) <= estimated_bytes(files) < UNKNOWN_BYTES:
-        screened = screened.repartition(tasks, "path")
-    return screened.mapInArrow(lambda batches: coalesce_batches(_decode(batches, decoder, layout)), output)
+    return _dealt_evenly(screened).mapInArrow(lambda part: coalesce_batches(_decode(part, decoder, layout)), output)
+
+
+def _dealt_evenly(files: DataFrame) -> DataFrame:
+    """Decoding costs far more than moving compressed bytes, so deal files out unless their scan fills all tasks."""
+    spark, size = files.sparkSession, estimated_bytes(files)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, settings.shuffle_partitions(spark))
+    if size >= UNKNOWN_BYTES:
+        return files.repartition(cores, "path")
+    if size >= tasks * settings.scan_task_bytes(spark):
+        return files
+    return files.repartition(max(cores, min(tasks, size // _TASK_BYTES)), "path")
 
 
 def _decode(batches: Iterator[pa.RecordBatch], decoder: Decoder, layout: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.plans.numbering import number_rows
 from quotemill.plans.series import Series
-from quotemill.plans.skew import find_hot_keys, join_lookup
+from quotemill.plans.skew import find_hot_keys, full_join, join_lookup
 from quotemill.plans.tiles import member_pairs, tiles
 from quotemill.session import derived_session
 from tests.building import frame, tuples
@@ -44,6 +44,15 @@ def test_a_salted_join_equals_a_plain_one(at_scale, skewed, how):
     assert tuples(joined) == tuples(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_a_full_join_over_a_hot_key_equals_a_plain_one(at_scale, skewed, hot_side):
+    sides = [frame(at_scale, "key BIGINT, label STRING", [(0, "a"), (0, "b"), (-5, "c"), (None, "d")])]
+    sides.insert(hot_side, skewed)
+    joined = full_join(*sides, ["key"])
+    assert "FullOuter" not in _plan(joined)
+    assert tuples(joined) == tuples(sides[0].join(sides[1], "key", "full_outer"))
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_under_the_threshold(spark):
     session = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "4kb"})
     facts = session.range(5000)

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from quotemill import schemas
 from quotemill.jobs.export import ExportMismatchError, export_tables
-from quotemill.jobs.sql import SqlError, fetch_rows, register_tables, run_sql, split_bars
+from quotemill.jobs.sql import SqlError, declare_tables, fetch_rows, register_tables, run_sql, split_bars
 from quotemill.queries.terminal import sql_terminal
 from quotemill.sources.database import Database, configured_database
 from quotemill.sources.tables import COMPANIES, STOCKS
@@ -46,6 +46,16 @@ def test_splitting_the_bars_again_gives_the_same_tables(spark, tmp_path):
         assert tuples(spark.table(recent).select("date")) == tuples(zip(moments[1:]))
 
 
+def test_declared_tables_follow_the_warehouse_and_take_inserts(spark, warehouse):
+    warehouse.write(COMPANIES, frame(spark, schemas.COMPANIES, [{"id": 1}]))
+    for ticks in (TICKS[:2], TICKS[2:]):
+        warehouse.write(STOCKS, frame(spark, schemas.TICKS, ticks))
+        declare_tables(warehouse, "declared")
+    run_sql(spark, "INSERT INTO declared.stocks SELECT * FROM declared.stocks WHERE period = ?", [TICKS[2][0].date()])
+    assert tuples(warehouse.read(STOCKS)) == [*TICKS, TICKS[2]]
+    assert tuples(run_sql(spark, "SELECT id FROM declared.companies")) == [(1,)]
+
+
 def test_every_value_survives_the_database_in_each_mode(spark):
     database = configured_database(spark)
     companies = [(2**62, "É\U0001f600 " * 9000, -1, "", None, " ", None, True, "", None, "")]

@@ -140,3 +140,10 @@ def test_a_scope_removes_what_its_threads_staged_and_nothing_else(spark, ticks):
         inside = run_together(spark, staged_file, staged_file)
         assert all(file.exists() for file in inside)
     assert [file.exists() for file in (outside, *inside)] == [True, False, False]
+
+
+def test_a_change_can_empty_a_table_with_periods(warehouse, ticks):
+    warehouse.write(STOCKS, ticks)
+    with warehouse.change() as change:
+        change.replace(STOCKS, ticks.limit(0))
+    assert warehouse.read(STOCKS).isEmpty()
