@@ -58,7 +58,10 @@ class LoadReport:
 
 
 class CountedTicks:
-    """The ticks among `match_quotes`, counted while they are written so that the report needs no second scan."""
+    """The ticks among `match_quotes`, counted while they are written so that the report needs no second scan.
+
+    The counts may come out too high if Spark has to repeat a lost stage. They never steer what is stored.
+    """
 
     _COUNTS = ("count(cid) AS stored", "count_if(cid IS NULL) AS without_company")
 

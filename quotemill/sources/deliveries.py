@@ -26,7 +26,8 @@ _TREE_OPTIONS = {
 def read_delivery(spark: SparkSession, location: str) -> DataFrame:
     """Read every file of a folder tree or pack, whatever its extension.
 
-    In a folder tree, the files that a filter on ``path`` or ``modified`` excludes are never opened.
+    In a folder tree, names that begin with a dot or an underscore count as hidden, and the files that a
+    filter on ``path`` or ``modified`` excludes are never opened.
     """
     folder = _existing(spark, location)
     if _is_pack(folder):

@@ -60,20 +60,23 @@ def band_alerts(ticks: DataFrame) -> StreamJob:
 def range_violations(ticks: DataFrame, bars: DataFrame) -> StreamJob:
     """Keep in `RANGE_VIOLATIONS` the ticks that lie outside their day's listed range.
 
-    Ticks and bars may come in either order. Both are stored, and each day that a batch touches is checked anew.
+    Ticks and bars may come in either order, so both are stored. New ticks are checked against the bars
+    known so far. Stored ticks are read again only for the days that get a new bar.
     """
 
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
         new_ticks, new_bars = priced(batch), batch.where("value IS NULL").drop("value")
-        days = warehouse.touched_periods(_RANGE_TICKS, batch)
-        months = warehouse.touched_periods(_RANGE_BARS, batch)
-        violations = _outside_range(
-            new_ticks.unionByName(warehouse.read_periods(_RANGE_TICKS, days)),
-            new_bars.unionByName(warehouse.read_periods(_RANGE_BARS, months)),
+        rechecked = warehouse.touched_periods(_RANGE_TICKS, new_bars)
+        rewritten = warehouse.touched_periods(RANGE_VIOLATIONS, batch)
+        found = _outside_range(
+            new_ticks.unionByName(warehouse.read_periods(_RANGE_TICKS, rechecked)),
+            new_bars.unionByName(warehouse.read_periods(_RANGE_BARS, warehouse.touched_periods(_RANGE_BARS, batch))),
         )
+        standing = warehouse.read_periods(RANGE_VIOLATIONS, set(rewritten) - set(rechecked))
+        violations = aggregate(found.unionByName(standing), found.drop("ticks").columns, ticks="sum(ticks)")
         change.append(_RANGE_TICKS, new_ticks)
         change.append(_RANGE_BARS, new_bars)
-        change.replace_periods(RANGE_VIOLATIONS, violations, set(days) & set(warehouse.periods(RANGE_VIOLATIONS)))
+        change.replace_periods(RANGE_VIOLATIONS, violations, rewritten)
 
     # One stream carries both kinds of rows, so that they share their progress. A row without a value is a bar.
     both = priced(ticks).unionByName(bars.select("cid", "date", "low", "high"), allowMissingColumns=True)
@@ -81,7 +84,7 @@ def range_violations(ticks: DataFrame, bars: DataFrame) -> StreamJob:
 
 
 def _outside_range(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row of `RANGE_VIOLATIONS` for each single tick outside its range."""
     checked = join_lookup(ticks.select("*", day_of("date")), daily_ranges(bars).drop("bars"), ["cid", "day"])
-    sided = extend(checked, side="CASE WHEN value < bar_low THEN 'below' WHEN value > bar_high THEN 'above' END")
-    outside = sided.where("side IS NOT NULL")
-    return aggregate(outside, ["cid", "date", "value", "side", "bar_low", "bar_high"], ticks="count(*)")
+    side = "CASE WHEN value < bar_low THEN 'below' WHEN value > bar_high THEN 'above' END"
+    return RANGE_VIOLATIONS.conform(extend(checked, side=side, ticks="1").where("side IS NOT NULL"))

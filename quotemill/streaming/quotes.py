@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate
+from quotemill.functions.times import wall_clock
 from quotemill.jobs.loading import CountedTicks, not_yet_loaded
 from quotemill.operators.cleaning import usable_quotes
 from quotemill.operators.facts import match_quotes, with_company
@@ -14,6 +15,7 @@ from quotemill.sources.changes import Change
 from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import BATCH_WRITER, Warehouse
+from quotemill.streaming.history import earliest
 from quotemill.streaming.runner import StreamJob
 
 DISTINCT_QUOTES = Table(
@@ -52,11 +54,15 @@ def tick_load(files: DataFrame, companies: DataFrame) -> StreamJob:
 def distinct_quotes(snapshots: DataFrame) -> StreamJob:
     """Append each distinct dated quote to `DISTINCT_QUOTES` once, however late its repeats come.
 
-    A repeat has the date of the original, so a batch is compared only with the stored days that it touches.
+    A repeat has the time of the original, so a batch is compared only with the stored days that it touches,
+    and there only with the quotes from its own earliest one on.
     """
 
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
-        stored = warehouse.read_periods(DISTINCT_QUOTES, warehouse.touched_periods(DISTINCT_QUOTES, batch))
+        days = warehouse.touched_periods(DISTINCT_QUOTES, batch)
+        stored = warehouse.read_periods(DISTINCT_QUOTES, days)
+        if days:
+            stored = stored.where(F.col("date") >= wall_clock(earliest(batch, "date")))
         both = batch.selectExpr("*", "false AS stored").unionByName(stored.selectExpr("*", "true AS stored"))
         change.append(DISTINCT_QUOTES, aggregate(both, batch.columns, stored="bool_or(stored)").where("NOT stored"))
 

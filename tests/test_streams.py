@@ -109,6 +109,17 @@ def test_a_tick_waits_for_its_bar_and_a_wider_bar_withdraws_the_violation(spark,
         assert tuples(warehouse.read(alerts.RANGE_VIOLATIONS).select("side", "bar_high")) == expected
 
 
+def test_a_repeat_adds_to_its_violation_without_the_stored_ticks_being_read(spark, warehouse, tmp_path):
+    _deliver(tmp_path, "daystocks", [{"date": at("2024-04-02"), "cid": 1, "high": 11}])
+    for copies in (1, 2):
+        _deliver(tmp_path, "stocks", [(NINE, 1, 12, 1)])
+        streams = (stream_table(spark, str(tmp_path), name) for name in ("stocks", "daystocks"))
+        alerts.range_violations(*streams).catch_up(warehouse.location)
+        assert tuples(warehouse.read(alerts.RANGE_VIOLATIONS).select("ticks")) == [(copies,)]
+        # The damage is made up for the test: reading these ticks again would fail.
+        next(tmp_path.glob("*/range_check_ticks/*/*.parquet")).write_bytes(b"unreadable")
+
+
 def test_history_reaches_far_back_only_for_the_keys_that_need_it(spark, warehouse):
     history = History(Table("seen", schemas.PRICED_TICKS, ("cid", "date"), "day"), "cid")
     days_ago = {1: [1, 2, 300], 2: [1, 30, 300], 3: [300], 4: [1]}
