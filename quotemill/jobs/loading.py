@@ -13,7 +13,8 @@ from quotemill.jobs.sql import register_tables
 from quotemill.operators.cleaning import clean_listings, clean_snapshots
 from quotemill.operators.companies import build_companies
 from quotemill.operators.facts import build_bars, build_ticks, match_quotes
-from quotemill.plans.scratch import stage
+from quotemill.plans.scratch import stage, stage_measured
+from quotemill.plans.skew import join_lookup
 from quotemill.session import run_together
 from quotemill.sources import tables
 from quotemill.sources.decoding import DecodedFeed, StagedFeed
@@ -93,8 +94,16 @@ def store_ticks(
 
 
 def not_yet_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The delivered quote files that the ledger does not name."""
-    return files.join(warehouse.read(tables.FILE_DONE).toDF("path"), "path", "left_anti")
+    """The delivered quote files that the ledger does not name.
+
+    Only paths meet the ledger. A few files thus never make it shuffle, and a few new ones never shuffle the contents.
+    """
+    if not warehouse.exists(tables.FILE_DONE):
+        return files
+    paths, span = stage_measured(files.select("path"), first="min(path)", last="max(path)")
+    nearby = warehouse.read(tables.FILE_DONE).toDF("path").where(F.col("path").between(span["first"], span["last"]))
+    fresh = paths.join(join_lookup(nearby, paths, ["path"], "left_semi"), "path", "left_anti")
+    return join_lookup(files, fresh, ["path"], "left_semi")
 
 
 def rejects_of(*feeds: DecodedFeed) -> DataFrame:

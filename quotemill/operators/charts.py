@@ -85,9 +85,14 @@ def downsample(ticks: DataFrame, buckets: int = 50) -> DataFrame:
 
     A line through those points looks like the full one (the M4 method of Jugel et al., 2014).
     """
-    point = "struct(date, price AS value)"
-    first, last = f"min_by({point}, date)", f"max_by({point}, date)"
-    lowest, highest = f"min_by({point}, struct(price, date))", f"min_by({point}, struct(-price, date))"
+    # The date and the value of each kept point. Ties in value go to the earliest point.
+    roles = (
+        ("min(date)", "min_by(price, date)"),
+        ("max(date)", "max_by(price, date)"),
+        ("min(struct(price, date)).date", "min(price)"),
+        ("min(struct(-price, date)).date", "max(price)"),
+    )
+    kept = ", ".join(f"struct({date} AS date, {value} AS value)" for date, value in roles)
 
     def thin(points: DataFrame) -> DataFrame:
         timed = points.withColumns(
@@ -95,8 +100,7 @@ def downsample(ticks: DataFrame, buckets: int = 50) -> DataFrame:
         )
         # One microsecond more than the span keeps the last point inside the last bucket.
         bucket = F.expr(f"CAST({buckets} * elapsed DIV (span + 0.000001) AS INT) AS bucket")
-        kept = f"array_distinct(array({first}, {last}, {lowest}, {highest}))"
-        return aggregate(timed, ["cid", bucket], kept=kept, points="count(*)")
+        return aggregate(timed, ["cid", bucket], kept=f"array_distinct(array({kept}))", points="count(*)")
 
     series = Series.split(priced(ticks), ["cid"]).transform(highest_prices).attach(first="min(date)", last="max(date)")
     return series.transform(thin).rows().selectExpr("cid", "inline(kept)", "bucket", "points")

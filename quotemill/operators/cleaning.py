@@ -102,5 +102,6 @@ def _all_of(rules: dict[str, str]) -> str:
 
 
 def _outcome(rules: dict[str, str]) -> Column:
+    """The name of the first rule that a row breaks, else 'kept'."""
     cases = " ".join(f"WHEN NOT ({rule}) THEN '{name}'" for name, rule in rules.items())
     return F.expr(f"CASE {cases} ELSE 'kept' END AS outcome")

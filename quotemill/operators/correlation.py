@@ -19,6 +19,7 @@ from quotemill.plans.moments import PAIR, simultaneous_moments
 from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 from quotemill.plans.tiles import member_pairs
+from quotemill.session import run_together
 
 # Two companies are linked in the correlation network only if they share this many timestamps.
 MIN_LINK_POINTS = 20
@@ -43,9 +44,13 @@ def _matrices(ticks: DataFrame) -> DataFrame:
     cell = ["request_id", *PAIR]
     prices = stage(aggregate(ticks, ["request_id", "cid", "date"], value="avg(value)"))
     varies = f"max(value) - min(value) > {FLAT_RANGE}"
-    members = stage(aggregate(prices, ["request_id", "cid"], points="count(value)", corr=f"if({varies}, 1D, NULL)"))
+    members, moments = run_together(
+        ticks.sparkSession,
+        lambda: stage(aggregate(prices, ["request_id", "cid"], points="count(value)", corr=f"if({varies}, 1D, NULL)")),
+        lambda: simultaneous_moments(prices, min_points=1, within=["request_id"]),
+    )
     diagonal = members.selectExpr("request_id", "cid AS cid_a", "cid AS cid_b", "points", "corr")
-    measured = simultaneous_moments(prices, min_points=1, within=["request_id"]).select(*cell, "points", correlation())
+    measured = moments.select(*cell, "points", correlation())
     # Picks that were never captured together still have a cell, with no points.
     above = member_pairs(members.select("request_id", "cid"), ["request_id"]).join(measured, cell, "left")
     mirrored = above.selectExpr(

@@ -24,7 +24,10 @@ def stale_quotes(ticks: DataFrame, min_points: int = 10) -> DataFrame:
 
     def run_ends(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
-            *("cid", "date", "price", "position"),
+            "cid",
+            "date",
+            "price",
+            "position",
             "NOT price <=> previous AS opens",
             "if(price <=> next, NULL, struct(date, position, next IS NULL AS ongoing)) AS ending",
         ).where("opens OR ending IS NOT NULL")
@@ -53,6 +56,7 @@ def tick_spikes(ticks: DataFrame, factor: int = 10, min_ticks: int = 3) -> DataF
     days = aggregate(
         dated, company_day, ticks="count(*)", positive="count_if(value > 0)", low="min(value)", high="max(value)"
     )
+    # Values that are not positive sort first, so the median's place is counted back from the end.
     suspect = days.where(f"positive >= {min_ticks} AND high > {factor} * low").selectExpr(
         *company_day, "ticks - positive DIV 2 AS median_position"
     )

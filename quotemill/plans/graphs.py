@@ -5,7 +5,9 @@ folder, so a lost executor costs at most one step. Once the remainder is counted
 `settings.TASK_EDGES`, one task finishes it. Edges are rows with bigint ends ``a`` and ``b``.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from quotemill.plans.skew import join_lookup
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every ``node`` the least node (``component``) and the ``size`` of its connected group."""
-    labels = _component_labels(stage(edges.select("a", "b").where("a != b")), size=None)
+    labels = _component_labels(stage(edges.select("a", "b").where("a != b")))
     labelled = stage(nodes.join(labels, "node", "left").selectExpr("node", "coalesce(label, node) AS label"))
     return Series.split(labelled, ["label"]).attach(component="min(node)", size="count(*)").rows().drop("label")
 
@@ -29,6 +31,8 @@ def spanning_forest(edges: DataFrame, order: Sequence[str]) -> DataFrame:
     """The edges whose ends no chain of earlier edges connects, found by Borůvka's method.
 
     ``order`` names columns that rank the edges without ties, best first. ``a`` and ``b`` are not returned.
+    In each step every node picks its best edge, and the nodes that these connect are merged. That at least
+    halves their number.
     """
     limit = settings.TASK_EDGES.get(edges.sparkSession)
     fields = ", ".join([*order, *(column for column in edges.columns if column not in order)])
@@ -36,33 +40,35 @@ def spanning_forest(edges: DataFrame, order: Sequence[str]) -> DataFrame:
     def best_edges(rows: DataFrame, *keys: str) -> DataFrame:
         return aggregate(rows, [F.expr(key) for key in keys], best=f"min(struct({fields}))").select("best.*")
 
-    edges, forest, size = stage(edges), None, None
-    while size is None or size > limit:
+    edges, size = stage(edges), math.inf
+    forest: list[DataFrame] = []
+    while size > limit:
         ends = edges.selectExpr("*", "explode(array(a, b)) AS node")
         picked, picks = stage_counted(best_edges(ends, "node").distinct())
-        forest = picked if forest is None else forest.unionByName(picked)
+        forest.append(picked)
         merged = _relabel(edges, stage(_component_labels(picked.select("a", "b"), picks)))
         edges, size = stage_counted(best_edges(merged, "least(a, b)", "greatest(a, b)"))
     if size:
-        forest = forest.unionByName(edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(_acyclic, edges.schema))
-    return forest.drop("a", "b")
+        forest.append(edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(_acyclic, edges.schema))
+    return reduce(DataFrame.unionByName, forest).drop("a", "b")
 
 
-def _component_labels(edges: DataFrame, size: int | None) -> DataFrame:
-    """One ``label`` per ``node`` that has an edge, equal exactly within components.
+def _component_labels(edges: DataFrame, size: float = math.inf) -> DataFrame:
+    """One ``label`` per ``node`` that has an edge, equal exactly within components. ``size`` counts the edges.
 
     In each step a node takes the name of the neighbour, or itself, with the least hash. Fresh hashes
     shrink any graph, long chains included, by a constant share per step (Łącki et al., 2018).
     """
     limit = settings.TASK_EDGES.get(edges.sparkSession)
     levels: list[DataFrame] = []
-    while size is None or size > limit:
-        neighbours = edges.selectExpr("explode(array(a, b)) AS node", "explode(array(a, b)) AS other")
-        levels.append(stage(aggregate(neighbours, ["node"], label=f"min_by(other, xxhash64({len(levels)}, other))")))
+    while size > limit:
+        choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        levels.append(stage(aggregate(choices, ["node"], label=f"min_by(other, xxhash64({len(levels)}, other))")))
         merged = _relabel(edges, levels[-1]).selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges, size = stage_counted(merged.distinct())
     if size or not levels:
         levels.append(edges.coalesce(1).mapInArrow(_roots, "node BIGINT, label BIGINT"))
+    # The labels of each level are the nodes of the next, so the last ones are handed back down.
     labels = levels.pop()
     for level in reversed(levels):
         final = labels.selectExpr("node AS label", "label AS final")
@@ -96,6 +102,7 @@ def _link(parents: dict[int, int], batch: pa.RecordBatch) -> list[bool]:
 
 
 def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of the edges, labelled with the root of its tree."""
     parents: dict[int, int] = {}
     for batch in batches:
         _link(parents, batch)
@@ -104,6 +111,7 @@ def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _acyclic(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted edges that close no cycle."""
     parents: dict[int, int] = {}
     for batch in batches:
         yield batch.filter(pa.array(_link(parents, batch), pa.bool_()))

@@ -1,6 +1,6 @@
 """Finding the keys that would overload a task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -27,20 +27,19 @@ _LANES_PER_TASK = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that hold more than one task's share of the rows.
+    """The keys that hold more than one task's share of the rows, as a SQL ``condition`` that is never null.
 
-    A hash collision merely sends an ordinary key down the slower path.
+    Keys are recognised by their hash. A collision merely sends an ordinary key down the slower path.
     """
 
-    fingerprint: str
-    hashes: frozenset[int] = frozenset()
+    condition: str | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.condition is not None
 
     def matches(self) -> Column:
         """True for the rows of a hot key."""
-        return F.expr(f"{self.fingerprint} IN ({', '.join(f'{value}L' for value in sorted(self.hashes))})")
+        return F.expr(self.condition or "false")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -53,20 +52,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     The sample only decides how rows are dealt to tasks. Every row is processed either way.
     """
-    spark, types = rows.sparkSession, dict(rows.dtypes)
+    if estimated_bytes(rows) * _COMPRESSION <= settings.broadcast_limit(rows.sparkSession):
+        return HotKeys()
+    types, leading = dict(rows.dtypes), keys[0]
     fingerprint = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-    if estimated_bytes(rows) * _COMPRESSION <= settings.broadcast_limit(spark):
-        return HotKeys(fingerprint)
-    tasks, large = settings.shuffle_partitions(spark), settings.HOT_KEY_ROWS.get(spark)
-    fraction = min(1.0, _PROBE_ROWS / large)
-    sampled = rows.sample(fraction, seed=0).selectExpr(f"{fingerprint} AS key")
-    # The rollup adds the sample's size, under a null key.
-    busiest = sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1)
-    sizes = {key: count / fraction for key, count in busiest}
-    total = sizes.pop(None, 0)
-    dominant = _DOMINANT_SHARE * max(total, large)
-    threshold = max(total / tasks, min(large, dominant))
-    return HotKeys(fingerprint, frozenset(key for key, size in sizes.items() if size > threshold))
+    identifier = f"`{leading}`" if types[leading] == "bigint" else "NULL"
+    hot = _probe(rows.selectExpr(f"{fingerprint} AS key", f"{identifier} AS id"))
+    if not hot:
+        return HotKeys()
+    condition = f"{fingerprint} IN ({_bigints(hot)})"
+    if None not in hot.values():
+        # Unlike a hash, a list of ids reaches the scan, which can then skip the other companies' pages.
+        condition = f"{identifier} IS NOT NULL AND {identifier} IN ({_bigints(hot.values())}) AND {condition}"
+    return HotKeys(condition)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -124,6 +122,22 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted.join(lookup.withColumn("_lane", F.explode(all_lanes)), [*keys, "_lane"], how).drop("_lane")
 
 
+def _probe(rows: DataFrame) -> dict[int, int | None]:
+    """Each hot ``key`` of the rows, with its ``id``."""
+    tasks, large = settings.shuffle_partitions(rows.sparkSession), settings.HOT_KEY_ROWS.get(rows.sparkSession)
+    fraction = min(1.0, _PROBE_ROWS / large)
+    sizes = rows.sample(fraction, seed=0).rollup("key").agg(F.min("id"), (F.count("*") / fraction).alias("size"))
+    busiest = sizes.orderBy(F.desc("size"), "key").take(tasks + 1)
+    # The rollup's row for the whole table comes first.
+    total = busiest[0].size if busiest else 0
+    threshold = max(total / tasks, min(large, _DOMINANT_SHARE * max(total, large)))
+    return {key: identifier for key, identifier, size in busiest[1:] if size > threshold}
+
+
+def _bigints(values: Iterable[int]) -> str:
+    return ", ".join(f"{value}L" for value in sorted(set(values)))
+
+
 def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``rows`` once and return them with their size in bytes."""
     widths = [f"{8 * (len(rows.columns) + 1)}L"]

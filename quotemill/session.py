@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # The library is correct in any session; these settings only make it faster.
@@ -27,9 +29,12 @@ def derived_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     """A session on the same cluster with the settings of ``spark`` and the given ones; ``spark`` is left as it is."""
     derived = spark.newSession()
     inherited = derived.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            derived.conf.set(key, str(value))
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        # `getOrCreate` lets a running session carry settings that only a new application could apply.
+        with suppress(AnalysisException):
+            derived.conf.set(key, value)
+    for key, value in settings.items():
+        derived.conf.set(key, str(value))
     return derived
 
 

@@ -4,10 +4,13 @@ import bz2
 import gzip
 import io
 import pickle
+from datetime import date, time, timedelta, tzinfo
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pandas.api.extensions import ExtensionArray, ExtensionDtype
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +22,31 @@ FEED = "snapshots"
 
 _COLUMNS = schema(symbol=TEXT, name=TEXT, last=TEXT, volume=NUMBER)
 
-# A pickle can call anything it names. These are the names, by package, that pickled frames are made of.
+# A pickle can call anything it names. It may name these, by package, and those packages' `_DATA_CLASSES`.
 _FRAME_PARTS = {
     "pandas": """
-        DataFrame Series BlockManager SingleBlockManager new_block _unpickle_block
-        Index RangeIndex MultiIndex DatetimeIndex CategoricalIndex _new_Index _new_DatetimeIndex
-        Categorical DatetimeArray TimedeltaArray BooleanArray IntegerArray FloatingArray
-        StringArray ArrowStringArray __pyx_unpickle_NDArrayBacked
-        CategoricalDtype DatetimeTZDtype BooleanDtype Int32Dtype Int64Dtype Float32Dtype Float64Dtype StringDtype
-        NA _nat_unpickle __nat_unpickle _unpickle_timestamp
+        BlockManager SingleBlockManager new_block _unpickle_block __pyx_unpickle_NDArrayBacked
+        __pyx_unpickle_IntervalMixin _new_Index _new_DatetimeIndex _new_IntervalIndex _new_PeriodIndex
+        IntIndex BlockIndex NA _nat_unpickle __nat_unpickle _unpickle_timestamp _timedelta_unpickle
     """.split(),
-    "numpy": "ndarray dtype scalar _reconstruct _frombuffer".split(),
-    "pyarrow": "_restore_array py_buffer type_for_alias chunked_array".split(),
-    "builtins": "slice bytes bytearray set frozenset complex".split(),
-    "__builtin__": "slice bytes bytearray set frozenset complex".split(),
-    "datetime": "date time datetime timedelta timezone".split(),
-    "decimal": ["Decimal"],
-    "pytz": ["_p", "_UTC"],
+    "numpy": ["ndarray", "scalar", "_reconstruct", "_frombuffer"],
+    "pyarrow": ["_restore_array", "py_buffer", "type_for_alias", "chunked_array"],
+    "builtins": [],
+    "__builtin__": [],
+    "collections": [],
+    "datetime": [],
+    "decimal": [],
+    "pytz": ["_p", "_UTC", "FixedOffset"],
     "_codecs": ["encode"],
 }
 
+# Classes whose instances, and those of their subclasses, only hold values.
+_DATA_CLASSES = (
+    (pd.DataFrame, pd.Series, pd.Index, ExtensionArray, ExtensionDtype, pd.offsets.BaseOffset, pd.Period, pd.Interval),
+    (np.dtype, np.generic, date, time, timedelta, tzinfo, Decimal),
+    (slice, range, bytes, bytearray, set, frozenset, dict, complex),
+)
+
 
 def decode_snapshots(files: DataFrame) -> DecodedFeed:
     """Decode delivered quote files into rows of ``path``, ``date``, ``symbol``, ``name``, ``last`` and ``volume``.
@@ -52,13 +60,17 @@ def decode_snapshots(files: DataFrame) -> DecodedFeed:
 class _FrameUnpickler(pickle.Unpickler):
     """Refuses pickles that name anything but the parts of a frame."""
 
-    def find_class(self, module: str, name: str):
+    def find_class(self, module: str, name: str) -> object:
         if module == "pandas.core.indexes.numeric":
             # Files written before pandas 2 name index classes that have since been merged.
             return pd.Index
-        if name not in _FRAME_PARTS.get(module.partition(".")[0], ()):
-            raise pickle.UnpicklingError(f"{module}.{name} is not part of a frame")
-        return super().find_class(module, name)
+        package = module.partition(".")[0]
+        # Importing a package's `__main__` would run its command line.
+        if package in _FRAME_PARTS and not module.endswith("__main__"):
+            found = super().find_class(module, name)
+            if name in _FRAME_PARTS[package] or (isinstance(found, type) and issubclass(found, _DATA_CLASSES)):
+                return found
+        raise pickle.UnpicklingError(f"{module}.{name} is not part of a frame")
 
 
 def _read_quotes(path: str, content: bytes) -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from quotemill.functions.aggregates import aggregate
-from quotemill.plans.scratch import stage, stage_counted
+from quotemill.plans.scratch import stage, stage_counted, stage_measured
 from quotemill.plans.skew import join_lookup
 from quotemill.schemas import TIME, schema
 from quotemill.sources.changes import Change
@@ -34,10 +34,15 @@ class History:
     def record(self, warehouse: Warehouse, change: Change, arrived: DataFrame) -> DataFrame:
         """Store the arrived rows, and return each touched key with the earliest date (``since``) that came for it."""
         known = aggregate(warehouse.read(self._starts), [self.key], first_date="min(first_date)")
-        touched = stage(aggregate(arrived, [self.key], since="min(date)").join(known, self.key, "left"))
-        earlier = touched.where("first_date IS NULL OR since < first_date")
+        starts_earlier = "first_date IS NULL OR since < first_date"
+        touched, counts = stage_measured(
+            aggregate(arrived, [self.key], since="min(date)").join(known, self.key, "left"),
+            new_starts=f"count_if({starts_earlier})",
+        )
         change.append(self.table, arrived)
-        change.append(self._starts, earlier.selectExpr(self.key, "since AS first_date"))
+        # Most batches bring no new key, and every later batch would have to open their empty file.
+        if counts["new_starts"]:
+            change.append(self._starts, touched.where(starts_earlier).selectExpr(self.key, "since AS first_date"))
         return touched
 
     def context(self, warehouse: Warehouse, touched: DataFrame, dates_before: int) -> DataFrame:

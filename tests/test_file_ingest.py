@@ -55,6 +55,29 @@ def test_numeric_prices_become_plain_text_and_other_columns_are_ignored(spark, t
     ]
 
 
+def test_frames_are_read_whatever_else_they_hold_and_however_they_were_pickled(spark, tmp_path):
+    quotes = pd.DataFrame([QUOTE] * 2, columns=["symbol", "name", "last", "volume"]).assign(
+        small=pd.array([1, None], "UInt8"),
+        month=pd.period_range("2024-01", periods=2, freq="M"),
+        band=pd.interval_range(0, 2),
+        sparse=pd.arrays.SparseArray([0, 1]),
+        text=pd.array(["a", None], "string[pyarrow]"),
+        mixed=[pd.Timedelta(1), pd.Timestamp("2024-01-01", tz="Europe/Paris")],
+    )
+    quotes.index = pd.date_range("2024-01-01", periods=2)
+    files = {f"{protocol} {STAMP}": pickle.dumps(quotes, protocol) for protocol in (2, 3, 4, 5)}
+    decoded = decode_snapshots(read_delivery(spark, write_files(tmp_path / "feed", files)))
+    assert tuples(decoded.rejects) == []
+    assert tuples(decoded.rows.drop("path", "date")) == [QUOTE] * 8
+
+
+def test_a_pickle_cannot_call_the_functions_of_an_allowed_package(spark, tmp_path):
+    named = [("builtins", "eval"), ("pandas", "read_pickle"), ("numpy", "memmap"), ("numpy.f2py.__main__", "dtype")]
+    files = {f"{name} {STAMP}": f"c{module}\n{name}\n.".encode() for module, name in named}
+    rejects = decode_snapshots(read_delivery(spark, write_files(tmp_path / "feed", files))).rejects.collect()
+    assert [reject.detail.endswith("is not part of a frame") for reject in rejects] == [True] * len(named)
+
+
 def test_bad_quote_files_are_rejected_and_spare_the_others(spark, tmp_path, caplog):
     class Trap:
         def __reduce__(self):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import charts
 from quotemill.operators.requests import Selection
+from quotemill.plans.series import Series
 from quotemill.queries.catalog import QUERIES
 from quotemill.session import derived_session
 from quotemill.sources.datasets import read_table, read_tables
@@ -56,6 +57,11 @@ def test_one_chart_scans_one_table_with_its_filter_pushed_down(spark, sample_dir
     assert "ReadSchema: struct<date:timestamp_ntz,cid:bigint,value:double>" in plan
 
 
+def test_the_rows_of_a_hot_company_are_picked_by_the_scan(at_scale, awkward_dir, explain):
+    series = Series.split(read_table(at_scale, awkward_dir, "stocks"), ["cid"])
+    assert "EqualTo(cid,0)" in re.search("PushedFilters: (.*)", explain(series.hot))[1]
+
+
 def test_all_pairs_shuffle_the_ticks_once_then_their_captures_then_the_result(spark, sample_dir, explain):
     plan = explain(QUERIES["correlation_all_pairs"](spark, sample_dir))
     assert re.findall(r"^Arguments: hashpartitioning\((\w+)", plan, re.MULTILINE)[::2] == ["date", "cid_a"]
