@@ -22,7 +22,7 @@ def moving_statistics(column: str, window: WindowSpec, length: int = BAND_LENGTH
     """``sma`` and sample ``deviation`` of the last ``length`` rows; null unless all of them have a value.
 
     Spark adds up every frame afresh. With NaN in place of null, a gap blanks its frames by itself, and
-    neither a count nor a null check is paid for each addition, which more than halves the cost.
+    neither a count nor a null check is paid for each addition.
     """
     frame = window.rowsBetween(1 - length, 0)
     value = F.coalesce(column, F.lit(math.nan))

@@ -81,6 +81,8 @@ def _read_quotes(path: str, content: bytes) -> dict:
     frame = _FrameUnpickler(io.BytesIO(content)).load()
     if not isinstance(frame, pd.DataFrame):
         raise TypeError(f"expected a frame, found {type(frame).__name__}")
+    if missing := [name for name in _COLUMNS.names if name not in frame.columns]:
+        raise ValueError(f"the frame has no column {', '.join(missing)}")
     columns = {name: [_as_text(cell) for cell in frame[name].array] for name in ("symbol", "name", "last")}
     volume = pd.to_numeric(frame["volume"], errors="coerce").to_numpy(float, na_value=np.nan)
     return columns | {"volume": pa.array(volume, from_pandas=True)}

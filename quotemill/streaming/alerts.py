@@ -1,5 +1,7 @@
 """Alerts on live ticks. Late data may add, change or withdraw them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from quotemill.functions.aggregates import aggregate, extend
@@ -30,7 +32,13 @@ RANGE_VIOLATIONS = Table(
     grain="day",
 )
 
-_BAND_TICKS = History(Table("band_alert_ticks", PRICED_TICKS, order=("cid", "date"), grain="day"), key="cid")
+# At one capture in ten minutes, four hours hold a whole band.
+_BAND_TICKS = History(
+    Table("band_alert_ticks", PRICED_TICKS, order=("cid", "date"), grain="day"),
+    key="cid",
+    first_reach=timedelta(hours=4),
+)
+
 _RANGE_TICKS = Table("range_check_ticks", PRICED_TICKS, order=("cid", "date"), grain="day")
 _RANGE_BARS = Table(
     "range_check_bars",

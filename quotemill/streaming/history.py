@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.aggregates import aggregate
@@ -14,17 +15,20 @@ from quotemill.sources.changes import Change
 from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import Warehouse
 
-# How far back the search for earlier rows goes at first, and by what factor it widens for the keys that need more.
-_FIRST_REACH_DAYS = 5
+# The factor by which the search for earlier rows widens for the keys that need more.
 _WIDENING = 8
 
 
 @dataclass(frozen=True)
 class History:
-    """Everything that a stream has received, stored by date, and each key's first date beside it."""
+    """Everything that a stream has received, stored by date, and each key's first date beside it.
+
+    ``first_reach`` is how far back a live key's neighbours usually lie. It decides only how much is read at first.
+    """
 
     table: Table
     key: str
+    first_reach: timedelta = timedelta(days=5)
 
     @property
     def _starts(self) -> Table:
@@ -48,20 +52,20 @@ class History:
     def context(self, warehouse: Warehouse, touched: DataFrame, dates_before: int) -> DataFrame:
         """The touched keys' stored rows from at least ``dates_before`` distinct dates before ``since`` onwards.
 
-        Live keys find those dates in the last few days. Older periods are read only for a key that
+        Live keys find those dates within the first reach. Older periods are read only for a key that
         has too few there and is known to go back further, such as a share that resumes after a halt.
         """
         found = warehouse.read_periods(self.table, [])
         waiting = touched.where("first_date IS NOT NULL")
         since = earliest(waiting, "since") if warehouse.exists(self.table) else None
-        reach = _FIRST_REACH_DAYS
+        reach = self.first_reach
         while since is not None:
-            horizon = f"since - INTERVAL {reach} DAYS"
-            recent = warehouse.read(self.table, start=since - min(timedelta(days=reach), since - datetime.min))
-            rows = stage(join_lookup(recent, waiting, [self.key]).where(f"date >= {horizon}"))
+            horizon = F.col("since") - F.lit(reach)
+            recent = warehouse.read(self.table, start=since - min(reach, since - datetime.min))
+            rows = stage(join_lookup(recent, waiting, [self.key]).where(F.col("date") >= horizon))
             counts = aggregate(rows.where("date < since"), [self.key], dates="count(DISTINCT date)")
             short = waiting.join(counts, self.key, "left").where(f"coalesce(dates, 0) < {dates_before}").drop("dates")
-            waiting, remaining = stage_counted(short.where(f"first_date < {horizon}"))
+            waiting, remaining = stage_counted(short.where(F.col("first_date") < horizon))
             settled = join_lookup(rows, waiting.select(self.key), [self.key], "left_anti") if remaining else rows
             found = found.unionByName(settled.select(*found.columns))
             since = earliest(waiting, "since") if remaining else None

@@ -1,8 +1,11 @@
 """A warehouse's life, through the command line. The feed files are made up for the test."""
 
 import io
+import re
+from pathlib import Path
 
 from quotemill import cli
+from quotemill.queries.catalog import QUERIES
 from quotemill.sources.database import configured_database
 from tests.building import quote_file, tab_separated, write_files
 
@@ -55,3 +58,8 @@ def test_a_named_query_can_be_written_to_a_folder(spark, awkward_dir, tmp_path):
     )
     assert cli.run(spark, options) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 11
+
+
+def test_the_documentation_lists_exactly_the_named_queries():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(QUERIES)
