@@ -22,7 +22,7 @@ from quotemill.plans.skew import join_lookup
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every ``node`` the least node (``component``) and the ``size`` of its connected group."""
-    labels = _component_labels(stage(edges.select("a", "b").where("a != b")))
+    labels = component_labels(stage(edges.select("a", "b").where("a != b")))
     labelled = stage(nodes.join(labels, "node", "left").selectExpr("node", "coalesce(label, node) AS label"))
     return Series.split(labelled, ["label"]).attach(component="min(node)", size="count(*)").rows().drop("label")
 
@@ -46,14 +46,14 @@ def spanning_forest(edges: DataFrame, order: Sequence[str]) -> DataFrame:
         ends = edges.selectExpr("*", "explode(array(a, b)) AS node")
         picked, picks = stage_counted(best_edges(ends, "node").distinct())
         forest.append(picked)
-        merged = _relabel(edges, stage(_component_labels(picked.select("a", "b"), picks)))
+        merged = _relabel(edges, stage(component_labels(picked.select("a", "b"), picks)))
         edges, size = stage_counted(best_edges(merged, "least(a, b)", "greatest(a, b)"))
     if size:
         forest.append(edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(_acyclic, edges.schema))
     return reduce(DataFrame.unionByName, forest).drop("a", "b")
 
 
-def _component_labels(edges: DataFrame, size: float = math.inf) -> DataFrame:
+def component_labels(edges: DataFrame, size: float = math.inf) -> DataFrame:
     """One ``label`` per ``node`` that has an edge, equal exactly within components. ``size`` counts the edges.
 
     In each step a node takes the name of the neighbour, or itself, with the least hash. Fresh hashes
