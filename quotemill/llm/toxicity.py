@@ -5,7 +5,8 @@ is their noisy-or, ``1 - prod(1 - p)``. Fitting that to document labels puts the
 them, and the same model then points them out.
 
 A sentence's features are its words and their beginnings, which lets inflected and compound forms share what is learned.
-Weights are never negative, so harmless words cannot be piled onto an insult to hide it.
+Weights are never negative, so harmless words cannot be piled onto an insult to hide it. The logistic curve is shifted
+to give exactly 0 without evidence, so a long clean text does not become toxic by adding up thousands of tiny chances.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,19 +38,22 @@ _FULL_STOP = "。".encode()
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
-# The logit of a sentence without any known feature, before training and when there is nothing to train on.
-_INITIAL_BIAS = -7.0
+# Where on the logistic curve a sentence without evidence lies. Weak evidence counts for little until it adds up.
+_BASE_LOGIT = -4.0
+
+# The share of documents that training expects to be labelled toxic for no reason in their text.
+_LABEL_NOISE = 0.003
+
 _STEPS = 300
-_LEARNING_RATE = 0.08
+_LEARNING_RATE = 0.25
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """A sentence's logit is ``bias`` plus the ``weights`` of the hashed ``features`` of its words."""
+    """A sentence's evidence is the sum of the ``weights`` of the hashed ``features`` of its words."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
 
 def fit_toxicity(
@@ -59,7 +63,7 @@ def fit_toxicity(
     max_documents: int = 20_000,
     max_bytes: int = 2**26,
     max_features: int = 5_000,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -71,21 +75,20 @@ def fit_toxicity(
     the sample to those; only that sparse matrix is collected. ``penalty`` is the L1 cost of a unit of weight.
 
     Null ids, labels and texts teach nothing. Equal texts count once, and conflicting labels count as toxic. Without
-    toxic examples the model scores everything near 0.
+    toxic examples the model scores everything 0.
     """
     known = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).alias("toxic")).dropna()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     with scope(docs.sparkSession):
         sample, toxic, size = _sample(texts, known, max_documents, max_bytes)
         if not toxic:
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), 2 * _INITIAL_BIAS)
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0))
         features = _leaning_features(sample, toxic / (size + 1), max_features)
-        matrix_type = "struct<sentences: bigint, hits: array<struct<sentence: int, feature: int>>>"
-        matrix = per_text(partial(_sparse_rows, features=pd.Index(features)), matrix_type)("text")
-        rows = sample.select("draw", "toxic", matrix.alias("matrix")).select("draw", "toxic", "matrix.*").toArrow()
-    weights, bias = _descend(rows.sort_by("draw").combine_chunks().to_batches()[0], len(features), penalty)
+        hits = per_text(partial(_sparse_rows, features=pd.Index(features)), "array<struct<sentence: int, feature: int>>")
+        rows = sample.select("draw", "toxic", hits("text").alias("hits")).toArrow()
+    weights = _descend(rows.sort_by("draw").combine_chunks().to_batches()[0], len(features), penalty)
     used = weights > 1e-3
-    return ToxicityModel(features[used], weights[used], bias)
+    return ToxicityModel(features[used], weights[used])
 
 
 def score_toxicity(
@@ -157,14 +160,18 @@ class _Sentences:
         return sentences, places[cells]
 
 
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """Each sentence's ``-ln(1 - p)``. In those terms the noisy-or is a sum."""
+    return np.logaddexp(0, _BASE_LOGIT + evidence) - np.logaddexp(0, _BASE_LOGIT)
+
+
 def _scores(model: ToxicityModel, threshold: float, text_column: str) -> Column:
     known = pd.Index(model.features)
 
     def score(texts: pa.Array) -> pa.Array:
         sentences = _Sentences(texts)
         hit_sentences, hit_features = sentences.hits(known)
-        logits = model.bias + np.bincount(hit_sentences, model.weights[hit_features], len(sentences.rows))
-        hazards = np.logaddexp(0, logits)
+        hazards = _hazards(np.bincount(hit_sentences, model.weights[hit_features], len(sentences.rows)))
         chances = -np.expm1(-hazards)
         picked = np.flatnonzero(chances >= threshold)
         offending = structs(start=sentences.starts[picked], stop=sentences.stops[picked], score=chances[picked])
@@ -216,37 +223,28 @@ def _sparse_rows(texts: pa.Array, features: pd.Index) -> pa.Array:
     in_sentence, places = sentences.hits(features)
     within_text = in_sentence - sentences.bounds[sentences.rows[in_sentence]]
     hits = structs(sentence=within_text.astype(np.int32), feature=places.astype(np.int32))
-    return structs(sentences=np.diff(sentences.bounds), hits=lists(hits, np.searchsorted(in_sentence, sentences.bounds)))
+    return lists(hits, np.searchsorted(in_sentence, sentences.bounds))
 
 
-def _descend(rows: pa.RecordBatch, size: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Minimise the noisy-or log loss with Adam.
-
-    A weight is the square of its parameter. That keeps it from going negative, and from a small start lets the few
-    features that explain many labels grow before the many that explain a few by chance.
-    """
+def _descend(rows: pa.RecordBatch, size: int, penalty: float) -> np.ndarray:
+    """Minimise the noisy-or log loss with Adam, cutting the weights off at zero after every step."""
     hits, bounds = flat_lists(rows["hits"])
     hit_rows, features = arrays.owners(bounds), hits.field("feature").to_numpy().astype(np.int64)
     groups = arrays.run_bounds(hit_rows, hits.field("sentence").to_numpy())
     sentences, sentence_rows = arrays.owners(groups), hit_rows[groups[:-1]]
-    blank = rows["sentences"].to_numpy() - np.bincount(sentence_rows, minlength=len(rows))
     toxic = rows["toxic"].to_numpy(zero_copy_only=False)
 
-    def gradient(roots: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentences, (roots**2)[features], len(sentence_rows)))
-        blank_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(sentence_rows, hazards, len(rows)) + blank * blank_hazard
-        by_total = np.where(toxic, -1 / np.expm1(totals.clip(1e-9, 50)), 1)
-        by_logit = by_total[sentence_rows] * -np.expm1(-hazards)
-        by_weight = np.bincount(features, by_logit[sentences], size) + penalty
-        return np.append(2 * roots * by_weight, by_logit.sum() - np.expm1(-blank_hazard) * (by_total @ blank))
-
-    parameters = np.append(np.full(size, 0.01), _INITIAL_BIAS)
-    momentum, energy = np.zeros((2, size + 1))
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        evidence = np.bincount(sentences, weights[features], len(sentence_rows))
+        totals = np.bincount(sentence_rows, _hazards(evidence), len(rows)) + _LABEL_NOISE
+        by_total = np.where(toxic, -1 / np.expm1(totals.clip(max=50)), 1)
+        by_evidence = by_total[sentence_rows] / (1 + np.exp(-_BASE_LOGIT - evidence))
+        return np.bincount(features, by_evidence[sentences], size) + penalty
+
+    weights, momentum, energy = np.zeros((3, size))
     for step in range(1, _STEPS + 1):
-        slope = gradient(parameters[:-1], parameters[-1])
-        # All weights share one step size; one each would let rare features catch up with the telling ones.
-        squares = np.append(np.full(size, np.max(slope[:-1] ** 2, initial=0)), slope[-1] ** 2)
-        momentum, energy = 0.9 * momentum + 0.1 * slope, 0.98 * energy + 0.02 * squares
-        parameters -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.98**step)) + 1e-9)
-    return parameters[:-1] ** 2, float(parameters[-1])
+        slope = gradient(weights)
+        momentum, energy = 0.9 * momentum + 0.1 * slope, 0.9 * energy + 0.1 * slope**2
+        rate = _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS))
+        weights = (weights - rate * momentum / (np.sqrt(energy * (1 - 0.9**step)) + 1e-9)).clip(0)
+    return weights
