@@ -1,26 +1,25 @@
 """Document fingerprints by consistent weighted sampling (Ioffe, 2010), in built-in SQL functions only.
 
 A text is a bag of words, each weighted by its count S. For every sample a word draws r and c from Gamma(2, 1) and b
-from U(0, 1), seeded by the word alone, and gets the level ``t = floor(ln S / r + b)`` and the key
-``ln a = ln c - r (t - b + 1)``. The sample is the word with the least key together with its level. Two texts have the
-same sample with probability ``sum(min(S, S')) / sum(max(S, S'))``, their generalised Jaccard similarity.
+from U(0, 1), decided by the word alone, and gets the level ``t = floor(ln S / r + b)`` and the key
+``ln c - r (t - b + 1)``. The sample is the least key, which stands for its word and level. Two texts have the same
+sample with probability ``sum(min(S, S')) / sum(max(S, S'))``, their generalised Jaccard similarity.
+
+Drawing anew for every word of every text would spend nine tenths of the time on logarithms. The draws are made once
+instead, in two pools of fixed size, and a word's hash picks its row of each.
 """
 
-import random
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import unboxed
-
-# Each sample is printed as so many hexadecimal digits.
+# Each sample is printed as so many hexadecimal digits of its hash.
 _DIGITS = 6
-_TAG_BITS = 4 * _DIGITS
 
-# The least a of a text is exponential, with its total weight as the rate. It exceeds this many times its mean with a
-# chance of 1e-11, far below that of two tags colliding, so words that are certain to lie beyond need no logarithms.
-_HORIZON = 25
+# A pool has 2 ** 14 rows, so two words share all their draws once in 268 million. With 64 samples both take 13 MB.
+_POOL_BITS = 14
+_MAX_SAMPLES = 1024
 
 
 def fingerprint_texts(
@@ -28,57 +27,60 @@ def fingerprint_texts(
 ) -> DataFrame:
     """One row per distinct ``keys`` and text, holding the keys and the ``fingerprint`` of the whole text.
 
-    Words lie between white space, and case is ignored. Texts that are null or have no word share the fingerprint of
-    all zeros. Null keys are keys like any other, rows equal in keys and text give one row, and an empty table none.
+    Words lie between white space, and case is ignored. Texts that are null or have no word share one fingerprint.
+    Null keys are keys like any other, rows equal in keys and text give one row, and an empty table gives none.
 
     Words are counted within their row and samples are reduced before the shuffle, which carries one row per text.
     Beyond some 90 ``samples``, raise ``spark.sql.codegen.maxFields`` to keep the work compiled.
     """
-    if samples < 1:
-        raise ValueError(f"samples must be at least 1, got {samples}")
-    texts = docs.select(F.struct(*keys).alias("row"), F.coalesce(text_column, F.lit("")).alias("text"))
-    draws = random.Random(seed)
-    winners = [F.expr(f"min({_contender(draws)}) AS s{sample}") for sample in range(samples)]
-    sampled = _weighted_terms(texts).groupBy(*(F.col("row")[key].alias(f"k{n}") for n, key in enumerate(keys)), "variant")
-    tags = f"transform(array({', '.join(f's{sample}' for sample in range(samples))}), s -> {_printed('s')})"
-    rows = sampled.agg(*winners).select(
-        F.struct(*(F.col(f"k{n}").alias(key) for n, key in enumerate(keys))).alias("row"),
-        F.expr(f"lower(array_join({tags}, '')) AS fingerprint"),
+    if not 1 <= samples <= _MAX_SAMPLES:
+        raise ValueError(f"samples must be between 1 and {_MAX_SAMPLES}, got {samples}")
+    names = {f"key{number}": key for number, key in enumerate(keys)}
+    text = F.coalesce(text_column, F.lit("")).alias("text")
+    terms = _weighted_terms(docs.select(text, *(F.col(key).alias(name) for name, key in names.items())))
+    for place, pool in enumerate(_pools(docs.sparkSession, samples, seed)):
+        row = F.shiftright("term", place * _POOL_BITS).bitwiseAND(2**_POOL_BITS - 1)
+        terms = terms.withColumn("row", row).join(F.broadcast(pool), "row", "left")
+
+    least_keys = ", ".join(
+        f"min(log_c[{n}] - r[{n}] * (floor(log_weight / r[{n}] + b[{n}]) + 1D - b[{n}]))" for n in range(samples)
+    )
+    sampled = terms.groupBy(*names, "variant").agg(F.expr(f"array({least_keys}) AS samples"))
+    digits = f"transform(samples, key -> lpad(hex(xxhash64(key) & {16**_DIGITS - 1}), {_DIGITS}, '0'))"
+    return sampled.select(
+        *(F.col(name).alias(key) for name, key in names.items()),
+        F.expr(f"lower(array_join({digits}, '')) AS fingerprint"),
     )
-    return unboxed(rows, fingerprint=F.col("fingerprint"))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of samples in which two fingerprints agree: an estimate of generalised Jaccard similarity."""
-    samples = [F.regexp_extract_all(side, F.lit(f".{{{_DIGITS}}}"), 0) for side in (left, right)]
-    return F.try_divide(F.size(F.filter(F.zip_with(*samples, lambda a, b: a == b), lambda same: same)), F.size(samples[0]))
+    ours, theirs = (F.regexp_extract_all(side, F.lit("." * _DIGITS), 0) for side in (left, right))
+    return F.try_divide(F.size(F.array_remove(F.zip_with(ours, theirs, lambda a, b: a == b), False)), F.size(ours))
 
 
 def _weighted_terms(texts: DataFrame) -> DataFrame:
-    """One row per text and hashed ``term``, with its ``weight``. A text without words has one row of nulls."""
-    words = r"array_remove(split(translate(lower(text), '\t\n\u000B\u000C\r', '     '), ' '), '')"
-    sorted_terms = texts.selectExpr(
-        "row", "xxhash64(text) AS variant", f"sort_array(transform({words}, word -> xxhash64(word))) AS terms"
+    """One row per text and hashed ``term``, with its ``log_weight``, and one without a term for every text."""
+    words = r"array_remove(split(lower(text), '\\s'), '')"
+    terms = f"sort_array(transform({words}, word -> xxhash64(word))) AS terms"
+    # Equal terms are adjacent, so a term's count is the distance between two of the places where they change.
+    edges = "filter(sequence(0, size(terms)), i -> i = 0 OR NOT get(terms, i - 1) <=> get(terms, i)) AS edges"
+    runs = texts.selectExpr("* EXCEPT (text)", "xxhash64(text) AS variant", terms).selectExpr("*", edges)
+    return runs.selectExpr("*", "posexplode_outer(edges) AS (run, edge)").selectExpr(
+        "* EXCEPT (terms, edges, run, edge)",
+        "get(terms, edge - 1) AS term",
+        "ln(edge - get(edges, run - 1)) AS log_weight",
     )
-    # Equal terms are adjacent, so a term's count is the distance between the ends of two runs.
-    ends = "filter(transform(terms, (term, i) -> if(term <=> get(terms, i + 1), 0, i + 1)), end -> end > 0)"
-    runs = sorted_terms.selectExpr("*", f"{ends} AS ends").selectExpr("*", "posexplode_outer(ends) AS (run, end)")
-    weighted = runs.selectExpr(
-        "row", "variant", "terms[end - 1] AS term", "end - coalesce(get(ends, run - 1), 0) AS weight", "size(terms) AS total"
-    )
-    return weighted.selectExpr("*", "ln(weight) AS log_weight", f"{_HORIZON}D * weight / greatest(total, 1) AS reach")
 
 
-def _contender(draws: random.Random) -> str:
-    """A term's key for one sample, in the high bits of a number whose low bits are a hash of the term and its level."""
-    u1, u2, u3, u4, b = (f"(hash(term ^ {draws.getrandbits(63)}L) * {2.0**-32}D + {0.5 + 2.0**-33}D)" for _ in range(5))
-    r = f"-ln({u1} * {u2})"
-    level = f"if(weight = 1, 0L, floor(log_weight / {r} + {b}))"
-    key = f"ln(-ln({u3} * {u4})) - {r} * ({level} - {b} + 1)"
-    packed = f"shiftleft(floor(({key}) * {2**30}), {_TAG_BITS}) | (xxhash64(term, {level}) & {2**_TAG_BITS - 1})"
-    # Since t <= ln S / r + b and c >= 1 - u3 u4, a is at least u1 u2 (1 - u3 u4) / S.
-    return f"if({u1} * {u2} * (1 - {u3} * {u4}) <= reach, {packed}, NULL)"
+def _pools(spark: SparkSession, samples: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with one draw per sample: of ``r`` in the first pool, and of ``log_c`` and ``b`` in the second."""
+    u1, u2, u3, u4, u5 = (
+        f"((shiftrightunsigned(xxhash64({seed}L, {stream}, row, sample), 12) + 0.5D) / {2**52})" for stream in range(5)
+    )
 
+    def pool(**draws: str) -> DataFrame:
+        lists = (f"transform(sequence(1, {samples}), sample -> float({sql})) AS {name}" for name, sql in draws.items())
+        return spark.range(2**_POOL_BITS).toDF("row").selectExpr("row", *lists)
 
-def _printed(sample: str) -> str:
-    return f"lpad(hex(coalesce({sample}, 0) & {2**_TAG_BITS - 1}), {_DIGITS}, '0')"
+    return pool(r=f"-ln({u1} * {u2})"), pool(log_c=f"ln(-ln({u3} * {u4}))", b=u5)
