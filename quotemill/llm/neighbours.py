@@ -10,13 +10,13 @@ Both are rounds of Spark joins, each written to the shared folder. No task holds
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill import settings
@@ -54,7 +54,7 @@ def build_index(
     rows: DataFrame,
     *,
     degree: int = 32,
-    tolerance: float = 0.1,
+    tolerance: float = 0.15,
     max_rounds: int = 20,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -80,15 +80,15 @@ def search(
     index: NeighbourIndex,
     k: int,
     *,
-    beam: int = 192,
+    beam: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``score`` is the inner product of the original vectors in double precision, and ties go to the smaller id. Rows
-    with the query's own id are left out. A search keeps its ``beam`` best nodes, and expands a third of them per round;
-    a wider beam finds more of the true neighbours.
+    with the query's own id are left out. A search keeps and expands its ``beam`` best nodes, by default 16 for each
+    doubling of the index. A wider beam finds more of the true neighbours.
 
     Queries that could not be indexed give no rows, and neither does an empty index. Repeated rows count once, and an
     id with several vectors counts with its best score, on either side.
@@ -96,7 +96,7 @@ def search(
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     asked = _usable(queries, id_column, vector_column).distinct()
-    found = _walk(asked.select("vector").distinct(), index, max(beam, k + 1))
+    found = _walk(asked.select("vector").distinct(), index, max(beam or 16 * index.size.bit_length(), k + 1))
     nearest = found.selectExpr("vector", f"inline(slice(beam, 1, {2 * k + 1}))")
     # A node with many copies can only place its first few.
     members = _best(index.members.distinct(), "vector", k + 1, "id").join(index.graph, "vector")
@@ -112,7 +112,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return named.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
-def _best(rows: DataFrame, key: str, count: int, *order) -> DataFrame:
+def _best(rows: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, so a hot key is harmless."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
@@ -145,7 +145,8 @@ def _descend(nodes: DataFrame, size: int, dimensions: int, degree: int, toleranc
     graph = drawn.selectExpr("*", "array_repeat(float('-inf'), size(near)) AS scores")
     blocks = _blocks(nodes, size * 2 * degree * dimensions)
     for turn in range(max_rounds):
-        offers = _introduce(graph, _circles(graph, degree, F.xxhash64("node", "admirer", F.lit(turn))), blocks, degree, dimensions)
+        circles = _circles(graph, degree, F.xxhash64("node", "admirer", F.lit(turn)))
+        offers = _introduce(graph, circles, blocks, degree, dimensions)
         offered = aggregate(offers, ["node"], offers="collect_list(struct(near, scores))")
         improved = graph.join(offered, "node", "left").mapInArrow(
             partial(_keep_best, degree=degree),
@@ -159,7 +160,7 @@ def _descend(nodes: DataFrame, size: int, dimensions: int, degree: int, toleranc
     return circles.join(nodes, "node").selectExpr("node", "vector", links)
 
 
-def _circles(graph: DataFrame, degree: int, preference) -> DataFrame:
+def _circles(graph: DataFrame, degree: int, preference: Column) -> DataFrame:
     """Each node's ``circle``: itself, its near nodes, and up to ``degree`` of the nodes that it is near to."""
     edges = graph.selectExpr("node AS admirer", "inline(arrays_zip(near, scores)) AS (node, score)")
     admirers = aggregate(_best(edges, "node", degree, preference, "admirer"), ["node"], admirers="collect_list(admirer)")
@@ -169,17 +170,18 @@ def _circles(graph: DataFrame, degree: int, preference) -> DataFrame:
 
 def _introduce(graph: DataFrame, circles: DataFrame, blocks: int, degree: int, dimensions: int) -> DataFrame:
     """Join each block of circles with the vectors of its members, which travel once per block, and compare them."""
-    circles = stage(circles).withColumn("block", F.col("node") % blocks)
+    circles = stage(circles).withColumn("block", (F.col("node") % blocks).cast("int"))
     wanted = circles.select("block", F.explode("circle").alias("node")).distinct()
     members = graph.selectExpr("node", "vector", f"coalesce(get(scores, {degree - 1}), float('-inf')) AS worst")
 
     def compare(circles: pa.Table, members: pa.Table) -> pa.Table:
         return _offers(circles["circle"].combine_chunks(), members.sort_by("node"), degree, dimensions)
 
-    # Fresh names keep Spark from mistaking the two sides' common origin for an ambiguity.
+    # A fresh name keeps Spark from mistaking the two sides' common origin for an ambiguity.
     fetched = wanted.join(members, "node").withColumnRenamed("block", "target")
-    sides = circles.repartition(4 * blocks, "block").groupBy("block"), fetched.repartition(4 * blocks, "target").groupBy("target")
-    return sides[0].cogroup(sides[1]).applyInArrow(compare, "node BIGINT, near ARRAY<BIGINT>, scores ARRAY<FLOAT>")
+    by_block = circles.repartitionById(blocks, "block").groupBy("block")
+    met = by_block.cogroup(fetched.repartitionById(blocks, "target").groupBy("target"))
+    return met.applyInArrow(compare, "node BIGINT, near ARRAY<BIGINT>, scores ARRAY<FLOAT>")
 
 
 def _offers(circles: pa.Array, members: pa.Table, degree: int, dimensions: int) -> pa.Table:
@@ -264,27 +266,23 @@ def _walk(vectors: DataFrame, index: NeighbourIndex, width: int) -> DataFrame:
         hits = aggregate(_score(asking, index, blocks, width), ["query"], hits="flatten(collect_list(hits))")
         beam = f"slice(sort_array(concat(beam, coalesce(hits, array()))), 1, {width}) AS beam"
         merged = searches.join(hits, "query", "left").selectExpr("query", "vector", "expanded", beam)
-        opened = merged.selectExpr("*", f"slice(array_except(beam.node, expanded), 1, {math.ceil(width / 3)}) AS open")
+        opened = merged.selectExpr("*", "array_except(beam.node, expanded) AS open")
         state, progress = stage_measured(opened, running="count_if(size(open) > 0)")
         finished.append(state.where("size(open) = 0"))
         if not progress["running"]:
-            return _union(finished)
+            return reduce(DataFrame.union, finished)
         reached = state.select("query", F.explode("open").alias("node")).join(graph, "node")
         frontiers = aggregate(reached, ["query"], frontier="flatten(collect_list(links))")
         searches = state.withColumn("expanded", F.concat("expanded", "open")).join(frontiers, "query")
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return frames[0] if len(frames) == 1 else frames[0].union(_union(frames[1:]))
-
-
 def _score(asking: DataFrame, index: NeighbourIndex, blocks: int, width: int) -> DataFrame:
     """For each query and block, its best ``hits`` there among the ``frontier`` nodes that are within ``worst``."""
-    schema = f"{asking.drop('frontier').schema.toDDL()}, block BIGINT, nodes ARRAY<BIGINT>"
+    schema = f"{asking.drop('frontier').schema.toDDL()}, block INT, nodes ARRAY<BIGINT>"
     requests = asking.mapInArrow(partial(_requests, blocks=blocks), schema)
-    stored = index.graph.selectExpr("vector", f"node % {blocks} AS block", "array(node) AS nodes")
+    stored = index.graph.selectExpr("vector", f"int(node % {blocks}) AS block", "array(node) AS nodes")
     # Nulls sort first, so each block's vectors, which have no query, arrive ahead of the requests for them.
-    dealt = requests.unionByName(stored, allowMissingColumns=True).repartition(4 * blocks, "block")
+    dealt = requests.unionByName(stored, allowMissingColumns=True).repartitionById(blocks, "block")
     return dealt.sortWithinPartitions("block", "query").mapInArrow(
         partial(_answers, blocks=blocks, rows=index.size // blocks + 1, dimensions=index.dimensions, width=width),
         "query BIGINT, hits ARRAY<STRUCT<distance: DOUBLE, node: BIGINT>>",
@@ -299,8 +297,8 @@ def _requests(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.Rec
             order = np.argsort(keys)
             groups = arrays.run_bounds(keys[order])
             rows, targets = np.divmod(keys[order[groups[:-1]]], blocks)
-            asked = batch[part].drop_columns("frontier").take(rows)
-            yield asked.append_column("block", targets).append_column("nodes", lists(nodes.take(order), groups))
+            asked = batch[part].drop_columns("frontier").take(rows).append_column("block", targets.astype(np.int32))
+            yield asked.append_column("nodes", lists(nodes.take(order), groups))
 
 
 def _answers(
