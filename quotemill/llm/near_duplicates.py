@@ -175,7 +175,8 @@ def _links_to_centres(members: DataFrame, nodes: DataFrame, sets: DataFrame, lik
 
 def _both_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     for side in "ab":
-        pairs = pairs.join(nodes.selectExpr(f"node AS {side}", *(f"`{name}` AS {side}_{name}" for name in columns)), side)
+        renamed = (f"`{name}` AS {side}_{name}" for name in columns)
+        pairs = pairs.join(nodes.selectExpr(f"node AS {side}", *renamed), side)
     return pairs
 
 
@@ -196,7 +197,8 @@ def _links_across_components(members: DataFrame, sets: DataFrame, likeness: Like
     held = sets.selectExpr("node", "label", "set", "explode(sequence(0, int(size) - 1)) AS place")
     held = held.selectExpr("node", "label", "xxhash64(substring(set, 8 * place + 1, 8)) AS shingle")
     spread = stage(_spanning_components(held, "shingle"))
-    shared = aggregate(held.join(spread, "shingle"), ["node"], shared="count(*)").join(sets.drop("set", "label"), "node")
+    shared = aggregate(held.join(spread, "shingle"), ["node"], shared="count(*)")
+    shared = shared.join(sets.select("node", "size"), "node")
     hopeful = shared.where(likeness.reached(F.col("shared"), F.col("size"), F.col("shared")))
     hopeful = stage(unsettled.join(hopeful, "node"))
     # At best a node has all these shingles in common with a partner, and that partner is the bucket's smallest set.

@@ -113,7 +113,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _best(rows: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
-    """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, so a hot key is harmless."""
+    """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, which tames hot keys."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
@@ -163,7 +163,8 @@ def _descend(nodes: DataFrame, size: int, dimensions: int, degree: int, toleranc
 def _circles(graph: DataFrame, degree: int, preference: Column) -> DataFrame:
     """Each node's ``circle``: itself, its near nodes, and up to ``degree`` of the nodes that it is near to."""
     edges = graph.selectExpr("node AS admirer", "inline(arrays_zip(near, scores)) AS (node, score)")
-    admirers = aggregate(_best(edges, "node", degree, preference, "admirer"), ["node"], admirers="collect_list(admirer)")
+    admirers = _best(edges, "node", degree, preference, "admirer")
+    admirers = aggregate(admirers, ["node"], admirers="collect_list(admirer)")
     circle = "sort_array(array_union(array_append(near, node), coalesce(admirers, array()))) AS circle"
     return graph.join(admirers, "node", "left").selectExpr("node", circle)
 
@@ -214,7 +215,7 @@ def _offers(circles: pa.Array, members: pa.Table, degree: int, dimensions: int)
 
 
 def _top(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    """The places of each owner's ``count`` best distinct others, by owner and best first. Of repeats, the first counts."""
+    """The places of each owner's ``count`` best others, by owner and best first. Of repeats, the first counts."""
     pairs = owners.astype(np.int64) * (int(others.max(initial=0)) + 1) + others
     distinct = np.unique(pairs, return_index=True)[1]
     # With the lower bits of the positive ones flipped, floats sort as unsigned integers from the greatest down.
@@ -256,7 +257,8 @@ def _walk(vectors: DataFrame, index: NeighbourIndex, width: int) -> DataFrame:
     graph = index.graph
     blocks = _blocks(graph, index.size * index.dimensions)
     entries = f"array_union({_random_nodes('vector', width, index.size)}, coalesce(links, array())) AS frontier"
-    started = vectors.join(graph, "vector", "left").selectExpr("monotonically_increasing_id() AS query", "vector", entries)
+    placed = vectors.join(graph, "vector", "left")
+    started = placed.selectExpr("monotonically_increasing_id() AS query", "vector", entries)
     empty_beam = "CAST(array() AS array<struct<distance: double, node: bigint>>) AS beam"
     searches = stage(started.selectExpr("*", empty_beam, "CAST(array() AS array<bigint>) AS expanded"))
     finished = []
@@ -318,7 +320,9 @@ def _answers(
             for vector, worst, (first, last) in zip(vectors, part["worst"].to_numpy(), pairwise(bounds), strict=True):
                 distances[first:last] = -np.einsum("ij,j->i", stored.take(nodes[first:last] // blocks, axis=0), vector)
                 close = first + np.flatnonzero(distances[first:last] <= worst)
-                hits.append(close[np.lexsort((nodes[close], distances[close]))[:width]] if len(close) > width else close)
-            picked = np.concatenate(hits)
-            found = lists(structs(distance=distances[picked], node=nodes[picked]), arrays.bounds_of(list(map(len, hits))))
+                if len(close) > width:
+                    close = close[np.lexsort((nodes[close], distances[close]))[:width]]
+                hits.append(close)
+            picked, counts = np.concatenate(hits), list(map(len, hits))
+            found = lists(structs(distance=distances[picked], node=nodes[picked]), arrays.bounds_of(counts))
             yield pa.record_batch({"query": part["query"], "hits": found})

@@ -15,7 +15,10 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+        FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+    )
     JOIN sizes x ON x.doc_id = a
     JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared >= 85 * (x.n_shingles + y.n_shingles - shared)

@@ -24,7 +24,16 @@ from xxhash import xxh3_64_intdigest
 
 from quotemill import settings
 from quotemill.llm import arrays
-from quotemill.llm.batches import binaries, flat_bytes, flat_lists, lists, portioned, structs, text_portions, whole_groups
+from quotemill.llm.batches import (
+    binaries,
+    flat_bytes,
+    flat_lists,
+    lists,
+    portioned,
+    structs,
+    text_portions,
+    whole_groups,
+)
 from quotemill.llm.frames import IDENTITY, boxed, identity, settled, texts_of, unboxed
 from quotemill.llm.suffix_arrays import longest_previous_factors, suffix_array
 from quotemill.plans.batches import coalesce_batches
@@ -220,7 +229,8 @@ def _fragments(batches: Iterable[pa.RecordBatch], length: int, hot: np.ndarray)
         excerpts, excerpt_bounds = data[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes)
         owners, offsets, windows, anchors = _runs(excerpts, excerpt_bounds, length)
         documents, content = list(zip(*batch.select(IDENTITY).to_pydict().values(), strict=True)), excerpts.tobytes()
-        runs = rows[owners], (starts - bounds[rows])[owners] + offsets, windows, anchors, excerpt_bounds[owners] + offsets
+        in_text, in_content = (starts - bounds[rows])[owners] + offsets, excerpt_bounds[owners] + offsets
+        runs = rows[owners], in_text, windows, anchors, in_content
         for part in arrays.portions(windows, 2**19):
             found = [
                 fragment

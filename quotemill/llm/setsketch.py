@@ -41,7 +41,9 @@ def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(left, right)
 
 
-def estimate_jaccard(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
     """The most likely similarity of each pair of non-empty sets, given their sketches and sizes.
 
     The likelihood counts in how many registers either side is the greater one, which tells more than the share of

@@ -74,7 +74,7 @@ def write_shards(sharded: DataFrame, location: str) -> None:
 
 @dataclass(frozen=True)
 class _Filling:
-    """Greedy filling of shards with ordered cells. ``bounds`` are running totals; a cut may fall inside ``soft`` cells."""
+    """Greedy filling of shards with cells. ``bounds`` are their running totals; ``soft`` cells may be cut anywhere."""
 
     bounds: np.ndarray
     soft: np.ndarray

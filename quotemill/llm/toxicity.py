@@ -84,7 +84,7 @@ def fit_toxicity(
         if not toxic:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0))
         features = _leaning_features(sample, toxic / (size + 1), max_features)
-        hits = per_text(partial(_sparse_rows, features=pd.Index(features)), "array<struct<sentence: int, feature: int>>")
+        hits = per_text(partial(_sparse_rows, features=pd.Index(features)), "array<struct<sentence INT, feature INT>>")
         rows = sample.select("draw", "toxic", hits("text").alias("hits")).toArrow()
     weights = _descend(rows.sort_by("draw").combine_chunks().to_batches()[0], len(features), penalty)
     used = weights > 1e-3

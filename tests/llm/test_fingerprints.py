@@ -15,7 +15,8 @@ def test_samples_collide_at_the_rate_of_generalised_jaccard_similarity(spark):
         left, right = (Counter({f"w{pair}x{word}": draw.choice([1, 1, 2, 9]) for word in range(30)}) for _ in range(2))
         rows += [(pair, 0, " ".join(left.elements())), (pair, 1, " ".join(right.elements()))]
         truths.append((left & right).total() / (left | right).total())
-    prints = fingerprint_texts(spark.createDataFrame(rows, "pair INT, side INT, text STRING"), ["pair", "side"], samples=32)
+    texts = spark.createDataFrame(rows, "pair INT, side INT, text STRING")
+    prints = fingerprint_texts(texts, ["pair", "side"], samples=32)
     pairs = prints.groupBy("pair").agg(likeness(F.min("fingerprint"), F.max("fingerprint")))
     errors = np.array([estimate - truths[pair] for pair, estimate in pairs.collect()])
     assert abs(errors.mean()) < 0.015 and errors.std() < 1.15 * np.sqrt(0.25 / 32)
@@ -26,7 +27,8 @@ def test_odd_rows_have_fingerprints_that_depend_on_their_words_alone(spark):
     result = fingerprint_texts(documents(spark, rows), ["doc_id", "row", "term"], samples=16)
     found = result.collect()
     prints = {row.doc_id: row.fingerprint for row in found}
-    assert len(found) == len(set(rows)) and {(row.row, row.term, len(row.fingerprint)) for row in found} == {("mine", "mine", 96)}
+    assert len(found) == len(set(rows))
+    assert {(row.row, row.term, len(row.fingerprint)) for row in found} == {("mine", "mine", 96)}
     assert prints[900] == prints[901] == prints[902] != prints[903]
     assert prints[1] == prints[2] and prints[3] != prints[905]
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -13,7 +13,8 @@ LABELLED = "doc_id BIGINT, text STRING, lang STRING"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(seed, 80, name), name) for name in SYLLABLES for seed in range(30)]
-    return language.fit_languages(documents(spark, [*rows, (1, None, "xx"), (2, "12", "yy"), (3, "word", None)], LABELLED))
+    useless = [(1, None, "xx"), (2, "12", "yy"), (3, "word", None)]
+    return language.fit_languages(documents(spark, rows + useless, LABELLED))
 
 
 def profile(text: str, dimensions: int) -> np.ndarray:

@@ -76,7 +76,7 @@ def test_longest_previous_factors_whatever_the_order_of_ties(text, draw):
     starts = np.array(draw.sample(range(len(text) - 5), len(text) - 5))
     order, common = suffix_array(np.frombuffer(text.encode(), np.uint8), starts, 6)
     expected = [
-        max((len(os.path.commonprefix([text[start : start + 6], text[earlier:]])) for earlier in range(start)), default=0)
+        max((len(os.path.commonprefix([text[start:][:6], text[earlier:]])) for earlier in range(start)), default=0)
         for start in starts[order]
     ]
     assert longest_previous_factors(starts[order], common).tolist() == expected

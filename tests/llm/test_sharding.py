@@ -14,12 +14,13 @@ def least_largest_shard(sizes: np.ndarray, shards: int) -> int:
     totals = np.concatenate([[0], np.cumsum(sizes)])
     best = totals
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: end + 1], totals[end] - totals[: end + 1]).min() for end in range(len(totals))])
+        best = np.array([np.maximum(best, total - totals)[: end + 1].min() for end, total in enumerate(totals)])
     return best[-1]
 
 
 def checked(sharded) -> pd.DataFrame:
-    found = sharded.select("size", "shard", "slot", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("hash")).toPandas()
+    order = F.shiftrightunsigned(F.xxhash64("text"), 1).alias("hash")
+    found = sharded.select("size", "shard", "slot", order).toPandas()
     assert found.sort_values("hash").shard.is_monotonic_increasing
     assert (found.groupby("hash").shard.nunique() == 1).all()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)

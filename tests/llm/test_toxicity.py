@@ -22,7 +22,8 @@ def labels(spark, rows: list[tuple]):
 def model(spark):
     docs = documents(spark, [*((seed, text_of(seed)[0]) for seed in range(600)), *odd_rows()])
     marks = [(seed, int(seed % 5 == 0)) for seed in range(600)]
-    return toxicity.fit_toxicity(docs, labels(spark, [*marks, (0, 0), (1, None), (None, 1), (900, 1), (903, 0), (10**9, 1)]))
+    odd_marks = [(0, 0), (1, None), (None, 1), (900, 1), (903, 0), (10**9, 1)]
+    return toxicity.fit_toxicity(docs, labels(spark, marks + odd_marks))
 
 
 def test_unseen_texts_are_judged_and_their_offending_sentences_found(spark, model):

@@ -42,7 +42,8 @@ def test_own_vocabularies_and_conflicting_rules(spark):
     pages = documents(spark, [(1, "http://a.b/c-d"), (2, "http://a.b/"), (3, "http://z/")], PAGES)
     vocabulary = weighted_vocabulary(strict=[], soft=["A", "b", "c-d"], soft_hits=3)
     found = judge_urls(pages, [Rule("block", "Z"), Rule("allow", "z")], vocabulary).collect()
-    assert [(row.verdict, row.terms) for row in found] == [("block", ["a", "b", "c-d"]), ("allow", ["a", "b"]), ("block", [])]
+    assert [row.verdict for row in found] == ["block", "allow", "block"]
+    assert [row.terms for row in found] == [["a", "b", "c-d"], ["a", "b"], []]
     assert {row.verdict for row in judge_urls(pages, vocabulary={}).collect()} == {"allow"}
 
 
