@@ -44,6 +44,9 @@ _BASE_LOGIT = -4.0
 # The share of documents that training expects to be labelled toxic for no reason in their text.
 _LABEL_NOISE = 0.003
 
+# A feature is a candidate if its texts are toxic more often than chance has it, by so many standard deviations.
+_MIN_LEAN = 2.5
+
 _STEPS = 300
 _LEARNING_RATE = 0.25
 
@@ -63,7 +66,7 @@ def fit_toxicity(
     max_documents: int = 20_000,
     max_bytes: int = 2**26,
     max_features: int = 5_000,
-    penalty: float = 1.0,
+    penalty: float = 0.5,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -197,11 +200,11 @@ def _sample(texts: DataFrame, labels: DataFrame, max_documents: int, max_bytes:
 
 
 def _leaning_features(sample: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
-    """The features whose texts are toxic more often than chance has it, by the most standard deviations."""
+    """The candidate features that lean most towards toxic texts."""
     seen = sample.mapInArrow(_feature_counts, "feature BIGINT, texts BIGINT, toxic BIGINT")
     counts = aggregate(seen, ["feature"], texts="sum(texts)", toxic="sum(toxic)")
-    lean = (F.col("toxic") - F.col("texts") * toxic_share) / F.sqrt("texts")
-    leaning = counts.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "feature").limit(limit)
+    lean = (F.col("toxic") - F.col("texts") * toxic_share) / F.sqrt(F.col("texts") * toxic_share * (1 - toxic_share))
+    leaning = counts.where((F.col("toxic") > 1) & (lean > _MIN_LEAN)).orderBy(lean.desc(), "feature").limit(limit)
     return leaning.toArrow()["feature"].to_numpy()
 
 
