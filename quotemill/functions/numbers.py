@@ -40,15 +40,27 @@ def two_decimals(column: str) -> Column:
     """The exact value of a double as text with two decimals, halves to even: 2.675 gives ``'2.67'``.
 
     The JVM formats a double's shortest digits, which stop short of the cents from 1e13 on. Up to the
-    range of a bigint, such values are therefore printed as a whole part and a fraction.
+    range of a bigint, such values are therefore printed as a whole part and a fraction. Larger ones are whole.
     """
     value = f"`{column}`"
     cents = f"CAST(format_number({value} % 1, '0.00') AS DECIMAL(3, 2))"
     return F.expr(
         f"CASE WHEN abs({value}) BETWEEN 1e12 AND 9e18 THEN CAST(CAST({value} AS BIGINT) + {cents} AS STRING) "
+        f"WHEN abs({value}) > 9e18 AND abs({value}) < double('inf') "
+        f"THEN concat(if({value} < 0, '-', ''), {_all_digits(f'abs({value})')}, '.00') "
         f"ELSE format_number({value}, '0.00') END"
     )
 
 
+def _all_digits(value: str) -> str:
+    """The decimal digits of a huge double: its significand, doubled again and again in 18 groups of 18 digits."""
+    group = 10**18
+    doublings = f"(int(log2({value})) - 54)"
+    significand = f"array_append(array_repeat(0L, 17), bigint({value} / pow(2, {doublings})))"
+    doubled = f"transform(groups, (part, i) -> 2 * part % {group} + coalesce(2 * get(groups, i + 1) DIV {group}, 0))"
+    groups = f"aggregate(sequence(1, {doublings}), {significand}, (groups, turn) -> {doubled})"
+    return f"trim(LEADING '0' FROM array_join(transform({groups}, part -> lpad(string(part), 18, '0')), ''))"
+
+
 def _matched(text: str, pattern: str) -> Column:
     return F.expr(f"CAST(regexp_substr({text}, r'{pattern}') AS DOUBLE)")

@@ -32,10 +32,10 @@ WARM_UP_DAYS = 20
 
 @dataclass(frozen=True)
 class Forecast:
-    """The forecasts for the held-out days, and figures on how good they were."""
+    """The forecasts for the held-out days, and figures on how good they were, with the ``method`` behind them."""
 
     rows: DataFrame
-    quality: dict[str, float | None]
+    quality: dict[str, float | str | None]
 
 
 def forecast_daily_range(bars: DataFrame, cutoff: date) -> Forecast:
@@ -54,17 +54,18 @@ def forecast_daily_range(bars: DataFrame, cutoff: date) -> Forecast:
     features.append(f"avg(activity) {_earlier(1)} - avg(activity) {_earlier(20)}")
     days = extend(daily, baseline=f"lag(actual) OVER ({BY_DAY})", label="sqrt(actual)")
     examples, training = _examples(days, features, ["actual", "baseline"], cutoff)
-    # With nothing to learn from, the last month's level is the forecast.
-    score = "features[2]"
-    if training["size"] > len(features) and training["varies"]:
-        score = _fit(LinearRegression(solver="normal", regParam=1e-6), examples, cutoff)
+    if training["size"]:
+        method, score = "linear regression", _fit(LinearRegression(solver="normal", regParam=1e-6), examples, cutoff)
+    else:
+        method, score = "last month's level", "features[2]"
+        log.warning("range forecast: no day before %s to learn from, so the forecast is the %s", cutoff, method)
     rows = examples.where(F.col("day") >= cutoff).selectExpr(
         "cid", "day", "actual", "baseline", f"pow(greatest({score}, 0), 2) AS predicted"
     )
     errors = aggregate(
         rows, [], model_error="avg(abs(predicted - actual))", baseline_error="avg(abs(baseline - actual))"
     )
-    quality = errors.first().asDict()
+    quality = errors.first().asDict() | {"method": method}
     log.info("range forecast, held-out mean absolute errors: %s", quality)
     return Forecast(rows, quality)
 
@@ -91,15 +92,18 @@ def predict_band_exit(bars: DataFrame, cutoff: date) -> Forecast:
     # The distances to the nearer and the farther band are clipped where the outcome is as good as certain.
     near, far = (f"greatest(least(try_divide(room {sign} lean, move), 12), -6)" for sign in "-+")
     examples, training = _examples(days, [near, f"asinh({near})", f"asinh({far})"], [], cutoff)
-    # Unless both outcomes have been seen, a plain logistic fall with the distance stands in for the model.
-    score = "-1.3 * features[0]"
     if training["varies"]:
+        method = "logistic regression"
         score = _fit(LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=30), examples, cutoff)
+    else:
+        method, score = "fixed curve", "-1.3 * features[0]"
+        log.warning("band exit model: the days before %s do not show both outcomes, so a %s stands in", cutoff, method)
     held_out = extend(examples.where(F.col("day") >= cutoff), probability=f"1 / (1 + exp(-({score})))")
     quality = aggregate(held_out, [], outside_share="avg(label)", mean_probability="avg(probability)").first().asDict()
     has_both_labels = 0 < (quality["outside_share"] or 0) < 1
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     quality["area_under_roc"] = evaluator.evaluate(held_out) if has_both_labels else None
+    quality["method"] = method
     log.info("band exit model, held-out quality: %s", quality)
     return Forecast(held_out.selectExpr("cid", "day", "label = 1 AS outside", "probability"), quality)
 

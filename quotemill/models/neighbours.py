@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill import settings
 from quotemill.functions.aggregates import aggregate
 from quotemill.models.profiles import Profiles, as_matrix
 from quotemill.plans.scratch import stage
@@ -20,15 +19,17 @@ from quotemill.plans.tiles import tiles
 _MIN_BITS = 4
 
 
-def correlated_pairs(profiles: Profiles, threshold: float = 0.9, miss_rate: float = 0.002, seed: int = 0) -> DataFrame:
+def correlated_pairs(
+    profiles: Profiles, threshold: float = 0.9, miss_rate: float = 0.002, seed: int = 0, bucket_size: int = 256
+) -> DataFrame:
     """The pairs ``cid_a < cid_b`` whose profiles correlate by at least ``threshold``, with that ``corr``.
 
     A pair right at the threshold is missed with probability ``miss_rate``, a stronger one more rarely.
+    Buckets hold about ``bucket_size`` companies. Like ``seed``, it decides which pairs are missed, but not how many.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie strictly between 0 and 1")
-    # More companies get more bits, which keeps the buckets well under a tile, and more tables to make up for it.
-    bucket_size = settings.TILE_WIDTH.get(profiles.rows.sparkSession) / 2
+    # More companies get more bits, which keeps the buckets small, and more tables to make up for it.
     bits = max(_MIN_BITS, math.ceil(math.log2(max(profiles.size, 1) / bucket_size)))
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(miss_rate) / math.log1p(-collision))

@@ -1,6 +1,7 @@
 """Number and time expressions against their plain Python equivalents."""
 
 import re
+import sys
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -12,6 +13,9 @@ from quotemill.functions import numbers, times
 from tests.awkward import PRINTED
 from tests.building import at, frame
 
+_FINITE = st.floats(allow_nan=False, allow_infinity=False)
+_HALF_CENTS = st.integers(-(10**7), 10**7).map(lambda n: n / 200)
+
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
 
@@ -33,7 +37,8 @@ def test_number_readers(spark, texts):
 
 
 @few_examples
-@given(st.lists(st.floats(-8e18, 8e18) | st.integers(-(10**7), 10**7).map(lambda n: n / 200), min_size=30, max_size=60))
+@given(st.lists(_FINITE | st.floats(-1e19, 1e19) | _HALF_CENTS, min_size=30, max_size=60))
+@example([9100000000000002048.0, -(2.0**63), 2.0**64, 1e23, 2.0**1000 * (1 - 2.0**-53), sys.float_info.max])
 @example([2.675, 0.125, 0.375, 0.005, -0.005, 0.995, -0.001, 5e-4, 1e15 + 0.125, -1e15 - 0.375, 1e12 + 0.999, 2.0**62])
 def test_two_decimals_prints_the_exact_binary_value(spark, values):
     printed = frame(spark, "x DOUBLE", zip([*values, None])).select("x", numbers.two_decimals("x"))

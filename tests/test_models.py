@@ -205,3 +205,27 @@ def test_a_day_is_unusual_by_its_own_company_s_standard(spark):
     assert scored.where("score >= 0").count() == len(bars)
     flagged = scored.where("unusual").selectExpr("cid", "dayofyear(day) - 1", "cause")
     assert tuples(flagged) == [(1, 40, "return"), (2, 50, "volume"), (3, 60, "activity")]
+
+
+def test_the_pairs_found_do_not_depend_on_the_tile_width(spark, at_scale):
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.normal(size=(60, 30)), 2, axis=0) + random.normal(0, 0.3, (120, 30))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    wide, narrow = (
+        tuples(neighbours.correlated_pairs(_as_profiles(session, vectors), miss_rate=0.5).drop("corr"))
+        for session in (spark, at_scale)
+    )
+    assert wide == narrow != []
+
+
+@pytest.mark.parametrize("days", [20, 21, 23])
+def test_a_forecast_names_its_method_and_warns_if_it_cannot_learn(spark, caplog, days):
+    method = "linear regression" if days > forecasts.WARM_UP_DAYS else "last month's level"
+    first = at(CUTOFF.isoformat()) - timedelta(days)
+    steady = {"cid": 1, "close": 5, "low": 4, "volume": 1}
+    rows = [steady | {"date": first + timedelta(day), "high": 6 + day % 3} for day in range(30)]
+    forecast = forecasts.forecast_daily_range(frame(spark, schemas.BARS, rows), CUTOFF)
+    assert forecast.quality["method"] == method and np.isfinite(forecast.quality["model_error"])
+    assert ("to learn from" in caplog.text) == (days == 20)
+    assert forecasts.predict_band_exit(frame(spark, schemas.BARS, rows), CUTOFF).quality["method"] == "fixed curve"
+    assert "both outcomes" in caplog.text
