@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping
 from contextlib import closing, suppress
 from dataclasses import dataclass, field
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,15 @@ URL_SETTING = "spark.quotemill.jdbcUrl"
 class Database:
     """A JDBC connection. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
 
-    ``connections`` is how many tasks may talk to the database about one table at once.
+    ``connections`` is how many tasks may talk to the database about one table at once. They share
+    the ``slice_rows`` that an export sends at a time.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000
+    slice_rows: int = 10_000_000
 
     def write(self, table: Table, rows: DataFrame, mode: WriteMode = "append") -> None:
         """Insert ``rows`` in batches, matching columns by name and creating the table if it is absent."""
@@ -48,22 +51,31 @@ class Database:
 
     def insert_from(self, spark: SparkSession, source: Table, target: Table) -> None:
         """Add all rows of one table to another in a single transaction, matching columns by name."""
-        with self._connect(spark) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-
-        def columns(table: Table) -> str:
-            stored = spark.read.format("jdbc").options(**self._options(table)).load().columns
-            spelling = {name.lower(): name for name in stored}
-            return ", ".join(f"{quote}{spelling[name]}{quote}" for name in source.schema.names)
-
-        selection = f"SELECT {columns(source)} FROM {source.name}"
-        self.execute(spark, f"INSERT INTO {target.name} ({columns(target)}) {selection}")
+        sources, targets = (", ".join(self._quoted(spark, table, source.schema.names)) for table in (source, target))
+        self.execute(spark, f"INSERT INTO {target.name} ({targets}) SELECT {sources} FROM {source.name}")
+
+    def delete(self, spark: SparkSession, table: Table, start: date | None = None, stop: date | None = None) -> None:
+        """Delete a table's rows from the day ``start`` on, up to but excluding ``stop``; without either, all."""
+        limits = [
+            f"{self._quoted(spark, table, [table.time])[0]} {comparison} {{ts '{day.isoformat()} 00:00:00'}}"
+            for comparison, day in ((">=", start), ("<", stop))
+            if day is not None
+        ]
+        self.execute(spark, f"DELETE FROM {table.name} WHERE {' AND '.join(limits) or '1 = 1'}")
 
     def execute(self, spark: SparkSession, statement: str) -> None:
         """Run one statement inside the database."""
         with self._connect(spark) as connection:
             connection.createStatement().execute(statement)
 
+    def _quoted(self, spark: SparkSession, table: Table, columns: list[str]) -> list[str]:
+        """The columns as the database spells and quotes them."""
+        with self._connect(spark) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        stored = spark.read.format("jdbc").options(**self._options(table)).load().columns
+        spelling = {name.lower(): name for name in stored}
+        return [f"{quote}{spelling[name]}{quote}" for name in columns]
+
     def _connect(self, spark: SparkSession) -> closing:
         properties = spark._jvm.java.util.Properties()
         for key, value in self.options.items():

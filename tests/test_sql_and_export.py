@@ -100,3 +100,19 @@ def test_appending_matches_the_columns_of_an_existing_table_by_name(spark):
     database = configured_database(spark)
     database.execute(spark, 'CREATE TABLE stocks (volume DOUBLE, "VALUE" DOUBLE, cid BIGINT, "DATE" TIMESTAMP)')
     assert tuples(export_tables(database, {STOCKS: frame(spark, schemas.TICKS, TICKS)})[STOCKS]) == TICKS
+
+
+def test_a_doubled_task_has_only_its_slice_sent_again(spark):
+    sent = []
+
+    class DoublesTheSecondSlice(Database):
+        def write(self, table, rows, mode="append"):
+            super().write(table, rows, mode)
+            sent.extend({row.date.day for row in rows.collect()})
+            if sent == [9, 10]:
+                super().write(table, rows.limit(1))
+
+    ticks = [(at("2024-03-09 23:59:59.999999"), 1, 1.0, 1.0), *TICKS]
+    database = DoublesTheSecondSlice(configured_database(spark).url, slice_rows=2)
+    assert tuples(export_tables(database, {STOCKS: frame(spark, schemas.TICKS, ticks)}, "fail")[STOCKS]) == ticks
+    assert sent == [9, 10, 11, 10]
