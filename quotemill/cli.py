@@ -18,6 +18,7 @@ from quotemill.plans import scratch
 from quotemill.queries.catalog import QUERIES
 from quotemill.session import build_session
 from quotemill.sources.listing_files import FILE_PREFIX
+from quotemill.sources.tables import CORE_TABLES
 from quotemill.sources.warehouse import WriteMode
 
 # Every argument that a command can take, with its options for argparse.
@@ -33,6 +34,9 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a warehouse, or another folder of Parquet tables"},
     "statement": {"nargs": "?", "help": "without it, one statement per line is read from standard input"},
+    "table": {"choices": [table.name for table in CORE_TABLES]},
+    "condition": {"help": "a SQL condition on the table's rows"},
+    "values": {"nargs": "+", "metavar": "COLUMN=SQL", "help": "a column and the expression for its new value"},
     "database": {"help": "the name of the catalog database"},
     "url": {"help": "the database's JDBC URL"},
     "--markets": {"help": "a Parquet market table to use instead of the built-in one"},
@@ -62,6 +66,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "pack": (commands.pack, "files pack"),
     "audit": (commands.audit, "warehouse"),
     "tidy": (commands.tidy, "warehouse start end"),
+    "correct": (commands.correct, "warehouse table condition values --bind"),
+    "delete": (commands.delete, "warehouse table condition --bind"),
+    "merge": (commands.merge, "warehouse"),
     "chart": (commands.chart, "warehouse start end cids --candles --bands --output"),
     "compare": (commands.compare, "warehouse start end cids --prices --output"),
     "summary": (commands.summary, "warehouse start end cids --output"),

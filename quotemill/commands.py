@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from quotemill import schemas
-from quotemill.jobs import incremental, loading, maintenance, sql
+from quotemill.jobs import corrections, incremental, loading, maintenance, sql
 from quotemill.jobs.export import export_tables
 from quotemill.operators import charts, correlation, summaries
 from quotemill.operators.requests import Selection
@@ -20,7 +20,7 @@ from quotemill.queries.catalog import QUERIES
 from quotemill.sources import deliveries, tables
 from quotemill.sources.database import Database
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.quotes import tick_load
+from quotemill.streaming.quotes import watch_quotes
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
@@ -59,8 +59,7 @@ def reload(spark: SparkSession, options: Namespace) -> None:
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Stream new quote files into the tick table."""
     warehouse = _open(spark, options)
-    job = tick_load(deliveries.watch_delivery(spark, options.snapshots), stage(warehouse.read(tables.COMPANIES)))
-    job.start(warehouse.location, options.every).awaitTermination()
+    watch_quotes(warehouse, options.snapshots, stage(warehouse.read(tables.COMPANIES)), options.every)
 
 
 def pack(spark: SparkSession, options: Namespace) -> None:
@@ -85,6 +84,23 @@ def tidy(spark: SparkSession, options: Namespace) -> None:
     maintenance.merge_files(warehouse, tables.FILE_DONE)
 
 
+def correct(spark: SparkSession, options: Namespace) -> None:
+    """Give new values to the stored rows that meet a SQL condition."""
+    values = {column.strip(): value for column, _, value in (text.partition("=") for text in options.values)}
+    warehouse = _open(spark, options)
+    print(corrections.correct_rows(warehouse, _table(options), options.condition, values, _bindings(options)))
+
+
+def delete(spark: SparkSession, options: Namespace) -> None:
+    """Delete the stored rows that meet a SQL condition."""
+    print(corrections.correct_rows(_open(spark, options), _table(options), options.condition, None, _bindings(options)))
+
+
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Bring each share's ticks and bars under one company id, and drop the copies."""
+    print(corrections.merge_histories(_open(spark, options)))
+
+
 def chart(spark: SparkSession, options: Namespace) -> None:
     """Show the price series of some companies at the resolution that suits the range."""
     ticks, bars = (_in_range(spark, options, table) for table in (tables.STOCKS, tables.DAYSTOCKS))
@@ -110,12 +126,14 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def terminal(spark: SparkSession, options: Namespace) -> None:
     """Run SQL over markets, companies, stocks and daystocks."""
-    sql.register_tables(_open(spark, options).core_tables(options.start, options.end))
-    bindings = (binding.partition("=") for binding in options.bind or ())
-    args = {name: _typed(text) for name, _, text in bindings}
+    warehouse, args = _open(spark, options), _bindings(options)
 
     def answer(statement: str) -> None:
-        result = sql.run_sql(spark, statement, args)
+        if options.start or options.end:
+            sql.register_tables(warehouse.core_tables(options.start, options.end))
+            result = sql.run_sql(spark, statement, args)
+        else:
+            result = sql.run_on_tables(spark, warehouse.location, statement, args)
         _print(result.columns, sql.fetch_rows(result))
 
     if options.statement:
@@ -156,6 +174,14 @@ def _selection(options: Namespace) -> Selection:
     return Selection.of(options.cids, options.start, options.end)
 
 
+def _table(options: Namespace) -> tables.Table:
+    return next(table for table in tables.CORE_TABLES if table.name == options.table)
+
+
+def _bindings(options: Namespace) -> dict[str, object]:
+    return {name: _typed(text) for name, _, text in (binding.partition("=") for binding in options.bind or ())}
+
+
 def _typed(text: str) -> object:
     """A JSON value or a wall-clock time if the text spells one, else the text."""
     for convert in (json.loads, datetime.fromisoformat):

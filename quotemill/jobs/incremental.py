@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.times import Moment, as_datetime, day_in_file_name, time_in_file_name, wall_clock
 from quotemill.jobs.loading import CountedTicks, LoadReport, TickCounts, not_yet_loaded, rejects_of, stage_feeds
-from quotemill.operators.cleaning import clean_listings, clean_snapshots, usable_quotes
+from quotemill.operators.cleaning import clean_listings, clean_snapshots, keyed_listings, usable_quotes
 from quotemill.operators.companies import new_companies
 from quotemill.operators.facts import build_bars, build_ticks, match_listings, match_quotes
 from quotemill.operators.feeds import file_slice, pending_files
 from quotemill.operators.prices import identified
 from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
-from quotemill.schemas import UNKNOWN_ID
+from quotemill.schemas import KEYED_LISTINGS, UNKNOWN_ID
 from quotemill.session import run_together
 from quotemill.sources import tables
 from quotemill.sources.changes import Change
@@ -28,11 +28,14 @@ from quotemill.sources.deliveries import read_delivery
 from quotemill.sources.listing_files import FILE_PREFIX, decode_listings
 from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.warehouse import Warehouse
+from quotemill.streaming.history import History
 
 Feed = Literal["snapshots", "listings"]
 
 _BAR_KEY = ["cid", "date"]
 
+_LOADED_LISTINGS = History(tables.Table("loaded_listings", KEYED_LISTINGS, ("isin", "date"), "day"), key="isin")
+
 
 def update_warehouse(
     warehouse: Warehouse,
@@ -45,20 +48,33 @@ def update_warehouse(
 ) -> LoadReport:
     """The recurring load: add new companies, the ticks of new quote files, and new or revised bars.
 
-    Quote files in the ledger are not decoded again, and those that arrived before ``quotes_since`` are not
-    even opened. Listing files are decoded again, because each one closes the bars of the one before;
-    ``listings_since`` skips those dated earlier, whose bars are settled.
+    Files in the ledgers are not decoded again. Quote files that arrived before ``quotes_since`` and listing files
+    dated before ``listings_since`` are not considered at all. A listing closes its share's previous bar, so the
+    decoded listings are kept, and only the bars around new ones are rebuilt.
     """
     warehouse.recover()
     snapshot_files = _unless_before(read_delivery(warehouse.spark, snapshot_location), F.col("modified"), quotes_since)
     listing_files = read_delivery(warehouse.spark, listing_location)
     listing_files = _unless_before(listing_files, day_in_file_name("path"), listings_since)
-    snapshots, listings = stage_feeds(not_yet_loaded(warehouse, snapshot_files), listing_files, listing_prefix)
-    upsert_companies(warehouse, snapshots.rows, listings.rows)
-    # A blank row per file gives no tick, but gets the files without lines into the ledger too.
-    ticks = resume_tick_load(warehouse, snapshots.rows.unionByName(snapshots.readable_paths, allowMissingColumns=True))
-    upsert_bars(warehouse, listings.rows)
+    snapshots, listings = stage_feeds(
+        not_yet_loaded(warehouse, snapshot_files),
+        not_yet_loaded(warehouse, listing_files, tables.LISTING_DONE),
+        listing_prefix,
+    )
+    # The inner jobs can be repeated, so the listings count as loaded only once all of those have ended.
     with warehouse.change() as change:
+        has_listings, listed = listings.files > listings.rejected_files, keyed_listings(listings.rows)
+        if has_listings:
+            touched = _LOADED_LISTINGS.record(warehouse, change, listed)
+            listed = listed.unionByName(_LOADED_LISTINGS.context(warehouse, touched, dates_before=1))
+            change.append(tables.LISTING_DONE, listings.readable_paths.toDF("name"))
+        if has_listings or snapshots.files > snapshots.rejected_files:
+            upsert_companies(warehouse, snapshots.rows, listed)
+        # A blank row per file gives no tick, but gets the files without lines into the ledger too.
+        quotes = snapshots.rows.unionByName(snapshots.readable_paths, allowMissingColumns=True)
+        ticks = resume_tick_load(warehouse, quotes)
+        if has_listings:
+            upsert_bars(warehouse, listed)
         judged = snapshots.receipts.unionByName(listings.receipts).select("feed", "path")
         earlier = warehouse.read(tables.REJECTED_FILES).join(judged, ["feed", "path"], "left_anti")
         change.replace(tables.REJECTED_FILES, earlier.unionByName(rejects_of(snapshots, listings)))

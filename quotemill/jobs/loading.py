@@ -18,7 +18,7 @@ from quotemill.plans.skew import join_lookup
 from quotemill.session import run_together
 from quotemill.sources import tables
 from quotemill.sources.decoding import DecodedFeed, StagedFeed
-from quotemill.sources.deliveries import read_delivery
+from quotemill.sources.deliveries import feed_url, read_delivery
 from quotemill.sources.listing_files import FILE_PREFIX, decode_listings
 from quotemill.sources.markets import default_markets
 from quotemill.sources.snapshot_files import decode_snapshots
@@ -26,6 +26,8 @@ from quotemill.sources.warehouse import Warehouse, WriteMode
 
 log = logging.getLogger(__name__)
 
+_FULL_LOAD = "full_load"
+
 
 @dataclass(frozen=True)
 class TickCounts:
@@ -93,15 +95,15 @@ def store_ticks(
     return ticks.report()
 
 
-def not_yet_loaded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The delivered quote files that the ledger does not name.
+def not_yet_loaded(warehouse: Warehouse, files: DataFrame, ledger: tables.Table = tables.FILE_DONE) -> DataFrame:
+    """The delivered files that the ledger does not name.
 
     Only paths meet the ledger. A few files thus never make it shuffle, and a few new ones never shuffle the contents.
     """
-    if not warehouse.exists(tables.FILE_DONE):
+    if not warehouse.exists(ledger):
         return files
     paths, span = stage_measured(files.select("path"), first="min(path)", last="max(path)")
-    nearby = warehouse.read(tables.FILE_DONE).toDF("path").where(F.col("path").between(span["first"], span["last"]))
+    nearby = warehouse.read(ledger).toDF("path").where(F.col("path").between(span["first"], span["last"]))
     fresh = paths.join(join_lookup(nearby, paths, ["path"], "left_semi"), "path", "left_anti")
     return join_lookup(files, fresh, ["path"], "left_semi")
 
@@ -142,33 +144,32 @@ def load_warehouse(
     """Decode, clean and reconcile both feeds, store the warehouse's tables and make them available to SQL.
 
     The feed locations are folder trees or packs. Unusable files are quarantined and skipped. Companies
-    are numbered afresh, so stored tables cannot be kept: they are replaced if ``full_refresh`` is set,
-    and otherwise the load refuses to start.
+    are numbered afresh, so nothing that is stored can be kept. With ``full_refresh``, every table and the progress
+    of every stream is moved to the warehouse's ``_retired`` folder; without, the load refuses to start.
+
+    All tables are published as one change, after the old ones have gone. A load that was stopped can be run again.
     """
     warehouse = Warehouse(spark, warehouse_location)
-    if not full_refresh and any(map(warehouse.exists, tables.CORE_TABLES)):
+    if not (full_refresh or warehouse.is_pending(_FULL_LOAD)) and any(map(warehouse.exists, tables.CORE_TABLES)):
         raise FileExistsError(f"{warehouse.location} already holds tables; ask for a full refresh to replace them")
-    warehouse.recover()
     markets = default_markets(spark) if markets is None else markets
     snapshots, listings = stage_feeds(
         read_delivery(spark, snapshot_location), read_delivery(spark, listing_location), listing_prefix
     )
     quotes, listed = clean_snapshots(snapshots.rows), stage(clean_listings(listings.rows))
-    run_together(
-        spark,
-        lambda: warehouse.write(tables.COMPANIES, build_companies(quotes, listed, markets), "replace"),
-        lambda: warehouse.write(tables.MARKETS, markets, "replace"),
-        lambda: warehouse.write(tables.REJECTED_FILES, rejects_of(snapshots, listings), "replace"),
-    )
-    companies = warehouse.read(tables.COMPANIES)
-    ticks, *_ = run_together(
-        spark,
-        lambda: store_ticks(warehouse, quotes, companies, "replace"),
-        lambda: warehouse.write(tables.DAYSTOCKS, build_bars(listed, companies), "replace"),
-        lambda: warehouse.write(tables.FILE_DONE, snapshots.readable_paths.toDF("name"), "replace"),
-    )
+    companies = build_companies(quotes, listed, markets)
+    ticks = CountedTicks(match_quotes(quotes, companies))
+    with warehouse.change(_FULL_LOAD) as change:
+        change.start_afresh(spared=[feed_url(spark, snapshot_location), feed_url(spark, listing_location)])
+        change.append(tables.COMPANIES, companies)
+        change.append(tables.STOCKS, ticks.rows)
+        change.append(tables.DAYSTOCKS, build_bars(listed, companies))
+        change.append(tables.FILE_DONE, snapshots.readable_paths.toDF("name"))
+        change.append(tables.REJECTED_FILES, rejects_of(snapshots, listings))
+        # Readers know a loaded warehouse by this table, so it comes last.
+        change.append(tables.MARKETS, markets)
     register_tables(warehouse.core_tables())
-    return LoadReport.of(snapshots, listings, ticks)
+    return LoadReport.of(snapshots, listings, ticks.report())
 
 
 def preview_load(

@@ -3,17 +3,20 @@
 Arguments are always bound as values, and a bad statement raises instead of passing for an empty result.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from typing import Any
 
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from quotemill import schemas
 from quotemill.functions.times import Moment, as_datetime, wall_clock
+from quotemill.plans.pruning import wanted_periods
 from quotemill.plans.scratch import checkpoint
+from quotemill.sources.datasets import read_periods, read_table, stored_periods
 from quotemill.sources.tables import CORE_TABLES, PERIOD
 from quotemill.sources.warehouse import Warehouse
 
@@ -62,6 +65,21 @@ LEFT JOIN (
 ) b ON b.cid = c.id
 """
 
+# Each company's ticks between :ticks_from and :ticks_until, and its bars between :bars_from and :bars_until.
+PRICE_RANGES = """
+SELECT source, cid, c.name, row_count, first_date, last_date, min_price, max_price
+FROM (
+    SELECT source, cid, count(*) AS row_count, min(date) AS first_date, max(date) AS last_date,
+           min(price) AS min_price, max(price) AS max_price
+    FROM (
+        SELECT 'stocks' AS source, cid, date, value AS price FROM stocks WHERE date BETWEEN :ticks_from AND :ticks_until
+        UNION ALL
+        SELECT 'daystocks', cid, date, close FROM daystocks WHERE date BETWEEN :bars_from AND :bars_until
+    )
+    GROUP BY source, cid
+) LEFT JOIN companies c ON c.id = cid
+"""
+
 
 class SqlError(Exception):
     """A statement failed. The message is Spark's without plan or stack; ``condition`` is its error class."""
@@ -99,13 +117,41 @@ def run_sql(spark: SparkSession, statement: str, args: Arguments = ()) -> DataFr
         bound = {name: _bindable(value) for name, value in args.items()}
     else:
         bound = [_bindable(value) for value in args]
-    with _plain_errors():
+    with plain_errors():
         return spark.sql(statement, args=bound or None)
 
 
+def run_on_tables(spark: SparkSession, data_dir: str, statement: str, args: Arguments = ()) -> DataFrame:
+    """`run_sql` over those of the four tables that a warehouse or data set has, by their names.
+
+    A query lists and reads only the periods that its own conditions on ``date`` allow. To learn those, it is first
+    planned over a single period of each table. A command, which planning would carry out, sees all periods.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    stored = {table: stored_periods(spark, data_dir, table) for table in CORE_TABLES}
+    pruned = [table for table, periods in stored.items() if periods and _is_query(spark, statement)]
+    for table, periods in stored.items():
+        if table in pruned:
+            register_tables({table.name: warehouse.read_periods(table, periods[:1])})
+        else:
+            with suppress(FileNotFoundError):
+                register_tables({table.name: read_table(spark, data_dir, table.name)})
+    try:
+        trial = run_sql(spark, statement, args)
+        for table in pruned:
+            with plain_errors():
+                wanted = wanted_periods(trial, f"{warehouse.location}/{table.name}")
+            register_tables({table.name: read_periods(spark, data_dir, table, wanted)})
+        return run_sql(spark, statement, args) if pruned else trial
+    finally:
+        # No later statement may mistake a part of a table for the whole.
+        for table in pruned:
+            spark.catalog.dropTempView(table.name)
+
+
 def fetch_rows(result: DataFrame) -> Iterator[Row]:
     """Compute a result for a terminal, raising `SqlError` if that fails, and deliver it a partition at a time."""
-    with _plain_errors():
+    with plain_errors():
         return checkpoint(result).toLocalIterator()
 
 
@@ -124,12 +170,22 @@ def split_bars(spark: SparkSession, cutoff: Moment, database: str, location: str
     return names
 
 
+def _is_query(spark: SparkSession, statement: str) -> bool:
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.rstrip("; \t\r\n"))
+    except ParseException:
+        return False
+    # The parser stops at the end of a query, and ``FROM t INSERT ...`` begins like one.
+    return not re.search(r"(?i)\binsert\b", statement)
+
+
 def _bindable(value: Any) -> Any:
     return wall_clock(value) if isinstance(value, datetime) and value.tzinfo is None else value
 
 
 @contextmanager
-def _plain_errors() -> Iterator[None]:
+def plain_errors() -> Iterator[None]:
+    """Turn what Spark raises in the block into `SqlError`."""
     try:
         yield
     except PySparkException as error:

@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.aggregates import aggregate, extend
-from quotemill.functions.statistics import BAND_LENGTH, band_side, moving_statistics, with_bands
+from quotemill.functions.statistics import BAND_LENGTH, BAND_TOLERANCE, band_side, moving_statistics, with_bands
 from quotemill.operators.prices import BY_DAY, by_day, daily_prices, identified, mean_prices, priced
 from quotemill.plans.series import Series
 from quotemill.schemas import NUMBER, schema
@@ -40,6 +41,29 @@ def daily_band_sides(bars: DataFrame) -> DataFrame:
     return banded.withColumn("side", band_side("price", scale="price"))
 
 
+def band_trades(bars: DataFrame) -> DataFrame:
+    """The trades of buying below the lower band and selling above the average, each at the next daily price.
+
+    A trade that is still open is valued at the last price. ``equity`` compounds a company's trades, without costs.
+    """
+    margin = f"{BAND_TOLERANCE} * price"
+    # No price is both, so the rule holds a share exactly if the latest such price was a low one.
+    wish = f"CASE WHEN side = 'below' THEN true WHEN price - sma > {margin} THEN false END"
+    days = extend(
+        daily_band_sides(bars),
+        holding=f"coalesce(last({wish}) IGNORE NULLS OVER ({BY_DAY}), false)",
+        entry_day=f"lead(day) OVER ({BY_DAY})",
+        entry_price=f"lead(price) OVER ({BY_DAY})",
+        last_price="max_by(price, day) OVER (PARTITION BY cid)",
+    )
+    signals = extend(days, turns=f"holding != lag(holding, 1, false) OVER ({BY_DAY})").where("turns")
+    exits = {f"exit_{name}": f"lead(entry_{name}) OVER ({BY_DAY})" for name in ("day", "price")}
+    closed = extend(signals.where("entry_day IS NOT NULL"), **exits)
+    trades = extend(closed.where("holding"), trade_return="coalesce(exit_price, last_price) / entry_price - 1")
+    equity = F.product(1 + F.col("trade_return")).over(by_day()).alias("equity")
+    return trades.select("cid", "entry_day", "entry_price", "exit_day", "exit_price", "trade_return", equity)
+
+
 def band_breakouts(bars: DataFrame, holding_days: int = 5) -> DataFrame:
     """The runs of priced days on one side of the bands, with the return ``holding_days`` after each began."""
     days = extend(

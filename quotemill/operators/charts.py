@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import BAND_LENGTH, moving_statistics, with_bands
 from quotemill.functions.times import seconds_between
-from quotemill.operators.prices import highest_prices, priced
+from quotemill.operators.prices import highest_prices, mean_prices, priced
 from quotemill.operators.requests import Selection, comparisons, dated_picks, requested_rows
 from quotemill.plans.scratch import stage
 from quotemill.plans.series import Series
@@ -72,7 +72,7 @@ def price_table(ticks: DataFrame, selection: Selection) -> DataFrame:
 def price_matrix(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
     """`price_table` for every request that compares companies, with the columns as arrays ``cids`` and ``prices``."""
     compared = stage(comparisons(requests, picks))
-    prices = aggregate(requested_rows(ticks, compared), ["request_id", "date", "cid"], price="avg(value)")
+    prices = requested_rows(ticks, compared, mean_prices)
     quoted = aggregate(prices, ["date", "request_id"], quoted="map_from_entries(collect_list(struct(cid, price)))")
     headers = aggregate(compared, ["request_id"], cids="sort_array(collect_list(cid))")
     return join_lookup(quoted, headers, ["request_id"]).selectExpr(

@@ -1,5 +1,7 @@
 """The company table: building it from both feeds, extending it, and tracing identities through renames."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,28 @@ def markets_by_prefix(markets: DataFrame) -> DataFrame:
     return aggregate(markets, [F.expr(f"left(prefix, {PREFIX_LENGTH}) AS prefix")], mid="min(id)")
 
 
+def resolve_symbols(symbols: DataFrame, markets: DataFrame) -> DataFrame:
+    """Add the ``mid`` and ``ticker`` that each ``symbol`` has under the longest market prefix that fits it.
+
+    A ``*`` in a prefix stands for the ticker, and splits the prefix into a head and a tail. The fixed
+    handful of markets is applied as one array of such rules, longest prefix first.
+    """
+
+    def ticker_length(rule: str) -> str:
+        return f"length(symbol) - length({rule}.head) - length({rule}.tail)"
+
+    head = "substring_index(prefix, '*', 1)"
+    as_rule = f"struct(-length(prefix) AS rank, id, {head} AS head, substr(prefix, length({head}) + 2) AS tail)"
+    rules = markets.selectExpr(f"sort_array(collect_list({as_rule}))").scalar()
+    fits = f"startswith(symbol, r.head) AND endswith(symbol, r.tail) AND {ticker_length('r')} > 0"
+    chosen = extend(symbols.withColumn("rules", rules), rule=f"get(filter(rules, r -> {fits}), 0)")
+    return extend(
+        chosen,
+        mid=f"coalesce(rule.id, {schemas.UNKNOWN_ID})",
+        ticker=f"substr(symbol, length(rule.head) + 1, {ticker_length('rule')})",
+    ).drop("rules", "rule")
+
+
 def build_companies(quotes: DataFrame, listings: DataFrame, markets: DataFrame) -> DataFrame:
     """Reconcile the identities in cleaned quotes and listings into a company table with ids from 0.
 
@@ -99,12 +123,18 @@ def listing_history(listings: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(companies: DataFrame) -> DataFrame:
-    """Group the company rows that any chain of shared names, ISINs or tickers connects.
+def share_groups(companies: DataFrame, markets: DataFrame) -> DataFrame:
+    """`identity_groups` by ISIN and ticker. A company known only from quotes has the ticker within its symbol."""
+    quoted = companies.selectExpr("id", "isin", "ticker AS listed", "concat(prefix, symbol) AS symbol")
+    return identity_groups(extend(resolve_symbols(quoted, markets), code="coalesce(listed, ticker)"), ["isin", "code"])
+
+
+def identity_groups(companies: DataFrame, links: Sequence[str] = ("name", "isin", "ticker")) -> DataFrame:
+    """Group the company rows that any chain of equal values in one of the columns ``links`` connects.
 
     Each row is linked only to the first holder of a value, so a widely shared one adds no more edges than rows.
     """
-    values = companies.unpivot("id", ["name", "isin", "ticker"], "kind", "value").where("value != ''")
+    values = companies.unpivot("id", list(links), "kind", "value").where("value != ''")
     edges = Series.split(values, ["kind", "value"]).attach(b="min(id)").rows().selectExpr("id AS a", "b")
     groups = connected_components(companies.selectExpr("id AS node"), edges)
     return groups.selectExpr("node AS id", "component AS group_id", "size AS group_size")

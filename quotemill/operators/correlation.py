@@ -12,7 +12,7 @@ from quotemill import settings
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import FLAT_RANGE, correlation, paired_moments
 from quotemill.functions.times import hour_start
-from quotemill.operators.prices import daily_returns
+from quotemill.operators.prices import daily_returns, mean_prices
 from quotemill.operators.requests import Selection, compared_pairs, comparisons, requested_rows
 from quotemill.plans.graphs import connected_components, spanning_forest
 from quotemill.plans.moments import PAIR, simultaneous_moments
@@ -30,22 +30,22 @@ _STRENGTH = "round(corr, 6)"
 
 def correlation_matrix(ticks: DataFrame, selection: Selection) -> DataFrame:
     """The correlation of every ordered pair of selected companies that have ticks, diagonal included."""
-    selected = extend(selection.rows_of(ticks), request_id="0L")
+    selected = extend(mean_prices(selection.rows_of(ticks)), request_id="0L")
     return _matrices(selected).drop("request_id").orderBy(*PAIR)
 
 
 def request_correlations(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
     """`correlation_matrix` for every request that compares companies."""
-    return _matrices(requested_rows(ticks, comparisons(requests, picks)))
+    return _matrices(requested_rows(ticks, stage(comparisons(requests, picks)), mean_prices))
 
 
-def _matrices(ticks: DataFrame) -> DataFrame:
+def _matrices(prices: DataFrame) -> DataFrame:
     """The full matrix of each ``request_id``, of which only the half above the diagonal is computed."""
     cell = ["request_id", *PAIR]
-    prices = stage(aggregate(ticks, ["request_id", "cid", "date"], value="avg(value)"))
+    prices = stage(prices.selectExpr("request_id", "cid", "date", "price AS value"))
     varies = f"max(value) - min(value) > {FLAT_RANGE}"
     members, moments = run_together(
-        ticks.sparkSession,
+        prices.sparkSession,
         lambda: stage(aggregate(prices, ["request_id", "cid"], points="count(value)", corr=f"if({varies}, 1D, NULL)")),
         lambda: simultaneous_moments(prices, min_points=1, within=["request_id"]),
     )

@@ -13,7 +13,7 @@ from quotemill.operators.cleaning import (
     snapshot_outcomes,
     usable_quotes,
 )
-from quotemill.operators.companies import markets_by_prefix
+from quotemill.operators.companies import markets_by_prefix, resolve_symbols
 from quotemill.plans.skew import join_lookup
 from quotemill.schemas import UNKNOWN_ID
 
@@ -56,28 +56,6 @@ def price_readings(snapshots: DataFrame) -> DataFrame:
     return extend(read, differs="NOT comma_value <=> default_value")
 
 
-def resolve_symbols(symbols: DataFrame, markets: DataFrame) -> DataFrame:
-    """Add the ``mid`` and ``ticker`` that each ``symbol`` has under the longest market prefix that fits it.
-
-    A ``*`` in a prefix stands for the ticker, and splits the prefix into a head and a tail. The fixed
-    handful of markets is applied as one array of such rules, longest prefix first.
-    """
-
-    def ticker_length(rule: str) -> str:
-        return f"length(symbol) - length({rule}.head) - length({rule}.tail)"
-
-    head = "substring_index(prefix, '*', 1)"
-    as_rule = f"struct(-length(prefix) AS rank, id, {head} AS head, substr(prefix, length({head}) + 2) AS tail)"
-    rules = markets.selectExpr(f"sort_array(collect_list({as_rule}))").scalar()
-    fits = f"startswith(symbol, r.head) AND endswith(symbol, r.tail) AND {ticker_length('r')} > 0"
-    chosen = extend(symbols.withColumn("rules", rules), rule=f"get(filter(rules, r -> {fits}), 0)")
-    return extend(
-        chosen,
-        mid=f"coalesce(rule.id, {UNKNOWN_ID})",
-        ticker=f"substr(symbol, length(rule.head) + 1, {ticker_length('rule')})",
-    ).drop("rules", "rule")
-
-
 def market_prefix_audit(snapshots: DataFrame, markets: DataFrame, listings: DataFrame) -> DataFrame:
     """Each quote symbol as the loader splits it and as its market's full prefix does, and whether that is listed."""
     symbols = snapshots.select("symbol").where("symbol IS NOT NULL").distinct()

@@ -59,7 +59,7 @@ def search_names(
 def feed_inventory(snapshot_files: DataFrame, listing_files: DataFrame) -> DataFrame:
     """Count the delivered files and their bytes per feed and folder; folder ``*`` is the feed's total."""
     files = extend(snapshot_files, feed="'snapshots'").unionByName(extend(listing_files, feed="'listings'"))
-    sized = extend(files, folder="regexp_extract(path, '(?s)(.*)/')", size="length(content)")
+    sized = extend(files, folder="regexp_extract(path, '(?s)(.*)/')")
     figures = {
         "is_total": "grouping(folder) = 1",
         "files": "count(*)",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import moving_statistics
 from quotemill.functions.times import day_of
-from quotemill.operators.prices import BY_DAY, by_day, daily_prices, trading_calendar, with_returns
+from quotemill.operators.prices import BY_DAY, by_day, daily_prices, identified, trading_calendar, with_returns
 from quotemill.plans.skew import join_lookup
 
 TRADING_DAYS_PER_YEAR = 252
@@ -19,6 +19,16 @@ _RANGE_STARTS = {
     "6m": "add_months(last_day, -6)",
 }
 
+# The numbers of new shares per old one that companies choose. A factor of 100 is a misread decimal comma instead.
+SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 8, 10, 20, 25, 50)
+
+# A price level is the median of so many days, most of which must exist. A step undone within a month is a fault.
+_LEVEL_DAYS = 5
+_FAULT_DAYS = 20
+
+# News that moves a price as far as a split would multiplies the money traded by more than this.
+_TURNOVER_SURGE = 5
+
 # Falls that differ by less than this are the same fall.
 _SAME_FALL = 1e-12
 
@@ -59,20 +69,42 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     )
 
 
-def split_adjusted_closes(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def split_adjusted_closes(bars: DataFrame, tolerance: float = 0.08) -> DataFrame:
     """Daily prices restated in today's shares, since the feed does not announce splits.
 
-    A day has a ``split`` of n (or 1/n) new shares per old one if the price divides (or multiplies) by about
-    a whole n of 2 or more. The days on either side must confirm the new level, so one bad price is no split.
+    A day has a ``split`` of n new shares per old one, for n or 1/n among `SPLIT_RATIOS`, if
+
+    - the price divides by n that day, within ``tolerance``, and the median of a week by n within twice that;
+    - no day within a month steps by 1/n, as happens where a stretch of bad prices begins or ends;
+    - the money traded does not surge, as it does in a crash or a takeover.
     """
+
+    def around(first: int, last: int) -> str:
+        bounds = (f"{abs(days)} {'PRECEDING' if days < 0 else 'FOLLOWING'}" for days in (first, last))
+        return f"OVER ({BY_DAY} ROWS BETWEEN {' AND '.join(bounds)})"
+
+    def median(values: str) -> str:
+        return f"if(2 * size({values}) > {_LEVEL_DAYS}, sort_array({values})[size({values}) DIV 2], NULL)"
+
+    quoted = identified(bars).where("close > 0")
+    days = aggregate(quoted, ["cid", day_of("date")], price="max(close)", turnover="max(nullif(open * volume, 0))")
     steps = extend(
-        daily_prices(bars),
+        days,
         step=f"lag(price) OVER ({BY_DAY}) / price",
-        wide_step=f"lag(price, 2) OVER ({BY_DAY}) / lead(price) OVER ({BY_DAY})",
+        earlier=f"collect_list(price) {around(-_LEVEL_DAYS, -1)}",
+        later=f"collect_list(price) {around(0, _LEVEL_DAYS - 1)}",
+        surge=f"try_divide(avg(turnover) {around(0, 2)}, avg(turnover) {around(-_FAULT_DAYS, -1)})",
+    )
+    ratios = ", ".join(f"{ratio}D, 1 / {ratio}D" for ratio in SPLIT_RATIOS)
+    nearest = extend(
+        steps,
+        ratio=f"get(filter(array({ratios}), n -> abs(step / n - 1) <= {float(tolerance)}), 0)",
+        level_step=f"{median('earlier')} / {median('later')}",
+        big_steps=f"collect_list(if(step NOT BETWEEN 0.8 AND 1.25, step, NULL)) {around(-_FAULT_DAYS, _FAULT_DAYS)}",
     )
-    nearest = extend(steps, ratio="if(step >= 1, floor(step + 0.5) / 1, 1 / floor(1 / step + 0.5))")
-    fits = " AND ".join(f"abs({step} / ratio - 1) <= {float(tolerance)}" for step in ("step", "wide_step"))
-    splits = nearest.selectExpr("cid", "day", "price", f"if(ratio != 1 AND {fits}, ratio, NULL) AS split")
+    confirmed = f"""abs(level_step / ratio - 1) <= {2.0 * tolerance} AND coalesce(surge, 1) <= {_TURNOVER_SURGE}
+        AND NOT exists(big_steps, other -> abs(other * ratio - 1) <= {2.0 * tolerance})"""
+    splits = nearest.selectExpr("cid", "day", "price", f"if({confirmed}, ratio, NULL) AS split")
     later = Window.partitionBy("cid").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     return splits.withColumn("adjusted_price", F.col("price") / F.coalesce(F.product("split").over(later), F.lit(1.0)))
 

@@ -6,6 +6,7 @@ from quotemill.functions.aggregates import aggregate
 from quotemill.functions.numbers import two_decimals
 from quotemill.functions.times import day_text
 from quotemill.operators.requests import Selection, dated_picks, requested_rows
+from quotemill.plans.scratch import stage
 
 _FIGURES = ("min_low", "max_high", "begin_price", "end_price", "mean", "std")
 
@@ -24,7 +25,7 @@ def selection_summary(bars: DataFrame, selection: Selection) -> DataFrame:
 
 def request_summaries(requests: DataFrame, picks: DataFrame, bars: DataFrame) -> DataFrame:
     """The summary of every request, ordered by request and date."""
-    ranges = dated_picks(requests, picks).select("request_id", "cid", "range_start", "range_end")
+    ranges = stage(dated_picks(requests, picks).select("request_id", "cid", "range_start", "range_end"))
     return summarise_bars(requested_rows(bars, ranges), "request_id").orderBy("request_id", "date", "cid")
 
 

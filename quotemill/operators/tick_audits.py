@@ -71,10 +71,12 @@ def duplicate_series(ticks: DataFrame) -> DataFrame:
     """The companies most of whose distinct ticks are, to the time, price and volume, those of one with a lower id.
 
     The load stores a quote under every company of its name. Such copies take space and correlate perfectly.
-    Each tick is credited to its first holder only, so companies are never paired.
+    Each tick is credited to its first holder only, so companies are never paired. Missing volumes are equal.
     """
-    tick = ["date", "value", "volume"]
-    holders = Series.split(ticks.select("cid", *tick).dropna(), tick).transform(lambda rows: rows.distinct())
+    # No stored volume is NaN, and unlike null it equals itself in a join.
+    compared = ticks.where("value IS NOT NULL").select("cid", "date", "value", "volume")
+    compared = extend(compared, volume="coalesce(volume, double('NaN'))")
+    holders = Series.split(compared, ["date", "value", "volume"]).transform(lambda rows: rows.distinct())
     credited = aggregate(holders.attach(original_cid="min(cid)").rows(), ["cid", "original_cid"], shared="count(*)")
     companies = aggregate(
         credited, ["cid"], original_cid="max_by(original_cid, shared)", ticks="sum(shared)", copied_ticks="max(shared)"

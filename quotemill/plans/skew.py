@@ -94,15 +94,16 @@ def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return joined
 
 
-def broadcast_if_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
+def broadcast_if_small(lookup: DataFrame, measure: bool = False) -> tuple[DataFrame, bool]:
     """``lookup``, marked for broadcast if it is under the session's threshold, and whether it is.
 
     Spark overestimates the result of a join or an aggregation, so a lookup that seems too large is measured.
+    It underestimates exploded rows, for which ``measure`` has to be set.
     """
     limit = settings.broadcast_limit(lookup.sparkSession)
     if limit < 0:
         return lookup, False
-    if estimated_bytes(lookup) <= limit:
+    if not measure and estimated_bytes(lookup) <= limit:
         return F.broadcast(lookup), True
     frozen, size = _measure(lookup)
     return (F.broadcast(frozen), True) if size <= limit else (frozen, False)

@@ -21,6 +21,11 @@ def exponential_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.exponential_bands(read_table(spark, data_dir, "stocks"))
 
 
+def backtest_band_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of the rule to buy below the lower band and sell above the average, with the compounded result."""
+    return bands.band_trades(read_table(spark, data_dir, "daystocks"))
+
+
 def band_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes in which a daily close stays outside its 20-day bands."""
     return bands.band_breakouts(read_table(spark, data_dir, "daystocks"))

@@ -114,23 +114,6 @@ SELECT cid, drawdown, (SELECT min(day) FROM peaks p WHERE p.cid = t.cid AND p.pr
 FROM troughs t
 """
 
-SPLIT_ADJUSTED_CLOSES = f"""
-WITH steps AS (
-    SELECT *, lag(price) OVER company / price AS step,
-           lag(price, 2) OVER company / lead(price) OVER company AS wide_step,
-           if(step >= 1, round(step), 1 / round(1 / step)) AS ratio
-    FROM {DAILY_PRICES} WINDOW company AS (PARTITION BY cid ORDER BY day)
-), splits AS MATERIALIZED (
-    SELECT cid, day, price,
-           CASE WHEN ratio <> 1 AND abs(step / ratio - 1) <= 0.1 AND abs(wide_step / ratio - 1) <= 0.1
-                THEN ratio END AS split
-    FROM steps
-)
-SELECT s.*, s.price / coalesce(product(later.split), 1) AS adjusted_price
-FROM splits s LEFT JOIN splits later ON later.cid = s.cid AND later.day > s.day AND later.split IS NOT NULL
-GROUP BY s.cid, s.day, s.price, s.split
-"""
-
 _MARKET_RETURNS = f"""(
     SELECT r.*, coalesce(c.mid, -1) AS mid, c.name FROM {DAILY_RETURNS} r LEFT JOIN companies c ON c.id = r.cid
 )"""

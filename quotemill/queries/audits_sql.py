@@ -190,6 +190,6 @@ DUPLICATE_TICK_SERIES = """
 SELECT cid, original_cid, (sum(count(*)) OVER (PARTITION BY cid))::BIGINT AS ticks, count(*) AS copied_ticks
 FROM (
     SELECT cid, min(cid) OVER (PARTITION BY date, value, volume) AS original_cid
-    FROM (SELECT DISTINCT * FROM stocks WHERE value IS NOT NULL AND volume IS NOT NULL)
+    FROM (SELECT DISTINCT * FROM stocks WHERE value IS NOT NULL)
 ) GROUP BY cid, original_cid QUALIFY cid <> original_cid AND copied_ticks > ticks / 2
 """

@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import charts, companies, correlation, summaries
-from quotemill.sources.datasets import read_table, read_tables
-
-_REQUESTS = ("chart_requests", "chart_picks")
+from quotemill.queries.requested import requested_tables
+from quotemill.sources.datasets import read_table
+from quotemill.sources.tables import DAYSTOCKS, STOCKS
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's ticks, daily closes or candles, whichever suits its range, with bands if asked for."""
-    return charts.chart_series(*read_tables(spark, data_dir, *_REQUESTS, "stocks", "daystocks"))
+    return charts.chart_series(*requested_tables(spark, data_dir, STOCKS, DAYSTOCKS))
 
 
 def compare_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of tick prices for each request with several picks."""
-    return correlation.request_correlations(*read_tables(spark, data_dir, *_REQUESTS, "stocks"))
+    return correlation.request_correlations(*requested_tables(spark, data_dir, STOCKS))
 
 
 def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compared companies' prices side by side, one row per request and timestamp."""
-    return charts.price_matrix(*read_tables(spark, data_dir, *_REQUESTS, "stocks"))
+    return charts.price_matrix(*requested_tables(spark, data_dir, STOCKS))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's summary table: low, high, first and last price per picked company and day."""
-    return summaries.request_summaries(*read_tables(spark, data_dir, *_REQUESTS, "daystocks"))
+    return summaries.request_summaries(*requested_tables(spark, data_dir, DAYSTOCKS))
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import correlation
+from quotemill.queries.requested import requested_tables
 from quotemill.sources.datasets import read_table, read_tables
+from quotemill.sources.tables import STOCKS
 
 
 def correlation_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,5 +35,4 @@ def rolling_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_tick_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of hourly returns of each request's picks, whenever in the hour they were captured."""
-    inputs = read_tables(spark, data_dir, "chart_requests", "chart_picks", "stocks")
-    return correlation.hourly_return_correlation(*inputs)
+    return correlation.hourly_return_correlation(*requested_tables(spark, data_dir, STOCKS))

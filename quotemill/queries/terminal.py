@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import aggregate
 from quotemill.functions.times import Moment, as_datetime
 from quotemill.jobs import sql
-from quotemill.plans.scratch import new_folder
+from quotemill.plans.scratch import new_folder, stage
+from quotemill.queries.sandbox import sandbox
+from quotemill.session import derived_session
 from quotemill.sources.datasets import read_table
-from quotemill.sources.tables import CORE_TABLES
+from quotemill.sources.tables import COMPANIES, DAYSTOCKS, STOCKS
 
 
 def sql_terminal(
@@ -21,8 +23,20 @@ def sql_terminal(
     """Run any statement over the four tables; by default, what they hold per company since 2024."""
     if statement is None:
         statement, args = sql.COMPANY_COVERAGE, {"since": datetime(2024, 1, 1)}
-    _register(spark, data_dir)
-    return sql.run_sql(spark, statement, args)
+    return sql.run_on_tables(spark, data_dir, statement, args)
+
+
+def sql_time_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's price range in a span of ticks and one of bars, reading only the periods of those spans."""
+    warehouse = sandbox(spark, data_dir, STOCKS, DAYSTOCKS, COMPANIES)
+    spans = {
+        "ticks_from": datetime(2024, 2, 26, 12),
+        "ticks_until": datetime(2024, 3, 5),
+        "bars_from": datetime(2023, 10, 16),
+        "bars_until": datetime(2024, 1, 15),
+    }
+    # The copies get a session of their own, so that they do not displace the caller's views.
+    return sql.run_on_tables(derived_session(spark, {}), warehouse.location, sql.PRICE_RANGES, spans)
 
 
 def sql_market_rollup(
@@ -34,18 +48,12 @@ def sql_market_rollup(
 
 def sql_table_commands(spark: SparkSession, data_dir: str, cutoff: Moment = "2024-01-01") -> DataFrame:
     """Split the bars into an archive and a recent table by SQL commands; what each holds per company."""
-    _register(spark, data_dir)
-    names = sql.split_bars(spark, cutoff, f"quotemill_{uuid.uuid4().hex}", new_folder(spark, "database"))
-    stored = (spark.table(name).withColumn("table_name", F.lit(table)) for table, name in names.items())
-    return aggregate(
-        reduce(DataFrame.unionByName, stored),
-        ["table_name", "cid"],
-        bars="count(*)",
-        first_date="min(date)",
-        last_date="max(date)",
-        volume="sum(volume)",
-    )
-
-
-def _register(spark: SparkSession, data_dir: str) -> None:
-    sql.register_tables({table.name: read_table(spark, data_dir, table.name) for table in CORE_TABLES})
+    database = f"quotemill_{uuid.uuid4().hex}"
+    sql.register_tables({DAYSTOCKS.name: read_table(spark, data_dir, DAYSTOCKS.name)})
+    try:
+        names = sql.split_bars(spark, cutoff, database, new_folder(spark, "database"))
+        stored = (spark.table(name).withColumn("table_name", F.lit(table)) for table, name in names.items())
+        figures = {"bars": "count(*)", "first_date": "min(date)", "last_date": "max(date)", "volume": "sum(volume)"}
+        return stage(aggregate(reduce(DataFrame.unionByName, stored), ["table_name", "cid"], **figures))
+    finally:
+        sql.run_sql(spark, "DROP DATABASE IF EXISTS IDENTIFIER(?) CASCADE", [database])

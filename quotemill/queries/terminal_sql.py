@@ -26,3 +26,14 @@ SELECT if(date < TIMESTAMP '2024-01-01', 'bars_archive', 'bars_recent') AS table
        min(date) AS first_date, max(date) AS last_date, sum(volume) AS volume
 FROM daystocks GROUP BY ALL
 """
+
+SQL_TIME_PRUNING = """
+SELECT source, cid, (SELECT name FROM companies WHERE id = cid) AS name, count(*) AS row_count,
+       min(date) AS first_date, max(date) AS last_date, min(price) AS min_price, max(price) AS max_price
+FROM (
+    SELECT 'stocks' AS source, cid, date, value AS price FROM stocks
+    WHERE date BETWEEN TIMESTAMP '2024-02-26 12:00:00' AND TIMESTAMP '2024-03-05'
+    UNION ALL SELECT 'daystocks', cid, date, close FROM daystocks
+    WHERE date BETWEEN TIMESTAMP '2023-10-16' AND TIMESTAMP '2024-01-15'
+) GROUP BY source, cid
+"""

@@ -1,5 +1,6 @@
 """What the upkeep queries return, in DuckDB SQL."""
 
+from quotemill.queries.audits_sql import MARKET_PREFIX_AUDIT, TICK_SPIKES
 from quotemill.queries.common_sql import USABLE_QUOTES, printed
 from quotemill.queries.loading_sql import BUILD_COMPANIES, BUILD_DAILY_BARS, BUILD_TICKS
 
@@ -81,3 +82,37 @@ UNION ALL SELECT 'companies', id, 1, name, NULL, NULL FROM companies
 UNION ALL SELECT 'stocks', cid, count(*), NULL, max(date), sum(value) FROM stocks GROUP BY cid
 UNION ALL SELECT 'daystocks', cid, count(*), NULL, max(date), sum(close) FROM daystocks GROUP BY cid
 """
+
+CORRECT_STORED_ROWS = f"""
+SELECT source, date::DATE AS day, cid, count(*) AS row_count, sum(price) AS price_sum, sum(volume) AS volume_sum,
+       sum(if(high < low, low, high)) AS high_sum, sum(if(high < low, high, low)) AS low_sum,
+       sum(if(high < low, low - high, std)) AS std_sum
+FROM (
+    SELECT 'stocks' AS source, value AS price, * FROM stocks ANTI JOIN ({TICK_SPIKES}) USING (cid, date, value)
+    UNION ALL BY NAME SELECT 'daystocks' AS source, close AS price, * FROM daystocks
+) GROUP BY ALL
+"""
+
+MERGE_COMPANY_HISTORIES = f"""
+WITH RECURSIVE snapshots AS (
+    SELECT prefix || symbol AS symbol FROM companies
+), coded AS (
+    SELECT id, isin, coalesce(c.ticker, r.ticker) AS code
+    FROM companies c LEFT JOIN ({MARKET_PREFIX_AUDIT}) r ON r.symbol = c.prefix || c.symbol
+), links AS (
+    SELECT a.id AS a, b.id AS b FROM coded a JOIN coded b ON a.isin = b.isin AND a.isin <> ''
+    UNION SELECT a.id, b.id FROM coded a JOIN coded b ON a.code = b.code AND a.code <> ''
+), reach AS (
+    SELECT id, id AS other FROM companies UNION SELECT id, b FROM reach JOIN links ON a = other
+), moved AS (
+    SELECT f.* REPLACE (coalesce(group_id, cid) AS cid), coalesce(members, 0) AS members
+    FROM (
+        SELECT 'stocks' AS source, value AS price, * FROM stocks
+        UNION ALL BY NAME SELECT 'daystocks' AS source, close AS price, * FROM daystocks
+    ) f LEFT JOIN (SELECT id, min(other) AS group_id, count(*) AS members FROM reach GROUP BY id) ON id = cid
+)
+SELECT source, strftime(date, '%Y-%m') AS month, cid, members, count(*) AS row_count, sum(price) AS price_sum,
+       sum(volume) AS volume_sum
+FROM (SELECT DISTINCT * FROM moved WHERE cid <> -1 UNION ALL SELECT * FROM moved WHERE cid = -1)
+GROUP BY ALL
+"""

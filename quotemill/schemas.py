@@ -105,3 +105,6 @@ LEDGER = schema(name=TEXT)
 # What users asked the charts to show, and the companies that they picked.
 CHART_REQUESTS = schema(request_id=INTEGER, start_date=DAY, end_date=DAY, candles=FLAG, bands=FLAG)
 CHART_PICKS = schema(request_id=INTEGER, cid=INTEGER)
+
+# The columns by which listings count as repeats of each other.
+KEYED_LISTINGS = StructType([field for field in LISTINGS if field.name not in ("path", "closing_price_datetime")])

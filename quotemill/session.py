@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_THREADS = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings. Without ``master``, ``spark-submit`` chooses the cluster."""
@@ -45,6 +47,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _MAX_THREADS)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -22,6 +22,10 @@ _STAGING = "_changes/staged"
 _PENDING = "_changes/pending"
 _APPLIED = "_changes/applied"
 
+# Where streams keep their progress, and where a full refresh leaves the old warehouse.
+STREAMS = "_streams"
+RETIRED = "_retired"
+
 # Rows that carry this column are published one batch at a time, in ascending order.
 BATCH = "batch"
 
@@ -42,9 +46,7 @@ class _Step:
     """A staged `_Write`, or one batch of it, described so that another application can publish it."""
 
     table: str
-    columns: str
-    order: list[str]
-    partition_columns: list[str]
+    is_partitioned: bool
     replaced_partitions: list[str]
     replaces_table: bool
     source: str
@@ -52,16 +54,31 @@ class _Step:
 
 
 class Change:
-    """Writes to one or more tables that take effect together. Their rows may be derived from those tables."""
+    """Writes to one or more tables that take effect together. Their rows may be derived from those tables.
+
+    Of the changes with one name, only the ``version`` of the last is remembered.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder, writer: str, name: str):
         self._spark = spark
         self._folder = folder
         self._writer = writer
         self._name = name
+        self.version = ""
+        self._retired: list[str] = []
         self._writes: list[_Write] = []
         self._followers: list[Callable[[], object]] = []
 
+    def start_afresh(self, spared: Iterable[str] = ()) -> None:
+        """First take every table out of the warehouse, whoever wrote it, along with all other jobs' progress.
+
+        They are kept under `RETIRED` until someone deletes them. Folders that hold a ``spared`` address stay.
+        """
+        inside = {f"{url}/".removeprefix(self._folder.url_of("")).partition("/")[0] for url in spared}
+        others = (f"{_PENDING}/{writer}" for writer in self._folder.names(_PENDING) if writer != self._writer)
+        tables = (name for name in self._folder.names("") if name not in inside)
+        self._retired = [*others, *filter(self._folder.exists, (STREAMS, _APPLIED)), *tables]
+
     def append(self, table: Table, rows: DataFrame, in_batches: bool = False) -> None:
         """Add ``rows``. With ``in_batches``, each `BATCH` reaches all tables before the next one starts."""
         self._writes.append(_Write(table, rows, in_batches=in_batches))
@@ -87,7 +104,10 @@ class Change:
         except Exception:
             staging.remove()
             raise
-        self._folder.write_text(f"{staging.path}/steps", json.dumps([asdict(step) for step in steps]))
+        attic = OwnFolder(self._folder, f"{RETIRED}/warehouse").path
+        retired = {path: f"{attic}/{path}" for path in self._retired}
+        record = {"version": self.version, "retired": retired, "steps": [asdict(step) for step in steps]}
+        self._folder.write_text(f"{staging.path}/steps", json.dumps(record))
         # From this rename on, the change counts as made, whoever gets to publish it.
         self._folder.move(f"{staging.path}/steps", f"{_PENDING}/{self._writer}/{self._name}")
         finish_pending(self._spark, self._folder, self._writer)
@@ -101,9 +121,7 @@ class Change:
         step = partial(
             _Step,
             table=table.name,
-            columns=table.schema.toDDL(),
-            order=list(table.order),
-            partition_columns=table.partition_columns,
+            is_partitioned=bool(table.grain),
             replaced_partitions=write.replaced_partitions,
             replaces_table=write.replaces_table,
         )
@@ -115,54 +133,55 @@ class Change:
         ]
 
 
-def was_applied(folder: Folder, writer: str, name: str) -> bool:
-    """Whether the writer's change of that name has been published."""
-    return folder.exists(f"{_APPLIED}/{writer}/{name}")
+def is_pending(folder: Folder, writer: str, name: str) -> bool:
+    """Whether the writer was stopped while it published a change of that name."""
+    return folder.exists(f"{_PENDING}/{writer}/{name}")
+
+
+def applied_version(folder: Folder, writer: str, name: str) -> str | None:
+    """The version of the writer's last published change of that name, if there was one."""
+    path = f"{_APPLIED}/{writer}/{name}"
+    return json.loads(folder.read_text(path))["version"] if folder.exists(path) else None
 
 
 def finish_pending(spark: SparkSession, folder: Folder, writer: str, table: Table | None = None) -> None:
     """Publish what the writer has recorded but not completed; given a ``table``, only if it concerns that."""
     for name in folder.names(f"{_PENDING}/{writer}"):
-        steps = [_Step(**step) for step in json.loads(folder.read_text(f"{_PENDING}/{writer}/{name}"))]
-        if table is not None and all(step.table != table.name for step in steps):
+        record = json.loads(folder.read_text(f"{_PENDING}/{writer}/{name}"))
+        steps = [_Step(**step) for step in record["steps"]]
+        if table is not None and table.name not in [*record["retired"], *(step.table for step in steps)]:
             continue
+        for path, target in record["retired"].items():
+            if not folder.exists(target):
+                folder.move(path, target)
         for step in steps:
             _publish(spark, folder, step)
-        folder.move(f"{_PENDING}/{writer}/{name}", f"{_APPLIED}/{writer}/{name}")
+        folder.supersede(f"{_PENDING}/{writer}/{name}", f"{_APPLIED}/{writer}/{name}")
 
 
 def _publish(spark: SparkSession, folder: Folder, step: _Step) -> None:
-    """Added rows are moved into the table; replacing rows are written over it, and stay staged for a replay."""
-    if step.replaces_table:
-        _overwrite(spark, folder, step, [step.source], "static")
-        return
-    if not step.replaced_partitions and not (step.partition_columns and folder.exists(step.table)):
-        _move_in(folder, step.source, step.table, step.batch)
-        return
-    staged, replaced = set(folder.names(step.source)), set(step.replaced_partitions)
-    for partition in sorted(staged - replaced):
-        _move_in(folder, f"{step.source}/{partition}", f"{step.table}/{partition}", step.batch)
-    if staged & replaced:
-        _overwrite(spark, folder, step, [f"{step.source}/{partition}" for partition in staged & replaced], "dynamic")
-    for partition in sorted(replaced - staged):
-        nothing = spark.read.schema(step.columns).parquet().limit(0)
-        nothing.write.parquet(folder.url_of(f"{step.table}/{partition}"), mode="overwrite")
-
-
-def _move_in(folder: Folder, source: str, target: str, batch: int) -> None:
-    """Move a staged folder to ``target`` or, if that exists, the files that it still holds."""
+    """Empty what the step replaces, then move its staged files in. No row is written a second time."""
+    replaced = [step.table] if step.replaces_table else [f"{step.table}/{name}" for name in step.replaced_partitions]
+    # The marker keeps a replay from emptying folders into which files have been moved already.
+    if replaced and not folder.exists(f"{step.source}-emptied"):
+        run_together(spark, *(partial(_write_nothing, spark, folder.url_of(path)) for path in replaced))
+        folder.write_text(f"{step.source}-emptied", "")
+    places = [(step.source, step.table)]
+    if step.is_partitioned and folder.exists(step.table):
+        places = [(f"{step.source}/{name}", f"{step.table}/{name}") for name in folder.names(step.source)]
+    moves = chain.from_iterable(_moves(folder, source, target, step.batch) for source, target in places)
+    run_together(spark, *(partial(folder.move, source, target) for source, target in moves))
+
+
+def _moves(folder: Folder, source: str, target: str, batch: int) -> list[tuple[str, str]]:
+    """A staged folder goes to ``target`` as a whole or, if that exists, by the files that it still holds."""
     if not folder.exists(target):
-        folder.move(source, target)
-        return
-    for file in folder.names(source):
-        # One task gives its files the same name in every batch, so the batch has to tell them apart.
-        folder.move(f"{source}/{file}", f"{target}/{batch}-{file}")
-
-
-def _overwrite(spark: SparkSession, folder: Folder, step: _Step, sources: list[str], partition_mode: str) -> None:
-    # Partition columns are declared too, since there is no folder to discover them from if nothing was staged.
-    columns = ", ".join([step.columns, *(f"{name} DATE" for name in step.partition_columns)])
-    reader = spark.read.schema(columns).option("basePath", folder.url_of(step.source))
-    rows = reader.parquet(*map(folder.url_of, sources)).sortWithinPartitions(*step.partition_columns, *step.order)
-    writer = rows.write.option("partitionOverwriteMode", partition_mode)
-    writer.parquet(folder.url_of(step.table), mode="overwrite", partitionBy=step.partition_columns or None)
+        return [(source, target)]
+    # One task gives its files the same name in every batch, so the batch has to tell them apart.
+    return [(f"{source}/{file}", f"{target}/{batch}-{file}") for file in folder.names(source)]
+
+
+def _write_nothing(spark: SparkSession, url: str) -> None:
+    # Unlike a plain write, a partitioned one leaves no empty file behind.
+    nothing = spark.range(0).selectExpr("id", f"id AS {PERIOD}")
+    nothing.write.option("partitionOverwriteMode", "static").parquet(url, mode="overwrite", partitionBy=PERIOD)

@@ -3,10 +3,15 @@
 A table is called ``<name>.parquet`` or just ``<name>``, so a warehouse is a data set too.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
+from quotemill.plans.pruning import PeriodTest
 from quotemill.sources.folders import Folder
+from quotemill.sources.tables import PERIOD, Table
+from quotemill.sources.warehouse import Warehouse
 
 # The most files that one incremental batch takes.
 BATCH_FILES = 5000
@@ -51,6 +56,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stored_periods(spark: SparkSession, data_dir: str, table: Table) -> list[date]:
+    """The periods of a table that is laid out as in a warehouse; none if it is stored otherwise."""
+    names = Folder(spark, data_dir).names(table.name) if table.grain else []
+    is_laid_out = names and all(name.startswith(f"{PERIOD}=") for name in names)
+    return Warehouse(spark, data_dir).periods(table) if is_laid_out else []
+
+
+def read_periods(spark: SparkSession, data_dir: str, table: Table, wanted: PeriodTest) -> DataFrame:
+    """The rows of those `stored_periods` that are ``wanted``. The others are not even listed."""
+    periods = (period for period in stored_periods(spark, data_dir, table) if wanted(*table.span_of(period)))
+    return Warehouse(spark, data_dir).read_periods(table, periods)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """Read one table as a stream that delivers its part files as they appear."""
     schema = SCHEMAS[name]

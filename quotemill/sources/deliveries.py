@@ -1,62 +1,39 @@
-"""The files that a feed delivers, as rows of ``path``, ``modified`` and ``content``.
+"""The files that a feed delivers, as rows of ``path``, ``modified``, ``size`` and ``content``.
 
-A delivery is either a folder tree or a *pack*: a Parquet table of those three columns, whose name
+A delivery is either a folder tree or a *pack*: a Parquet table of paths, times and contents, whose name
 ends in ``.parquet``. Packs suit archives, where listing and opening millions of tiny files would cost
 more than decoding them. Paths start with the feed folder's own name, so they stay valid when it moves.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
-from quotemill.session import derived_session
-from quotemill.sources.datasets import BATCH_FILES, file_stream_options
+from quotemill.plans.scratch import stage
+from quotemill.sources import trees
 from quotemill.sources.folders import Folder
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-# Hadoop's checksummed local file system cannot open names that hold a colon; the raw one can.
-_TREE_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def read_delivery(spark: SparkSession, location: str) -> DataFrame:
-    """Read every file of a folder tree or pack, whatever its extension.
+    """Read every file of a folder tree or pack, whatever its name or size.
 
-    In a folder tree, names that begin with a dot or an underscore count as hidden, and the files that a
-    filter on ``path`` or ``modified`` excludes are never opened.
+    A folder tree is listed at once. Its files are opened later, and only those whose content is asked for.
     """
-    folder = _existing(spark, location)
+    folder = feed_url(spark, location)
     if _is_pack(folder):
-        return spark.read.schema(schemas.DELIVERED_FILES).parquet(folder)
-    scanned = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_TREE_OPTIONS).load(folder)
-    files = _as_delivery(scanned, folder)
-    # Spark lists files of length zero but never scans them. They have to be counted and rejected too.
-    listed = _listed_urls(scanned).select(_feed_path("value", folder))
-    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
-
-
-def watch_delivery(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
-    """Stream the non-empty files that appear in a folder tree, each once. They must appear whole, as by a rename."""
-    folder = _existing(spark, folder)
-    # By default Spark would start one task for each file of a batch, only to look up its size.
-    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    reader = derived_session(spark, tasks).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_delivery(reader.options(**_TREE_OPTIONS, **file_stream_options(batch_files)).load(folder), folder)
+        packed = spark.read.schema(schemas.DELIVERED_FILES).parquet(folder)
+        return packed.selectExpr("path", "modified", "bigint(length(content)) AS size", "content")
+    return trees.with_content(stage(trees.list_tree(spark.range(1, numPartitions=1), folder)), folder)
 
 
 def pack_delivery(spark: SparkSession, folder: str, pack: str) -> None:
     """Copy a folder tree into a new pack, whose files are sorted by path."""
     if not _is_pack(pack):
         raise ValueError(f"the name of a pack ends in .parquet, got {pack!r}")
-    read_delivery(spark, folder).hint("rebalance").sortWithinPartitions("path").write.parquet(str(pack))
+    read_delivery(spark, folder).drop("size").hint("rebalance").sortWithinPartitions("path").write.parquet(str(pack))
 
 
-def _existing(spark: SparkSession, location: str) -> str:
+def feed_url(spark: SparkSession, location: str) -> str:
+    """The full address of a delivery, which must exist."""
     folder = Folder(spark, location)
     if not folder.exists(""):
         raise FileNotFoundError(f"there is no feed at {folder.url}")
@@ -65,24 +42,3 @@ def _existing(spark: SparkSession, location: str) -> str:
 
 def _is_pack(location: str) -> bool:
     return str(location).rstrip("/").endswith(".parquet")
-
-
-def _as_delivery(files: DataFrame, folder: str) -> DataFrame:
-    # Spark applies filters on the metadata columns to the file listing, before any task starts.
-    modified = F.col("_metadata.file_modification_time").cast(schemas.TIME).alias("modified")
-    return files.select(_feed_path("_metadata.file_path", folder), modified, "content")
-
-
-def _feed_path(url: str, folder: str) -> Column:
-    """The ``path`` from the feed folder's own name on, given a column of percent-encoded URLs."""
-    decoded = f"replace(url_decode(replace({url}, '+', '%2B')), ':///', ':/')"
-    parent_length = folder.rindex("/") + 1
-    return F.expr(f"substr({decoded}, {parent_length + 1}) AS path")
-
-
-def _listed_urls(scanned: DataFrame) -> DataFrame:
-    """`DataFrame.inputFiles` as the column ``value``. Fetching them into Python would cost a call per file."""
-    spark = scanned.sparkSession
-    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark)

@@ -11,7 +11,7 @@ class Folder:
     """Metadata operations below one folder. All paths are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         # Looking a class up by its full name takes one call to the JVM instead of one per dot.
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(location))
@@ -22,6 +22,10 @@ class Folder:
         """The full address of ``path``, as Spark's readers and writers take it."""
         return f"{self.url}/{path}"
 
+    def create(self) -> None:
+        """Make the folder if it is absent."""
+        self._fs.mkdirs(self._path(""))
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
@@ -43,6 +47,17 @@ class Folder:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"cannot move {self.url_of(source)} to {self.url_of(target)}")
 
+    def supersede(self, source: str, target: str) -> None:
+        """Make a small file the new version of ``target``, in one step."""
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        overwrite = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(overwrite, 1)
+        options[0] = overwrite.OVERWRITE
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path(source), destination, options)
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         with closing(self._fs.open(self._path(path))) as stream:

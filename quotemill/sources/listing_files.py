@@ -2,8 +2,7 @@
 
 import csv
 import io
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,28 +51,9 @@ def decode_listings(files: DataFrame, file_prefix: str = FILE_PREFIX) -> Decoded
     return DecodedFeed(FEED, _merge_synonyms(records))
 
 
-def conform_listings(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack listings that were read by other means and still carry their own headers.
-
-    Synonyms are merged as for files. Other columns pass through, null where a frame lacks them.
-    """
-
-    def conform(frame: DataFrame) -> DataFrame:
-        # Columns are addressed by place, because two headers may be equal but for their case.
-        numbered = frame.toDF(*(f"_{place}" for place in range(len(frame.columns))))
-        headers = (F.col(f"_{place}").alias(name) for name, place in _header_places(frame.columns).items())
-        return _merge_synonyms(numbered.select(*headers))
-
-    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), map(conform, frames))
-
-
 def _merge_synonyms(rows: DataFrame) -> DataFrame:
-    present = rows.columns
-    kept = [f"`{column.replace('`', '``')}`" for column in present if column not in _KNOWN_HEADERS]
-    merged = []
-    for column, headers in HEADERS.items():
-        candidates = [f"CAST(`{header}` AS STRING)" for header in headers if header in present]
-        merged.append(f"coalesce({', '.join(candidates) or 'CAST(NULL AS STRING)'}) AS {column}")
+    kept = (column for column in rows.columns if column not in _KNOWN_HEADERS)
+    merged = (f"coalesce({', '.join(f'`{name}`' for name in names)}) AS {column}" for column, names in HEADERS.items())
     return rows.selectExpr(*kept, *merged)
 
 

@@ -4,6 +4,7 @@ import bz2
 import gzip
 import io
 import pickle
+from contextlib import suppress
 from datetime import date, time, timedelta, tzinfo
 from decimal import Decimal
 
@@ -53,12 +54,34 @@ def decode_snapshots(files: DataFrame) -> DecodedFeed:
 
     Files are unpacked by extension (``.bz2``, ``.gz``, else plain). A file is rejected as *undated* if
     its name holds no valid capture time, and as *unreadable* if it is not a frame with those four columns.
+    Its other columns may hold anything.
     """
     return DecodedFeed(FEED, decode_files(files, _read_quotes, _COLUMNS, time_in_file_name("path"), F.lit(True)))
 
 
+class _Foreign(tzinfo):
+    """Stands in for any other class or function that a pickle names. It takes whatever it is given, and runs nothing.
+
+    Zoned times can only be rebuilt around a zone, so it also passes for one.
+    """
+
+    origin = ""
+
+    def __init__(self, *args: object, **kwargs: object):
+        pass
+
+    def __call__(self, *args: object, **kwargs: object) -> "_Foreign":
+        return self
+
+    def utcoffset(self, moment: object) -> timedelta:
+        return timedelta()
+
+    dst = utcoffset
+    __setstate__ = __setitem__ = append = extend = add = __call__
+
+
 class _FrameUnpickler(pickle.Unpickler):
-    """Refuses pickles that name anything but the parts of a frame."""
+    """Builds the parts of a frame, and puts a `_Foreign` in the place of everything else."""
 
     def find_class(self, module: str, name: str) -> object:
         if module == "pandas.core.indexes.numeric":
@@ -67,10 +90,16 @@ class _FrameUnpickler(pickle.Unpickler):
         package = module.partition(".")[0]
         # Importing a package's `__main__` would run its command line.
         if package in _FRAME_PARTS and not module.endswith("__main__"):
-            found = super().find_class(module, name)
-            if name in _FRAME_PARTS[package] or (isinstance(found, type) and issubclass(found, _DATA_CLASSES)):
-                return found
-        raise pickle.UnpicklingError(f"{module}.{name} is not part of a frame")
+            with suppress(ImportError, AttributeError):
+                found = super().find_class(module, name)
+                if name in _FRAME_PARTS[package] or (isinstance(found, type) and issubclass(found, _DATA_CLASSES)):
+                    return found
+        return type("Foreign", (_Foreign,), {"origin": f"{module}.{name}"})
+
+
+def _refuse_foreign(value: object) -> None:
+    if issubclass(value if isinstance(value, type) else type(value), _Foreign):
+        raise pickle.UnpicklingError(f"{value.origin} is not part of a frame")
 
 
 def _read_quotes(path: str, content: bytes) -> dict:
@@ -79,11 +108,14 @@ def _read_quotes(path: str, content: bytes) -> dict:
     elif path.endswith(".gz"):
         content = gzip.decompress(content)
     frame = _FrameUnpickler(io.BytesIO(content)).load()
+    _refuse_foreign(frame)
     if not isinstance(frame, pd.DataFrame):
         raise TypeError(f"expected a frame, found {type(frame).__name__}")
     if missing := [name for name in _COLUMNS.names if name not in frame.columns]:
         raise ValueError(f"the frame has no column {', '.join(missing)}")
     columns = {name: [_as_text(cell) for cell in frame[name].array] for name in ("symbol", "name", "last")}
+    for cell in frame["volume"].array if frame["volume"].dtype == object else ():
+        _refuse_foreign(cell)
     volume = pd.to_numeric(frame["volume"], errors="coerce").to_numpy(float, na_value=np.nan)
     return columns | {"volume": pa.array(volume, from_pandas=True)}
 
@@ -91,6 +123,7 @@ def _read_quotes(path: str, content: bytes) -> dict:
 def _as_text(cell: object) -> str | None:
     if isinstance(cell, str):
         return cell
+    _refuse_foreign(cell)
     if pd.isna(cell):
         return None
     if isinstance(cell, float | np.floating):

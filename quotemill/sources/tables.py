@@ -1,8 +1,9 @@
 """Definitions of the warehouse's tables and of how their rows are laid out in files."""
 
+from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ class Table:
     """A Parquet table. With a ``grain``, it has one folder per day or month of its ``time`` column.
 
     Files are sorted by ``order``, so that Parquet's page index answers a lookup without reading the rest.
+    They hold at most ``file_rows`` rows, unless that is 0.
     """
 
     name: str
@@ -32,6 +34,7 @@ class Table:
     order: tuple[str, ...]
     grain: Literal["day", "month"] | None = None
     time: str = "date"
+    file_rows: int = 0
 
     @property
     def partition_columns(self) -> list[str]:
@@ -43,6 +46,11 @@ class Table:
         day = as_datetime(moment).date()
         return day.replace(day=1) if self.grain == "month" else day
 
+    def span_of(self, period: date) -> tuple[datetime, datetime]:
+        """The first and the last instant of a period."""
+        last_day = period.replace(day=monthrange(period.year, period.month)[1]) if self.grain == "month" else period
+        return as_datetime(period), datetime.combine(last_day, datetime.max.time())
+
     def period_column(self, time: str | None = None) -> Column:
         """The period of each row, by the table's time column or by the one named."""
         day = f"CAST(`{time or self.time}` AS DATE)"
@@ -65,7 +73,7 @@ class Table:
         partitions = [*outer_partitions, *self.partition_columns]
         buckets = max(settings.shuffle_partitions(rows.sparkSession), _MIN_BUCKETS if partitions else 1)
         arranged = rows.hint("rebalance", buckets, *partitions).sortWithinPartitions(*partitions, *self.order)
-        writer = arranged.write.option("partitionOverwriteMode", "static")
+        writer = arranged.write.options(partitionOverwriteMode="static", maxRecordsPerFile=self.file_rows)
         writer.parquet(folder, mode=mode, partitionBy=partitions or None)
 
 
@@ -79,6 +87,12 @@ CORE_TABLES = (MARKETS, COMPANIES, STOCKS, DAYSTOCKS)
 # The quote files that have been loaded.
 FILE_DONE = Table("file_done", schemas.LEDGER, order=("name",))
 
+# The listing files that updates have loaded.
+LISTING_DONE = Table("listing_done", schemas.LEDGER, order=("name",))
+
+# The company under which each company's rows have been merged.
+COMPANY_GROUPS = Table("company_groups", schema(id=INTEGER, group_id=INTEGER, group_size=INTEGER), order=("id",))
+
 # The ticks with their repeats averaged.
 COMPACT_STOCKS = Table(
     "compact_stocks",

@@ -1,6 +1,5 @@
 """The warehouse: a folder of plain, time-partitioned Parquet tables."""
 
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -87,17 +86,25 @@ class Warehouse:
         table.save(rows, self._folder.url_of(table.name), spark_mode)
 
     @contextmanager
-    def change(self, name: str | None = None) -> Iterator[Change]:
+    def change(self, name: str = "change") -> Iterator[Change]:
         """Collect writes that take effect together when the block ends. Read the tables inside the block."""
         self.recover()
-        change = Change(self.spark, self._folder, self._writer, name or uuid.uuid4().hex)
+        change = Change(self.spark, self._folder, self._writer, name)
         yield change
         change.commit()
 
     def has_applied(self, name: str) -> bool:
-        """Whether a change of that name has taken effect, so that a replay must skip it."""
+        """Whether a change of that name has taken effect."""
+        return self.applied_version(name) is not None
+
+    def applied_version(self, name: str) -> str | None:
+        """The version of the last change of that name, after completing it if it was stopped."""
         self.recover()
-        return changes.was_applied(self._folder, self._writer, name)
+        return changes.applied_version(self._folder, self._writer, name)
+
+    def is_pending(self, name: str) -> bool:
+        """Whether a change of that name was stopped after the point from which it counts as made."""
+        return changes.is_pending(self._folder, self._writer, name)
 
     def recover(self) -> None:
         """Complete the change during which this writer was stopped, if any."""

@@ -1,7 +1,6 @@
 """Daily bars from a stream of listings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.functions.aggregates import aggregate
@@ -17,8 +16,7 @@ from quotemill.streaming.runner import StreamJob
 
 LIVE_BARS = Table("live_bars", schemas.LISTED_BARS, order=("cid", "date"), grain="month")
 
-_COMPARED = StructType([field for field in schemas.LISTINGS if field.name not in ("path", "closing_price_datetime")])
-_RECEIVED = History(Table("live_bar_listings", _COMPARED, order=("isin", "date"), grain="day"), key="isin")
+_RECEIVED = History(Table("live_bar_listings", schemas.KEYED_LISTINGS, ("isin", "date"), "day"), key="isin")
 
 
 def daily_bars(listings: DataFrame, companies: DataFrame) -> StreamJob:

@@ -1,10 +1,14 @@
 """Live price correlations of the pairs that users compare."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import correlation, paired_moments
-from quotemill.functions.times import day_of
+from quotemill.functions.times import day_of, wall_clock
 from quotemill.operators.prices import mean_prices, priced
 from quotemill.operators.requests import compared_pairs
 from quotemill.plans.moments import MOMENT_COLUMNS, PAIR, as_sides, merge_moments
@@ -30,32 +34,60 @@ _DAILY_MOMENTS = Table(
     grain="day",
     time="last_date",
 )
+# Each pair's moments over all stored days but the newest.
+_SETTLED_MOMENTS = Table("pair_settled_moments", _DAILY_MOMENTS.schema, order=PAIR)
 
 
 def pair_correlation(ticks: DataFrame, picks: DataFrame) -> StreamJob:
     """Keep in `PAIR_CORRELATIONS` the correlation of each pair picked together, over its common timestamps.
 
     A repeated tick changes a mean price, so running sums would not do. Moments are kept per pair and
-    day instead: a batch redoes the days that it touches, and all days are merged.
+    day instead, and a batch redoes them for the days and pairs that it touches. All days but the newest are also
+    kept merged, so only a late tick has its pairs' earlier days read again.
     """
     pairs = stage(compared_pairs(picks))
-    watched = pairs.selectExpr("explode(array(cid_a, cid_b)) AS cid").distinct()
+    ends = pairs.selectExpr("*", "explode(array(cid_a, cid_b)) AS cid")
+    watched = ends.select("cid").distinct()
 
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
-        arrived = join_lookup(batch, watched, ["cid"], "left_semi")
-        days = set(warehouse.touched_periods(_WATCHED_TICKS, arrived))
-        prices = stage(mean_prices(arrived.unionByName(warehouse.read_periods(_WATCHED_TICKS, days))))
-        redone = stage(_daily_moments(prices, pairs))
-        stored_days = set(warehouse.periods(_DAILY_MOMENTS))
-        every_day = redone.unionByName(warehouse.read_periods(_DAILY_MOMENTS, stored_days - days))
-        merged = merge_moments(every_day, PAIR, last_date="max(last_date)")
+        arrived = stage(join_lookup(batch, watched, ["cid"], "left_semi"))
+        days = {day for (day,) in arrived.select(day_of("date")).distinct().collect()}
+        if not days:
+            return
+        stored_days = set(warehouse.periods(_WATCHED_TICKS))
+        newest = max(stored_days, default=min(days))
+        quoted = arrived.select("cid").distinct()
+        touched = stage(join_lookup(ends, quoted, ["cid"], "left_semi").select(*PAIR).distinct())
+        involved = touched.selectExpr("explode(array(cid_a, cid_b)) AS cid").distinct()
+        stored = join_lookup(warehouse.read_periods(_WATCHED_TICKS, days & stored_days), involved, ["cid"], "left_semi")
+
+        summarised = set(warehouse.periods(_DAILY_MOMENTS))
+
+        def moments(periods: Iterable[date]) -> DataFrame:
+            return warehouse.read_periods(_DAILY_MOMENTS, summarised.intersection(periods))
+
+        redone = _daily_moments(stage(mean_prices(arrived.unionByName(stored))), touched)
+        renewed = stage(redone.unionByName(join_lookup(moments(days), touched, PAIR, "left_anti")))
+        every_day = renewed.unionByName(moments((stored_days if min(days) < newest else {newest}) - days))
+        settled, is_settled = warehouse.read(_SETTLED_MOMENTS), F.col("last_date") < wall_clock(newest)
+        if min(days) < newest:
+            reopened = join_lookup(every_day.where(is_settled), touched, PAIR, "left_semi")
+            settled = join_lookup(settled, touched, PAIR, "left_anti").unionByName(reopened)
+        parts = settled.unionByName(every_day.where(~is_settled))
+
         change.append(_WATCHED_TICKS, arrived)
-        change.replace_periods(_DAILY_MOMENTS, redone, stored_days & days)
-        change.replace(PAIR_CORRELATIONS, merged.select("*", correlation()))
+        change.replace_periods(_DAILY_MOMENTS, renewed, summarised & days)
+        change.replace(PAIR_CORRELATIONS, _merged(parts).select("*", correlation()))
+        if days != {newest}:
+            change.replace(_SETTLED_MOMENTS, _merged(parts.where(F.col("last_date") < wall_clock(max(newest, *days)))))
 
     return StreamJob("pair_correlation", priced(ticks), fold)
 
 
+def _merged(moments: DataFrame) -> DataFrame:
+    return merge_moments(moments, PAIR, last_date="max(last_date)")
+
+
 def _daily_moments(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     # Each pair walks the shorter of its two series, so a busy company is not copied for every partner.
     lengths = aggregate(prices, ["cid"], length="count(*)")

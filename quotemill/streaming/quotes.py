@@ -1,6 +1,8 @@
 """Streams over the quote feed: loading its files, removing its repeats and keeping a price board."""
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate
@@ -9,15 +11,20 @@ from quotemill.jobs.loading import CountedTicks, not_yet_loaded
 from quotemill.operators.cleaning import usable_quotes
 from quotemill.operators.facts import match_quotes, with_company
 from quotemill.operators.prices import highest_prices, priced
+from quotemill.plans.scratch import stage_counted
 from quotemill.schemas import INTEGER, NUMBER, TEXT, TIME, schema
-from quotemill.sources import tables
+from quotemill.sources import tables, trees
 from quotemill.sources.changes import Change
+from quotemill.sources.datasets import BATCH_FILES, file_stream_options
+from quotemill.sources.deliveries import feed_url
 from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import BATCH_WRITER, Warehouse
 from quotemill.streaming.history import earliest
 from quotemill.streaming.runner import StreamJob
 
+ARRIVED_FILES = Table("arrived_files", schema(path=TEXT, modified=TIME, size=INTEGER), order=("path",))
+
 DISTINCT_QUOTES = Table(
     "distinct_quotes",
     schema(date=TIME, symbol=TEXT, name=TEXT, last=TEXT, volume=NUMBER),
@@ -32,6 +39,43 @@ LATEST_QUOTES = Table(
 )
 
 
+def watch_quotes(
+    warehouse: Warehouse, folder: str, companies: DataFrame, interval: str | None = None, batch_files: int = BATCH_FILES
+) -> None:
+    """Load the files that appear in a folder tree until all are done or, with an ``interval``, until a stream ends.
+
+    One stream notes new files in `ARRIVED_FILES`, and `tick_load` follows that table, at most ``batch_files`` at a
+    time. Spark thus remembers one name per batch instead of one per file. Files must appear whole, as by a rename
+    from outside the tree.
+    """
+    spark, folder = warehouse.spark, feed_url(warehouse.spark, folder)
+    arrivals = file_arrivals(spark, folder, batch_files)
+    arrivals.catch_up(warehouse.location)
+    reader = spark.readStream.schema(ARRIVED_FILES.schema).options(**file_stream_options(1))
+    arrived = reader.parquet(f"{warehouse.location}/{ARRIVED_FILES.name}")
+    load = tick_load(trees.with_content(arrived, folder), companies)
+    running = [job.start(warehouse.location, interval) for job in ([load, arrivals] if interval else [load])]
+    try:
+        while not any(query.awaitTermination(1) for query in running):
+            pass
+    finally:
+        for query in running:
+            query.stop()
+
+
+def file_arrivals(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> StreamJob:
+    """List a folder tree on the executors at every trigger, and append the files not seen before to `ARRIVED_FILES`."""
+    table = replace(ARRIVED_FILES, file_rows=batch_files)
+
+    def fold(listed: DataFrame, warehouse: Warehouse, change: Change) -> None:
+        fresh, count = stage_counted(listed.join(warehouse.read(table), "path", "left_anti"))
+        if count or not warehouse.exists(table):
+            change.append(table, fresh)
+
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return StreamJob("file_arrivals", trees.list_tree(triggers, folder), fold)
+
+
 def tick_load(files: DataFrame, companies: DataFrame) -> StreamJob:
     """Append the ticks of each arriving quote file to the tick table, once, against a fixed company table.
 

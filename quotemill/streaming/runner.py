@@ -1,5 +1,6 @@
 """Running a stream whose micro-batches each become one change to the warehouse."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,13 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.plans import scratch
-from quotemill.sources.changes import Change
+from quotemill.sources.changes import STREAMS, Change
+from quotemill.sources.folders import Folder
 from quotemill.sources.warehouse import Warehouse
 
 # Reads the warehouse as it was before the micro-batch, and tells the change what to store.
 Fold = Callable[[DataFrame, Warehouse, Change], None]
 
 
+class LostProgressError(RuntimeError):
+    """A stream's saved progress does not fit its tables, so going on would skip or repeat rows."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and what each of its micro-batches does to the warehouse.
@@ -34,16 +40,29 @@ class StreamJob:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             warehouse = Warehouse(batch.sparkSession, location, self.writer or self.name)
-            name = f"{self.name}-{batch_id}"
+            progress = json.loads(Folder(batch.sparkSession, location).read_text(f"{STREAMS}/{self.name}/metadata"))
+            version, previous = (f"{progress['id']}/{number}" for number in (batch_id, batch_id - 1))
+            applied = warehouse.applied_version(self.name)
             # Spark replays the last batch if the job was stopped before its progress was saved.
-            if warehouse.has_applied(name):
+            if applied == version:
                 return
-            with scratch.scope(batch.sparkSession), warehouse.change(name) as change:
-                self.fold(batch, warehouse, change)
+            if applied != (previous if batch_id else None):
+                raise LostProgressError(
+                    f"the tables of {self.name} are at batch {applied}, but its progress leads to batch {version}; "
+                    f"restore {STREAMS}/{self.name} or run a full refresh"
+                )
+            # A fold reads its batch several times.
+            batch.persist()
+            try:
+                with scratch.scope(batch.sparkSession), warehouse.change(self.name) as change:
+                    change.version = version
+                    self.fold(batch, warehouse, change)
+            finally:
+                batch.unpersist()
 
         stream = self.source.writeStream.foreachBatch(apply)
         stream = stream.trigger(processingTime=interval) if interval else stream.trigger(availableNow=True)
-        return stream.option("checkpointLocation", f"{location}/_streams/{self.name}").start()
+        return stream.option("checkpointLocation", f"{location}/{STREAMS}/{self.name}").start()
 
     def catch_up(self, location: str) -> None:
         """Process everything that has arrived, and wait until that is done."""

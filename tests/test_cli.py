@@ -49,6 +49,9 @@ def test_load_update_watch_reload_query_and_export(spark, tmp_path, capsys, monk
     assert {rows for _, rows in run("audit", warehouse)} == {"0"}
     monkeypatch.setattr("sys.stdin", io.StringIO("SELECT nothing\n\nSELECT count(*) FROM stocks;\n"))
     assert run("sql", warehouse, "--start", "2024-05-04") == [["2"]]
+    run("correct", warehouse, "stocks", "cid = :cid", "value=-value", "--bind", "cid=1")
+    run("delete", warehouse, "stocks", "value > 0")
+    assert run("sql", warehouse, "SELECT sum(value) FROM stocks") == [["-7.0"]]
     run("export", warehouse, configured_database(spark).url)
 
 

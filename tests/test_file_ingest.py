@@ -4,6 +4,10 @@ import io
 import os
 import pickle
 import re
+from collections import deque
+from datetime import datetime
+from uuid import uuid4
+from zoneinfo import ZoneInfo
 
 import pandas as pd
 import pytest
@@ -11,9 +15,9 @@ import pytest
 from quotemill.operators.feeds import feed_inventory, file_slice, number_files
 from quotemill.queries import loading
 from quotemill.sources.deliveries import pack_delivery, read_delivery
-from quotemill.sources.listing_files import conform_listings, decode_listings
+from quotemill.sources.listing_files import decode_listings
 from quotemill.sources.snapshot_files import decode_snapshots
-from tests.building import at, frame, quote_file, records, tab_separated, tuples, workbook, write_files
+from tests.building import at, quote_file, records, tab_separated, tuples, workbook, write_files
 
 STAMP = "2024-03-10 02:30:00.25"
 QUOTE = ("4qPAAA", "ALPHA", "1.5", 3)
@@ -150,11 +154,38 @@ def test_bad_listing_files_are_rejected_for_the_first_reason_that_applies(spark,
     assert decoded.rows.isEmpty()
 
 
-def test_frames_with_their_own_headers_are_conformed_and_stacked(spark):
-    first = frame(spark, "`Trading Currency` STRING, Symbol STRING, `Time Zone` STRING", [("EUR", "AAA", "CET")])
-    second = frame(spark, "Last DOUBLE, ` TICKER ` STRING, Symbol STRING", [(1.5, None, "BBB")])
-    stacked = conform_listings([first, second]).select("ticker", "currency", "price", "time_zone")
-    assert tuples(stacked) == [("AAA", "EUR", None, "CET"), ("BBB", None, "1.5", None)]
+def test_no_file_is_hidden_by_its_name_or_depth(spark, tmp_path):
+    names = [f"{start}x {STAMP}" for start in ("", "_", ".", "_late/", ".a/b/c/d/_e/")]
+    files = read_delivery(spark, write_files(tmp_path / "_feed", dict.fromkeys(names, quote_file([QUOTE], ""))))
+    assert tuples(decode_snapshots(files).rows.select("path")) == tuples((f"_feed/{name}",) for name in names)
+    assert "LocalRelation" not in files._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_foreign_objects_are_tolerated_in_other_columns_only_and_never_run(spark, tmp_path):
+    class Trap:
+        def __reduce__(self):
+            return os.mkdir, (str(tmp_path / "sprung"),)
+
+    zone = ZoneInfo("Europe/Paris")
+    others = [uuid4(), Trap(), deque([1]), datetime(2024, 1, 1, tzinfo=zone), pd.Timestamp("2024-01-01", tz=zone)]
+    quotes = pd.DataFrame([QUOTE] * 5, columns=["symbol", "name", "last", "volume"])
+    frames = {
+        "extra": quotes.assign(other=others, seen=pd.date_range("2024-01-01", periods=5, tz=zone)),
+        "name": quotes.assign(name=others),
+        "volume": quotes.assign(volume=others),
+    }
+    files = {f"{name} {STAMP}": pickle.dumps(content) for name, content in frames.items()}
+    decoded = decode_snapshots(read_delivery(spark, write_files(tmp_path / "feed", files))).staged()
+    assert _reasons(decoded) == {f"{name} {STAMP}": "unreadable" for name in ("name", "volume")}
+    assert tuples(decoded.rows.drop("path", "date")) == [QUOTE] * 5
+    assert not (tmp_path / "sprung").exists()
+
+
+def test_the_inventory_of_a_folder_opens_no_file(spark, tmp_path):
+    files = read_delivery(spark, write_files(tmp_path / "feed", {"gone": b"12", "_empty": b""}))
+    (tmp_path / "feed" / "gone").unlink()
+    inventory = feed_inventory(files.where("size = 0"), files).where("is_total AND first_modified IS NOT NULL")
+    assert tuples(inventory.select("files", "bytes", "empty_files")) == [(1, 0, 1), (2, 2, 1)]
 
 
 def test_an_empty_folder_gives_no_rows_of_the_usual_columns(spark, tmp_path, sample_dir):

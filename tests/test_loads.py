@@ -15,8 +15,17 @@ from quotemill.queries import loading, loading_sql, upkeep, upkeep_sql
 from quotemill.sources.datasets import SCHEMAS, read_table
 from quotemill.sources.folders import Folder
 from quotemill.sources.markets import default_markets
-from quotemill.sources.tables import COMPANIES, DAYSTOCKS, FILE_DONE, MARKETS, REJECTED_FILES, STOCKS, UNMATCHED_BARS
-from tests.building import at, frame, records, tuples, write_dataset, write_files
+from quotemill.sources.tables import (
+    COMPANIES,
+    DAYSTOCKS,
+    FILE_DONE,
+    MARKETS,
+    REJECTED_FILES,
+    STOCKS,
+    TICK_SPIKES,
+    UNMATCHED_BARS,
+)
+from tests.building import at, frame, quote_file, records, tab_separated, tuples, write_dataset, write_files
 from tests.comparing import assert_same_rows, duck
 from tests.stopping import stopped_at
 
@@ -56,6 +65,51 @@ def _listings(spark, *rows):
     )
 
 
+def _deliver(folder: Path, *days: int) -> tuple[str, str]:
+    """Add a made-up quote file and listing file for each of some days of May, and return the two feeds' folders."""
+    header = ["Name", "ISIN", "Symbol", "Open", "High", "Low", "Volume"]
+    quotes = {f"top 2024-05-0{day} 09:00:00.0.bz2": quote_file([("1rPAAA", "ALPHA", str(day), 1)]) for day in days}
+    listings = {
+        f"Exchange_Equities_2024-05-0{day}.csv": tab_separated(header, ["ALPHA", "X1", "AAA", str(day), "9", "1", "5"])
+        for day in days
+    }
+    return write_files(folder / "snapshots", quotes), write_files(folder / "listings", listings)
+
+
+@pytest.mark.parametrize("stop", [1, 3, 8])
+def test_a_stopped_refresh_never_mixes_old_and_new_and_can_be_rerun(spark, stocked, tmp_path, stop):
+    stocked.write(STOCKS, frame(spark, schemas.TICKS, [(MORNING, 7, 1, 1)]))
+    stocked.write(TICK_SPIKES, frame(spark, TICK_SPIKES.schema, [{"date": MORNING, "cid": 7}]))
+    (folder,) = tmp_path.iterdir()
+    write_files(folder, {"_streams/old/metadata": b""})
+    arguments = spark, *_deliver(folder / "feeds", 1, 2), stocked.location
+    with stopped_at(Folder, "move", stop):
+        load_warehouse(*arguments, full_refresh=True)
+    assert stocked.read(COMPANIES).where("id = 0").isEmpty() or stocked.read(STOCKS).where("cid = 7").isEmpty()
+    load_warehouse(*arguments, full_refresh=stop == 1)
+    assert tuples(stocked.read(STOCKS).select("cid", "value")) == [(0, 1), (0, 2)]
+    assert not stocked.exists(TICK_SPIKES) and not (folder / "_streams").exists()
+
+
+def test_a_purge_leaves_only_what_the_files_give(spark, sample_dir):
+    census = upkeep.purge_and_reload(spark, sample_dir).collect()
+    counts = {(row.stage, row.table_name): row.row_count for row in census}
+    rejected = loading.ingest_rejects(spark, sample_dir).where("feed = 'snapshots'").count()
+    assert counts["before", "stocks"] == len(records(sample_dir, "stocks")) and counts["before", "tick_spikes"] > 0
+    assert counts["after", "file_done"] == len(records(sample_dir, "snapshot_files")) - rejected
+    assert (counts["after", "markets"], counts["after", "tick_spikes"], counts["after", "error_dates"]) == (10, 0, 0)
+
+
+def test_an_update_decodes_each_file_once_and_a_late_listing_still_closes_its_bar(stocked, tmp_path):
+    feeds = _deliver(tmp_path, 1, 3)
+    assert incremental.update_warehouse(stocked, *feeds).files == 4
+    bar_files = stocked.read(DAYSTOCKS).inputFiles()
+    assert incremental.update_warehouse(stocked, *feeds).files == 0
+    assert stocked.read(DAYSTOCKS).inputFiles() == bar_files
+    assert incremental.update_warehouse(stocked, *_deliver(tmp_path, 2)).files == 2
+    assert tuples(stocked.read(DAYSTOCKS).select("open", "close")) == [(1, 2), (2, 3)]
+
+
 def test_a_full_load_gives_the_same_tables_from_folders_and_from_packs(spark, sample_dir, decoded, warehouse, tmp_path):
     files = {file["path"]: file["content"] for file in decoded["snapshot_files"] + decoded["listing_files"]}
     delivered = write_files(tmp_path / "delivered", files)

@@ -49,4 +49,8 @@ def test_query_returns_what_its_statement_says(request, results, name, data):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["empty_dir"])
 def test_empty_tables_give_an_empty_result(results, name, data):
-    assert len(results[name, data].result()) == 0
+    result = results[name, data].result()
+    if name == "purge_and_reload":
+        assert result["row_count"].to_pylist() == [0] * 14
+    else:
+        assert len(result) == 0

@@ -13,7 +13,7 @@ from quotemill import schemas
 from quotemill.jobs.incremental import resume_tick_load
 from quotemill.queries import streams_sql
 from quotemill.sources.datasets import SCHEMAS, read_table, stream_table
-from quotemill.sources.deliveries import read_delivery, watch_delivery
+from quotemill.sources.deliveries import read_delivery
 from quotemill.sources.folders import Folder, OwnFolder
 from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.tables import COMPANIES, FILE_DONE, REJECTED_FILES, STOCKS, Table
@@ -78,7 +78,8 @@ def test_late_rows_and_restarts_do_not_change_the_result(kept_tables, awkward_di
 
 
 @pytest.mark.parametrize(
-    "stop", [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (OwnFolder, "remove", 1)]
+    "stop",
+    [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (Folder, "supersede", 1), (OwnFolder, "remove", 1)],
 )
 def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, warehouse, tmp_path, stop):
     _deliver(tmp_path, "stocks", [(NINE, 1, 5, 1)])
@@ -135,26 +136,24 @@ def test_history_reaches_far_back_only_for_the_keys_that_need_it(spark, warehous
 
 
 def test_the_watched_folder_loads_each_file_once_and_quarantines_bad_ones(spark, warehouse, tmp_path, caplog):
-    # The files are made up for the test; the cut one is damaged on purpose.
+    # The files are made up for the test; two are damaged on purpose.
     content = quote_file([("1rPAAA", "ALPHA", "3,25", 1), ("1rPAAA", "ALPHA", "1", 0), ("1rPBBB", "BETA", "2", 1)])
-    names = [f"{folder}/top 2024-04-02 09:00:00.0.bz2" for folder in ("loaded", "day", "resent")]
-    folder = write_files(
-        tmp_path / "feed", dict.fromkeys(names, content) | {"cut 2024-04-02 09:00:00.0.bz2": content[:30]}
-    )
+    names = [f"{folder}/top 2024-04-02 09:00:00.0.bz2" for folder in ("loaded", "day", ".resent")]
+    damaged = {"cut 2024-04-02 09:00:00.0.bz2": content[:30], "empty 2024-04-02 09:00:00.0.bz2": b""}
+    folder = write_files(tmp_path / "feed", dict.fromkeys(names, content) | damaged)
     warehouse.write(FILE_DONE, frame(spark, schemas.LEDGER, [(f"feed/{names[0]}",)]))
     companies = frame(spark, schemas.COMPANIES, [{"id": 7, "name": "ALPHA"}])
-    job = quotes.tick_load(watch_delivery(spark, folder, batch_files=2), companies)
-    with stopped_at(Folder, "move", 3):
-        job.catch_up(warehouse.location)
-    write_files(tmp_path / "feed", {"late/top 2024-01-02 09:00:00.0.bz2": content})
+    with stopped_at(Folder, "supersede", 2):
+        quotes.watch_quotes(warehouse, folder, companies, batch_files=2)
+    write_files(tmp_path / "feed", {"_late/_top 2024-01-02 09:00:00.0.bz2": content})
     for _ in range(2):
-        job.catch_up(warehouse.location)
+        quotes.watch_quotes(warehouse, folder, companies, batch_files=2)
         assert tuples(warehouse.read(STOCKS)) == [
             (at("2024-01-02 09:00"), 7, 325, 1),
             (NINE, 7, 325, 1),
             (NINE, 7, 325, 1),
         ]
-    assert tuples(warehouse.read(REJECTED_FILES).select("reason")) == [("unreadable",)]
+    assert tuples(warehouse.read(REJECTED_FILES).select("reason")) == [("unreadable",)] * 2
     assert "1 quotes have no company" in caplog.text
 
 
@@ -163,15 +162,38 @@ def test_a_batch_load_takes_over_from_a_stream_that_was_stopped_between_ticks_an
     content = quote_file([("1rPAAA", "ALPHA", "3", 1)])
     folder = write_files(tmp_path / "feed", {"top 2024-04-02 09:00:00.0.bz2": content})
     warehouse.write(COMPANIES, frame(spark, schemas.COMPANIES, [{"id": 7, "name": "ALPHA"}]))
-    job = quotes.tick_load(watch_delivery(spark, folder), warehouse.read(COMPANIES))
-    with stopped_at(Folder, "move", 3):
-        job.catch_up(warehouse.location)
+    with stopped_at(Folder, "move", 5):
+        quotes.watch_quotes(warehouse, folder, warehouse.read(COMPANIES))
     assert warehouse.exists(STOCKS) and not warehouse.exists(FILE_DONE)
     resume_tick_load(warehouse, decode_snapshots(read_delivery(spark, folder)).rows)
-    job.catch_up(warehouse.location)
+    quotes.watch_quotes(warehouse, folder, warehouse.read(COMPANIES))
     assert tuples(warehouse.read(STOCKS)) == [(NINE, 7, 3, 1)]
 
 
 def test_streaming_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "stocks")
+
+
+def test_a_stream_that_has_lost_its_progress_refuses_to_go_on(spark, warehouse, tmp_path):
+    _deliver(tmp_path, "stocks", [(NINE, 1, 5, 1)])
+    job = rollups.hourly_candles(stream_table(spark, str(tmp_path), "stocks"))
+    job.catch_up(warehouse.location)
+    next(tmp_path.glob("*/_streams")).rename(tmp_path / "mislaid")
+    with pytest.raises(Exception, match="LostProgressError"):
+        job.catch_up(warehouse.location)
+
+
+def test_a_live_tick_updates_a_correlation_without_the_settled_days_being_read(spark, warehouse, tmp_path):
+    picks = frame(spark, schemas.CHART_PICKS, [(1, 1), (1, 2)])
+    job = correlation.pair_correlation
+    _deliver(tmp_path, "stocks", [(NINE - timedelta(days), cid, days * cid, 1) for days in range(6) for cid in (1, 2)])
+    job(stream_table(spark, str(tmp_path), "stocks"), picks).catch_up(warehouse.location)
+    # The damage is made up for the test: reading these days again would fail.
+    for file in tmp_path.glob("*/pair_*/period=2024-03-*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    for points, hours in enumerate((1, 24, 25), start=7):
+        _deliver(tmp_path, "stocks", [(NINE + timedelta(hours=hours), cid, hours * cid, 1) for cid in (1, 2)])
+        job(stream_table(spark, str(tmp_path), "stocks"), picks).catch_up(warehouse.location)
+        stored = warehouse.read(correlation.PAIR_CORRELATIONS)
+        assert tuples(stored.select("points", "corr")) == [(points, pytest.approx(1))]

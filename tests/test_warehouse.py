@@ -147,3 +147,14 @@ def test_a_change_can_empty_a_table_with_periods(warehouse, ticks):
     with warehouse.change() as change:
         change.replace(STOCKS, ticks.limit(0))
     assert warehouse.read(STOCKS).isEmpty()
+
+
+def test_replacing_rows_are_written_once_and_only_the_last_change_is_remembered(warehouse, ticks, tmp_path):
+    warehouse.write(STOCKS, ticks)
+    merge_files(warehouse, STOCKS)
+    with stopped_at(changes, "_publish"):
+        merge_files(warehouse, STOCKS)
+    staged = {file.stat().st_ino for file in tmp_path.glob("*/_changes/staged-*/**/*.parquet")}
+    warehouse.recover()
+    assert {file.stat().st_ino for file in tmp_path.glob("*/stocks/*/*.parquet")} == staged
+    assert len(list(tmp_path.glob("*/_changes/applied/*/[!.]*"))) == 1
