@@ -34,20 +34,21 @@ def assign_shards(
     """Add each row's ``size``, its ``shard`` from 0 on, and its ``slot`` there, gapless from 0.
 
     ``size`` is a count such as tokens, with null or negative values taken as 0. By default it is the text's UTF-8
-    bytes plus 1 for a separator, so a null text weighs 1. Null texts form a group, and empty texts another. A group
-    is never split, so one that outweighs an even share sets the capacity, and with few groups some shards stay empty.
+    bytes plus 1 for a separator. A null text counts as empty. A group is never split, so one that outweighs an even
+    share sets the capacity, and with few groups some shards stay empty.
 
     Slots follow a hash of id and text, which shuffles each shard and scatters the copies of a text. Every row gets
     a slot of its own, repeated rows and those without an id included. An empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, got {shards}")
-    size = F.coalesce(F.octet_length(text_column), F.lit(0)) + 1 if size is None else size
+    text = F.coalesce(text_column, F.lit(""))
+    size = F.octet_length(text) + 1 if size is None else size
     rows = boxed(
         docs,
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(text_column), 1).alias("group"),
-        F.shiftrightunsigned(F.xxhash64(text_column, id_column), 1).alias("draw"),
+        F.shiftrightunsigned(F.xxhash64(text), 1).alias("group"),
+        F.shiftrightunsigned(F.xxhash64(text, id_column), 1).alias("draw"),
     )
     # Each shard is numbered in several lanes, which are ranges of the draw, so no task sorts a whole shard or group.
     lane_bits = (16 * settings.shuffle_partitions(docs.sparkSession) // shards).bit_length()

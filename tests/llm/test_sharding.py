@@ -19,7 +19,7 @@ def least_largest_shard(sizes: np.ndarray, shards: int) -> int:
 
 
 def checked(sharded) -> pd.DataFrame:
-    order = F.shiftrightunsigned(F.xxhash64("text"), 1).alias("hash")
+    order = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 1).alias("hash")
     found = sharded.select("size", "shard", "slot", order).toPandas()
     assert found.sort_values("hash").shard.is_monotonic_increasing
     assert (found.groupby("hash").shard.nunique() == 1).all()
