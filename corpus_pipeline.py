@@ -1,7 +1,9 @@
 """From raw documents to training sequences: filter, deduplicate and pack a corpus.
 
 Every stage takes the session, the documents that the stage before kept, and the corpus folder. All but the last return
-documents with the columns they were given.
+documents with the columns they were given, whatever their names, and work on whole texts of any length. Rows without
+an id or a language are judged by their text like any other. Repeated rows pass the two filters together and become one
+in the third stage. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
