@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.aggregates import aggregate
+from quotemill.functions.times import wall_clock
 from quotemill.plans.scratch import stage, stage_counted, stage_measured
 from quotemill.plans.skew import join_lookup
 from quotemill.schemas import TIME, schema
@@ -18,6 +19,9 @@ from quotemill.sources.warehouse import Warehouse
 # The factor by which the search for earlier rows widens for the keys that need more.
 _WIDENING = 8
 
+# So many keys, those that reach back furthest, are named to a scan.
+_NAMED_KEYS = 100
+
 
 @dataclass(frozen=True)
 class History:
@@ -57,18 +61,16 @@ class History:
         """
         found = warehouse.read_periods(self.table, [])
         waiting = touched.where("first_date IS NOT NULL")
-        since = earliest(waiting, "since") if warehouse.exists(self.table) else None
-        reach = self.first_reach
-        while since is not None:
+        reach, remaining = self.first_reach, warehouse.exists(self.table)
+        while remaining:
             horizon = F.col("since") - F.lit(reach)
-            recent = warehouse.read(self.table, start=since - min(reach, since - datetime.min))
+            recent = read_since(warehouse, self.table, self.key, waiting, reach)
             rows = stage(join_lookup(recent, waiting, [self.key]).where(F.col("date") >= horizon))
             counts = aggregate(rows.where("date < since"), [self.key], dates="count(DISTINCT date)")
             short = waiting.join(counts, self.key, "left").where(f"coalesce(dates, 0) < {dates_before}").drop("dates")
             waiting, remaining = stage_counted(short.where(F.col("first_date") < horizon))
             settled = join_lookup(rows, waiting.select(self.key), [self.key], "left_anti") if remaining else rows
             found = found.unionByName(settled.select(*found.columns))
-            since = earliest(waiting, "since") if remaining else None
             reach *= _WIDENING
         return found
 
@@ -78,6 +80,23 @@ def earliest(rows: DataFrame, column: str) -> datetime | None:
     return rows.selectExpr(f"min({column})").first()[0]
 
 
+def read_since(
+    warehouse: Warehouse, table: Table, key: str, cutoffs: DataFrame, reach: timedelta = timedelta()
+) -> DataFrame:
+    """Stored rows that include those of each key in ``cutoffs`` from ``reach`` before its ``since`` onwards.
+
+    A few late keys do not have the scan read back that far for all keys: their rows are looked up by name.
+    """
+    first = cutoffs.select(key, "since").orderBy("since").take(_NAMED_KEYS + 1)
+    if not first:
+        return warehouse.read_periods(table, [])
+    furthest, others = (since - min(reach, since - datetime.min) for since in (first[0].since, first[-1].since))
+    wanted = F.col(key).isin([row[key] for row in first])
+    if len(first) > _NAMED_KEYS:
+        wanted |= F.col(table.time) >= wall_clock(others)
+    return warehouse.read(table, start=furthest).where(wanted)
+
+
 def replace_since(
     warehouse: Warehouse, change: Change, table: Table, key: str, cutoffs: DataFrame, recomputed: DataFrame
 ) -> None:
@@ -87,10 +106,9 @@ def replace_since(
     def with_cutoff(rows: DataFrame, how: str) -> DataFrame:
         return join_lookup(rows, cutoffs, [key], how)
 
-    since = earliest(cutoffs, "since") if warehouse.exists(table) else None
     periods = []
-    if since is not None:
-        outdated = with_cutoff(warehouse.read(table, start=since), "inner").where("date >= since")
+    if warehouse.exists(table):
+        outdated = with_cutoff(read_since(warehouse, table, key, cutoffs), "inner").where("date >= since")
         periods = warehouse.touched_periods(table, outdated)
     kept = with_cutoff(warehouse.read_periods(table, periods), "left").where("since IS NULL OR date < since")
     fresh = with_cutoff(recomputed, "inner").where("date >= since")

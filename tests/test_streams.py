@@ -19,7 +19,7 @@ from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.tables import COMPANIES, FILE_DONE, REJECTED_FILES, STOCKS, Table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import alerts, bars, correlation, quotes, rollups
-from quotemill.streaming.history import History
+from quotemill.streaming.history import History, read_since
 from tests.building import arrow, at, frame, quote_file, records, tuples, write_files
 from tests.comparing import assert_same_rows, duck
 from tests.stopping import stopped_at
@@ -197,3 +197,12 @@ def test_a_live_tick_updates_a_correlation_without_the_settled_days_being_read(s
         job(stream_table(spark, str(tmp_path), "stocks"), picks).catch_up(warehouse.location)
         stored = warehouse.read(correlation.PAIR_CORRELATIONS)
         assert tuples(stored.select("points", "corr")) == [(points, pytest.approx(1))]
+
+
+def test_one_late_key_does_not_have_every_key_read_back_as_far(spark, warehouse):
+    ticks = [(NINE - timedelta(days), cid, 1, 1) for days in range(8) for cid in range(1000)]
+    warehouse.write(STOCKS, frame(spark, schemas.TICKS, ticks))
+    cutoffs = [(cid, NINE - timedelta(7 if cid == 500 else 0)) for cid in range(1000)]
+    read = read_since(warehouse, STOCKS, "cid", frame(spark, "cid BIGINT, since TIMESTAMP_NTZ", cutoffs))
+    assert read.where("cid = 500 OR day(date) = 2").count() == 1007
+    assert read.count() < 2000
