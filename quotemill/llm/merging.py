@@ -2,10 +2,12 @@
 
 A leaf holds a pair's rank and its position, and every other node the least of its two children, so the root names the
 leftmost pair of the lowest rank. A merge changes three leaves, and each change climbs the tree once: a word of n
-symbols takes O(n log n) steps. Words of similar length are merged side by side, one tree each.
+symbols takes O(n log n) steps. Words of similar length are merged side by side with NumPy, one tree each. Where
+there are too few for that to pay, as with the rare huge word, the same steps are taken one word at a time.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,8 @@ _GONE = -1
 # Leaves of all the trees that are worked on at a time.
 _PORTION_LEAVES = 2**16
 
+_MIN_SIDE_BY_SIDE = 8
+
 
 class Merges:
     """Merge rules, best first. Each is the ids of a left symbol, a right symbol and their merger."""
@@ -40,16 +44,45 @@ class Merges:
                 slots = arrays.ranges(np.arange(len(words)) << depth, lengths[words])
                 grid = np.full(len(words) << depth, _GONE)
                 grid[slots] = symbols[places]
-                self._merge(grid, depth)
+                if len(words) >= _MIN_SIDE_BY_SIDE:
+                    self._merge_side_by_side(grid, depth)
+                else:
+                    grid = np.concatenate([self._merge_one(word) for word in grid.reshape(len(words), -1).tolist()])
                 merged[places] = grid[slots]
         left = np.flatnonzero(merged != _GONE)
         return merged[left], np.searchsorted(left, bounds)
 
-    def _merge(self, grid: np.ndarray, depth: int) -> None:
-        """Merge, in place, words that begin every ``2 ** depth`` slots.
+    @cached_property
+    def _ranks(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
+    def _merge_one(self, word: list[int]) -> list[int]:
+        """Merge a word that is padded to a power of two. Node i has the children 2i and 2i + 1."""
+        size, ranks = len(word), self._ranks
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        tree = [_NO_PAIR] * (2 * size)
+
+        def update(slot: int) -> None:
+            rank = ranks.get(word[slot] << 32 | word[after[slot]])
+            node, least = size + slot, _NO_PAIR if rank is None else rank << 32 | slot
+            while node and tree[node] != least:
+                tree[node] = least
+                least = min(least, tree[node ^ 1])
+                node >>= 1
+
+        for slot in range(size - 1):
+            update(slot)
+        while tree[1] != _NO_PAIR:
+            rank, left = divmod(tree[1], 2**32)
+            right = after[left]
+            word[left], word[right] = int(self._mergers[rank]), _GONE
+            after[left], before[after[right]] = after[right], left
+            for slot in (right, left, max(before[left], 0)):
+                update(slot)
+        return word
 
-        The trees share one array in which node i has the children 2i and 2i + 1, and slot s the leaf ``size + s``.
-        """
+    def _merge_side_by_side(self, grid: np.ndarray, depth: int) -> None:
+        """Merge, in place, words that begin every ``2 ** depth`` slots. Their trees are the subtrees of one array."""
         size = len(grid)
         slots = np.arange(size)
         before, after = np.roll(slots, 1), np.roll(slots, -1)

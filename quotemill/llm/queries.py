@@ -64,9 +64,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(docs, near_duplicates.Likeness(threshold=0.85))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its tokens."""
-    return packed(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    return packed(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
@@ -120,10 +120,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return bpe.round_trip(docs, vocabulary_file("byte_bpe_50k.json")).selectExpr(
+    return bpe.round_trip(docs, vocabulary_file("byte_bpe_50k.json", tokenizer_dir)).selectExpr(
         "doc_id",
         f"length(ids) DIV {bpe.ID_TYPE.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

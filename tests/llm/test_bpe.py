@@ -62,10 +62,17 @@ def test_an_empty_table_has_no_ids(spark):
     assert bpe.encode(documents(spark, []), vocabulary_file(BYTES)).collect() == []
 
 
-def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
+@pytest.mark.parametrize("copies", [1, 20])
+def test_the_leftmost_pair_of_the_lowest_rank_merges_first(copies):
     merges = Merges([(1, 2, 5), (0, 0, 3), (0, 1, 4), (3, 3, 6)])
-    symbols, bounds = merges.apply(np.array([0, 0, 0, 0, 1, 2, 0, 0, 0, 0, 0, 2]), np.array([0, 3, 6, 11, 11, 12]))
-    assert [word.tolist() for word in np.split(symbols, bounds[1:-1])] == [[3, 0], [0, 5], [6, 0], [], [2]]
+    words = [[0, 0, 0], [0, 1, 2], [0, 0, 0, 0, 0], [], [2]] * copies
+    symbols, bounds = merges.apply(np.array(sum(words, [])), np.cumsum([0, *map(len, words)]))
+    assert [word.tolist() for word in np.split(symbols, bounds[1:-1])] == [[3, 0], [0, 5], [6, 0], [], [2]] * copies
+
+
+def test_a_huge_word_is_merged_whole():
+    word = "".join(filter(str.isalpha, prose(1, 20_000)))
+    assert unpacked(next(both_ways(BYTES)[0].encode(pa.array([word])))[0].as_py()) == library_ids(BYTES, word)
 
 
 def test_a_vocabulary_that_splits_otherwise_is_refused(tmp_path):
