@@ -159,15 +159,22 @@ def load_warehouse(
     quotes, listed = clean_snapshots(snapshots.rows), stage(clean_listings(listings.rows))
     companies = build_companies(quotes, listed, markets)
     ticks = CountedTicks(match_quotes(quotes, companies))
-    with warehouse.change(_FULL_LOAD) as change:
-        change.start_afresh(spared=[feed_url(spark, snapshot_location), feed_url(spark, listing_location)])
-        change.append(tables.COMPANIES, companies)
-        change.append(tables.STOCKS, ticks.rows)
-        change.append(tables.DAYSTOCKS, build_bars(listed, companies))
-        change.append(tables.FILE_DONE, snapshots.readable_paths.toDF("name"))
-        change.append(tables.REJECTED_FILES, rejects_of(snapshots, listings))
+    contents = {
+        tables.COMPANIES: companies,
+        tables.STOCKS: ticks.rows,
+        tables.DAYSTOCKS: build_bars(listed, companies),
+        tables.FILE_DONE: snapshots.readable_paths.toDF("name"),
+        tables.REJECTED_FILES: rejects_of(snapshots, listings),
         # Readers know a loaded warehouse by this table, so it comes last.
-        change.append(tables.MARKETS, markets)
+        tables.MARKETS: markets,
+    }
+    with warehouse.change(_FULL_LOAD) as change:
+        if full_refresh:
+            change.start_afresh(spared=[feed_url(spark, snapshot_location), feed_url(spark, listing_location)])
+        else:
+            change.retire(contents)
+        for table, rows in contents.items():
+            change.append(table, rows)
     register_tables(warehouse.core_tables())
     return LoadReport.of(snapshots, listings, ticks.report())
 

@@ -79,6 +79,10 @@ class Change:
         tables = (name for name in self._folder.names("") if name not in inside)
         self._retired = [*others, *filter(self._folder.exists, (STREAMS, _APPLIED)), *tables]
 
+    def retire(self, tables: Iterable[Table]) -> None:
+        """First take only these tables out of the warehouse, as `start_afresh` does with all."""
+        self._retired = [table.name for table in tables if self._folder.exists(table.name)]
+
     def append(self, table: Table, rows: DataFrame, in_batches: bool = False) -> None:
         """Add ``rows``. With ``in_batches``, each `BATCH` reaches all tables before the next one starts."""
         self._writes.append(_Write(table, rows, in_batches=in_batches))

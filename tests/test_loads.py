@@ -91,6 +91,15 @@ def test_a_stopped_refresh_never_mixes_old_and_new_and_can_be_rerun(spark, stock
     assert not stocked.exists(TICK_SPIKES) and not (folder / "_streams").exists()
 
 
+def test_a_stopped_first_load_can_be_rerun_and_purges_nothing(spark, warehouse, tmp_path):
+    warehouse.write(TICK_SPIKES, frame(spark, TICK_SPIKES.schema, [{"date": MORNING}]))
+    arguments = spark, *_deliver(tmp_path, 1), warehouse.location
+    with stopped_at(Folder, "move", 3):
+        load_warehouse(*arguments)
+    load_warehouse(*arguments)
+    assert (warehouse.read(STOCKS).count(), warehouse.read(TICK_SPIKES).count()) == (1, 1)
+
+
 def test_a_purge_leaves_only_what_the_files_give(spark, sample_dir):
     census = upkeep.purge_and_reload(spark, sample_dir).collect()
     counts = {(row.stage, row.table_name): row.row_count for row in census}
