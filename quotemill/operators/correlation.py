@@ -36,7 +36,7 @@ def correlation_matrix(ticks: DataFrame, selection: Selection) -> DataFrame:
 
 def request_correlations(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
     """`correlation_matrix` for every request that compares companies."""
-    return _matrices(requested_rows(ticks, stage(comparisons(requests, picks)), mean_prices))
+    return _matrices(requested_rows(ticks, comparisons(requests, picks), mean_prices))
 
 
 def _matrices(prices: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import aggregate
 from quotemill.functions.times import Moment, as_datetime, month_number, wall_clock
 from quotemill.plans.pruning import PeriodTest
+from quotemill.plans.scratch import stage_measured
 from quotemill.plans.series import Step
 from quotemill.plans.skew import broadcast_if_small, salted_join
 from quotemill.plans.tiles import member_pairs
@@ -21,7 +22,7 @@ from quotemill.plans.tiles import member_pairs
 # Ranges of more days than this are drawn from daily bars instead of ticks.
 MAX_TICK_DAYS = 4
 
-# Up to so many picks, their companies are named to the scan.
+# Up to so many picks, counting each once per month, their companies are named to the scan.
 _FEW_PICKS = 200
 
 
@@ -86,32 +87,34 @@ def requested_periods(requests: DataFrame) -> PeriodTest:
 
 
 def requested_rows(facts: DataFrame, picks: DataFrame, reduce: Step | None = None) -> DataFrame:
-    """Each tick or bar once for every one of the staged `dated_picks` that covers it, with that pick's other columns.
+    """Each tick or bar once for every one of the `dated_picks` that covers it, with that pick's other columns.
 
     The picks' span of time reaches the scan, and so do their companies if they are few. The join is on the month as
     well as the company. That spreads a popular company over several keys, and compares a row only with the requests
     that overlap its month. ``reduce`` is applied to the rows of those keys before they are copied for each pick.
     """
-    picks = picks.where("range_start <= range_end")
-    months = picks.withColumn("month", F.explode(F.sequence(month_number("range_start"), month_number("range_end"))))
-    months, is_small = broadcast_if_small(months, measure=True)
+    overlapped = F.explode(F.sequence(month_number("range_start"), month_number("range_end")))
+    months, reach = stage_measured(
+        picks.where("range_start <= range_end").withColumn("month", overlapped),
+        start="min(range_start)",
+        end="max(range_end)",
+        size="count(*)",
+    )
+    if reach["size"] <= _FEW_PICKS:
+        cids = (cid for (cid,) in months.select("cid").dropna().collect())
+        facts = Selection.of(cids, reach["start"], reach["end"]).rows_of(facts)
+    else:
+        facts = facts.where(F.col("date").between(wall_clock(reach["start"]), wall_clock(reach["end"])))
+    months, is_small = broadcast_if_small(months)
 
     def joined(rows: DataFrame, how: str) -> DataFrame:
         dated, keys = rows.withColumn("month", month_number("date")), ["cid", "month"]
         return (dated.join(months, keys, how) if is_small else salted_join(dated, months, keys, how)).drop("month")
 
-    facts = _within_reach(facts, picks)
     matched = joined(reduce(joined(facts, "left_semi")) if reduce else facts, "inner")
     return matched.where("date BETWEEN range_start AND range_end").drop("range_start", "range_end")
 
 
-def _within_reach(facts: DataFrame, picks: DataFrame) -> DataFrame:
-    start, end, count = picks.selectExpr("min(range_start)", "max(range_end)", "count(*)").first()
-    if count <= _FEW_PICKS:
-        return Selection.of((cid for (cid,) in picks.select("cid").dropna().collect()), start, end).rows_of(facts)
-    return facts.where(F.col("date").between(wall_clock(start), wall_clock(end)))
-
-
 def compared_pairs(picks: DataFrame) -> DataFrame:
     """The distinct pairs ``cid_a < cid_b`` that some request picks together."""
     return member_pairs(picks.select("request_id", "cid").distinct(), ["request_id"]).drop("request_id").distinct()
