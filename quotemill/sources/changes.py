@@ -6,7 +6,7 @@ whatever a stopped one had recorded. A warehouse takes one writer per table at a
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.session import run_together
 from quotemill.sources.folders import Folder, OwnFolder
-from quotemill.sources.tables import PERIOD, Table
+from quotemill.sources.tables import PERIOD, Part, Table
 
 _STAGING = "_changes/staged"
 _PENDING = "_changes/pending"
@@ -46,7 +46,7 @@ class _Step:
     """A staged `_Write`, or one batch of it, described so that another application can publish it."""
 
     table: str
-    is_partitioned: bool
+    depth: int
     replaced_partitions: list[str]
     replaces_table: bool
     source: str
@@ -91,6 +91,10 @@ class Change:
         """Empty the given stored periods and add ``rows``, which may also fall into other periods."""
         self._writes.append(_Write(table, rows, replaced_partitions=[f"{PERIOD}={period}" for period in periods]))
 
+    def replace_parts(self, table: Table, rows: DataFrame, parts: Iterable[Part]) -> None:
+        """`replace_periods` for a table with buckets."""
+        self._writes.append(_Write(table, rows, replaced_partitions=[part.folder for part in parts]))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._writes.append(_Write(table, rows, replaces_table=self._folder.exists(table.name)))
@@ -125,7 +129,7 @@ class Change:
         step = partial(
             _Step,
             table=table.name,
-            is_partitioned=bool(table.grain),
+            depth=len(table.partition_columns),
             replaced_partitions=write.replaced_partitions,
             replaces_table=write.replaces_table,
         )
@@ -170,19 +174,21 @@ def _publish(spark: SparkSession, folder: Folder, step: _Step) -> None:
     if replaced and not folder.exists(f"{step.source}-emptied"):
         run_together(spark, *(partial(_write_nothing, spark, folder.url_of(path)) for path in replaced))
         folder.write_text(f"{step.source}-emptied", "")
-    places = [(step.source, step.table)]
-    if step.is_partitioned and folder.exists(step.table):
-        places = [(f"{step.source}/{name}", f"{step.table}/{name}") for name in folder.names(step.source)]
-    moves = chain.from_iterable(_moves(folder, source, target, step.batch) for source, target in places)
+    moves = _moves(folder, step.source, step.table, step.depth, step.batch)
     run_together(spark, *(partial(folder.move, source, target) for source, target in moves))
 
 
-def _moves(folder: Folder, source: str, target: str, batch: int) -> list[tuple[str, str]]:
-    """A staged folder goes to ``target`` as a whole or, if that exists, by the files that it still holds."""
+def _moves(folder: Folder, source: str, target: str, depth: int, batch: int) -> Iterator[tuple[str, str]]:
+    """A staged folder goes to ``target`` as a whole or, if that exists, by what it still holds."""
     if not folder.exists(target):
-        return [(source, target)]
-    # One task gives its files the same name in every batch, so the batch has to tell them apart.
-    return [(f"{source}/{file}", f"{target}/{batch}-{file}") for file in folder.names(source)]
+        yield source, target
+        return
+    for name in folder.names(source):
+        if depth:
+            yield from _moves(folder, f"{source}/{name}", f"{target}/{name}", depth - 1, batch)
+        else:
+            # One task gives its files the same name in every batch, so the batch has to tell them apart.
+            yield f"{source}/{name}", f"{target}/{batch}-{name}"
 
 
 def _write_nothing(spark: SparkSession, url: str) -> None:

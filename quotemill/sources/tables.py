@@ -4,7 +4,7 @@ from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,23 @@ from quotemill.schemas import DAY, INTEGER, NUMBER, TEXT, TIME, schema
 # The partition column: the first day of the period that a row falls into.
 PERIOD = "period"
 
-# Periods are hashed into at least this many buckets before a write, so that two busy ones rarely share a task.
-_MIN_BUCKETS = 128
+# The second partition column of a table with key buckets.
+BUCKET = "bucket"
+
+# Periods are hashed into at least this many slots before a write, so that two busy ones rarely share a task.
+_MIN_SLOTS = 128
+
+
+class Part(NamedTuple):
+    """One key bucket of one period."""
+
+    period: date
+    bucket: int
+
+    @property
+    def folder(self) -> str:
+        """Its path within the table."""
+        return f"{PERIOD}={self.period}/{BUCKET}={self.bucket}"
 
 
 @dataclass(frozen=True)
@@ -26,7 +41,8 @@ class Table:
     """A Parquet table. With a ``grain``, it has one folder per day or month of its ``time`` column.
 
     Files are sorted by ``order``, so that Parquet's page index answers a lookup without reading the rest.
-    They hold at most ``file_rows`` rows, unless that is 0.
+    They hold at most ``file_rows`` rows, unless that is 0. With ``buckets``, each period is divided further by a hash
+    of the leading key, so that a change to a few keys rewrites only a part of it.
     """
 
     name: str
@@ -35,11 +51,12 @@ class Table:
     grain: Literal["day", "month"] | None = None
     time: str = "date"
     file_rows: int = 0
+    buckets: int = 0
 
     @property
     def partition_columns(self) -> list[str]:
-        """`PERIOD` if the table has a grain, else none."""
-        return [PERIOD] if self.grain else []
+        """`PERIOD` if the table has a grain, and then `BUCKET` if it has buckets."""
+        return [name for name, is_used in ((PERIOD, self.grain), (BUCKET, self.buckets)) if is_used]
 
     def period_of(self, moment: Moment) -> date:
         """The period into which a moment falls."""
@@ -56,6 +73,11 @@ class Table:
         day = f"CAST(`{time or self.time}` AS DATE)"
         return F.expr(f"trunc({day}, 'month')" if self.grain == "month" else day)
 
+    def bucket_column(self) -> Column:
+        """The bucket of each row."""
+        key = self.schema[self.order[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(self.buckets)).cast("int")
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Pick the table's columns by name, in the declared order and types. A missing column is an error."""
         types = {field.name: field.dataType.simpleString() for field in self.schema}
@@ -70,9 +92,11 @@ class Table:
         if self.grain:
             undated = F.expr(f"raise_error('a row for {self.name} has no {self.time}')")
             rows = rows.withColumn(PERIOD, F.coalesce(self.period_column(), undated))
+        if self.buckets:
+            rows = rows.withColumn(BUCKET, self.bucket_column())
         partitions = [*outer_partitions, *self.partition_columns]
-        buckets = max(settings.shuffle_partitions(rows.sparkSession), _MIN_BUCKETS if partitions else 1)
-        arranged = rows.hint("rebalance", buckets, *partitions).sortWithinPartitions(*partitions, *self.order)
+        slots = max(settings.shuffle_partitions(rows.sparkSession), _MIN_SLOTS if partitions else 1)
+        arranged = rows.hint("rebalance", slots, *partitions).sortWithinPartitions(*partitions, *self.order)
         writer = arranged.write.options(partitionOverwriteMode="static", maxRecordsPerFile=self.file_rows)
         writer.parquet(folder, mode=mode, partitionBy=partitions or None)
 

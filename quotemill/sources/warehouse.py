@@ -12,7 +12,7 @@ from quotemill.functions.times import Moment, wall_clock
 from quotemill.sources import changes
 from quotemill.sources.changes import Change
 from quotemill.sources.folders import Folder
-from quotemill.sources.tables import CORE_TABLES, PERIOD, Table
+from quotemill.sources.tables import CORE_TABLES, PERIOD, Part, Table
 
 WriteMode = Literal["append", "replace", "fail"]
 
@@ -61,6 +61,17 @@ class Warehouse:
         touched = {period for (period,) in rows.select(table.period_column(time)).distinct().collect()}
         return [period for period in stored if period in touched]
 
+    def stored_parts(self, table: Table, parts: Iterable[Part]) -> list[Part]:
+        """Those of the given parts that the table has."""
+        return [part for part in parts if self._folder.exists(f"{table.name}/{part.folder}")]
+
+    def touched_parts(self, table: Table, rows: DataFrame) -> list[Part]:
+        """`touched_periods` for a table with buckets."""
+        if not self.exists(table):
+            return []
+        touched = rows.select(table.period_column(), table.bucket_column()).distinct().collect()
+        return self.stored_parts(table, map(Part._make, touched))
+
     def read(self, table: Table, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
         """A table's rows, none if it is absent. Periods outside the inclusive range are not even listed."""
         if start is None and end is None:
@@ -76,6 +87,10 @@ class Warehouse:
         """All rows of the given stored periods."""
         return self._scan(table, [f"{table.name}/{PERIOD}={period}" for period in periods])
 
+    def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        """All rows of the given stored parts."""
+        return self._scan(table, [f"{table.name}/{part.folder}" for part in parts])
+
     def write(self, table: Table, rows: DataFrame, mode: WriteMode = "append") -> None:
         """Store ``rows``, matching columns by name and creating the table if it is absent.
 
@@ -115,5 +130,6 @@ class Warehouse:
         return {table.name: self.read(table, start, end) if table.grain else self.read(table) for table in CORE_TABLES}
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*map(self._folder.url_of, paths)).drop(PERIOD)
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(self._folder.url_of, paths))
         return rows if paths else rows.limit(0)

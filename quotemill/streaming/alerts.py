@@ -16,13 +16,14 @@ from quotemill.sources.changes import Change
 from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.history import History, replace_since
-from quotemill.streaming.runner import StreamJob
+from quotemill.streaming.runner import KEY_BUCKETS, StreamJob
 
 BAND_ALERTS = Table(
     "band_alerts",
     schema(cid=INTEGER, date=TIME, price=NUMBER, side=TEXT, sma=NUMBER, lower=NUMBER, upper=NUMBER),
     order=("cid", "date"),
     grain="day",
+    buckets=KEY_BUCKETS,
 )
 
 RANGE_VIOLATIONS = Table(

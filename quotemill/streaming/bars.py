@@ -12,9 +12,9 @@ from quotemill.sources.changes import Change
 from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.history import History, replace_since
-from quotemill.streaming.runner import StreamJob
+from quotemill.streaming.runner import KEY_BUCKETS, StreamJob
 
-LIVE_BARS = Table("live_bars", schemas.LISTED_BARS, order=("cid", "date"), grain="month")
+LIVE_BARS = Table("live_bars", schemas.LISTED_BARS, order=("cid", "date"), grain="month", buckets=KEY_BUCKETS)
 
 _RECEIVED = History(Table("live_bar_listings", schemas.KEYED_LISTINGS, ("isin", "date"), "day"), key="isin")
 

@@ -100,16 +100,16 @@ def read_since(
 def replace_since(
     warehouse: Warehouse, change: Change, table: Table, key: str, cutoffs: DataFrame, recomputed: DataFrame
 ) -> None:
-    """For each key in ``cutoffs``, replace the stored rows dated ``since`` or later with the recomputed ones."""
+    """For each key in ``cutoffs``, replace its rows of a bucketed table from ``since`` on with recomputed ones."""
     cutoffs = cutoffs.select(key, "since")
 
     def with_cutoff(rows: DataFrame, how: str) -> DataFrame:
         return join_lookup(rows, cutoffs, [key], how)
 
-    periods = []
+    parts = []
     if warehouse.exists(table):
         outdated = with_cutoff(read_since(warehouse, table, key, cutoffs), "inner").where("date >= since")
-        periods = warehouse.touched_periods(table, outdated)
-    kept = with_cutoff(warehouse.read_periods(table, periods), "left").where("since IS NULL OR date < since")
+        parts = warehouse.touched_parts(table, outdated)
+    kept = with_cutoff(warehouse.read_parts(table, parts), "left").where("since IS NULL OR date < since")
     fresh = with_cutoff(recomputed, "inner").where("date >= since")
-    change.replace_periods(table, table.conform(fresh).unionByName(table.conform(kept)), periods)
+    change.replace_parts(table, table.conform(fresh).unionByName(table.conform(kept)), parts)

@@ -10,10 +10,9 @@ from quotemill.functions.times import day_of, hour_start
 from quotemill.operators.candles import candles_from_ticks
 from quotemill.schemas import INTEGER, NUMBER, TIME, schema
 from quotemill.sources.changes import Change
-from quotemill.sources.tables import Table
+from quotemill.sources.tables import Part, Table
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.history import earliest
-from quotemill.streaming.runner import StreamJob
+from quotemill.streaming.runner import KEY_BUCKETS, StreamJob
 
 HOURLY_CANDLES = Table(
     "hourly_candles",
@@ -32,6 +31,7 @@ HOURLY_CANDLES = Table(
     order=("cid", "hour_start"),
     grain="day",
     time="hour_start",
+    buckets=KEY_BUCKETS,
 )
 
 QUOTE_SESSIONS = Table(
@@ -40,6 +40,7 @@ QUOTE_SESSIONS = Table(
     order=("cid", "first_date"),
     grain="day",
     time="last_date",
+    buckets=KEY_BUCKETS,
 )
 
 
@@ -51,12 +52,12 @@ def hourly_candles(ticks: DataFrame) -> StreamJob:
     company_hour = ["cid", "hour_start"]
 
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
-        days = warehouse.touched_periods(HOURLY_CANDLES, batch)
+        parts = warehouse.touched_parts(HOURLY_CANDLES, batch)
         candles = candles_from_ticks(batch, company_hour, opened="min(date)", closed="max(date)")
         candles = candles.withColumnRenamed("volume", "day_volume")
-        if days:
+        if parts:
             candles = aggregate(
-                candles.unionByName(warehouse.read_periods(HOURLY_CANDLES, days)),
+                candles.unionByName(warehouse.read_parts(HOURLY_CANDLES, parts)),
                 company_hour,
                 open="min(struct(opened, open)).open",
                 high="max(high)",
@@ -67,7 +68,7 @@ def hourly_candles(ticks: DataFrame) -> StreamJob:
                 opened="min(opened)",
                 closed="max(closed)",
             )
-        change.replace_periods(HOURLY_CANDLES, candles, days)
+        change.replace_parts(HOURLY_CANDLES, candles, parts)
 
     by_hour = ticks.where("value IS NOT NULL").withColumn("hour_start", hour_start("date"))
     return StreamJob("hourly_candles", by_hour, fold)
@@ -94,10 +95,15 @@ def quote_sessions(ticks: DataFrame, gap_hours: int = 3) -> StreamJob:
             low="min(value)",
             high="max(value)",
         )
-        since = earliest(batch, "date") if warehouse.exists(QUOTE_SESSIONS) else None
-        days = warehouse.periods(QUOTE_SESSIONS, start=since - timedelta(hours=gap_hours)) if since else []
-        pieces = QUOTE_SESSIONS.conform(pieces).unionByName(warehouse.read_periods(QUOTE_SESSIONS, days))
-        change.replace_periods(QUOTE_SESSIONS, _join_pieces(pieces, gap_hours), days)
+        starts = aggregate(batch, [QUOTE_SESSIONS.bucket_column()], since="min(date)")
+        reachable = [
+            Part(day, bucket)
+            for bucket, since in (starts.collect() if warehouse.exists(QUOTE_SESSIONS) else [])
+            for day in warehouse.periods(QUOTE_SESSIONS, start=since - timedelta(hours=gap_hours))
+        ]
+        parts = warehouse.stored_parts(QUOTE_SESSIONS, reachable)
+        pieces = QUOTE_SESSIONS.conform(pieces).unionByName(warehouse.read_parts(QUOTE_SESSIONS, parts))
+        change.replace_parts(QUOTE_SESSIONS, _join_pieces(pieces, gap_hours), parts)
 
     return StreamJob("quote_sessions", ticks.select("cid", "date", "value"), fold)
 

@@ -12,6 +12,9 @@ from quotemill.sources.changes import STREAMS, Change
 from quotemill.sources.folders import Folder
 from quotemill.sources.warehouse import Warehouse
 
+# The key buckets of the tables that streams rewrite. Stored tables depend on this number.
+KEY_BUCKETS = 4
+
 # Reads the warehouse as it was before the micro-batch, and tells the change what to store.
 Fold = Callable[[DataFrame, Warehouse, Change], None]
 

@@ -206,3 +206,13 @@ def test_one_late_key_does_not_have_every_key_read_back_as_far(spark, warehouse)
     read = read_since(warehouse, STOCKS, "cid", frame(spark, "cid BIGINT, since TIMESTAMP_NTZ", cutoffs))
     assert read.where("cid = 500 OR day(date) = 2").count() == 1007
     assert read.count() < 2000
+
+
+@pytest.mark.parametrize("job", [rollups.hourly_candles, rollups.quote_sessions], ids=lambda job: job.__name__)
+def test_a_late_tick_leaves_the_files_of_other_key_buckets_alone(spark, warehouse, tmp_path, job):
+    files = []
+    for ticks in ([(NINE + timedelta(days), cid, 1, 1) for days in (0, 1) for cid in range(20)], [(NINE, 1, 2, 1)]):
+        _deliver(tmp_path, "stocks", ticks)
+        job(stream_table(spark, str(tmp_path), "stocks")).catch_up(warehouse.location)
+        files.append(set(warehouse.read(JOBS[job][2]).inputFiles()))
+    assert len({Path(url).parent.name for url in files[0] ^ files[1]}) == 1 and files[0] & files[1]
