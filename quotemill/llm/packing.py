@@ -1,20 +1,22 @@
 """Packing tokenized documents into training sequences by best-fit decreasing.
 
 A document is cut only if it is longer than a sequence, and then into full windows and one remainder. The pieces are
-dealt into lanes of a few thousand by a hash, and each lane is packed by itself, so the work spreads evenly and a lane
-wastes at most about one sequence more than a packing of the whole corpus would.
+dealt into lanes by a hash, and each lane is packed by itself, so the work spreads evenly at the cost of about one
+part-filled sequence per lane. Spark sorts each lane longest first, and its pieces then stream through the packer,
+which remembers only how much room its open sequences have.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill import settings
 from quotemill.llm.bpe import ID_TYPE
-from quotemill.plans.scratch import stage_counted
 
 _ID_BYTES = ID_TYPE.itemsize
 
@@ -24,7 +26,7 @@ def pack(
     window: int,
     end_id: int,
     *,
-    lane_pieces: int = 4096,
+    lane_documents: int = 4096,
     id_column: str = "doc_id",
     ids_column: str = "ids",
 ) -> DataFrame:
@@ -35,26 +37,23 @@ def pack(
     ``offset`` in the sequence ``sequence_id``. Offsets are gapless from 0; sequence ids are unique but have gaps.
 
     Every row is packed, repeated rows and those without an id included. Pieces of equal length are placed in the order
-    of id and start, so the result does not depend on partitioning. A task holds about ``lane_pieces`` pieces at a time.
+    of id and start, and there is a lane per ``lane_documents`` rows, so the result does not depend on partitioning.
     An empty table gives an empty result.
     """
-    if window < 1 or lane_pieces < 1:
-        raise ValueError(f"window and lane_pieces must be at least 1, got {window} and {lane_pieces}")
+    if window < 1 or lane_documents < 1:
+        raise ValueError(f"window and lane_documents must be at least 1, got {window} and {lane_documents}")
     ended = F.concat(F.coalesce(ids_column, F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
-    whole = docs.select(F.col(id_column).alias("doc_id"), ended.alias("ids"))
-    pieces, count = stage_counted(_cut(whole, window))
-    lanes = max(1, math.ceil(count / lane_pieces))
-
-    def pack_lane(lane: pa.Table) -> pa.Table:
-        order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids"))]
-        longest_first = pc.sort_indices(lane, order).to_numpy()
-        sequences, offsets = np.empty((2, len(lane)), np.int64)
-        sequences[longest_first], offsets[longest_first] = best_fit(lane["length"].to_numpy()[longest_first], window)
-        sequence_ids = sequences * lanes + lane["lane"][0].as_py()
-        return lane.drop_columns("lane").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-
-    dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(lanes)))
-    return dealt.groupBy("lane").applyInArrow(pack_lane, f"{pieces.schema.toDDL()}, sequence_id BIGINT, offset BIGINT")
+    pieces = _cut(docs.select(F.col(id_column).alias("doc_id"), ended.alias("ids")), window)
+    lanes = max(1, math.ceil(docs.count() / lane_documents))
+    return (
+        pieces.withColumn("lane", F.pmod(F.hash("doc_id", "start", "ids"), F.lit(lanes)))
+        .repartitionById(min(lanes, settings.shuffle_partitions(docs.sparkSession)), "lane")
+        .sortWithinPartitions("lane", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
+        .mapInArrow(
+            partial(_pack_lanes, window=window, lanes=lanes),
+            f"{pieces.schema.toDDL()}, sequence_id BIGINT, offset BIGINT",
+        )
+    )
 
 
 def assemble(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -79,43 +78,38 @@ def assemble(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
     )
 
 
-def best_fit(lengths: np.ndarray, window: int) -> tuple[list[int], list[int]]:
-    """Put each piece in turn into the fullest sequence that has room for it. Returns their sequences and offsets."""
-    open_sequences, opened = _OpenSequences(window), 0
-    sequences, offsets = [], []
-    for length in lengths.tolist():
-        sequence, room = open_sequences.take_tightest(length) or (opened, window)
-        opened = max(opened, sequence + 1)
-        sequences.append(sequence)
-        offsets.append(window - room)
-        if room > length:
-            open_sequences.put(sequence, room - length)
-    return sequences, offsets
-
+class BestFit:
+    """Puts each piece into the fullest sequence that has room for it, or else into a new one.
 
-class _OpenSequences:
-    """A segment tree indexed by remaining room. Each node holds the most room that a sequence below it has."""
+    Open sequences lie in a segment tree indexed by their remaining room. A node holds the most room below it, so one
+    descent finds the tightest fit.
+    """
 
     def __init__(self, window: int):
+        self._window, self._opened = window, 0
         self._leaves = 1 << window.bit_length()
         self._most = [0] * (2 * self._leaves)
         self._by_room: dict[int, list[int]] = {}
 
-    def put(self, sequence: int, room: int) -> None:
-        self._by_room.setdefault(room, []).append(sequence)
-        self._refresh(room)
-
-    def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove and return the sequence with the least room of at least ``length``, and that room."""
+    def place(self, length: int) -> tuple[int, int]:
+        """The number of the piece's sequence, and its offset there."""
         if self._most[1] < length:
-            return None
+            sequence, room = self._opened, self._window
+            self._opened += 1
+        else:
+            room = self._least_room(length)
+            sequence = self._by_room[room].pop()
+            self._refresh(room)
+        if room > length:
+            self._by_room.setdefault(room - length, []).append(sequence)
+            self._refresh(room - length)
+        return sequence, self._window - room
+
+    def _least_room(self, length: int) -> int:
         node = 1
         while node < self._leaves:
             node = 2 * node + (self._most[2 * node] < length)
-        room = node - self._leaves
-        sequence = self._by_room[room].pop()
-        self._refresh(room)
-        return sequence, room
+        return node - self._leaves
 
     def _refresh(self, room: int) -> None:
         node, most = self._leaves + room, room if self._by_room[room] else 0
@@ -125,6 +119,18 @@ class _OpenSequences:
             node //= 2
 
 
+def _pack_lanes(batches: Iterable[pa.RecordBatch], window: int, lanes: int) -> Iterator[pa.RecordBatch]:
+    current, packer = None, None
+    for batch in batches:
+        sequence_ids, offsets = np.empty((2, len(batch)), np.int64)
+        for row, (lane, length) in enumerate(zip(batch["lane"].to_pylist(), batch["length"].to_pylist(), strict=True)):
+            if lane != current:
+                current, packer = lane, BestFit(window)
+            sequence, offsets[row] = packer.place(length)
+            sequence_ids[row] = sequence * lanes + lane
+        yield batch.drop_columns("lane").append_column("sequence_id", sequence_ids).append_column("offset", offsets)
+
+
 def _cut(docs: DataFrame, window: int) -> DataFrame:
     counted = docs.selectExpr("*", f"length(ids) DIV {_ID_BYTES} AS doc_tokens")
     return counted.selectExpr("*", f"explode(sequence(0L, doc_tokens - 1, {window}L)) AS start").selectExpr(

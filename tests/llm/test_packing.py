@@ -14,16 +14,17 @@ WINDOW, END = 96, 2
 
 @given(st.lists(st.integers(1, 20)))
 def test_each_piece_goes_to_the_tightest_sequence_with_room(lengths):
-    filled = Counter()
-    for length, sequence, offset in zip(lengths, *packing.best_fit(np.array(lengths), 20), strict=True):
+    filled, packer = Counter(), packing.BestFit(20)
+    for length in lengths:
+        sequence, offset = packer.place(length)
         assert offset == filled[sequence] == max((used for used in filled.values() if used + length <= 20), default=0)
         filled[sequence] += length
 
 
-def test_every_token_lies_in_one_piece_of_a_nearly_full_sequence(spark):
+def test_every_token_lies_in_one_piece_of_a_nearly_full_sequence(crowded):
     rows = [*((seed, prose(seed, seed % 70)) for seed in range(400)), *odd_rows()]
-    encoded = bpe.encode(documents(spark, rows), vocabulary_file(WORDS))
-    pieces = packing.pack(encoded, WINDOW, END, lane_pieces=700).collect()
+    encoded = bpe.encode(documents(crowded, rows), vocabulary_file(WORDS))
+    pieces = packing.pack(encoded, WINDOW, END, lane_documents=100).collect()
 
     expected = Counter()
     for doc_id, text in rows:
@@ -37,7 +38,7 @@ def test_every_token_lies_in_one_piece_of_a_nearly_full_sequence(spark):
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) == WINDOW
     assert sum(filled.values()) > 0.99 * WINDOW * len(filled)
-    assert Counter(packing.pack(encoded.repartition(3), WINDOW, END, lane_pieces=700).collect()) == Counter(pieces)
+    assert Counter(packing.pack(encoded.repartition(3), WINDOW, END, lane_documents=100).collect()) == Counter(pieces)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
