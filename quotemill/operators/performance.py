@@ -69,7 +69,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     )
 
 
-def split_adjusted_closes(bars: DataFrame, tolerance: float = 0.08) -> DataFrame:
+def split_adjusted_closes(bars: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Daily prices restated in today's shares, since the feed does not announce splits.
 
     A day has a ``split`` of n new shares per old one, for n or 1/n among `SPLIT_RATIOS`, if
