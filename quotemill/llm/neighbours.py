@@ -260,22 +260,25 @@ def _walk(vectors: DataFrame, index: NeighbourIndex, width: int) -> DataFrame:
     placed = vectors.join(graph, "vector", "left")
     started = placed.selectExpr("monotonically_increasing_id() AS query", "vector", entries)
     empty_beam = "CAST(array() AS array<struct<distance: double, node: bigint>>) AS beam"
-    searches = stage(started.selectExpr("*", empty_beam, "CAST(array() AS array<bigint>) AS expanded"))
-    finished = []
+    state = stage(started.selectExpr("*", empty_beam))
+    frontiers, finished = state.select("query", "frontier"), []
     while True:
+        searches = state.select("query", "vector", "beam").hint("merge")
         worst = f"coalesce(get(beam, {width - 1}).distance, double('inf')) AS worst"
-        asking = searches.selectExpr("query", "vector", worst, "array_except(frontier, beam.node) AS frontier")
+        unseen = "array_except(frontier, beam.node) AS frontier"
+        asking = searches.join(frontiers, "query").selectExpr("query", "vector", worst, unseen)
         hits = aggregate(_score(asking, index, blocks, width), ["query"], hits="flatten(collect_list(hits))")
-        beam = f"slice(sort_array(concat(beam, coalesce(hits, array()))), 1, {width}) AS beam"
-        merged = searches.join(hits, "query", "left").selectExpr("query", "vector", "expanded", beam)
-        opened = merged.selectExpr("*", "array_except(beam.node, expanded) AS open")
+        best = f"slice(sort_array(concat(beam, coalesce(hits, array()))), 1, {width}) AS best"
+        merged = searches.join(hits, "query", "left").selectExpr("*", best)
+        # A node is expanded in the round after it enters the beam, and can never enter it twice.
+        opened = merged.selectExpr("query", "vector", "best AS beam", "array_except(best.node, beam.node) AS open")
         state, progress = stage_measured(opened, running="count_if(size(open) > 0)")
         finished.append(state.where("size(open) = 0"))
         if not progress["running"]:
             return reduce(DataFrame.union, finished)
-        reached = state.select("query", F.explode("open").alias("node")).join(graph, "node")
+        state = state.where("size(open) > 0")
+        reached = state.select("query", F.explode("open").alias("node")).join(graph.hint("merge"), "node")
         frontiers = aggregate(reached, ["query"], frontier="flatten(collect_list(links))")
-        searches = state.withColumn("expanded", F.concat("expanded", "open")).join(frontiers, "query")
 
 
 def _score(asking: DataFrame, index: NeighbourIndex, blocks: int, width: int) -> DataFrame:
