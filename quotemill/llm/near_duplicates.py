@@ -32,8 +32,9 @@ from quotemill.plans.batches import coalesce_batches
 from quotemill.plans.graphs import component_labels
 from quotemill.plans.scratch import stage, stage_counted
 
-# About as many shingles lie on one side of a tile. A set counts for at least 1/512 of that, which bounds the rows too.
+# One side of a tile holds about so many shingles or so many sets, whichever is less.
 TILE_SHINGLES = settings.Setting("spark.quotemill.tileShingles", 2**18)
+_TILE_SETS = 128
 
 # A pair is left unverified only if its estimate is this many standard errors under the threshold.
 _STANDARD_ERRORS = 6
@@ -225,7 +226,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     a huge group of near copies grows only with the number of its outsiders.
     """
     room = TILE_SHINGLES.get(members.sparkSession)
-    weights = aggregate(members, ["bucket", "label"], weight=f"sum(greatest(size, {room // 512}))")
+    weights = aggregate(members, ["bucket", "label"], weight=f"sum(greatest(size, {room // _TILE_SETS}))")
     layouts = aggregate(
         weights,
         ["bucket"],
