@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.plans import scratch
@@ -56,6 +56,12 @@ def rank_among(bounds: Sequence[int], value: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def first_rows(rows: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
+    """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, which tames hot keys."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def settled(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of many Spark jobs leave nothing behind but its result, as a table in the shared folder.
 

@@ -23,7 +23,8 @@ from quotemill import settings
 from quotemill.functions.aggregates import aggregate
 from quotemill.llm import arrays
 from quotemill.llm.batches import flat_lists, lists, structs
-from quotemill.llm.frames import settled
+from quotemill.llm.embeddings import as_matrix, usable_vectors
+from quotemill.llm.frames import first_rows, settled
 from quotemill.plans.numbering import number_rows
 from quotemill.plans.scratch import stage, stage_measured
 
@@ -65,7 +66,7 @@ def build_index(
     are one node, so copies cannot crowd a neighbourhood. Rows without an id take no part, and nor do vectors that are
     null, zero, or hold a null or non-finite component. A shorter vector counts as padded with zeros.
     """
-    members = _usable(rows, id_column, vector_column)
+    members = usable_vectors(rows, id_column, vector_column)
     distinct = aggregate(members, ["vector"], id="min(id)")
     nodes, found = stage_measured(
         number_rows(distinct, ["id", "vector"], "node").drop("id"), size="count(*)", dimensions="max(size(vector))"
@@ -95,29 +96,17 @@ def search(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    asked = _usable(queries, id_column, vector_column).distinct()
+    asked = usable_vectors(queries, id_column, vector_column).distinct()
     found = _walk(asked.select("vector").distinct(), index, max(beam or 16 * index.size.bit_length(), k + 1))
     nearest = found.selectExpr("vector", f"inline(slice(beam, 1, {2 * k + 1}))")
     # A node with many copies can only place its first few.
-    members = _best(index.members.distinct(), "vector", k + 1, "id").join(index.graph, "vector")
+    members = first_rows(index.members.distinct(), "vector", k + 1, "id").join(index.graph, "vector")
     hits = asked.join(nearest, "vector").join(members.selectExpr("node", "id AS vec_id"), "node").where("id != vec_id")
     scores = aggregate(hits, ["id", "vec_id"], score="max(-distance)")
     ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).selectExpr("id AS query_id", "rank", "vec_id", "score")
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-    named = rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
-    return named.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
-
-
-def _best(rows: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
-    """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, which tames hot keys."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def _random_nodes(seed: str, count: int, size: int) -> str:
     """SQL for ``count`` nodes picked by a hash of ``seed``, or for all of them if there are no more."""
     pick = "i" if size <= count else f"pmod(xxhash64({seed}, i), {size})"
@@ -131,13 +120,6 @@ def _blocks(rows: DataFrame, values: int) -> int:
     return max(1, spread, math.ceil(values / BLOCK_VALUES.get(spark)))
 
 
-def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    values, bounds = flat_lists(vectors)
-    matrix = np.zeros((len(vectors), max(dimensions, np.diff(bounds).max(initial=0))))
-    matrix[np.arange(matrix.shape[1]) < np.diff(bounds)[:, None]] = values.to_numpy()
-    return matrix[:, :dimensions]
-
-
 @settled
 def _descend(nodes: DataFrame, size: int, dimensions: int, degree: int, tolerance: float, max_rounds: int) -> DataFrame:
     """The search graph. While it is built, a node has its ``near`` nodes, best first, and their ``scores``."""
@@ -163,7 +145,7 @@ def _descend(nodes: DataFrame, size: int, dimensions: int, degree: int, toleranc
 def _circles(graph: DataFrame, degree: int, preference: Column) -> DataFrame:
     """Each node's ``circle``: itself, its near nodes, and up to ``degree`` of the nodes that it is near to."""
     edges = graph.selectExpr("node AS admirer", "inline(arrays_zip(near, scores)) AS (node, score)")
-    admirers = _best(edges, "node", degree, preference, "admirer")
+    admirers = first_rows(edges, "node", degree, preference, "admirer")
     admirers = aggregate(admirers, ["node"], admirers="collect_list(admirer)")
     circle = "sort_array(array_union(array_append(near, node), coalesce(admirers, array()))) AS circle"
     return graph.join(admirers, "node", "left").selectExpr("node", circle)
@@ -188,7 +170,7 @@ def _introduce(graph: DataFrame, circles: DataFrame, blocks: int, degree: int, d
 def _offers(circles: pa.Array, members: pa.Table, degree: int, dimensions: int) -> pa.Table:
     """For each member, the best of the others in its circles that beat its ``worst`` near node."""
     names, worst = members["node"].to_numpy(), members["worst"].to_numpy()
-    vectors = _matrix(members["vector"].combine_chunks(), dimensions)
+    vectors = as_matrix(members["vector"].combine_chunks(), dimensions)
     flat, bounds = flat_lists(circles)
     width = np.diff(bounds).max()
     filled = np.arange(width) < np.diff(bounds)[:, None]
@@ -314,7 +296,7 @@ def _answers(
         is_request = batch["query"].is_valid().to_numpy(zero_copy_only=False)
         for start, stop in pairwise(arrays.run_bounds(batch["block"].to_numpy(), is_request)):
             part = batch[start:stop]
-            vectors, (nodes, bounds) = _matrix(part["vector"], dimensions), flat_lists(part["nodes"])
+            vectors, (nodes, bounds) = as_matrix(part["vector"], dimensions), flat_lists(part["nodes"])
             nodes = nodes.to_numpy()
             if not is_request[start]:
                 stored[nodes // blocks] = vectors
