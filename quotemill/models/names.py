@@ -99,15 +99,9 @@ def _words(folded: Column | str) -> Column:
 
 def _learn_spellings(quoted: DataFrame, listed: DataFrame) -> list[Spelling]:
     """Every combination of the endings and widths that are habits among the known matches, the plain name first."""
-    # Names that differ only at the end share their first word; as a key it keeps a much-used ticker from pairing up.
-    first_word = "substring_index(folded, ' ', 1) AS first_word"
-    known = quoted.selectExpr("ticker", first_word, "folded AS quoted").distinct()
-    known = known.join(listed.selectExpr("ticker", first_word, "folded AS listed").distinct(), ["ticker", "first_word"])
-    differences = known.where("quoted != listed").selectExpr(
-        "if(startswith(listed, quoted), substr(listed, length(quoted) + 1), NULL) AS ending",
-        "if(startswith(quoted, listed), length(listed), NULL) AS width",
-    )
-    counted = differences.dropna(how="all").groupingSets([["ending", "width"], []], "ending", "width").count()
+    added, cut = _continuations(listed, quoted).select("ending"), _continuations(quoted, listed).select("width")
+    differences = added.unionByName(cut, allowMissingColumns=True)
+    counted = differences.groupingSets([["ending", "width"], []], "ending", "width").count()
     commonest = counted.orderBy(F.desc("count"), "ending", "width").take(int(1 / _HABIT_SHARE) + 1)
     habits = [habit for habit in commonest[1:] if habit["count"] >= _HABIT_SHARE * commonest[0]["count"]]
     endings = [habit.ending for habit in habits if habit.ending]
@@ -115,6 +109,20 @@ def _learn_spellings(quoted: DataFrame, listed: DataFrame) -> list[Spelling]:
     return [Spelling(ending, width) for width, ending in product([None, *widths], ["", *endings])]
 
 
+def _continuations(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Wherever a name goes on past a shorter one of its ticker: the ``width`` of that one, and the ``ending`` after it.
+
+    Each name looks up its own beginnings, from its first word on, so the names of a much-used ticker are not paired.
+    """
+    widths = "sequence(length(substring_index(folded, ' ', 1)), length(folded))"
+    cuts = longer.select("ticker", "folded").distinct().selectExpr("*", f"explode({widths}) AS width")
+    beginnings = cuts.where("width < length(folded)").selectExpr(
+        "ticker", "left(folded, width) AS beginning", "width", "substr(folded, width + 1) AS ending"
+    )
+    whole = shorter.selectExpr("ticker", "folded AS beginning").distinct()
+    return join_lookup(beginnings, whole, ["ticker", "beginning"])
+
+
 def _proposals(quoted: DataFrame, listed: DataFrame, spellings: list[Spelling]) -> DataFrame:
     """For each folded quoted name and spelling, the listed ISIN of that spelling and how many tickers hold it."""
     respelled = F.posexplode(F.array(*(spelling.apply("folded") for spelling in spellings))).alias("spelling", "text")

@@ -169,6 +169,17 @@ def test_names_lead_to_the_isin_that_the_full_market_prefix_reveals(spark, sampl
     assert matches.unlisted_refused == pytest.approx(np.mean(unlisted)) and np.mean(unlisted) >= 0.7
 
 
+def test_the_names_of_a_much_used_ticker_are_not_paired_up(spark):
+    # Pairing these made-up names, which share their ticker and first word, would take ten billion comparisons.
+    funds = spark.range(100_000, 200_000)
+    matches = names.match_company_names(
+        funds.selectExpr("'1rPA' AS symbol", "concat('FUND ', id) AS name"),
+        funds.selectExpr("'A' AS ticker", "concat('X', id) AS isin", "concat('Fund ', id, ' SA') AS name"),
+        frame(spark, schemas.MARKETS, []),
+    )
+    assert matches.spellings == [names.Spelling(), names.Spelling(" sa")]
+
+
 def test_spellings_are_learned_from_the_known_matches(spark):
     quoted = [
         ("4qPA", "ONE"),
