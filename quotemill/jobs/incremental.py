@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.times import Moment, as_datetime, day_in_file_name, time_in_file_name, wall_clock
-from quotemill.jobs.loading import CountedTicks, LoadReport, TickCounts, not_yet_loaded, rejects_of, stage_feeds
+from quotemill.jobs.loading import (
+    LOADED_LISTINGS,
+    CountedTicks,
+    LoadReport,
+    TickCounts,
+    not_yet_loaded,
+    rejects_of,
+    stage_feeds,
+)
 from quotemill.operators.cleaning import clean_listings, clean_snapshots, keyed_listings, usable_quotes
 from quotemill.operators.companies import new_companies
 from quotemill.operators.facts import build_bars, build_ticks, match_listings, match_quotes
@@ -19,7 +27,7 @@ from quotemill.operators.feeds import file_slice, pending_files
 from quotemill.operators.prices import identified
 from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
-from quotemill.schemas import KEYED_LISTINGS, UNKNOWN_ID
+from quotemill.schemas import UNKNOWN_ID
 from quotemill.session import run_together
 from quotemill.sources import tables
 from quotemill.sources.changes import Change
@@ -28,14 +36,11 @@ from quotemill.sources.deliveries import read_delivery
 from quotemill.sources.listing_files import FILE_PREFIX, decode_listings
 from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.history import History
 
 Feed = Literal["snapshots", "listings"]
 
 _BAR_KEY = ["cid", "date"]
 
-_LOADED_LISTINGS = History(tables.Table("loaded_listings", KEYED_LISTINGS, ("isin", "date"), "day"), key="isin")
-
 
 def update_warehouse(
     warehouse: Warehouse,
@@ -50,7 +55,8 @@ def update_warehouse(
 
     Files in the ledgers are not decoded again. Quote files that arrived before ``quotes_since`` and listing files
     dated before ``listings_since`` are not considered at all. A listing closes its share's previous bar, so the
-    decoded listings are kept, and only the bars around new ones are rebuilt.
+    decoded listings are kept, and only the bars around new ones are rebuilt. The feeds need not arrive together: a
+    share that the new files only quote, or only list, stays with its stored company.
     """
     warehouse.recover()
     snapshot_files = _unless_before(read_delivery(warehouse.spark, snapshot_location), F.col("modified"), quotes_since)
@@ -65,11 +71,11 @@ def update_warehouse(
     with warehouse.change() as change:
         has_listings, listed = listings.files > listings.rejected_files, keyed_listings(listings.rows)
         if has_listings:
-            touched = _LOADED_LISTINGS.record(warehouse, change, listed)
-            listed = listed.unionByName(_LOADED_LISTINGS.context(warehouse, touched, dates_before=1))
+            touched = LOADED_LISTINGS.record(warehouse, change, listed)
+            listed = listed.unionByName(LOADED_LISTINGS.context(warehouse, touched, dates_before=1))
             change.append(tables.LISTING_DONE, listings.readable_paths.toDF("name"))
         if has_listings or snapshots.files > snapshots.rejected_files:
-            upsert_companies(warehouse, snapshots.rows, listed)
+            upsert_companies(warehouse, snapshots.rows, listed, partial=True)
         # A blank row per file gives no tick, but gets the files without lines into the ledger too.
         quotes = snapshots.rows.unionByName(snapshots.readable_paths, allowMissingColumns=True)
         ticks = resume_tick_load(warehouse, quotes)
@@ -146,14 +152,16 @@ def reload_files(
     reload_range(warehouse, start, end, feed, decoded.staged().rows)
 
 
-def upsert_companies(warehouse: Warehouse, snapshots: DataFrame, listings: DataFrame) -> DataFrame:
+def upsert_companies(
+    warehouse: Warehouse, snapshots: DataFrame, listings: DataFrame, partial: bool = False
+) -> DataFrame:
     """Add the identities that the raw feeds bring and the company table lacks, and return the added rows.
 
-    No stored row is changed, so stored ticks and bars stay valid.
+    No stored row is changed, so stored ticks and bars stay valid. ``partial`` is as in `new_companies`.
     """
     with warehouse.change() as change:
         stored, markets = warehouse.read(tables.COMPANIES), warehouse.read(tables.MARKETS)
-        added = new_companies(clean_snapshots(snapshots), clean_listings(listings), markets, stored)
+        added = new_companies(clean_snapshots(snapshots), clean_listings(listings), markets, stored, partial)
         change.append(tables.COMPANIES, added)
     return added
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import NumberReader, printed_number
 from quotemill.jobs.sql import register_tables
-from quotemill.operators.cleaning import clean_listings, clean_snapshots
+from quotemill.operators.cleaning import clean_listings, clean_snapshots, keyed_listings
 from quotemill.operators.companies import build_companies
 from quotemill.operators.facts import build_bars, build_ticks, match_quotes
 from quotemill.plans.scratch import stage, stage_measured
 from quotemill.plans.skew import join_lookup
+from quotemill.schemas import KEYED_LISTINGS
 from quotemill.session import run_together
 from quotemill.sources import tables
 from quotemill.sources.decoding import DecodedFeed, StagedFeed
@@ -23,9 +24,13 @@ from quotemill.sources.listing_files import FILE_PREFIX, decode_listings
 from quotemill.sources.markets import default_markets
 from quotemill.sources.snapshot_files import decode_snapshots
 from quotemill.sources.warehouse import Warehouse, WriteMode
+from quotemill.streaming.history import History
 
 log = logging.getLogger(__name__)
 
+# The decoded listings of all loads, among which an update finds the bars that a new listing closes.
+LOADED_LISTINGS = History(tables.Table("loaded_listings", KEYED_LISTINGS, ("isin", "date"), "day"), key="isin")
+
 _FULL_LOAD = "full_load"
 
 
@@ -148,6 +153,7 @@ def load_warehouse(
     of every stream is moved to the warehouse's ``_retired`` folder; without, the load refuses to start.
 
     All tables are published as one change, after the old ones have gone. A load that was stopped can be run again.
+    The readable files of both feeds enter the ledgers, so that an update goes on from here.
     """
     warehouse = Warehouse(spark, warehouse_location)
     if not (full_refresh or warehouse.is_pending(_FULL_LOAD)) and any(map(warehouse.exists, tables.CORE_TABLES)):
@@ -164,6 +170,8 @@ def load_warehouse(
         tables.STOCKS: ticks.rows,
         tables.DAYSTOCKS: build_bars(listed, companies),
         tables.FILE_DONE: snapshots.readable_paths.toDF("name"),
+        tables.LISTING_DONE: listings.readable_paths.toDF("name"),
+        **LOADED_LISTINGS.contents(keyed_listings(listings.rows)),
         tables.REJECTED_FILES: rejects_of(snapshots, listings),
         # Readers know a loaded warehouse by this table, so it comes last.
         tables.MARKETS: markets,

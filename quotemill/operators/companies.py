@@ -17,6 +17,9 @@ from quotemill.session import run_together
 
 _IDENTITY = ("symbol", "name", "prefix", "isin", "ticker")
 
+# How to tell an identity that is only quoted or only listed, and the columns by which that feed knows a company.
+_HALVES = {"isin IS NULL": ("symbol", "name", "prefix"), "isin IS NOT NULL AND prefix IS NULL": ("isin", "ticker")}
+
 
 def markets_by_prefix(markets: DataFrame) -> DataFrame:
     """The first market (``mid``) for each ``prefix`` as the loader cuts it."""
@@ -55,13 +58,25 @@ def build_companies(quotes: DataFrame, listings: DataFrame, markets: DataFrame)
     return number_rows(_reconcile(quotes, listings, markets), order, "id").select(*schemas.COMPANIES.names)
 
 
-def new_companies(quotes: DataFrame, listings: DataFrame, markets: DataFrame, companies: DataFrame) -> DataFrame:
-    """The identities in the cleaned feeds that ``companies`` lacks, with ids that follow its greatest."""
+def new_companies(
+    quotes: DataFrame, listings: DataFrame, markets: DataFrame, companies: DataFrame, partial: bool = False
+) -> DataFrame:
+    """The identities in the cleaned feeds that ``companies`` lacks, with ids that follow its greatest.
+
+    ``partial`` feeds hold only the latest files, so a known share may show in just one of them. Such half an identity
+    is then new only if it is no half of a stored company.
+    """
     identity = f"struct({', '.join(_IDENTITY)}) AS identity"
     candidates = _reconcile(quotes, listings, markets).drop("quoted_name", "listed_name").distinct()
     # Fields of a struct compare null-safely, as identities that miss a feed need.
     known = companies.selectExpr(identity).distinct()
     unknown = candidates.selectExpr("*", identity).join(known, "identity", "left_anti")
+    if partial:
+        for is_alone, columns in _HALVES.items():
+            half = f"struct({', '.join(columns)}) AS half"
+            halved = unknown.selectExpr("*", half, f"{is_alone} AS alone")
+            stored = companies.selectExpr(half, "true AS alone").distinct()
+            unknown = halved.join(stored, stored.columns, "left_anti").drop(*stored.columns)
     (next_id,) = companies.selectExpr("coalesce(max(id) + 1, 0)").first()
     return number_rows(unknown.drop("identity"), _IDENTITY, "id", next_id).select(*schemas.COMPANIES.names)
 

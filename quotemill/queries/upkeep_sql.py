@@ -53,6 +53,16 @@ WHERE NOT EXISTS (
 )
 """
 
+UPSERT_COMPANIES_FROM_PARTIAL_FEEDS = f"""
+{UPSERT_COMPANIES} AND NOT EXISTS (
+    SELECT 1 FROM companies c
+    WHERE n.isin IS NULL AND c.symbol IS NOT DISTINCT FROM n.symbol AND c.name IS NOT DISTINCT FROM n.name
+      AND c.prefix IS NOT DISTINCT FROM n.prefix
+) AND NOT EXISTS (
+    SELECT 1 FROM companies c WHERE n.prefix IS NULL AND c.isin = n.isin AND c.ticker IS NOT DISTINCT FROM n.ticker
+)
+"""
+
 UPSERT_DAILY_BARS = f"""
 WITH fresh AS (SELECT DISTINCT * FROM ({BUILD_DAILY_BARS}) WHERE cid <> -1)
 SELECT *, 'kept' AS status FROM daystocks ANTI JOIN fresh USING (cid, date)

@@ -111,7 +111,7 @@ CORE_TABLES = (MARKETS, COMPANIES, STOCKS, DAYSTOCKS)
 # The quote files that have been loaded.
 FILE_DONE = Table("file_done", schemas.LEDGER, order=("name",))
 
-# The listing files that updates have loaded.
+# The listing files that have been loaded.
 LISTING_DONE = Table("listing_done", schemas.LEDGER, order=("name",))
 
 # The company under which each company's rows have been merged.

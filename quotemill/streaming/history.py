@@ -39,6 +39,10 @@ class History:
         columns = StructType([self.table.schema[self.key], *schema(first_date=TIME)])
         return Table(f"{self.table.name}_starts", columns, (self.key,))
 
+    def contents(self, rows: DataFrame) -> dict[Table, DataFrame]:
+        """What the tables of a history hold that begins with ``rows``."""
+        return {self.table: rows, self._starts: aggregate(rows, [self.key], first_date="min(date)")}
+
     def record(self, warehouse: Warehouse, change: Change, arrived: DataFrame) -> DataFrame:
         """Store the arrived rows, and return each touched key with the earliest date (``since``) that came for it."""
         known = aggregate(warehouse.read(self._starts), [self.key], first_date="min(first_date)")

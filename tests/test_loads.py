@@ -119,6 +119,17 @@ def test_an_update_decodes_each_file_once_and_a_late_listing_still_closes_its_ba
     assert tuples(stocked.read(DAYSTOCKS).select("open", "close")) == [(1, 2), (2, 3)]
 
 
+def test_updates_go_on_from_a_full_load_and_the_feeds_may_arrive_apart(spark, warehouse, tmp_path):
+    snapshots, listings = _deliver(tmp_path / "first", 1, 2)
+    load_warehouse(spark, snapshots, listings, warehouse.location)
+    later_snapshots, later_listings = _deliver(tmp_path / "later", 3)
+    assert incremental.update_warehouse(warehouse, later_snapshots, listings).files == 1
+    assert incremental.update_warehouse(warehouse, snapshots, later_listings).files == 1
+    assert tuples(warehouse.read(COMPANIES).select("id", "prefix", "isin")) == [(0, "1rP", "X1")]
+    assert tuples(warehouse.read(STOCKS).select("cid", "value")) == [(0, 1), (0, 2), (0, 3)]
+    assert tuples(warehouse.read(DAYSTOCKS).select("cid", "open", "close")) == [(0, 1, 2), (0, 2, 3)]
+
+
 def test_a_full_load_gives_the_same_tables_from_folders_and_from_packs(spark, sample_dir, decoded, warehouse, tmp_path):
     files = {file["path"]: file["content"] for file in decoded["snapshot_files"] + decoded["listing_files"]}
     delivered = write_files(tmp_path / "delivered", files)
@@ -144,7 +155,7 @@ def test_a_full_load_gives_the_same_tables_from_folders_and_from_packs(spark, sa
 
 
 def test_an_update_adds_companies_ticks_and_bars_to_what_is_stored(spark, sample_dir, decoded, tmp_path):
-    expected = _with_companies(tmp_path, decoded, upkeep_sql.UPSERT_COMPANIES)
+    expected = _with_companies(tmp_path, decoded, upkeep_sql.UPSERT_COMPANIES_FROM_PARTIAL_FEEDS)
     totals = f"""
         SELECT 'stocks' AS source, day, cid, ticks AS row_count, value_sum AS price_sum, volume_sum
         FROM ({upkeep_sql.RESUME_TICK_LOAD})
@@ -203,6 +214,13 @@ def test_merging_the_same_identities_again_adds_nothing(spark, stocked):
     assert tuples(stocked.read(COMPANIES))[:-1] == [ALPHA]
 
 
+@pytest.mark.parametrize("partial, added", [(False, [("AAA",), ("BBB",)]), (True, [("BBB",)])])
+def test_half_of_a_stored_identity_is_new_unless_the_feeds_are_partial(spark, stocked, partial, added):
+    quotes = [("f", MORNING, symbol, "ALPHA", "1", 1) for symbol in ("1rPAAA", "1rPBBB")]
+    new = incremental.upsert_companies(stocked, frame(spark, schemas.SNAPSHOTS, quotes), _listings(spark), partial)
+    assert tuples(new.select("symbol")) == added
+
+
 def test_merging_the_same_bars_again_changes_nothing(spark, stocked):
     stored = [
         {"date": at(day), "cid": cid, "close": 0}
