@@ -79,7 +79,7 @@ def file_arrivals(spark: SparkSession, folder: str, batch_files: int = BATCH_FIL
 def tick_load(files: DataFrame, companies: DataFrame) -> StreamJob:
     """Append the ticks of each arriving quote file to the tick table, once, against a fixed company table.
 
-    Unusable files are quarantined. The ledger is shared with the batch loads, so the stream and they
+    Unusable files are quarantined, once each. The ledger is shared with the batch loads, so the stream and they
     can take over from each other on the same folder, even after a stop.
     """
 
@@ -89,7 +89,8 @@ def tick_load(files: DataFrame, companies: DataFrame) -> StreamJob:
         change.append(tables.STOCKS, ticks.rows)
         change.append(tables.FILE_DONE, decoded.readable_paths.toDF("name"))
         if decoded.rejected_files:
-            change.append(tables.REJECTED_FILES, decoded.rejects)
+            quarantined = warehouse.read(tables.REJECTED_FILES)
+            change.append(tables.REJECTED_FILES, decoded.rejects.join(quarantined, ["feed", "path"], "left_anti"))
         change.afterwards(ticks.report)
 
     return StreamJob("tick_load", files, fold, BATCH_WRITER)

@@ -25,6 +25,7 @@ from quotemill.sources.tables import (
     TICK_SPIKES,
     UNMATCHED_BARS,
 )
+from quotemill.streaming.quotes import watch_quotes
 from tests.building import at, frame, quote_file, records, tab_separated, tuples, write_dataset, write_files
 from tests.comparing import assert_same_rows, duck
 from tests.stopping import stopped_at
@@ -130,6 +131,12 @@ def test_updates_go_on_from_a_full_load_and_the_feeds_may_arrive_apart(spark, wa
     assert tuples(warehouse.read(DAYSTOCKS).select("cid", "open", "close")) == [(0, 1, 2), (0, 2, 3)]
 
 
+def test_a_stream_that_takes_over_does_not_quarantine_a_file_again(spark, stocked, tmp_path):
+    stocked.write(REJECTED_FILES, frame(spark, REJECTED_FILES.schema, [{"feed": "snapshots", "path": "snapshots/old"}]))
+    watch_quotes(stocked, write_files(tmp_path / "snapshots", {"old": b"", "new": b""}), stocked.read(COMPANIES))
+    assert tuples(stocked.read(REJECTED_FILES).select("path")) == [("snapshots/new",), ("snapshots/old",)]
+
+
 def test_a_full_load_gives_the_same_tables_from_folders_and_from_packs(spark, sample_dir, decoded, warehouse, tmp_path):
     files = {file["path"]: file["content"] for file in decoded["snapshot_files"] + decoded["listing_files"]}
     delivered = write_files(tmp_path / "delivered", files)
