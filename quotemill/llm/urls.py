@@ -68,7 +68,8 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, that with the longer host, and then a block. Without
     one, an address is blocked if its distinct terms weigh 1 or more together. An Aho-Corasick automaton finds them in
     the whole address, percent-decoded and in lower case. A term counts only between characters that are no letters,
-    so ``essex`` holds none. A null or empty address is allowed. Rows are judged one by one, without a shuffle.
+    so ``essex`` holds none. Terms that differ only in case are one, with the greatest of their weights, and an empty
+    term is ignored. A null or empty address is allowed. Rows are judged one by one, without a shuffle.
     """
     url = F.coalesce(F.col(url_column), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
@@ -76,7 +77,7 @@ def judge_urls(
         pages,
         F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"),
         path.alias("path"),
-        _find_terms(weighted_vocabulary() if vocabulary is None else dict(vocabulary), url).alias("found"),
+        _find_terms(weighted_vocabulary() if vocabulary is None else vocabulary, url).alias("found"),
     )
     ruled = parsed.withColumn("rule", _longest_rule(rules, F.col("host"), F.col("path")))
     by_terms = F.when(F.col("found.weight") >= 1, BLOCK).otherwise(ALLOW)
@@ -116,8 +117,9 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.arrow_udf(longest_rule, "struct<name: string, verdict: string>")(host, path)
 
 
-def _find_terms(weights: dict[str, float], url: Column) -> Column:
+def _find_terms(vocabulary: Mapping[str, float], url: Column) -> Column:
     """The distinct ``terms`` of an address, sorted, and their total ``weight``."""
+    weights = {term.lower(): vocabulary[term] for term in sorted(vocabulary, key=vocabulary.get) if term}
 
     def weigh(automaton: ahocorasick.Automaton, url: str) -> dict:
         text = f" {unquote(url).lower()} "

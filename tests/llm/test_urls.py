@@ -47,6 +47,12 @@ def test_own_vocabularies_and_conflicting_rules(spark):
     assert {row.verdict for row in judge_urls(pages, vocabulary={}).collect()} == {"allow"}
 
 
+def test_terms_are_found_whatever_their_case_in_the_vocabulary(spark):
+    pages = documents(spark, [(1, "http://dice.example/"), (2, "http://chess.example/")], PAGES)
+    found = judge_urls(pages, vocabulary={"Dice": 1.0, "DICE": 0.25, "": 1.0}).collect()
+    assert [(row.verdict, row.terms, row.weight) for row in found] == [("block", ["dice"], 1), ("allow", [], 0)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_urls(documents(spark, [], PAGES)).collect() == []
 
