@@ -31,23 +31,31 @@ _STRENGTH = "round(corr, 6)"
 def correlation_matrix(ticks: DataFrame, selection: Selection) -> DataFrame:
     """The correlation of every ordered pair of selected companies that have ticks, diagonal included."""
     selected = extend(mean_prices(selection.rows_of(ticks)), request_id="0L")
-    return _matrices(selected).drop("request_id").orderBy(*PAIR)
+    return _matrices(selected, len(selection.cids)).drop("request_id").orderBy(*PAIR)
 
 
 def request_correlations(requests: DataFrame, picks: DataFrame, ticks: DataFrame) -> DataFrame:
     """`correlation_matrix` for every request that compares companies."""
-    return _matrices(requested_rows(ticks, comparisons(requests, picks), mean_prices))
+    prices, most_picks = run_together(
+        ticks.sparkSession,
+        lambda: requested_rows(ticks, comparisons(requests, picks), mean_prices),
+        lambda: picks.groupBy("request_id").count().selectExpr("coalesce(max(count), 0)").first()[0],
+    )
+    return _matrices(prices, most_picks)
+
 
+def _matrices(prices: DataFrame, most_picks: int) -> DataFrame:
+    """The full matrix of each ``request_id``, of which only the half above the diagonal is computed.
 
-def _matrices(prices: DataFrame) -> DataFrame:
-    """The full matrix of each ``request_id``, of which only the half above the diagonal is computed."""
+    A pick has one price per timestamp, so no request has more than ``most_picks`` at any.
+    """
     cell = ["request_id", *PAIR]
     prices = stage(prices.selectExpr("request_id", "cid", "date", "price AS value"))
     varies = f"max(value) - min(value) > {FLAT_RANGE}"
     members, moments = run_together(
         prices.sparkSession,
         lambda: stage(aggregate(prices, ["request_id", "cid"], points="count(value)", corr=f"if({varies}, 1D, NULL)")),
-        lambda: simultaneous_moments(prices, min_points=1, within=["request_id"]),
+        lambda: simultaneous_moments(prices, min_points=1, within=["request_id"], widest=most_picks),
     )
     diagonal = members.selectExpr("request_id", "cid AS cid_a", "cid AS cid_b", "points", "corr")
     measured = moments.select(*cell, "points", correlation())

@@ -14,10 +14,10 @@ from quotemill import settings
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import paired_moments
 from quotemill.plans.panels import summarise_panels
-from quotemill.plans.scratch import stage
+from quotemill.plans.scratch import stage, stage_counted
 from quotemill.plans.skew import join_lookup
 from quotemill.plans.tiles import TILE, tiles
-from quotemill.schemas import INTEGER, NUMBER, schema
+from quotemill.schemas import INTEGER, NUMBER, TIME, schema
 
 PAIR = ("cid_a", "cid_b")
 
@@ -28,21 +28,40 @@ MOMENT_COLUMNS = {
 }
 
 
-def simultaneous_moments(ticks: DataFrame, min_points: int, within: Sequence[str] = ()) -> DataFrame:
+def simultaneous_moments(
+    ticks: DataFrame, min_points: int, within: Sequence[str] = (), widest: int | None = None
+) -> DataFrame:
     """`paired_moments` of the pairs ``cid_a < cid_b`` that share at least ``min_points`` priced timestamps.
 
     Repeated ticks are averaged. Companies meet only where the bigint columns ``within`` are equal too.
+    The ticks of each timestamp are counted first, unless the caller knows that the ``widest`` of them fits a tile.
     """
     values = ticks.where("value IS NOT NULL").selectExpr(*within, "date", "CAST(cid AS BIGINT) AS cid", "value")
-    width = settings.TILE_WIDTH.get(ticks.sparkSession)
-    crowds = values.groupBy(*within, "date").count().where(F.col("count") > width).drop("count")
-    if crowds.isEmpty():
-        partials = _panel_moments(_whole_captures(values, within), within)
+    fits = widest is not None and widest <= settings.TILE_WIDTH.get(ticks.sparkSession)
+    crowds, found = (None, 0) if fits else stage_counted(_crowds(values, [*within, "date"]))
+    if found:
+        partials = _moments_with_crowds(values, crowds, min_points, within)
     else:
-        partials = _moments_with_crowds(values, stage(crowds), min_points, within)
+        partials = _panel_moments(_whole_captures(values, within), within)
     return merge_moments(partials, [*within, *PAIR]).where(F.col("points") >= min_points)
 
 
+def daily_moments(prices: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`paired_moments` of the listed ``pairs`` on each day on which they share a timestamp, with its ``last_date``.
+
+    ``prices`` holds one ``price`` per company and timestamp. Both tables are read several times. Timestamps with more
+    companies than a tile are looked up for the listed pairs alone, so they never pair up the whole market.
+    """
+    values = prices.selectExpr("bigint(unix_date(CAST(date AS DATE))) AS day", "date", "bigint(cid) AS cid", "price")
+    crowds, found = stage_counted(_crowds(values, ["date"]))
+    ordinary = join_lookup(values, crowds, ["date"], "left_anti") if found else values
+    captures = _whole_captures(ordinary.withColumnRenamed("price", "value"), ["day"])
+    partials = _panel_moments(captures, ["day"], dated=True).join(pairs, list(PAIR), "left_semi")
+    if found:
+        partials = partials.unionByName(_walked_moments(join_lookup(values, crowds, ["date"], "left_semi"), pairs))
+    return merge_moments(partials, [*PAIR, "day"], last_date="max(last_date)").drop("day")
+
+
 def merge_moments(partials: DataFrame, keys: Sequence[str], **further: str) -> DataFrame:
     """Combine the moments of disjoint sets of points, after Chan, Golub and LeVeque (1979).
 
@@ -66,7 +85,13 @@ def merge_moments(partials: DataFrame, keys: Sequence[str], **further: str) -> D
     return aggregate(centred, keys, **merged, **further)
 
 
-def as_sides(points: DataFrame) -> DataFrame:
+def _crowds(values: DataFrame, capture: Sequence[str]) -> DataFrame:
+    """The captures that hold more ticks than a tile."""
+    width = settings.TILE_WIDTH.get(values.sparkSession)
+    return values.groupBy(*capture).count().where(F.col("count") > width).drop("count")
+
+
+def _as_sides(points: DataFrame) -> DataFrame:
     """Name the ``price`` of ``cid`` and its ``partner_price`` as ``a`` and ``b``, in the order of their pair."""
     return extend(points, a="if(cid = cid_a, price, partner_price)", b="if(cid = cid_a, partner_price, price)")
 
@@ -83,15 +108,27 @@ def _whole_captures(values: DataFrame, within: Sequence[str]) -> DataFrame:
     return extend(captures.where("shared").drop("shared"), bands="1", band_a="0", band_b="0")
 
 
-def _panel_moments(captures: DataFrame, within: Sequence[str]) -> DataFrame:
+def _panel_moments(captures: DataFrame, within: Sequence[str], dated: bool = False) -> DataFrame:
     # Two min-hashes of the members send captures of nearly the same companies to the same panel.
     # Rebalancing splits a panel that is too large for one task.
     hashes = "transform(members.cid, cid -> xxhash64(cid))"
     panel = [*within, *TILE, "cohort"]
-    cohorts = extend(captures, cohort=f"array_min({hashes}) ^ array_max({hashes})").select(*panel, "members")
-    panels = cohorts.hint("rebalance", *panel).sortWithinPartitions(*panel)
-    output = schema(**dict.fromkeys([*within, *PAIR], INTEGER), **MOMENT_COLUMNS)
-    return panels.mapInArrow(lambda batches: summarise_panels(batches, panel, kept=within), output)
+    order, latest = ([*panel, "date"], {"last_date": TIME}) if dated else (panel, {})
+    cohorts = extend(captures, cohort=f"array_min({hashes}) ^ array_max({hashes})").select(*order, "members")
+    panels = cohorts.hint("rebalance", *panel).sortWithinPartitions(*order)
+    output = schema(**dict.fromkeys([*within, *PAIR], INTEGER), **MOMENT_COLUMNS, **latest)
+    return panels.mapInArrow(lambda batches: summarise_panels(batches, panel, within, dated), output)
+
+
+def _walked_moments(prices: DataFrame, pairs: DataFrame) -> DataFrame:
+    # Each pair walks the shorter of its two series, so a busy company is not copied for every partner.
+    lengths = aggregate(prices, ["cid"], length="count(*)")
+    ends = join_lookup(pairs.selectExpr("*", "explode(array(cid_a, cid_b)) AS cid"), lengths, ["cid"])
+    shorter = aggregate(ends, PAIR, cid="min(struct(length, cid)).cid")
+    walks = extend(shorter, partner="if(cid = cid_a, cid_b, cid_a)")
+    partner_prices = prices.selectExpr("cid AS partner", "date", "price AS partner_price")
+    points = _as_sides(join_lookup(prices, walks, ["cid"]).join(partner_prices, ["partner", "date"]))
+    return aggregate(points, [*PAIR, "day"], last_date="max(date)", **paired_moments("a", "b"))
 
 
 def _moments_with_crowds(values: DataFrame, crowds: DataFrame, min_points: int, within: Sequence[str]) -> DataFrame:
@@ -119,4 +156,4 @@ def _moments_with_crowds(values: DataFrame, crowds: DataFrame, min_points: int,
         # Two rare visitors find each other from both sides, and must count once.
         .where("regular OR cid = cid_a")
     )
-    return partials.unionByName(aggregate(as_sides(points), pair, **paired_moments("a", "b")))
+    return partials.unionByName(aggregate(_as_sides(points), pair, **paired_moments("a", "b")))

@@ -19,18 +19,21 @@ _FREE_COLUMNS = 64
 
 
 def summarise_panels(
-    batches: Iterable[pa.RecordBatch], panel_columns: Sequence[str], kept: Sequence[str] = ()
+    batches: Iterable[pa.RecordBatch], panel_columns: Sequence[str], kept: Sequence[str] = (), dated: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Turn captures, sorted by panel, into partial moments per pair, preceded by the ``kept`` panel columns.
 
-    Partial moments merge, so any cut between batches is valid.
+    Partial moments merge, so any cut between batches is valid. If the captures are ``dated``, and come in the order
+    of their ``date`` within each panel, the moments end with the pair's ``last_date``.
     """
 
     def summaries() -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             for key, cells in _panels(batch, panel_columns):
-                for pairs in _dense_blocks(cells, across_bands=key["band_a"] != key["band_b"]):
+                for pairs in _dense_blocks(cells, across_bands=key["band_a"] != key["band_b"], dated=dated):
                     size = len(pairs["cid_a"])
+                    if dated:
+                        pairs["last_date"] = batch["date"].take(pairs.pop("last_capture"))
                     yield pa.record_batch({**{name: np.full(size, key[name]) for name in kept}, **pairs})
 
     return coalesce_batches(summaries())
@@ -82,14 +85,14 @@ def _panels(batch: pa.RecordBatch, panel_columns: Sequence[str]) -> Iterator[tup
         yield dict(zip(panel_columns, keys[first], strict=True)), part
 
 
-def _dense_blocks(cells: np.ndarray, across_bands: bool) -> Iterator[dict[str, np.ndarray]]:
+def _dense_blocks(cells: np.ndarray, across_bands: bool, dated: bool) -> Iterator[dict[str, np.ndarray]]:
     """The pairs of one panel, from one matrix or, if unrelated captures share the panel, from several."""
     cids, first_cell, column = np.unique(cells["cid"], return_index=True, return_inverse=True)
     row = cells["capture"] - cells["capture"][0]
     height = row[-1] + 1
     if len(cids) > _SPARSE_FACTOR * np.bincount(row).max() + _FREE_COLUMNS:
         for half in (row < height // 2, row >= height // 2):
-            yield from _dense_blocks(cells[half], across_bands)
+            yield from _dense_blocks(cells[half], across_bands, dated)
         return
     place, size = row * len(cids) + column, height * len(cids)
     totals, repeats = np.bincount(place, cells["price"], size), np.bincount(place, minlength=size)
@@ -97,9 +100,17 @@ def _dense_blocks(cells: np.ndarray, across_bands: bool) -> Iterator[dict[str, n
     band = cells["band"][first_cell]
     wanted = np.triu((band[:, None] != band) | (not across_bands), k=1)
     a, b, moments = pairwise_moments(prices, wanted)
+    if dated:
+        moments["last_capture"] = cells["capture"][0] + _last_common_rows(repeats.reshape(height, -1) > 0)[a, b]
     yield {"cid_a": cids[a], "cid_b": cids[b], **moments}
 
 
+def _last_common_rows(present: np.ndarray) -> np.ndarray:
+    """For every two columns that share a row, the last of those rows."""
+    backwards = (np.flatnonzero(column)[::-1] for column in present.T)
+    return np.array([rows[present[rows].argmax(axis=0)] for rows in backwards])
+
+
 def _extremes(prices: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each column's least and greatest value beside every other column, and its median."""
     width = prices.shape[1]

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.aggregates import aggregate, extend
-from quotemill.functions.statistics import correlation, paired_moments
+from quotemill.functions.statistics import correlation
 from quotemill.functions.times import day_of, wall_clock
 from quotemill.operators.prices import mean_prices, priced
 from quotemill.operators.requests import compared_pairs
-from quotemill.plans.moments import MOMENT_COLUMNS, PAIR, as_sides, merge_moments
+from quotemill.plans.moments import MOMENT_COLUMNS, PAIR, daily_moments, merge_moments
 from quotemill.plans.scratch import stage
 from quotemill.plans.skew import join_lookup
 from quotemill.schemas import INTEGER, NUMBER, PRICED_TICKS, TIME, schema
@@ -66,7 +65,7 @@ def pair_correlation(ticks: DataFrame, picks: DataFrame) -> StreamJob:
         def moments(periods: Iterable[date]) -> DataFrame:
             return warehouse.read_periods(_DAILY_MOMENTS, summarised.intersection(periods))
 
-        redone = _daily_moments(stage(mean_prices(arrived.unionByName(stored))), touched)
+        redone = daily_moments(stage(mean_prices(arrived.unionByName(stored))), touched)
         renewed = stage(redone.unionByName(join_lookup(moments(days), touched, PAIR, "left_anti")))
         every_day = renewed.unionByName(moments((stored_days if min(days) < newest else {newest}) - days))
         settled, is_settled = warehouse.read(_SETTLED_MOMENTS), F.col("last_date") < wall_clock(newest)
@@ -86,14 +85,3 @@ def pair_correlation(ticks: DataFrame, picks: DataFrame) -> StreamJob:
 
 def _merged(moments: DataFrame) -> DataFrame:
     return merge_moments(moments, PAIR, last_date="max(last_date)")
-
-
-def _daily_moments(prices: DataFrame, pairs: DataFrame) -> DataFrame:
-    # Each pair walks the shorter of its two series, so a busy company is not copied for every partner.
-    lengths = aggregate(prices, ["cid"], length="count(*)")
-    ends = join_lookup(pairs.selectExpr("*", "explode(array(cid_a, cid_b)) AS cid"), lengths, ["cid"])
-    shorter = aggregate(ends, PAIR, cid="min(struct(length, cid)).cid")
-    walks = extend(shorter, partner="if(cid = cid_a, cid_b, cid_a)")
-    partner_prices = prices.selectExpr("cid AS partner", "date", "price AS partner_price")
-    points = as_sides(join_lookup(prices, walks, ["cid"]).join(partner_prices, ["partner", "date"]))
-    return aggregate(points, [*PAIR, day_of("date")], last_date="max(date)", **paired_moments("a", "b")).drop("day")

@@ -12,6 +12,7 @@ import pytest
 from quotemill import schemas, settings
 from quotemill.operators.correlation import pair_correlations
 from quotemill.plans.graphs import connected_components, spanning_forest
+from quotemill.plans.moments import daily_moments
 from quotemill.plans.panels import pairwise_moments, summarise_panels
 from quotemill.queries.correlation import correlation_spanning_forest
 from quotemill.queries.correlation_sql import CORRELATION_ALL_PAIRS
@@ -66,6 +67,28 @@ def test_one_market_wide_timestamp_does_not_pair_up_the_market(spark):
     assert tuples(pair_correlations(crowd.union(later))) == [(5, 9, 2, pytest.approx(-1))]
 
 
+@pytest.mark.parametrize(("tile_width", "joins_on_time"), [(512, False), (4, True)])
+def test_daily_moments_of_listed_pairs_join_on_time_only_in_crowds(spark, capsys, tile_width, joins_on_time):
+    session, random = derived_session(spark, {settings.TILE_WIDTH.key: tile_width}), Random(6)
+    times = [at("2024-03-09 20:30") + timedelta(hours=hours) for hours in range(40)]
+    prices = {(cid, time): random.random() for time in times for cid in range(7) if random.random() < 0.6}
+    pairs = [*random.sample(list(combinations(range(7), 2)), 12), (3, 99)]
+    expected = []
+    for a, b in pairs:
+        for day in {time.date() for time in times}:
+            if shared := [time for time in times if time.date() == day and {(a, time), (b, time)} <= prices.keys()]:
+                left, right = ([prices[cid, time] for time in shared] for cid in (a, b))
+                covariance = pytest.approx(np.cov(left, right, bias=True)[0, 1])
+                expected.append((a, b, shared[-1], len(shared), min(left), max(right), covariance))
+    found = daily_moments(
+        frame(session, "cid BIGINT, date TIMESTAMP_NTZ, price DOUBLE", [(*key, prices[key]) for key in prices]),
+        frame(session, "cid_a BIGINT, cid_b BIGINT", pairs),
+    ).select("cid_a", "cid_b", "last_date", "points", "low_a", "high_b", "covariance")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    found.explain()
+    assert ("partner_price" in capsys.readouterr().out) == joins_on_time
+
+
 def test_components_of_a_chain_a_star_and_loners(at_scale):
     session = derived_session(at_scale, {settings.TASK_EDGES.key: 20})
     nodes = Random(2).sample(range(-50, 10_000), 330)
