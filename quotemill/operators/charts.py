@@ -102,7 +102,8 @@ def downsample(ticks: DataFrame, buckets: int = 50) -> DataFrame:
         bucket = F.expr(f"CAST({buckets} * elapsed DIV (span + 0.000001) AS INT) AS bucket")
         return aggregate(timed, ["cid", bucket], kept=f"array_distinct(array({kept}))", points="count(*)")
 
-    series = Series.split(priced(ticks), ["cid"]).transform(highest_prices).attach(first="min(date)", last="max(date)")
+    prices = Series.split(priced(ticks), ["cid"]).combine(["date"], highest_prices)
+    series = prices.attach(first="min(date)", last="max(date)")
     return series.transform(thin).rows().selectExpr("cid", "inline(kept)", "bucket", "points")
 
 

@@ -13,18 +13,18 @@ def ascending(columns: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0, tasks: int | None = None) -> DataFrame:
     """Add a bigint column that counts up from ``start`` in `ascending` order of the given columns.
 
     Each range partition numbers its own rows, and is then shifted by the sizes of those before it.
-    Only one row per partition is collected.
+    Only one row per partition is collected. Without ``tasks``, Spark chooses how many partitions there are.
     """
-    ordering = ascending(order)
+    ordering, count = ascending(order), [tasks] if tasks else []
     # The origin breaks ties, so that a huge run of equal rows is split too. Staging fixes the
     # sampled range bounds, so that the sizes still hold when the rows are read again.
     frozen = stage(
         rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*ordering, "_origin")
+        .repartitionByRange(*count, *ordering, "_origin")
         .sortWithinPartitions(*ordering)
         .selectExpr("* EXCEPT (_origin)", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
     )

@@ -27,20 +27,24 @@ class Series:
     """Rows grouped by non-null ``keys``, with the hot keys held apart.
 
     Ordinary keys are shuffled once, in `split`; every later step reuses that partitioning.
+    Both kinds of keys get as many tasks as their rows need, so that a task's memory does not grow with the table.
     """
 
     keys: list[str]
     ordinary: DataFrame
     hot: DataFrame | None
+    hot_tasks: int | None = None
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None = None) -> "Series":
         """Group ``rows`` by ``keys``. Pass ``hot_keys`` if they are cheaper to find in an earlier table."""
         hot_keys = find_hot_keys(rows, keys) if hot_keys is None else hot_keys
+        tasks = settings.tasks_for(rows.sparkSession, hot_keys.ordinary_size)
+        partitioning = [tasks, *keys] if tasks else keys
         if not hot_keys:
-            return cls(list(keys), rows.repartition(*keys), None)
-        is_hot = hot_keys.matches()
-        return cls(list(keys), rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+            return cls(list(keys), rows.repartition(*partitioning), None)
+        is_hot, hot_tasks = hot_keys.matches(), settings.tasks_for(rows.sparkSession, hot_keys.hot_size)
+        return cls(list(keys), rows.where(~is_hot).repartition(*partitioning), rows.where(is_hot), hot_tasks)
 
     def rows(self) -> DataFrame:
         """All rows, as one DataFrame again."""
@@ -50,6 +54,14 @@ class Series:
         """Apply a filter, a projection or an aggregation that keeps the keys."""
         return self._apply(step, step)
 
+    def combine(self, within: Sequence[str], step: Step) -> "Series":
+        """`transform` for an aggregation by the keys and ``within``, whose groups divide a hot key among tasks."""
+
+        def hot(rows: DataFrame) -> DataFrame:
+            return Series.split(rows, [*self.keys, *within]).transform(step).rows()
+
+        return self._apply(step, hot if self.hot_tasks else step)
+
     def attach(self, **aggregates: str) -> "Series":
         """Give every row SQL aggregates over all rows of its key."""
         whole = Window.partitionBy(*self.keys)
@@ -128,10 +140,10 @@ class Series:
         return self._apply(lambda rows: step(mark(rows, window)), hot).rows().drop("restart")
 
     def _apply(self, ordinary: Step, hot: Step) -> "Series":
-        return Series(self.keys, ordinary(self.ordinary), None if self.hot is None else hot(self.hot))
+        return Series(self.keys, ordinary(self.ordinary), None if self.hot is None else hot(self.hot), self.hot_tasks)
 
     def _numbered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        return number_rows(rows, [*self.keys, *order], "_place")
+        return number_rows(rows, [*self.keys, *order], "_place", tasks=self.hot_tasks)
 
     def _chunk_window(self) -> WindowSpec:
         return Window.partitionBy("_chunk", *self.keys).orderBy("_place")
@@ -142,5 +154,5 @@ class Series:
         size = stretch * settings.CHUNK_ROWS.get(spark)
         reached = f"sequence(greatest(_place - {after}, 0) DIV {size}, (_place + {before}) DIV {size})"
         dealt = numbered.selectExpr("*", f"explode({reached}) AS _chunk")
-        spread = dealt.repartition(settings.shuffle_partitions(spark), "_chunk", *self.keys)
+        spread = dealt.repartition(max(settings.shuffle_partitions(spark), self.hot_tasks or 1), "_chunk", *self.keys)
         return spread.selectExpr("*", f"_chunk != _place DIV {size} AS _borrowed")

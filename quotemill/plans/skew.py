@@ -30,9 +30,12 @@ class HotKeys:
     """The keys that hold more than one task's share of the rows, as a SQL ``condition`` that is never null.
 
     Keys are recognised by their hash. A collision merely sends an ordinary key down the slower path.
+    The sizes estimate the rows of the hot keys and of all others; they are 0 for a table too small to probe.
     """
 
     condition: str | None = None
+    hot_size: int = 0
+    ordinary_size: int = 0
 
     def __bool__(self) -> bool:
         return self.condition is not None
@@ -48,7 +51,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Probe a sample of the key columns for hot keys; there are fewer of them than shuffle partitions.
+    """Probe a sample of the key columns for hot keys; there are fewer of them than tasks to share the rows.
 
     The sample only decides how rows are dealt to tasks. Every row is processed either way.
     """
@@ -57,14 +60,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     types, leading = dict(rows.dtypes), keys[0]
     fingerprint = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
     identifier = f"`{leading}`" if types[leading] == "bigint" else "NULL"
-    hot = _probe(rows.selectExpr(f"{fingerprint} AS key", f"{identifier} AS id"))
+    hot, hot_size, size = _probe(rows.selectExpr(f"{fingerprint} AS key", f"{identifier} AS id"))
     if not hot:
-        return HotKeys()
+        return HotKeys(ordinary_size=size)
     condition = f"{fingerprint} IN ({_bigints(hot)})"
     if None not in hot.values():
         # Unlike a hash, a list of ids reaches the scan, which can then skip the other companies' pages.
         condition = f"{identifier} IS NOT NULL AND {identifier} IN ({_bigints(hot.values())}) AND {condition}"
-    return HotKeys(condition)
+    return HotKeys(condition, hot_size, size - hot_size)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -122,16 +125,21 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted.join(lookup.withColumn("_lane", F.explode(all_lanes)), [*keys, "_lane"], how).drop("_lane")
 
 
-def _probe(rows: DataFrame) -> dict[int, int | None]:
-    """Each hot ``key`` of the rows, with its ``id``."""
+def _probe(rows: DataFrame) -> tuple[dict[int, int | None], int, int]:
+    """Each hot ``key`` of the rows with its ``id``, and about how many rows those keys and all keys have."""
     tasks, large = settings.shuffle_partitions(rows.sparkSession), settings.HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _PROBE_ROWS / large)
     sizes = rows.sample(fraction, seed=0).rollup("key").agg(F.min("id"), (F.count("*") / fraction).alias("size"))
-    busiest = sizes.orderBy(F.desc("size"), "key").take(tasks + 1)
+    ranked = sizes.orderBy(F.desc("size"), "key")
+    busiest = ranked.take(tasks + 1)
     # The rollup's row for the whole table comes first.
     total = busiest[0].size if busiest else 0
-    threshold = max(total / tasks, min(large, _DOMINANT_SHARE * max(total, large)))
-    return {key: identifier for key, identifier, size in busiest[1:] if size > threshold}
+    share = min(total / tasks, settings.TASK_ROWS.get(rows.sparkSession))
+    threshold = max(share, min(large, _DOMINANT_SHARE * max(total, large)))
+    if len(busiest) > tasks and busiest[-1].size > threshold:
+        busiest = ranked.take(int(total / threshold) + 1)
+    hot = [row for row in busiest[1:] if row.size > threshold]
+    return {key: identifier for key, identifier, _ in hot}, round(sum(row.size for row in hot)), round(total)
 
 
 def _bigints(values: Iterable[int]) -> str:

@@ -1,5 +1,6 @@
 """Tuning knobs, read from the Spark session. They steer how work is divided and never change a result."""
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ class Setting:
 # A key with more rows than this, and more than one task's share of its table, is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.quotemill.hotKeyRows", 100_000)
 
+# Rows that one task is given to sort or group. A larger table gets more tasks, not larger ones.
+TASK_ROWS = Setting("spark.quotemill.taskRows", 500_000)
+
 # Rows of one hot key that a window sees at a time.
 CHUNK_ROWS = Setting("spark.quotemill.chunkRows", 5_000)
 
@@ -39,6 +43,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int | None:
+    """How many tasks keep ``size`` rows within `TASK_ROWS` each, and the cores busy; None if one could hold them.
+
+    Left to itself, Spark sizes tasks by compressed bytes, which take many times the room once sorted or grouped.
+    """
+    needed = math.ceil(size / TASK_ROWS.get(spark))
+    if needed <= 1:
+        return None
+    return max(needed, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     return _byte_size(spark, "spark.sql.autoBroadcastJoinThreshold")
