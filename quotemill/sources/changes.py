@@ -39,6 +39,7 @@ class _Write:
     replaced_partitions: list[str] = field(default_factory=list)
     replaces_table: bool = False
     in_batches: bool = False
+    size: int = 0
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,12 @@ class Change:
         """First take only these tables out of the warehouse, as `start_afresh` does with all."""
         self._retired = [table.name for table in tables if self._folder.exists(table.name)]
 
-    def append(self, table: Table, rows: DataFrame, in_batches: bool = False) -> None:
-        """Add ``rows``. With ``in_batches``, each `BATCH` reaches all tables before the next one starts."""
-        self._writes.append(_Write(table, rows, in_batches=in_batches))
+    def append(self, table: Table, rows: DataFrame, in_batches: bool = False, size: int = 0) -> None:
+        """Add ``rows``. With ``in_batches``, each `BATCH` reaches all tables before the next one starts.
+
+        ``size`` is as in `Table.save`.
+        """
+        self._writes.append(_Write(table, rows, in_batches=in_batches, size=size))
 
     def replace_periods(self, table: Table, rows: DataFrame, periods: Iterable[date]) -> None:
         """Empty the given stored periods and add ``rows``, which may also fall into other periods."""
@@ -125,7 +129,7 @@ class Change:
 
     def _stage(self, write: _Write, source: str) -> list[_Step]:
         table = write.table
-        table.save(write.rows, self._folder.url_of(source), "error", [BATCH] if write.in_batches else [])
+        table.save(write.rows, self._folder.url_of(source), "error", [BATCH] if write.in_batches else [], write.size)
         step = partial(
             _Step,
             table=table.name,

@@ -83,10 +83,12 @@ class Table:
         types = {field.name: field.dataType.simpleString() for field in self.schema}
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()), *extra)
 
-    def save(self, rows: DataFrame, folder: str, mode: str, outer_partitions: Sequence[str] = ()) -> None:
+    def save(self, rows: DataFrame, folder: str, mode: str, outer_partitions: Sequence[str] = (), size: int = 0) -> None:
         """Write ``rows`` under ``folder`` in the table's layout.
 
         Rebalancing gives a quiet period one file, and splits a busy one over as many tasks as it needs.
+        Those tasks sort millions of rows each. Given ``size``, a bound on the number of rows, a large write is cut
+        into ranges of `settings.TASK_ROWS` instead, at the price of one more pass to sample them.
         """
         rows = self.conform(rows, *outer_partitions)
         if self.grain:
@@ -95,8 +97,15 @@ class Table:
         if self.buckets:
             rows = rows.withColumn(BUCKET, self.bucket_column())
         partitions = [*outer_partitions, *self.partition_columns]
-        slots = max(settings.shuffle_partitions(rows.sparkSession), _MIN_SLOTS if partitions else 1)
-        arranged = rows.hint("rebalance", slots, *partitions).sortWithinPartitions(*partitions, *self.order)
+        tasks = settings.tasks_for(rows.sparkSession, size)
+        if tasks:
+            # The origin breaks ties, so that a huge run of equal rows is split too.
+            traced = rows.withColumn("_origin", F.spark_partition_id())
+            spread = traced.repartitionByRange(tasks, *partitions, *self.order, "_origin").drop("_origin")
+        else:
+            slots = max(settings.shuffle_partitions(rows.sparkSession), _MIN_SLOTS if partitions else 1)
+            spread = rows.hint("rebalance", slots, *partitions)
+        arranged = spread.sortWithinPartitions(*partitions, *self.order)
         writer = arranged.write.options(partitionOverwriteMode="static", maxRecordsPerFile=self.file_rows)
         writer.parquet(folder, mode=mode, partitionBy=partitions or None)
 

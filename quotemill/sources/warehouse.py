@@ -91,14 +91,15 @@ class Warehouse:
         """All rows of the given stored parts."""
         return self._scan(table, [f"{table.name}/{part.folder}" for part in parts])
 
-    def write(self, table: Table, rows: DataFrame, mode: WriteMode = "append") -> None:
+    def write(self, table: Table, rows: DataFrame, mode: WriteMode = "append", size: int = 0) -> None:
         """Store ``rows``, matching columns by name and creating the table if it is absent.
 
         Use `change` instead if the rows come from this table, or if a rerun must not repeat them.
+        ``size`` is as in `Table.save`.
         """
         spark_mode = save_mode(mode)
         changes.finish_pending(self.spark, self._folder, self._writer, table)
-        table.save(rows, self._folder.url_of(table.name), spark_mode)
+        table.save(rows, self._folder.url_of(table.name), spark_mode, size=size)
 
     @contextmanager
     def change(self, name: str = "change") -> Iterator[Change]:

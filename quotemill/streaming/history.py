@@ -48,14 +48,15 @@ class History:
         known = aggregate(warehouse.read(self._starts), [self.key], first_date="min(first_date)")
         starts_earlier = "first_date IS NULL OR since < first_date"
         touched, counts = stage_measured(
-            aggregate(arrived, [self.key], since="min(date)").join(known, self.key, "left"),
+            aggregate(arrived, [self.key], since="min(date)", arrived="count(*)").join(known, self.key, "left"),
             new_starts=f"count_if({starts_earlier})",
+            size="coalesce(sum(arrived), 0)",
         )
-        change.append(self.table, arrived)
+        change.append(self.table, arrived, size=counts["size"])
         # Most batches bring no new key, and every later batch would have to open their empty file.
         if counts["new_starts"]:
             change.append(self._starts, touched.where(starts_earlier).selectExpr(self.key, "since AS first_date"))
-        return touched
+        return touched.drop("arrived")
 
     def context(self, warehouse: Warehouse, touched: DataFrame, dates_before: int) -> DataFrame:
         """The touched keys' stored rows from at least ``dates_before`` distinct dates before ``since`` onwards.

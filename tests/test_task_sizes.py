@@ -7,6 +7,8 @@ from quotemill.operators import charts
 from quotemill.operators.prices import mean_prices
 from quotemill.plans.series import Series
 from quotemill.session import derived_session
+from quotemill.sources.warehouse import Warehouse
+from quotemill.streaming import alerts
 from tests.building import tuples
 
 TASK_ROWS = 500
@@ -52,3 +54,19 @@ def test_every_company_too_large_for_a_task_is_split(small_tasks):
     numbered = series.slide(["date"], lambda window: {}, position="position").rows()
     assert _largest_task(numbered) <= MOST_ROWS
     assert tuples(numbered.select("cid", "position")) == [(cid, n) for cid in range(5) for n in range(1, 1201)]
+
+
+def _largest_file(rows) -> int:
+    return max(size for _, size in rows.groupBy(F.input_file_name()).count().collect())
+
+
+def test_a_large_batch_of_live_ticks_is_stored_by_several_tasks(spark, small_tasks, tmp_path):
+    ticks, feed = _ticks(spark), str(tmp_path / "feed")
+    ticks.write.parquet(feed)
+    plain, divided = Warehouse(spark, str(tmp_path / "plain")), Warehouse(small_tasks, str(tmp_path / "divided"))
+    for warehouse in (plain, divided):
+        alerts.band_alerts(warehouse.spark.readStream.schema(ticks.schema).parquet(feed)).catch_up(warehouse.location)
+    stored = spark.read.parquet(f"{divided.location}/band_alert_ticks").select("cid", "date", "value")
+    assert _largest_file(stored) <= MOST_ROWS
+    assert tuples(stored) == tuples(ticks.select(*stored.columns))
+    assert tuples(divided.read(alerts.BAND_ALERTS)) == tuples(plain.read(alerts.BAND_ALERTS)) != []
