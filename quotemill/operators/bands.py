@@ -95,7 +95,7 @@ def exponential_bands(ticks: DataFrame, span: int = BAND_LENGTH) -> DataFrame:
         output = StructType([*prices.schema, *schema(ema=NUMBER, deviation=NUMBER)])
         return prices.mapInArrow(lambda batches: _smooth(batches, weight), output)
 
-    smoothed = Series.split(priced(ticks), ["cid"]).transform(mean_prices).scan(["date"], smooth, before=memory)
+    smoothed = Series.split(priced(ticks), ["cid"]).combine(["date"], mean_prices).scan(["date"], smooth, before=memory)
     return with_bands(smoothed, centre="ema").select("cid", "date", "price", "ema", "lower", "upper")
 
 

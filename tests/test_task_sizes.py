@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import charts
+from quotemill.operators import bands, charts
 from quotemill.operators.prices import mean_prices
 from quotemill.plans.series import Series
 from quotemill.session import derived_session
@@ -70,3 +70,11 @@ def test_a_large_batch_of_live_ticks_is_stored_by_several_tasks(spark, small_tas
     assert _largest_file(stored) <= MOST_ROWS
     assert tuples(stored) == tuples(ticks.select(*stored.columns))
     assert tuples(divided.read(alerts.BAND_ALERTS)) == tuples(plain.read(alerts.BAND_ALERTS)) != []
+
+
+def test_exponential_bands_give_no_task_too_many_ticks(spark, small_tasks):
+    smoothed, plain = (bands.exponential_bands(_ticks(session), span=2) for session in (small_tasks, spark))
+    assert _largest_task(smoothed) <= MOST_ROWS
+    for found, expected in zip(tuples(smoothed), tuples(plain), strict=True):
+        assert found[:3] == expected[:3]
+        assert found[3:] == pytest.approx(expected[3:], rel=1e-9)
