@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import bands, charts
+from quotemill.operators import bands, charts, tick_audits
 from quotemill.operators.prices import mean_prices
 from quotemill.plans.series import Series
 from quotemill.session import derived_session
@@ -78,3 +78,9 @@ def test_exponential_bands_give_no_task_too_many_ticks(spark, small_tasks):
     for found, expected in zip(tuples(smoothed), tuples(plain), strict=True):
         assert found[:3] == expected[:3]
         assert found[3:] == pytest.approx(expected[3:], rel=1e-9)
+
+
+def test_the_search_for_stale_quotes_gives_no_task_too_many_ticks(spark, small_tasks):
+    runs = tick_audits.stale_quotes(_ticks(small_tasks))
+    assert _largest_task(runs, weight="points") <= MOST_ROWS
+    assert tuples(runs) == tuples(tick_audits.stale_quotes(_ticks(spark)))
