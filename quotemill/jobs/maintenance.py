@@ -36,7 +36,7 @@ def merge_files(warehouse: Warehouse, table: Table, start: Moment | None = None,
 
 def compact_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
     """Write ``ticks`` with their repeats averaged as a table of its own, leaving the tick table alone."""
-    warehouse.write(tables.COMPACT_STOCKS, facts.compact_ticks(ticks), "replace")
+    warehouse.write(tables.COMPACT_STOCKS, facts.compact_ticks(ticks), "replace", size=ticks.count())
 
 
 def refresh_pea_flags(warehouse: Warehouse, listings: DataFrame) -> DataFrame:

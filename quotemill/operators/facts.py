@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from quotemill import schemas
 from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.numbers import NumberReader, printed_number
+from quotemill.plans.series import Series
 from quotemill.plans.skew import join_lookup
 
 
@@ -38,8 +39,17 @@ def build_bars(listings: DataFrame, companies: DataFrame, read_number: NumberRea
 
 
 def compact_ticks(ticks: DataFrame) -> DataFrame:
-    """One tick per company and timestamp, averaging the repeats and counting them in ``copies``."""
-    return aggregate(ticks, ["cid", "date"], value="avg(value)", volume="avg(volume)", copies="count(*)")
+    """One tick per company and timestamp, averaging the repeats and counting them in ``copies``.
+
+    Few ticks repeat, so grouping them before the shuffle would have a task hold all that it scans. That is done
+    only for the timestamps that repeat massively.
+    """
+    keys = ["cid", "date"]
+
+    def average(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, keys, value="avg(value)", volume="avg(volume)", copies="count(*)")
+
+    return Series.split(ticks, keys).transform(average).rows()
 
 
 def stack_facts(ticks: DataFrame, bars: DataFrame) -> DataFrame:

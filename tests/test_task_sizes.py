@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import bands, charts, tick_audits
+from quotemill.jobs import maintenance
+from quotemill.operators import bands, charts, facts, tick_audits
 from quotemill.operators.prices import mean_prices
 from quotemill.plans.series import Series
 from quotemill.session import derived_session
+from quotemill.sources.tables import COMPACT_STOCKS
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import alerts
 from tests.building import tuples
@@ -84,3 +86,14 @@ def test_the_search_for_stale_quotes_gives_no_task_too_many_ticks(spark, small_t
     runs = tick_audits.stale_quotes(_ticks(small_tasks))
     assert _largest_task(runs, weight="points") <= MOST_ROWS
     assert tuples(runs) == tuples(tick_audits.stale_quotes(_ticks(spark)))
+
+
+def test_compacting_gives_no_task_too_many_ticks_to_group_or_write(small_tasks, tmp_path):
+    distinct = _ticks(small_tasks)
+    repeats = distinct.where("volume = 1").withColumn("copy", F.expr("explode(sequence(1, 3000))")).drop("copy")
+    ticks, warehouse = distinct.union(repeats), Warehouse(small_tasks, str(tmp_path))
+    assert _largest_task(facts.compact_ticks(ticks)) <= MOST_ROWS
+    maintenance.compact_ticks(warehouse, ticks)
+    stored = warehouse.read(COMPACT_STOCKS)
+    assert _largest_file(stored) <= MOST_ROWS
+    assert tuples(stored) == tuples(distinct.selectExpr("cid", "date", "value", "volume", "if(volume = 1, 3001, 1)"))
