@@ -54,7 +54,7 @@ def daily_vwap(ticks: DataFrame) -> DataFrame:
         )
 
     traded = Series.split(ticks.where("value > 0 AND volume > 0").select("*", day_of("date")), company_day)
-    return traded.transform(readings).earlier_max(["date"], "counter", "peak").transform(weigh).rows()
+    return traded.combine(["date"], readings).earlier_max(["date"], "counter", "peak").transform(weigh).rows()
 
 
 def period_candles(bars: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.jobs import maintenance
-from quotemill.operators import bands, charts, facts, tick_audits
+from quotemill.operators import bands, candles, charts, facts, tick_audits
 from quotemill.operators.prices import mean_prices
 from quotemill.plans.series import Series
 from quotemill.session import derived_session
@@ -97,3 +97,10 @@ def test_compacting_gives_no_task_too_many_ticks_to_group_or_write(small_tasks,
     stored = warehouse.read(COMPACT_STOCKS)
     assert _largest_file(stored) <= MOST_ROWS
     assert tuples(stored) == tuples(distinct.selectExpr("cid", "date", "value", "volume", "if(volume = 1, 3001, 1)"))
+
+
+def test_weighing_prices_gives_no_task_too_many_ticks(spark, small_tasks):
+    days = candles.daily_vwap(_ticks(small_tasks))
+    # The one row of the hot company is merged from the sums of several tasks.
+    assert _largest_task(days, weight="if(cid = 0, 0, active_points)") <= MOST_ROWS
+    assert tuples(days) == tuples(candles.daily_vwap(_ticks(spark)))
