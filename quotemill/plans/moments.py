Stop copying and rereading ticks in stream_pair_correlation

Symptom: Each batch of stream_pair_correlation wrote two scratch copies of its ticks, scanned them six times, and merged the daily moments once for each of two tables.
Evidence: For 6,067,179 ticks it read 32,254,721 rows in 38 stages, shuffled 588 MB and took 0.49 GB of disk; the largest task held 101 MB.
Fix: Filter the stream to the watched companies before the batch is cached, find its days and companies in one pass, average repeats in the shuffle that gathers each timestamp, and merge the days once for both tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1172 -> 818 s, shuffle 6.37 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.91 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 5184 -> 4072 s, shuffle 52.89 -> 41.81 GB, spill 5.17 -> 0.00 GB, read 24.56 -> 23.41 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 1644 -> 579 MB; with hot keys, at 1 GB of input CPU 1131 -> 906 s, shuffle 5.06 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.20 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,6 +15,7 @@ from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.statistics import paired_moments
 from quotemill.plans.panels import summarise_panels
 from quotemill.plans.scratch import stage, stage_counted
+from quotemill.plans.series import Step
 from quotemill.plans.skew import join_lookup
 from quotemill.plans.tiles import TILE, tiles
 from quotemill.schemas import INTEGER, NUMBER, TIME, schema
@@ -46,19 +47,33 @@ def simultaneous_moments(
     return merge_moments(partials, [*within, *PAIR]).where(F.col("points") >= min_points)
 
 
-def daily_moments(prices: DataFrame, pairs: DataFrame) -> DataFrame:
+def daily_moments(ticks: DataFrame, pairs: DataFrame, pricing: Step = lambda rows: rows, size: int = 0) -> DataFrame:
     """`paired_moments` of the listed ``pairs`` on each day on which they share a timestamp, with its ``last_date``.
 
-    ``prices`` holds one ``price`` per company and timestamp. Both tables are read several times. Timestamps with more
-    companies than a tile are looked up for the listed pairs alone, so they never pair up the whole market.
+    ``pricing`` reduces the ticks to one ``price`` per company and timestamp, unless they come that way. ``size`` is
+    their number, if known. Both tables are read several times. Timestamps with more companies than a tile are looked
+    up for the listed pairs alone, so they never pair up the whole market.
     """
-    values = prices.selectExpr("bigint(unix_date(CAST(date AS DATE))) AS day", "date", "bigint(cid) AS cid", "price")
-    crowds, found = stage_counted(_crowds(values, ["date"]))
-    ordinary = join_lookup(values, crowds, ["date"], "left_anti") if found else values
-    captures = _whole_captures(ordinary.withColumnRenamed("price", "value"), ["day"])
-    partials = _panel_moments(captures, ["day"], dated=True).join(pairs, list(PAIR), "left_semi")
-    if found:
-        partials = partials.unionByName(_walked_moments(join_lookup(values, crowds, ["date"], "left_semi"), pairs))
+    day = "bigint(unix_date(CAST(date AS DATE)))"
+
+    def values(rows: DataFrame) -> DataFrame:
+        return pricing(rows).selectExpr("date", "bigint(cid) AS cid", "price AS value")
+
+    busy, has_busy = stage_counted(_crowds(ticks, ["date"]))
+    ordinary = join_lookup(ticks, busy, ["date"], "left_anti") if has_busy else ticks
+    # A task groups its ticks twice, into prices and into captures, so it is given half the usual number.
+    captures = _whole_captures(ordinary, [], values, settings.tasks_for(ticks.sparkSession, 2 * size))
+    has_crowds = False
+    if has_busy:
+        # These ticks are priced before they meet in one task. Without its repeats, a timestamp may yet fit a tile.
+        prices = stage(values(join_lookup(ticks, busy, ["date"], "left_semi")))
+        crowds, has_crowds = stage_counted(_crowds(prices, ["date"]))
+        fitting = join_lookup(prices, crowds, ["date"], "left_anti") if has_crowds else prices
+        captures = captures.unionByName(_whole_captures(fitting, []))
+    partials = _panel_moments(extend(captures, day=day), ["day"], dated=True).join(pairs, list(PAIR), "left_semi")
+    if has_crowds:
+        crowded = join_lookup(prices, crowds, ["date"], "left_semi").withColumnRenamed("value", "price")
+        partials = partials.unionByName(_walked_moments(extend(crowded, day=day), pairs))
     return merge_moments(partials, [*PAIR, "day"], last_date="max(last_date)").drop("day")
 
 
@@ -96,11 +111,17 @@ def _as_sides(points: DataFrame) -> DataFrame:
     return extend(points, a="if(cid = cid_a, price, partner_price)", b="if(cid = cid_a, partner_price, price)")
 
 
-def _whole_captures(values: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Captures whose ticks have been counted to fit one tile, in the shape of `tiles` but with a single shuffle."""
+def _whole_captures(
+    values: DataFrame, within: Sequence[str], combine: Step = lambda rows: rows, tasks: int | None = None
+) -> DataFrame:
+    """Captures whose ticks have been counted to fit one tile, in the shape of `tiles` but with a single shuffle.
+
+    ``combine`` is an aggregation within each capture, which shares that shuffle.
+    """
     capture = [*within, "date"]
+    partitioning = [tasks, *capture] if tasks else capture
     captures = aggregate(
-        values.repartition(*capture),
+        combine(values.repartition(*partitioning)),
         capture,
         members="collect_list(struct(cid, 0 AS band, value AS price))",
         shared="min(cid) < max(cid)",

@@ -11,8 +11,8 @@ from quotemill.functions.times import day_of, wall_clock
 from quotemill.operators.prices import mean_prices, priced
 from quotemill.operators.requests import compared_pairs
 from quotemill.plans.moments import MOMENT_COLUMNS, PAIR, daily_moments, merge_moments
-from quotemill.plans.scratch import stage
-from quotemill.plans.skew import join_lookup
+from quotemill.plans.scratch import stage, stage_counted, stage_measured
+from quotemill.plans.skew import broadcast_if_small, join_lookup, salted_join
 from quotemill.schemas import INTEGER, NUMBER, PRICED_TICKS, TIME, schema
 from quotemill.sources.changes import Change
 from quotemill.sources.tables import Table
@@ -46,26 +46,28 @@ def pair_correlation(ticks: DataFrame, picks: DataFrame) -> StreamJob:
     """
     pairs = stage(compared_pairs(picks))
     ends = pairs.selectExpr("*", "explode(array(cid_a, cid_b)) AS cid")
-    watched = ends.select("cid").distinct()
+    watched, is_small = broadcast_if_small(ends.select("cid").distinct())
+    # A small list filters the stream itself, so its batches need no second copy. Only a batch can be salted.
+    source = priced(ticks).join(watched, "cid", "left_semi") if is_small else priced(ticks)
 
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
-        arrived = stage(join_lookup(batch, watched, ["cid"], "left_semi"))
-        days = {day for (day,) in arrived.select(day_of("date")).distinct().collect()}
-        if not days:
+        arrived = batch if is_small else stage(salted_join(batch, watched, ["cid"], "left_semi"))
+        quoted, days, size = _coverage(arrived)
+        if not size:
             return
         stored_days = set(warehouse.periods(_WATCHED_TICKS))
         newest = max(stored_days, default=min(days))
-        quoted = arrived.select("cid").distinct()
         touched = stage(join_lookup(ends, quoted, ["cid"], "left_semi").select(*PAIR).distinct())
         involved = touched.selectExpr("explode(array(cid_a, cid_b)) AS cid").distinct()
         stored = join_lookup(warehouse.read_periods(_WATCHED_TICKS, days & stored_days), involved, ["cid"], "left_semi")
+        stored, stored_size = stage_counted(stored) if days & stored_days else (stored, 0)
 
         summarised = set(warehouse.periods(_DAILY_MOMENTS))
 
         def moments(periods: Iterable[date]) -> DataFrame:
             return warehouse.read_periods(_DAILY_MOMENTS, summarised.intersection(periods))
 
-        redone = daily_moments(stage(mean_prices(arrived.unionByName(stored))), touched)
+        redone = daily_moments(arrived.unionByName(stored), touched, mean_prices, size + stored_size)
         renewed = stage(redone.unionByName(join_lookup(moments(days), touched, PAIR, "left_anti")))
         every_day = renewed.unionByName(moments((stored_days if min(days) < newest else {newest}) - days))
         settled, is_settled = warehouse.read(_SETTLED_MOMENTS), F.col("last_date") < wall_clock(newest)
@@ -76,12 +78,24 @@ def pair_correlation(ticks: DataFrame, picks: DataFrame) -> StreamJob:
 
         change.append(_WATCHED_TICKS, arrived)
         change.replace_periods(_DAILY_MOMENTS, renewed, summarised & days)
-        change.replace(PAIR_CORRELATIONS, _merged(parts).select("*", correlation()))
         if days != {newest}:
-            change.replace(_SETTLED_MOMENTS, _merged(parts.where(F.col("last_date") < wall_clock(max(newest, *days)))))
+            # The days are merged once, into two rows per pair that serve both tables.
+            marked = parts.withColumn("settled", F.col("last_date") < wall_clock(max(newest, *days)))
+            parts = stage(_merged(marked, "settled"))
+            change.replace(_SETTLED_MOMENTS, parts.where("settled"))
+        change.replace(PAIR_CORRELATIONS, _merged(parts).select("*", correlation()))
+
+    return StreamJob("pair_correlation", source, fold)
+
 
-    return StreamJob("pair_correlation", priced(ticks), fold)
+def _coverage(ticks: DataFrame) -> tuple[DataFrame, set[date], int]:
+    """The companies, the days and the number of the ticks, from one pass over them."""
+    groups = ticks.select("cid", day_of("date")).groupingSets([["cid"], ["day"]], "cid", "day")
+    counts, found = stage_measured(
+        groups.agg(F.count("*").alias("ticks")), days="collect_set(day)", size="sum(if(cid IS NULL, 0, ticks))"
+    )
+    return counts.select("cid").dropna(), set(found["days"]), found["size"] or 0
 
 
-def _merged(moments: DataFrame) -> DataFrame:
-    return merge_moments(moments, PAIR, last_date="max(last_date)")
+def _merged(moments: DataFrame, *within: str) -> DataFrame:
+    return merge_moments(moments, [*PAIR, *within], last_date="max(last_date)")
