@@ -7,7 +7,7 @@ from quotemill.functions.aggregates import aggregate, extend
 from quotemill.functions.times import day_of, day_text, month_of, month_text
 from quotemill.operators.prices import highest_prices, priced
 from quotemill.plans.series import Series
-from quotemill.plans.skew import find_hot_keys, join_lookup
+from quotemill.plans.skew import join_lookup, pick_counted_keys
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -56,11 +56,10 @@ def tick_spikes(ticks: DataFrame, factor: int = 10, min_ticks: int = 3) -> DataF
     days = aggregate(
         dated, company_day, ticks="count(*)", positive="count_if(value > 0)", low="min(value)", high="max(value)"
     )
+    wide, hot_keys = pick_counted_keys(days, company_day, "ticks", f"positive >= {min_ticks} AND high > {factor} * low")
     # Values that are not positive sort first, so the median's place is counted back from the end.
-    suspect = days.where(f"positive >= {min_ticks} AND high > {factor} * low").selectExpr(
-        *company_day, "ticks - positive DIV 2 AS median_position"
-    )
-    series = Series.split(join_lookup(dated, suspect, company_day), company_day, find_hot_keys(dated, company_day))
+    suspect = wide.selectExpr(*company_day, "ticks - positive DIV 2 AS median_position")
+    series = Series.split(join_lookup(dated, suspect, company_day, hot_keys=hot_keys), company_day, hot_keys)
     ranked = series.slide(["value"], lambda window: {}, position="position")
     judged = ranked.attach(median="max(if(position = median_position, value, NULL))").rows()
     spikes = judged.where(f"value > {factor} * median OR value * {factor} < median")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import settings
@@ -57,20 +57,33 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     if estimated_bytes(rows) * _COMPRESSION <= settings.broadcast_limit(rows.sparkSession):
         return HotKeys()
-    types, leading = dict(rows.dtypes), keys[0]
-    fingerprint = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-    identifier = f"`{leading}`" if types[leading] == "bigint" else "NULL"
-    hot, hot_size, size = _probe(rows.selectExpr(f"{fingerprint} AS key", f"{identifier} AS id"))
-    if not hot:
-        return HotKeys(ordinary_size=size)
-    condition = f"{fingerprint} IN ({_bigints(hot)})"
-    if None not in hot.values():
-        # Unlike a hash, a list of ids reaches the scan, which can then skip the other companies' pages.
-        condition = f"{identifier} IS NOT NULL AND {identifier} IN ({_bigints(hot.values())}) AND {condition}"
-    return HotKeys(condition, hot_size, size - hot_size)
+    fingerprint, identifier = _key_terms(rows, keys)
+    hot, total = _probe(rows.selectExpr(f"{fingerprint} AS key", f"{identifier} AS id"))
+    return _as_hot_keys(fingerprint, identifier, hot, total)
+
 
+def pick_counted_keys(counts: DataFrame, keys: Sequence[str], size: str, wanted: str) -> tuple[DataFrame, HotKeys]:
+    """The rows of ``counts`` that meet the SQL condition ``wanted``, and the hot keys among all of its rows.
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    ``counts`` has one row per key of a table, with its number of rows in the column ``size``. It is computed once,
+    which spares that table the probe of `find_hot_keys`.
+    """
+    spark, observation = counts.sparkSession, Observation()
+    observed = counts.observe(observation, F.sum(size).alias("total"), F.max(size).alias("largest"))
+    # The threshold rises with the total, which is not known yet, so every key above the lowest one is kept.
+    kept = checkpoint(observed.where(F.expr(wanted) | (F.col(size) > _hot_threshold(spark, 0))))
+    total, largest = (observation.get[name] or 0 for name in ("total", "largest"))
+    threshold = _hot_threshold(spark, total)
+    if largest <= threshold:
+        return kept.where(wanted), HotKeys(ordinary_size=total)
+    fingerprint, identifier = _key_terms(counts, keys)
+    hot = kept.where(F.col(size) > threshold).selectExpr(fingerprint, identifier, size).collect()
+    return kept.where(wanted), _as_hot_keys(fingerprint, identifier, hot, total)
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Equi-join many, possibly skewed ``facts`` to a smaller ``lookup``.
 
     The lookup is broadcast if its size is under the session's threshold, which spares the facts a
@@ -79,7 +92,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     lookup, is_small = broadcast_if_small(lookup)
-    return facts.join(lookup, list(keys), how) if is_small else salted_join(facts, lookup, keys, how)
+    return facts.join(lookup, list(keys), how) if is_small else salted_join(facts, lookup, keys, how, hot_keys)
 
 
 def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,9 +124,14 @@ def broadcast_if_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
     return (F.broadcast(frozen), True) if size <= limit else (frozen, False)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffled join that deals the facts of hot keys into lanes, and copies only their lookup rows to each."""
-    hot = find_hot_keys(facts, keys)
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """A shuffled join that deals the facts of hot keys into lanes, and copies only their lookup rows to each.
+
+    Unless their ``hot_keys`` are given, the facts are computed one more time to find them.
+    """
+    hot = find_hot_keys(facts, keys) if hot_keys is None else hot_keys
     if not hot:
         return facts.join(lookup, list(keys), how)
     lanes = _LANES_PER_TASK * settings.shuffle_partitions(facts.sparkSession)
@@ -125,8 +143,34 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted.join(lookup.withColumn("_lane", F.explode(all_lanes)), [*keys, "_lane"], how).drop("_lane")
 
 
-def _probe(rows: DataFrame) -> tuple[dict[int, int | None], int, int]:
-    """Each hot ``key`` of the rows with its ``id``, and about how many rows those keys and all keys have."""
+def _key_terms(rows: DataFrame, keys: Sequence[str]) -> tuple[str, str]:
+    """SQL for the hash of a row's keys, and for its leading key if that is an id."""
+    types, leading = dict(rows.dtypes), keys[0]
+    fingerprint = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
+    return fingerprint, f"`{leading}`" if types[leading] == "bigint" else "NULL"
+
+
+def _as_hot_keys(fingerprint: str, identifier: str, hot: Sequence[Row], total: int) -> HotKeys:
+    """`HotKeys` from the hash, the id and the size of each, in a table of ``total`` rows."""
+    if not hot:
+        return HotKeys(ordinary_size=total)
+    hashes, ids, sizes = zip(*hot, strict=True)
+    condition, hot_size = f"{fingerprint} IN ({_bigints(hashes)})", round(sum(sizes))
+    if None not in ids:
+        # Unlike a hash, a list of ids reaches the scan, which can then skip the other companies' pages.
+        condition = f"{identifier} IS NOT NULL AND {identifier} IN ({_bigints(ids)}) AND {condition}"
+    return HotKeys(condition, hot_size, total - hot_size)
+
+
+def _hot_threshold(spark: SparkSession, total: float) -> float:
+    """In a table of ``total`` rows, a key is hot if it has more than this many."""
+    share = min(total / settings.shuffle_partitions(spark), settings.TASK_ROWS.get(spark))
+    large = settings.HOT_KEY_ROWS.get(spark)
+    return max(share, min(large, _DOMINANT_SHARE * max(total, large)))
+
+
+def _probe(rows: DataFrame) -> tuple[list[Row], int]:
+    """Each hot ``key`` of the rows with its ``id`` and rough ``size``, and about how many rows all keys have."""
     tasks, large = settings.shuffle_partitions(rows.sparkSession), settings.HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _PROBE_ROWS / large)
     sizes = rows.sample(fraction, seed=0).rollup("key").agg(F.min("id"), (F.count("*") / fraction).alias("size"))
@@ -134,12 +178,10 @@ def _probe(rows: DataFrame) -> tuple[dict[int, int | None], int, int]:
     busiest = ranked.take(tasks + 1)
     # The rollup's row for the whole table comes first.
     total = busiest[0].size if busiest else 0
-    share = min(total / tasks, settings.TASK_ROWS.get(rows.sparkSession))
-    threshold = max(share, min(large, _DOMINANT_SHARE * max(total, large)))
+    threshold = _hot_threshold(rows.sparkSession, total)
     if len(busiest) > tasks and busiest[-1].size > threshold:
         busiest = ranked.take(int(total / threshold) + 1)
-    hot = [row for row in busiest[1:] if row.size > threshold]
-    return {key: identifier for key, identifier, _ in hot}, round(sum(row.size for row in hot)), round(total)
+    return [row for row in busiest[1:] if row.size > threshold], round(total)
 
 
 def _bigints(values: Iterable[int]) -> str:

@@ -6,8 +6,10 @@ from math import nan
 import pytest
 
 from quotemill import schemas
+from quotemill.operators.tick_audits import tick_spikes
 from quotemill.queries import streams, streams_sql
-from quotemill.sources.datasets import stream_table
+from quotemill.session import derived_session
+from quotemill.sources.datasets import read_table, stream_table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import correlation
 from tests.building import at, frame, tuples, write_dataset
@@ -50,3 +52,26 @@ def test_the_pair_stream_averages_repeats_and_skips_missing_prices(request, tmp_
         frame(session, schemas.TICKS, delivery).coalesce(1).write.parquet(str(tmp_path / "stocks"), mode="append")
         correlation.pair_correlation(stream_table(session, str(tmp_path), "stocks"), picks).catch_up(warehouse.location)
         assert tuples(warehouse.read(correlation.PAIR_CORRELATIONS)) == [(1, 2, 3, days[2], pytest.approx(corr))]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1kb", -1])
+def test_the_search_for_spikes_reads_the_ticks_twice(spark, tmp_path, broadcast_limit):
+    session = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    ticks = read_table(session, write_dataset(tmp_path, stocks=TICKS), "stocks")
+    with measured(session) as work:
+        found = tuples(tick_spikes(ticks).select(*ticks.columns))
+    assert work.read == 2 * len(TICKS)
+    assert found == [tick for tick in TICKS if tick[2] == 500]
+
+
+@pytest.mark.parametrize("limits", ["spark", "at_scale"])
+def test_spikes_keep_their_repeats_and_need_a_company_and_a_day(request, limits):
+    session = request.getfixturevalue(limits)
+    values = [10] * 30 + [None, 0, 500, 500]
+    ticks = [(date, cid, value, None) for date, cid in ((NINE, 1), (NINE, None), (None, 1)) for value in values]
+    calm = [(NINE, 2, 10, None)] * 40
+    assert tuples(tick_spikes(frame(session, schemas.TICKS, ticks + calm))) == [
+        (1, NINE, value, None, 10, value / 10) for value in (0, 500, 500)
+    ]
+    for nothing in (calm, [(NINE, 1, None, None)], []):
+        assert tuples(tick_spikes(frame(session, schemas.TICKS, nothing))) == []

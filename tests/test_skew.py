@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.plans.numbering import number_rows
 from quotemill.plans.series import Series
-from quotemill.plans.skew import find_hot_keys, full_join, join_lookup
+from quotemill.plans.skew import find_hot_keys, full_join, join_lookup, pick_counted_keys
 from quotemill.plans.tiles import member_pairs, tiles
 from quotemill.session import derived_session
 from tests.building import frame, tuples
@@ -36,6 +36,13 @@ def test_only_keys_above_a_fair_share_are_hot(skewed):
     assert not find_hot_keys(skewed, ["t"])
 
 
+def test_counts_show_the_hot_keys_even_if_those_are_not_picked(skewed):
+    picked, hot = pick_counted_keys(skewed.groupBy("key").count(), ["key"], "count", "key = 5")
+    assert tuples(picked.select("key")) == [(5,)]
+    assert hot == find_hot_keys(skewed, ["key"])
+    assert (hot.hot_size, hot.ordinary_size) == (1500, 500)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(at_scale, skewed, how):
     lookup = frame(at_scale, "key INT, label STRING", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
