@@ -58,10 +58,11 @@ def band_alerts(ticks: DataFrame) -> StreamJob:
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
         touched = _BAND_TICKS.record(warehouse, change, batch)
         stored = _BAND_TICKS.context(warehouse, touched, dates_before=BAND_LENGTH - 1)
-        prices = Series.split(batch.unionByName(stored), ["cid"]).combine(["date"], mean_prices)
+        hot_keys = _BAND_TICKS.hot_keys(touched, stored)
+        prices = Series.split(batch.unionByName(stored), ["cid"], hot_keys).combine(["date"], mean_prices)
         rolled = prices.slide(["date"], lambda window: moving_statistics("price", window), before=BAND_LENGTH - 1)
         alerts = with_bands(rolled.rows()).withColumn("side", band_side("price", scale="sma")).where("side IS NOT NULL")
-        replace_since(warehouse, change, BAND_ALERTS, "cid", touched, alerts)
+        replace_since(warehouse, change, BAND_ALERTS, "cid", touched, alerts, hot_keys)
 
     return StreamJob("band_alerts", priced(ticks), fold)
 

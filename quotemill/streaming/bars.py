@@ -27,7 +27,7 @@ def daily_bars(listings: DataFrame, companies: DataFrame) -> StreamJob:
     """
 
     def fold(batch: DataFrame, warehouse: Warehouse, change: Change) -> None:
-        cutoffs = touched = _RECEIVED.record(warehouse, change, batch)
+        cutoffs = touched = _RECEIVED.record(warehouse, change, batch).drop("arrived")
         stored = _RECEIVED.context(warehouse, touched, dates_before=1)
         if warehouse.exists(_RECEIVED.table):
             earlier = join_lookup(stored, touched, ["isin"]).where("date < since").selectExpr("isin", "date AS since")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from quotemill.functions.aggregates import aggregate
 from quotemill.functions.times import wall_clock
 from quotemill.plans.scratch import stage, stage_counted, stage_measured
-from quotemill.plans.skew import join_lookup
+from quotemill.plans.skew import HotKeys, join_lookup, pick_counted_keys
 from quotemill.schemas import TIME, schema
 from quotemill.sources.changes import Change
 from quotemill.sources.tables import Table
@@ -44,7 +44,7 @@ class History:
         return {self.table: rows, self._starts: aggregate(rows, [self.key], first_date="min(date)")}
 
     def record(self, warehouse: Warehouse, change: Change, arrived: DataFrame) -> DataFrame:
-        """Store the arrived rows, and return each touched key with the earliest date (``since``) that came for it."""
+        """Store the arrived rows, and return each touched key with how many ``arrived`` for it, and ``since`` when."""
         known = aggregate(warehouse.read(self._starts), [self.key], first_date="min(first_date)")
         starts_earlier = "first_date IS NULL OR since < first_date"
         touched, counts = stage_measured(
@@ -56,7 +56,7 @@ class History:
         # Most batches bring no new key, and every later batch would have to open their empty file.
         if counts["new_starts"]:
             change.append(self._starts, touched.where(starts_earlier).selectExpr(self.key, "since AS first_date"))
-        return touched.drop("arrived")
+        return touched
 
     def context(self, warehouse: Warehouse, touched: DataFrame, dates_before: int) -> DataFrame:
         """The touched keys' stored rows from at least ``dates_before`` distinct dates before ``since`` onwards.
@@ -65,7 +65,7 @@ class History:
         has too few there and is known to go back further, such as a share that resumes after a halt.
         """
         found = warehouse.read_periods(self.table, [])
-        waiting = touched.where("first_date IS NOT NULL")
+        waiting = touched.where("first_date IS NOT NULL").drop("arrived")
         reach, remaining = self.first_reach, warehouse.exists(self.table)
         while remaining:
             horizon = F.col("since") - F.lit(reach)
@@ -79,6 +79,13 @@ class History:
             reach *= _WIDENING
         return found
 
+    def hot_keys(self, touched: DataFrame, context: DataFrame) -> HotKeys:
+        """The hot keys of the arrived rows and their `context` together. The arrived rows are not read again."""
+        counted = touched.join(aggregate(context, [self.key], stored="count(*)"), self.key, "left")
+        sizes = counted.selectExpr(self.key, "arrived + coalesce(stored, 0) AS size")
+        _, hot = pick_counted_keys(sizes, [self.key], "size", wanted="false")
+        return hot
+
 
 def earliest(rows: DataFrame, column: str) -> datetime | None:
     """The least time in a column; None without rows."""
@@ -103,9 +110,18 @@ def read_since(
 
 
 def replace_since(
-    warehouse: Warehouse, change: Change, table: Table, key: str, cutoffs: DataFrame, recomputed: DataFrame
+    warehouse: Warehouse,
+    change: Change,
+    table: Table,
+    key: str,
+    cutoffs: DataFrame,
+    recomputed: DataFrame,
+    hot_keys: HotKeys | None = None,
 ) -> None:
-    """For each key in ``cutoffs``, replace its rows of a bucketed table from ``since`` on with recomputed ones."""
+    """For each key in ``cutoffs``, replace its rows of a bucketed table from ``since`` on with recomputed ones.
+
+    Given their ``hot_keys``, those rows are computed only once even if the cutoffs are too many to broadcast.
+    """
     cutoffs = cutoffs.select(key, "since")
 
     def with_cutoff(rows: DataFrame, how: str) -> DataFrame:
@@ -116,5 +132,5 @@ def replace_since(
         outdated = with_cutoff(read_since(warehouse, table, key, cutoffs), "inner").where("date >= since")
         parts = warehouse.touched_parts(table, outdated)
     kept = with_cutoff(warehouse.read_parts(table, parts), "left").where("since IS NULL OR date < since")
-    fresh = with_cutoff(recomputed, "inner").where("date >= since")
+    fresh = join_lookup(recomputed, cutoffs, [key], hot_keys=hot_keys).where("date >= since")
     change.replace_parts(table, table.conform(fresh).unionByName(table.conform(kept)), parts)

@@ -10,8 +10,10 @@ from quotemill.operators.tick_audits import tick_spikes
 from quotemill.queries import streams, streams_sql
 from quotemill.session import derived_session
 from quotemill.sources.datasets import read_table, stream_table
+from quotemill.sources.tables import STOCKS
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming import correlation
+from quotemill.streaming import alerts, correlation
+from quotemill.streaming.history import History
 from tests.building import at, frame, tuples, write_dataset
 from tests.comparing import assert_same_rows, duck
 from tests.measuring import measured
@@ -75,3 +77,34 @@ def test_spikes_keep_their_repeats_and_need_a_company_and_a_day(request, limits)
     ]
     for nothing in (calm, [(NINE, 1, None, None)], []):
         assert tuples(tick_spikes(frame(session, schemas.TICKS, nothing))) == []
+
+
+def test_bands_are_computed_once_though_the_companies_cannot_be_broadcast(spark, tmp_path):
+    session = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    data_dir = write_dataset(tmp_path, stocks=TICKS)
+    with measured(session) as work:
+        found = streams.stream_band_alerts(session, data_dir)
+    # One shuffle stores the ticks, and one brings them to their windows.
+    assert 2 * len(TICKS) <= work.shuffled < 2.5 * len(TICKS)
+    assert_same_rows(found.toArrow(), duck(data_dir, streams_sql.STREAM_BAND_ALERTS))
+
+
+def test_a_key_is_hot_by_its_arrived_and_its_stored_rows_together(at_scale):
+    touched = frame(at_scale, "cid BIGINT, arrived BIGINT", [(1, 10), (2, 10), (3, 1), (None, 20)])
+    stored = frame(at_scale, "cid BIGINT", [(1,)] * 10 + [(3,)] * 19)
+    hot = History(STOCKS, "cid").hot_keys(touched, stored)
+    assert tuples(touched.where(hot.matches()).select("cid")) == [(1,), (3,), (None,)]
+    assert (hot.hot_size, hot.ordinary_size) == (60, 10)
+
+
+@pytest.mark.parametrize("limits", ["spark", "at_scale"])
+def test_band_alerts_average_repeats_and_need_a_price_and_a_company(request, tmp_path, limits):
+    session = request.getfixturevalue(limits)
+    warehouse, jump = Warehouse(session, str(tmp_path / "warehouse")), at("2024-04-02 10:00")
+    calm = [(NINE + timedelta(minutes=minute), cid, 10, 1) for minute in range(19) for cid in (1, None)]
+    jumps = [(jump, cid, value, 1) for cid in (1, None) for value in (20, 20, 50, None)]
+    for delivery in ([(NINE, 1, None, 1)], calm, jumps):
+        frame(session, schemas.TICKS, delivery).coalesce(1).write.parquet(str(tmp_path / "stocks"), mode="append")
+        alerts.band_alerts(stream_table(session, str(tmp_path), "stocks")).catch_up(warehouse.location)
+    found = warehouse.read(alerts.BAND_ALERTS).drop("lower", "upper")
+    assert tuples(found) == [(1, jump, 30, "above", 11)]
